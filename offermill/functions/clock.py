@@ -4,15 +4,27 @@ from datetime import UTC, datetime, timedelta
 
 from offermill.policy import IDLE_AFTER, WAREHOUSE_UTC_OFFSET
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 
 def interval(length: timedelta) -> str:
     """A duration as an interval literal."""
     return f"INTERVAL '{length.total_seconds():.6f}' SECOND"
 
 
+def from_micros(micros: str) -> str:
+    """Microseconds since the epoch as a zoneless time in UTC."""
+    return f"({_EPOCH} + CAST({micros} * 0.000001 AS INTERVAL SECOND))"
+
+
+def to_micros(utc: str) -> str:
+    """A zoneless time in UTC as microseconds since the epoch."""
+    return f"bigint(CAST({utc} - {_EPOCH} AS DECIMAL(19,6)) * 1000000)"
+
+
 def to_utc(instant: str) -> str:
     """A TIMESTAMP as a zoneless time in UTC."""
-    return f"(TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL 1 MICROSECOND)"
+    return from_micros(f"unix_micros({instant})")
 
 
 def utc_time(moment: datetime | None = None) -> str:

@@ -1,9 +1,14 @@
 """The first half of ingest on its own: sorting messages into batch files and the quarantine."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from offermill.operators.messages import check_messages, screen_messages, split_rejects
+from offermill.operators.messages import (
+    check_messages,
+    drop_sound_payloads,
+    screen_messages,
+    split_rejects,
+)
+from offermill.operators.price_lists import FEED_ORDER
 from offermill.session import side_by_side
 from offermill.sources.batch_files import write_batch_csv
 from offermill.sources.warehouse import QUARANTINE, Warehouse
@@ -16,22 +21,24 @@ def quarantine(warehouse: Warehouse, messages: DataFrame) -> None:
     warehouse.replace_partitions(QUARANTINE, rejected, messages)
 
 
-def consume_to_batch_files(warehouse: Warehouse, messages: DataFrame, folder: str) -> DataFrame:
+def consume_to_batch_files(
+    warehouse: Warehouse, messages: DataFrame, folder: str, in_feed_order: bool = False
+) -> DataFrame:
     """Write the offers that pass gate 1 as CSV under `folder` and quarantine the other messages.
 
-    Returns the written offers with their fields as text. Business rules are left to the load.
+    Returns the written offers with their fields as text. Records carry no offset, so it takes a
+    sort, `in_feed_order`, for a later load to pick the same duplicate as ingest would.
     """
-    checked = check_messages(messages).drop("pictures").withColumns(
-        {
-            "payload": F.expr("IF(verdict = 'accepted', NULL, payload)"),
-            "rule_verdict": F.expr("IF(verdict = 'accepted', 'ok', NULL)"),
-        }
+    # Business rules are left to the load, so every accepted message counts as passing them here.
+    unruled = check_messages(messages).selectExpr(
+        "* EXCEPT (pictures)", "IF(verdict = 'accepted', 'ok', NULL) AS rule_verdict"
     )
-    checked = checkpointed(checked)
+    checked = checkpointed(drop_sound_payloads(unruled))
     accepted, rejected = split_rejects(checked)
+    records = accepted.orderBy("batch_id", *FEED_ORDER) if in_feed_order else accepted
     side_by_side(
         warehouse.spark,
-        lambda: write_batch_csv(accepted, folder),
+        lambda: write_batch_csv(records, folder),
         lambda: warehouse.replace_partitions(QUARANTINE, rejected, checked),
     )
     return accepted

@@ -18,8 +18,9 @@ from offermill.operators.rules import to_mart_types, with_rule_verdict
 from offermill.operators.suppliers import mark_new_suppliers
 from offermill.schemas import OFFER_KEY
 from offermill.session import side_by_side, task_count
+from offermill.sources.batch_files import read_batch_csv
 from offermill.sources.warehouse import LOAD_ERRORS, MART, PICTURE_INDEX, STAGE, Warehouse
-from offermill.workspace import cached, checkpointed
+from offermill.workspace import checkpointed
 
 # Up to this many suppliers are named in a filter, which lets the catalog prune partitions.
 _MAX_NAMED_SUPPLIERS = 10_000
@@ -51,15 +52,23 @@ def refresh_image_index(warehouse: Warehouse, mart: DataFrame | None = None) ->
     warehouse.overwrite(PICTURE_INDEX, live_images(warehouse.read(MART) if mart is None else mart))
 
 
+def extend_image_index(warehouse: Warehouse, offers: DataFrame) -> None:
+    """Add the offers' pictures that the index lacks, without reading the mart."""
+    shown = Lookup(live_images(offers))
+    listed = shown.join_to(warehouse.read(PICTURE_INDEX), ["image_name"], "left_semi")
+    warehouse.append(PICTURE_INDEX, shown.table.join(listed, "image_name", "left_anti"))
+
+
 def register_suppliers(warehouse: Warehouse, sent: DataFrame) -> DataFrame:
     """Add a partition for each sender that has none; returns `batch_suppliers` with `is_new`."""
-    senders = checkpointed(mark_new_suppliers(batch_suppliers(sent), warehouse.partition_values(MART)))
+    registered = warehouse.partition_values(MART)
+    senders = checkpointed(mark_new_suppliers(batch_suppliers(sent), registered))
     warehouse.add_partitions(MART, senders.where("is_new"))
     return senders
 
 
 def merge_items(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Merge staged offers into the mart item by item, rewriting only their suppliers' partitions."""
+    """Merge staged offers in item by item, rewriting only their suppliers' partitions."""
     suppliers = Lookup(staged.select("supplier_id").distinct())
     if suppliers.n_rows == 0:
         return
@@ -79,19 +88,33 @@ def log_malformed(warehouse: Warehouse, records: DataFrame) -> None:
     warehouse.replace_partitions(LOAD_ERRORS, records.where("status = 'malformed'"), records)
 
 
-def load_batch_records(warehouse: Warehouse, records: DataFrame, runs: DataFrame | None = None) -> None:
+def load_batch_records(
+    warehouse: Warehouse,
+    records: DataFrame,
+    runs: DataFrame | None = None,
+    order: Sequence[str] = FILE_ORDER,
+) -> None:
     """The load task: take parsed batch records through the stage into the mart.
 
     Malformed records are logged and skipped, however many. The picture index is refreshed and
     the stage left empty.
     """
-    with cached(records):
-        lists = latest_lists(with_rule_verdict(records.where("status = 'ok'")), runs, FILE_ORDER)
+    raw_text = F.expr("IF(status = 'ok', NULL, csv_text)")
+    sent = checkpointed(with_rule_verdict(records.withColumn("csv_text", raw_text)))
+    lists = latest_lists(sent, runs, order)
+    side_by_side(
+        warehouse.spark,
+        lambda: log_malformed(warehouse, sent),
+        lambda: warehouse.overwrite(STAGE, lists.offers),
+    )
+    if lists.senders.n_rows:
+        replace_lists(warehouse, PriceLists(to_mart_types(warehouse.read(STAGE)), lists.senders))
         side_by_side(
-            warehouse.spark,
-            lambda: log_malformed(warehouse, records),
-            lambda: warehouse.overwrite(STAGE, lists.offers),
+            warehouse.spark, lambda: warehouse.clear(STAGE), lambda: refresh_image_index(warehouse)
         )
-    staged = to_mart_types(warehouse.read(STAGE))
-    replace_lists(warehouse, PriceLists(staged, lists.senders))
-    side_by_side(warehouse.spark, lambda: warehouse.clear(STAGE), lambda: refresh_image_index(warehouse))
+
+
+def load_batch_folder(warehouse: Warehouse, folder: str, runs: DataFrame | None = None) -> None:
+    """`load_batch_records` for the CSV files in `<folder>/batch_id=<n>/`."""
+    records = read_batch_csv(warehouse.spark, folder)
+    load_batch_records(warehouse, records, runs, order=("file_name", *FILE_ORDER))

@@ -43,10 +43,19 @@ def clean_up_guarded(
     mart: DataFrame,
     now: datetime | None = None,
     grace: timedelta = UPLOAD_GRACE,
+    upload_times: DataFrame | None = None,
 ) -> DataFrame:
-    """Clean up by what the mart shows, sparing recent uploads; returns each file's `outcome`."""
-    plan = plan_guarded_cleanup(folder.list_images(), unnest_images(mart), now, grace)
-    return carry_out(folder, plan)
+    """Clean up by what the mart shows, sparing recent uploads; returns each file's `outcome`.
+
+    `upload_times` gives `modified_at` by `image_name` for files that lost theirs in a copy.
+    """
+    files = folder.list_images()
+    if upload_times is not None:
+        recorded = upload_times.selectExpr("image_name", "modified_at AS uploaded_at")
+        files = files.join(recorded, "image_name", "left").selectExpr(
+            "image_name", "n_bytes", "coalesce(uploaded_at, modified_at) AS modified_at"
+        )
+    return carry_out(folder, plan_guarded_cleanup(files, unnest_images(mart), now, grace))
 
 
 def clean_up_during_ingest(
@@ -106,7 +115,8 @@ def restore_pictures(folder: PictureFolder, wanted: DataFrame, messages: DataFra
     """Write each `wanted` picture that any message carries; adds `restored` and `n_bytes`."""
     names = Lookup(wanted)
     found = names.join_to(feed_pictures(messages), ["image_name"], "left_semi")
-    written = folder.write_images(found.select("image_name", "content").dropDuplicates(["image_name"]))
+    copies = found.select("image_name", "content").dropDuplicates(["image_name"])
+    written = folder.write_images(copies)
     return names.table.join(written, "image_name", "left").selectExpr(
         *wanted.columns, "n_bytes IS NOT NULL AS restored", "n_bytes"
     )

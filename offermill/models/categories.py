@@ -31,7 +31,8 @@ class CategoryModel:
     def fit(cls, offers: DataFrame) -> "CategoryModel":
         sizes = Lookup(offers.groupBy("category_id").agg(F.expr("count(*) AS n_in_category")))
         n_offers, fallback = sizes.table.selectExpr(
-            "coalesce(sum(n_in_category), 1)", "min_by(category_id, struct(-n_in_category, category_id))"
+            "coalesce(sum(n_in_category), 1)",
+            "min_by(category_id, struct(-n_in_category, category_id))",
         ).first()
         counts = (
             offers.selectExpr("category_id", f"explode({_CLUES}) AS clue")
@@ -48,7 +49,8 @@ class CategoryModel:
     def predict(self, offers: DataFrame) -> DataFrame:
         """Add `predicted_category_id`. Each distinct text is scored once."""
         keyed = offers.selectExpr("*", f"{_TEXT_KEY} AS text_key")
-        clues = keyed.dropDuplicates(["text_key"]).selectExpr("text_key", f"explode({_CLUES}) AS clue")
+        texts = keyed.dropDuplicates(["text_key"])
+        clues = texts.selectExpr("text_key", f"explode({_CLUES}) AS clue")
         winners = (
             self.votes.join_to(clues, ["clue"])
             .groupBy("text_key", "category_id")

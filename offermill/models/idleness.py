@@ -14,11 +14,17 @@ from offermill.functions.sql import exprs
 from offermill.policy import IDLE_AFTER, WAREHOUSE_UTC_OFFSET
 from offermill.workspace import checkpointed
 
-_FEATURES = ("ln(1 + days_silent)", "active_share", "ln(1 + daily_messages)", "reject_rate", "ln(1 + n_offers)")
+_FEATURES = (
+    "ln(1 + days_silent)",
+    "active_share",
+    "ln(1 + daily_messages)",
+    "reject_rate",
+    "ln(1 + n_offers)",
+)
 
 
 def daily_activity(checked: DataFrame, mart: DataFrame) -> DataFrame:
-    """Per supplier and UTC `day`: its messages, the accepted ones, and its offers loaded that day."""
+    """Per supplier and UTC `day`: its messages, accepted messages and loaded offers."""
     sent = checked.where("supplier_id IS NOT NULL").selectExpr(
         "supplier_id",
         "unix_date(date(sent_at)) AS day",
@@ -26,9 +32,8 @@ def daily_activity(checked: DataFrame, mart: DataFrame) -> DataFrame:
         "int(verdict = 'accepted') AS n_accepted",
         "0 AS n_offers",
     )
-    loaded = mart.selectExpr(
-        "supplier_id", f"unix_date(date(load_timestamp - {interval(WAREHOUSE_UTC_OFFSET)}))", "0", "0", "1"
-    )
+    loaded_at = f"load_timestamp - {interval(WAREHOUSE_UTC_OFFSET)}"
+    loaded = mart.selectExpr("supplier_id", f"unix_date(date({loaded_at}))", "0", "0", "1")
     counters = [f"sum({name}) AS {name}" for name in ("n_messages", "n_accepted", "n_offers")]
     return sent.union(loaded).groupBy("supplier_id", "day").agg(*exprs(*counters))
 
@@ -79,7 +84,7 @@ def idle_risk(activity: DataFrame) -> DataFrame:
     """
     rhythm = checkpointed(sending_rhythm(activity))
     points = rhythm.withColumn("features", array_to_vector(F.array(*exprs(*_FEATURES))))
-    examples = points.where("went_idle IS NOT NULL").selectExpr("features", "double(went_idle) AS label")
+    examples = points.selectExpr("features", "double(went_idle) AS label").dropna()
     present = points.where("days_ago = 0")
     if examples.select("label").distinct().count() == 2:
         present = LogisticRegression(regParam=0.01, maxIter=20).fit(examples).transform(present)

@@ -57,7 +57,7 @@ def compare_with_typical(mart: DataFrame) -> DataFrame:
             *[f"typical.{name} AS typical_{name}" for name in ("supplier_id", "item_uid", "title")],
             "size(array_intersect(own, other)) / greatest(least(size(own), size(other)), 1)"
             " AS title_overlap",
-            "exp(abs(ln(greatest(price, 0.01)) - ln(greatest(typical.price, 0.01)))) AS price_ratio",
+            "exp(abs(ln(greatest(price, 1e-2) / greatest(typical.price, 1e-2)))) AS price_ratio",
             "category_id = typical.category_id AS same_category",
         )
     )
@@ -68,13 +68,15 @@ def classify_conflicts(mart: DataFrame) -> DataFrame:
     compared = checkpointed(compare_with_typical(mart))
     # One row per combination of levels: 32 at most.
     patterns = compared.groupBy(*exprs(*_COMPARISONS)).count().collect()
-    prior, weights = _fit_mixture(np.array(sorted(patterns), np.int64).reshape(-1, len(_COMPARISONS) + 1))
+    table = np.array(sorted(patterns), np.int64).reshape(-1, len(_COMPARISONS) + 1)
+    prior, weights = _fit_mixture(table)
     evidence = [
         f"array({', '.join(f'{weight}D' for weight in by_level)})[{level}]"
         for level, by_level in zip(_COMPARISONS, weights, strict=True)
     ]
     log_odds = " + ".join([f"{prior}D", *evidence])
-    return compared.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS same_product_probability").selectExpr(
+    scored = compared.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS same_product_probability")
+    return scored.selectExpr(
         "*", "IF(same_product_probability >= 0.5, 'same_product', 'misused_picture') AS verdict"
     )
 
@@ -90,7 +92,7 @@ def _fit_mixture(patterns: np.ndarray) -> tuple[float, list[np.ndarray]]:
 
     prior, weights = 0.0, [np.log(belief / belief[::-1]) for belief in beliefs]
     for _ in range(_EM_STEPS):
-        log_odds = prior + sum(by_level[level] for by_level, level in zip(weights, levels, strict=True))
+        log_odds = prior + sum(map(np.take, weights, levels))
         matches = counts / (1 + np.exp(-log_odds))
         others = counts - matches
         prior = np.log((matches.sum() + 1) / (others.sum() + 1))

@@ -1 +1 @@
-"""DataFrame-to-DataFrame logic. Reading and writing is left to `sources`, `jobs` and `streaming`."""
+"""DataFrame-to-DataFrame logic. Tables and folders are left to `sources` and `jobs`."""

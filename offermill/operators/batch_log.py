@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.sql import exprs, joined_in_order
-from offermill.operators.pictures import known_image_names, unnest_images
 from offermill.operators.suppliers import mark_new_suppliers
 
 _COUNTERS = ("n_messages", "items_count", "n_suppliers", "new_suppliers_count", "new_images_count")
 
 
 def batch_metrics(
-    checked: DataFrame, index: DataFrame, partitions: DataFrame, runs: DataFrame | None = None
+    checked: DataFrame, new_names: DataFrame, partitions: DataFrame, runs: DataFrame | None = None
 ) -> DataFrame:
     """One log row per batch of the checked messages, and per run in `runs` that had none.
 
-    A supplier or picture is new in the first batch that brings it, unless `partitions` or `index`
-    has it already. `action` is `load`, `commit_only` if nothing was accepted, or `skip`.
+    A supplier is new in the first batch that brings it unless `partitions` has it already, and
+    `new_names` comes from `new_image_names`. `action` is `load`, `commit_only` if nothing was
+    accepted, or `skip`.
     """
     senders = (
         checked.selectExpr("batch_id", "IF(verdict = 'accepted', supplier_id, NULL) AS supplier_id")
@@ -30,13 +30,7 @@ def batch_metrics(
         "int(supplier_id IS NOT NULL) AS n_suppliers",
         "int(supplier_id IS NOT NULL AND is_new) AS new_suppliers_count",
     )
-    pictures = (
-        unnest_images(checked, "batch_id")
-        .groupBy("image_name")
-        .agg(F.expr("min(batch_id) AS batch_id"))
-        .join(known_image_names(index), "image_name", "left_anti")
-        .selectExpr("batch_id", "1 AS new_images_count")
-    )
+    pictures = new_names.selectExpr("first_batch_id AS batch_id", "1 AS new_images_count")
     facts = facts.unionByName(pictures, allowMissingColumns=True)
     if runs is not None:
         facts = facts.unionByName(runs.select("batch_id"), allowMissingColumns=True)

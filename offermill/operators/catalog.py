@@ -13,7 +13,8 @@ from offermill.schemas import ITEM_KEY, MART_COLUMNS
 
 def flatten_offers(offers: DataFrame, *leading: str) -> DataFrame:
     """`leading` and the mart's columns, with the picture list as comma-separated `pictures`."""
-    return offers.selectExpr(*leading, *MART_COLUMNS[:-1], f"{name_list('image_paths')} AS pictures")
+    pictures = f"{name_list('image_paths')} AS pictures"
+    return offers.selectExpr(*leading, *MART_COLUMNS[:-1], pictures)
 
 
 def supplier_slice(offers: DataFrame, supplier_id: int) -> DataFrame:
@@ -32,10 +33,11 @@ def list_by_supplier(rows: DataFrame, then_by: Sequence[str]) -> DataFrame:
 def summarise_catalog(mart: DataFrame) -> DataFrame:
     """Assortment, prices, delivery and picture coverage by supplier, category, both and overall.
 
-    Rows are first reduced to one per supplier and category. An item in several categories is
-    counted once more under a null category, which makes every count additive above that level.
+    Rows are first reduced to one per item and category and one per item. Counting those replaces
+    the distinct counts, each of which would otherwise multiply the rows to shuffle.
     """
-    items = mart.groupingSets([[*ITEM_KEY, "category_id"], [*ITEM_KEY]], *ITEM_KEY, "category_id").agg(
+    listing = [*ITEM_KEY, "category_id"]
+    items = mart.groupingSets([listing, listing[:-1]], *listing).agg(
         *exprs(
             "grouping(category_id) = 0 AS by_category",
             "count(*) AS n_offers",
@@ -45,8 +47,8 @@ def summarise_catalog(mart: DataFrame) -> DataFrame:
             "sum(delivery_days) AS delivery_days",
         )
     )
-    category = ["by_category", "category_id"]
-    groups = items.groupingSets([[*category, "supplier_id"], category], *category, "supplier_id").agg(
+    group = ["by_category", "category_id", "supplier_id"]
+    groups = items.groupingSets([group, group[:-1]], *group).agg(
         *exprs(
             "grouping(supplier_id) = 0 AS by_supplier",
             "sum(n_offers) AS n_offers",

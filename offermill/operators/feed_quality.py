@@ -9,6 +9,7 @@ from offermill.functions.clock import interval
 from offermill.functions.payloads import json_type
 from offermill.functions.sql import exprs, struct_of
 from offermill.operators.messages import decode_messages
+from offermill.operators.price_lists import ITEM_BATCHES, SUPPLIER_BATCHES
 from offermill.schemas import ITEM_KEY, OFFER_KEY
 
 
@@ -30,7 +31,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
 
 
 def funnel(screened: DataFrame) -> DataFrame:
-    """Per batch: messages, gate 1 and gate 2 survivors, distinct offers, and those still current."""
+    """Per batch: messages, survivors of each gate, distinct offers, and those still current."""
     senders = (
         screened.selectExpr(
             "batch_id",
@@ -38,7 +39,9 @@ def funnel(screened: DataFrame) -> DataFrame:
             f"IF(rule_verdict = 'ok', {struct_of(OFFER_KEY)}, NULL) AS offer",
         )
         .groupBy("batch_id", "sender")
-        .agg(*exprs("count(*) AS n", "count(offer) AS n_valid", "count(DISTINCT offer) AS n_staged"))
+        .agg(
+            *exprs("count(*) AS n", "count(offer) AS n_valid", "count(DISTINCT offer) AS n_staged")
+        )
         .selectExpr("*", "batch_id = max(batch_id) OVER (PARTITION BY sender) AS is_last")
     )
     return senders.groupBy("batch_id").agg(
@@ -79,9 +82,7 @@ def split_lists(accepted: DataFrame, within: timedelta = timedelta(seconds=120))
     items = (
         accepted.groupBy(*ITEM_KEY, "batch_id")
         .agg(*exprs("min(sent_at) AS first_at", "max(sent_at) AS last_at"))
-        .selectExpr(
-            "*", "lead(batch_id) OVER (PARTITION BY supplier_id, item_uid ORDER BY batch_id) AS back_in"
-        )
+        .selectExpr("*", f"lead(batch_id) OVER {ITEM_BATCHES} AS back_in")
     )
     # No item can be back before the supplier is, so only a batch's earliest returns matter.
     batches = (
@@ -98,7 +99,7 @@ def split_lists(accepted: DataFrame, within: timedelta = timedelta(seconds=120))
             )
         )
     )
-    following = "lead(struct(batch_id, first_at)) OVER (PARTITION BY supplier_id ORDER BY batch_id)"
+    following = f"lead(struct(batch_id, first_at)) OVER {SUPPLIER_BATCHES}"
     return (
         batches.selectExpr("*", f"{following} AS later")
         .where(f"later.first_at BETWEEN last_at AND last_at + {interval(within)}")

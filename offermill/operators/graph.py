@@ -26,14 +26,14 @@ _UNREACHED = 1 << 62
 def connected_components(edges: DataFrame, edges_per_share: int = EDGES_PER_SHARE) -> DataFrame:
     """`node` and `component`, the name of one of its members, for each node with a neighbour.
 
-    Each pass contracts the graph. Nodes draw a random rank, an edge goes to the task of its
+    Each pass shrinks the graph. Nodes draw a random rank, an edge goes to the task of its
     higher end, and whatever is connected within a task collapses into its lowest node. A node
     that collapsed into several others ties them together in the next, smaller graph. The number
     of passes grows with the logarithm of the node count, not with the length of chains.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_contract, _shares(batches, edges_per_share))
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_collapse, _shares(batches, edges_per_share))
 
     parents = []
     edges = edges.where("src != dst")
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame, edges_per_share: int = EDGES_PER_SHAR
         ).selectExpr("*", "greatest(src_rank, dst_rank) AS owner")
         roots = checkpointed(
             ranked.hint("rebalance", "owner")
-            .mapInArrow(contract, "node STRING, root STRING")
+            .mapInArrow(collapse, "node STRING, root STRING")
             .groupBy("node")
             # At most one root from each share.
             .agg(F.expr("collect_set(root) AS roots"))
@@ -116,7 +116,7 @@ def _numbered(share: pa.Table, value: str, missing: int = 0):
     return ends.dictionary, src, dst, values
 
 
-def _contract(share: pa.Table) -> pa.RecordBatch:
+def _collapse(share: pa.Table) -> pa.RecordBatch:
     """Each node of the share with the lowest-ranked node that it is connected to there."""
     names, src, dst, ranks = _numbered(share, "rank")
     by_rank = np.argsort(ranks)
@@ -143,7 +143,8 @@ def _relax(share: pa.Table) -> pa.RecordBatch:
     frontier = np.flatnonzero(distance < _UNREACHED)
     while len(frontier):
         fan = degrees[frontier]
-        reached = neighbours[np.repeat(list_ends[frontier] - np.cumsum(fan), fan) + np.arange(fan.sum())]
+        shifts = np.repeat(list_ends[frontier] - np.cumsum(fan), fan)
+        reached = neighbours[shifts + np.arange(len(shifts))]
         offered = np.repeat(distance[frontier] + 1, fan)
         frontier = np.unique(reached[offered < distance[reached]])
         np.minimum.at(distance, reached, offered)

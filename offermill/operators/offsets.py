@@ -81,7 +81,9 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
     return (
         reduce(DataFrame.union, gaps)
         .where("gap_end > high")
-        .selectExpr(*PARTITION_KEY, "high + 1 AS gap_start", "gap_end", "gap_end - high AS n_missing")
+        .selectExpr(
+            *PARTITION_KEY, "high + 1 AS gap_start", "gap_end", "gap_end - high AS n_missing"
+        )
     )
 
 

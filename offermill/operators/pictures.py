@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offermill.functions.clock import interval, utc_time
 from offermill.functions.sql import exprs
+from offermill.operators.distribution import Lookup
 from offermill.policy import UPLOAD_GRACE
 
 
@@ -56,20 +57,36 @@ def count_images(mart: DataFrame, index: DataFrame) -> DataFrame:
 def known_image_names(index: DataFrame) -> DataFrame:
     """The names that ingest takes as stored: the index's entries without any folder prefix."""
     names = index.selectExpr("substring_index(image_name, '/', -1) AS image_name")
-    return names.where("image_name != ''").distinct()
+    return names.where("image_name != ''")
 
 
-def distinct_batch_images(accepted: DataFrame) -> DataFrame:
-    """One row per picture of the accepted messages: `image_name`, `content`, `first_batch_id`."""
-    return (
-        accepted.selectExpr("batch_id", "inline(pictures)")
-        .groupBy("image_name")
-        .agg(*exprs("any_value(content) AS content", "min(batch_id) AS first_batch_id"))
+def new_image_names(offers: DataFrame, index: DataFrame) -> DataFrame:
+    """`image_name` and `first_batch_id` of the offers' pictures that the index does not know.
+
+    The index is usually far larger than a batch, so it is filtered by the batch's names where it
+    lies instead of being shuffled.
+    """
+    first_batch = F.expr("min(batch_id) AS first_batch_id")
+    sent = Lookup(unnest_images(offers, "batch_id").groupBy("image_name").agg(first_batch))
+    known = sent.join_to(known_image_names(index), ["image_name"], "left_semi")
+    return sent.table.join(known, "image_name", "left_anti")
+
+
+def distinct_batch_images(accepted: DataFrame, only: Lookup | None = None) -> DataFrame:
+    """One row per picture of the accepted messages: `image_name`, `content`, `first_batch_id`.
+
+    Pictures not named in `only` are dropped before their bytes are shuffled.
+    """
+    pictures = accepted.selectExpr("batch_id", "inline(pictures)")
+    if only is not None:
+        pictures = only.join_to(pictures, ["image_name"], "left_semi")
+    return pictures.groupBy("image_name").agg(
+        *exprs("any_value(content) AS content", "min(batch_id) AS first_batch_id")
     )
 
 
 def new_images(accepted: DataFrame, index: DataFrame) -> DataFrame:
-    """The rows of `distinct_batch_images` that the index does not know."""
+    """The rows of `distinct_batch_images` that the index does not know, in one pass."""
     return distinct_batch_images(accepted).join(known_image_names(index), "image_name", "left_anti")
 
 
@@ -100,10 +117,8 @@ def plan_guarded_cleanup(
     means a broken mart than a catalog without pictures, so then every file is spared.
     """
     is_old = "false" if live.isEmpty() else f"modified_at < {utc_time(now)} - {interval(grace)}"
-    return mark_listed(files, live, "is_live").selectExpr(
-        *files.columns,
-        f"CASE WHEN is_live THEN 'live' WHEN {is_old} THEN 'deletable' ELSE 'spared' END AS outcome",
-    )
+    outcome = f"CASE WHEN is_live THEN 'live' WHEN {is_old} THEN 'deletable' ELSE 'spared' END"
+    return mark_listed(files, live, "is_live").selectExpr(*files.columns, f"{outcome} AS outcome")
 
 
 def spare_known(plan: DataFrame, index: DataFrame) -> DataFrame:

@@ -19,6 +19,10 @@ from offermill.schemas import ITEM_KEY, MART_COLUMNS, OFFER_KEY
 FEED_ORDER = ("offset_no", "partition_no", "topic")
 FILE_ORDER = ("line_id",)
 
+# Windows for rows already reduced to one per batch, so that no sender can make them large.
+SUPPLIER_BATCHES = "(PARTITION BY supplier_id ORDER BY batch_id)"
+ITEM_BATCHES = "(PARTITION BY supplier_id, item_uid ORDER BY batch_id)"
+
 
 @dataclass(frozen=True)
 class PriceLists:

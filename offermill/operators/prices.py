@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from offermill.functions.sql import exprs, struct_of
 from offermill.operators.distribution import Lookup, skew_join
-from offermill.operators.price_lists import PriceLists, batch_suppliers
+from offermill.operators.price_lists import SUPPLIER_BATCHES, PriceLists, batch_suppliers
 from offermill.operators.suppliers import offer_counts
 from offermill.schemas import ITEM_KEY, OFFER_KEY
 
-_SUPPLIER_BATCHES = "(PARTITION BY supplier_id ORDER BY batch_id)"
-
 
 def batch_prices(sent: DataFrame) -> DataFrame:
     """Each item's lowest valid `price` in each batch."""
@@ -51,7 +49,7 @@ def shrunken_lists(mart: DataFrame, sent: DataFrame) -> DataFrame:
         .selectExpr(
             "supplier_id",
             "batch_id",
-            f"coalesce(lag(n_after) OVER {_SUPPLIER_BATCHES}, n_offers, 0) AS n_before",
+            f"coalesce(lag(n_after) OVER {SUPPLIER_BATCHES}, n_offers, 0) AS n_before",
             "n_after",
             "n_after = 0 AS is_emptied",
         )
@@ -68,8 +66,8 @@ def price_history(sent: DataFrame) -> DataFrame:
         batch_suppliers(sent).selectExpr(
             "supplier_id",
             "batch_id",
-            f"row_number() OVER {_SUPPLIER_BATCHES} AS list_no",
-            f"lead(batch_id) OVER {_SUPPLIER_BATCHES} AS next_batch_id",
+            f"row_number() OVER {SUPPLIER_BATCHES} AS list_no",
+            f"lead(batch_id) OVER {SUPPLIER_BATCHES} AS next_batch_id",
         )
     )
     # Along a run, the list's number and the count of sightings at this price rise together.

@@ -135,8 +135,11 @@ def screen_orphans(files: DataFrame, mart: DataFrame) -> DataFrame:
     with one row per block, so it can be joined like any other when it outgrows a broadcast.
     """
     live = unnest_images(mart)
-    n_blocks = live.selectExpr("approx_count_distinct(image_name)").first()[0] // _NAMES_PER_BLOCK + 1
-    hashes = (f"pmod(xxhash64(image_name), {n_blocks}L) AS block", "xxhash64(1, image_name) AS bits")
+    n_names = live.selectExpr("approx_count_distinct(image_name)").first()[0]
+    hashes = (
+        f"pmod(xxhash64(image_name), {n_names // _NAMES_PER_BLOCK + 1}L) AS block",
+        "xxhash64(1, image_name) AS bits",
+    )
     masks = {
         f"word_{word}": f"shiftleft(1L, int(shiftright(bits, {6 * word}) & 63))"
         for word in range(_FILTER_WORDS)

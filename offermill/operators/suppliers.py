@@ -40,7 +40,7 @@ def partition_sizes(partitions: DataFrame, mart: DataFrame) -> DataFrame:
 
 
 def mark_new_suppliers(senders: DataFrame, partitions: DataFrame) -> DataFrame:
-    """Add `is_new` to one row per batch and supplier: true when one without a partition first sends."""
+    """Add `is_new` to rows of batch and supplier: true at an unregistered one's first batch."""
     known = partitions.selectExpr("supplier_id", "true AS is_known").distinct()
     return senders.join(known, "supplier_id", "left").selectExpr(
         *senders.columns,
@@ -82,7 +82,8 @@ def idle_digest(idle: DataFrame) -> DataFrame:
         " '). Last load: ', it.ts)"
     )
     lines = joined_in_order("struct(ts, supplier_id, supplier_name)", line, "<br>")
-    return idle.selectExpr("count(*) AS n_idle", f"IF(count(*) > 0, {lines}, '{ALL_CLEAR}') AS html")
+    html = f"IF(count(*) > 0, {lines}, '{ALL_CLEAR}')"
+    return idle.selectExpr("count(*) AS n_idle", f"{html} AS html")
 
 
 def retirement_impact(

@@ -15,7 +15,8 @@ def integer_in(text: str, sign: str = "[+-]?") -> str:
 
 def number_in(text: str) -> str:
     """The number that `text` spells, as text with a decimal point, or null."""
-    return f"nullif(regexp_extract(replace({text}, ',', '.'), '^{_SPACE}({_DECIMAL}){_SPACE}$', 1), '')"
+    dotted = f"replace({text}, ',', '.')"
+    return f"nullif(regexp_extract({dotted}, '^{_SPACE}({_DECIMAL}){_SPACE}$', 1), '')"
 
 
 def price_in(text: str) -> str:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offermill.functions.numbers import to_days, to_price
 from offermill.functions.pictures import name_list
-from offermill.jobs.consume import consume_to_batch_files, quarantine
 from offermill.jobs.bootstrap import registered_suppliers
+from offermill.jobs.consume import consume_to_batch_files, quarantine
 from offermill.operators import batch_log, feed_quality
 from offermill.operators.messages import (
     PICTURES_FIELD,
@@ -15,6 +15,7 @@ from offermill.operators.messages import (
     feed_pictures,
     screen_messages,
 )
+from offermill.operators.pictures import new_image_names
 from offermill.schemas import DELIVERY_KEY, OFFER_FIELDS
 from offermill.sources.feed import FolderFeed
 from offermill.sources.snapshot import Snapshot
@@ -66,9 +67,10 @@ def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the batch log: each run's counters and whether it had anything to load."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.fresh(spark)
     checked = check_messages(snapshot.messages())
+    checked = checkpointed(checked.selectExpr("batch_id", "verdict", "supplier_id", "image_paths"))
     metrics = batch_log.batch_metrics(
-        checkpointed(checked.selectExpr("batch_id", "verdict", "supplier_id", "image_paths")),
-        snapshot.table("image_index"),
+        checked,
+        new_image_names(checked, snapshot.table("image_index")),
         registered_suppliers(snapshot),
         snapshot.table("ingest_runs"),
     )

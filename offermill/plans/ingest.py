@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from offermill.jobs.bootstrap import import_catalog, import_pictures
+from offermill.jobs.bootstrap import import_catalog, import_mart, import_pictures
+from offermill.jobs.consume import consume_to_batch_files
+from offermill.jobs.load import load_batch_folder
 from offermill.jobs.maintenance import clean_up_during_ingest
 from offermill.operators.catalog import flatten_offers
 from offermill.operators.conflicts import shared_image_conflicts
@@ -18,9 +20,9 @@ from offermill.schemas import DELIVERY_KEY, OFFER_KEY
 from offermill.session import side_by_side
 from offermill.sources.picture_folder import PictureFolder
 from offermill.sources.snapshot import Snapshot
-from offermill.sources.warehouse import Warehouse
+from offermill.sources.warehouse import MART, Warehouse
 from offermill.streaming.ingest import Ingest
-from offermill.workspace import checkpointed
+from offermill.workspace import checkpointed, new_folder
 
 _SHARD_DIGITS = 2
 
@@ -81,8 +83,24 @@ def ingest_with_concurrent_cleanup(
     )
 
 
+def ingest_via_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the feed into CSV files, then load those; the mart ends as after `catalog_ingest`.
+
+    This is the route for when consuming and loading run as separate tasks.
+    """
+    snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.fresh(spark)
+    folder = new_folder(spark, "batches")
+    side_by_side(
+        spark,
+        lambda: import_mart(warehouse, snapshot),
+        lambda: consume_to_batch_files(warehouse, snapshot.messages(), folder, in_feed_order=True),
+    )
+    load_batch_folder(warehouse, folder, snapshot.table("ingest_runs"))
+    return flatten_offers(warehouse.read(MART))
+
+
 def feed_to_picture_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw messages to the current offers, and on to the different ones that share a picture."""
+    """From raw messages to the current offers, and on to those that share a picture."""
     screened = screen_messages(Snapshot(spark, data_dir).messages()).where("verdict = 'accepted'")
     sent = screened.selectExpr(*DELIVERY_KEY, *OFFER_KEY, "title", "image_paths", "rule_verdict")
     return shared_image_conflicts(latest_lists(checkpointed(sent), None, FEED_ORDER).offers)

@@ -21,4 +21,6 @@ WITH {CHECKED_MESSAGES}, {COMMITTED_POSITIONS},
     {typed_rows("pending")}, {loaded_rows(FEED_LATEST_FIRST)}
 SELECT {FLAT_OFFER} FROM loaded"""
 
+INGEST_VIA_BATCH_FILES = CATALOG_INGEST
+
 FEED_TO_PICTURE_CONFLICTS = f"WITH {LOADED_FROM_FEED} {picture_pairs('lists')}"

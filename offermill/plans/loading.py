@@ -8,7 +8,7 @@ from offermill.operators.catalog import flatten_offers, list_by_supplier
 from offermill.operators.price_lists import FILE_ORDER, latest_lists, staged_offers
 from offermill.operators.rules import to_mart_types, with_rule_verdict
 from offermill.operators.suppliers import PARTITION_NAME
-from offermill.schemas import OFFER_FIELDS
+from offermill.schemas import OFFER_FIELDS, OFFER_KEY
 from offermill.session import side_by_side
 from offermill.sources.batch_files import parse_batch_lines, read_batch_csv, write_batch_csv
 from offermill.sources.snapshot import Snapshot
@@ -39,7 +39,7 @@ def write_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the batch rows as CSV, a folder per batch, and return the records as read back."""
     folder = new_folder(spark, "batches")
     write_batch_csv(Snapshot(spark, data_dir).table("batch_rows"), folder)
-    return read_batch_csv(spark, folder)
+    return read_batch_csv(spark, folder).selectExpr("batch_id", *OFFER_FIELDS, "image_literal")
 
 
 def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +63,13 @@ def stage_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_offers(staged, "line_id", "batch_id")
 
 
+def list_stage_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the stage and list it as stored, all text, in the text order of the supplier id."""
+    warehouse = Warehouse.fresh(spark)
+    warehouse.overwrite(STAGE, _staged(Snapshot(spark, data_dir)))
+    return flatten_offers(warehouse.read(STAGE)).orderBy(*OFFER_KEY, "load_timestamp")
+
+
 def register_batch_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's suppliers; those without a mart partition get one in their first batch."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.fresh(spark)
@@ -87,7 +94,9 @@ def replace_supplier_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_supplier_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batches into the stored mart item by item, dropping none; returns the mart."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.fresh(spark)
-    staged, _ = side_by_side(spark, lambda: _staged(snapshot), lambda: import_offers(warehouse, snapshot))
+    staged, _ = side_by_side(
+        spark, lambda: _staged(snapshot), lambda: import_offers(warehouse, snapshot)
+    )
     load.merge_items(warehouse, staged)
     return flatten_offers(warehouse.read(MART))
 

@@ -45,6 +45,14 @@ FROM batch_rows"""
 
 STAGE_OFFERS = f"WITH {LOADED_FROM_ROWS} SELECT line_id, batch_id, {FLAT_OFFER} FROM staged"
 
+LIST_STAGE_BY_SUPPLIER = f"""
+WITH {LOADED_FROM_ROWS}
+SELECT {FLAT_OFFER} FROM (
+    SELECT * REPLACE (supplier_id::VARCHAR AS supplier_id, price::VARCHAR AS price,
+        delivery_days::VARCHAR AS delivery_days, category_id::VARCHAR AS category_id)
+    FROM staged)
+ORDER BY supplier_id"""
+
 REGISTER_BATCH_SUPPLIERS = f"""
 WITH {LOADED_FROM_ROWS}, {REGISTERED_SUPPLIERS},
     newcomers AS (

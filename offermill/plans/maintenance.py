@@ -14,7 +14,9 @@ from offermill.workspace import new_folder
 _FILE_OUTCOME = ("image_name", "n_bytes", "outcome")
 
 
-def weekly_maintenance(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def weekly_maintenance(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Delete the pictures that the index does not list, report idle suppliers, and count both."""
     snapshot = Snapshot(spark, data_dir)
     return maintenance.run_weekly(
@@ -38,7 +40,9 @@ def guarded_picture_cleanup(
 ) -> DataFrame:
     """Clean up without trusting the index: keep what the mart shows and spare fresh uploads."""
     snapshot = Snapshot(spark, data_dir)
-    outcomes = maintenance.clean_up_guarded(import_pictures(snapshot), snapshot.table("price_mart"), now)
+    folder, mart = import_pictures(snapshot), snapshot.table("price_mart")
+    upload_times = None if folder.can_backdate else snapshot.table("image_store")
+    outcomes = maintenance.clean_up_guarded(folder, mart, now, upload_times=upload_times)
     return outcomes.selectExpr(*_FILE_OUTCOME)
 
 
@@ -47,13 +51,18 @@ def idle_suppliers(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_
     return suppliers.idle_suppliers(Snapshot(spark, data_dir).table("price_mart"), now)
 
 
-def idle_supplier_digest(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def idle_supplier_digest(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Write and return the HTML message that lists the idle suppliers, or an all-clear."""
     mart = Snapshot(spark, data_dir).table("price_mart")
     return maintenance.write_idle_report(mart, new_folder(spark, "idle-report"), now)
 
 
-def idle_supplier_impact(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def idle_supplier_impact(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """How many offers and picture bytes would go if the idle suppliers were retired."""
     snapshot = Snapshot(spark, data_dir)
-    return suppliers.retirement_impact(snapshot.table("price_mart"), snapshot.table("image_store"), now)
+    mart, files = snapshot.table("price_mart"), snapshot.table("image_store")
+    return suppliers.retirement_impact(mart, files, now)

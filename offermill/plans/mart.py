@@ -28,7 +28,9 @@ def create_catalog_tables(
     objects = {table.name: warehouse.read(table) for table in (STAGE, MART, PICTURE_INDEX)}
     objects[IDLE_VIEW] = warehouse.idle_view()
     sizes = [
-        rows.selectExpr(f"'{name}' AS object_name", f"{len(rows.columns)} AS n_columns", "count(*) AS n_rows")
+        rows.selectExpr(
+            f"'{name}' AS object_name", f"{len(rows.columns)} AS n_columns", "count(*) AS n_rows"
+        )
         for name, rows in objects.items()
     ]
     return reduce(DataFrame.union, sizes)

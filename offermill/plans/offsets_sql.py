@@ -42,7 +42,7 @@ SELECT run_id, n_chunks, items_count, new_images_count,
     coalesce(array_to_string(sending, ','), '') AS batch_suppliers,
     coalesce(array_to_string(joining, ','), '') AS new_suppliers,
     len(joining) AS new_suppliers_count,
-    (SELECT coalesce(string_agg(
-            topic || ':' || partition_no || '=' || next_offset, ',' ORDER BY topic, partition_no), '')
+    (SELECT coalesce(string_agg(topic || ':' || partition_no || '=' || next_offset, ','
+                                ORDER BY topic, partition_no), '')
      FROM positions WHERE run_id = runs.run_id) AS next_offsets
 FROM runs"""

@@ -16,7 +16,8 @@ from offermill.sources.warehouse import PICTURE_INDEX, Warehouse
 def store_new_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each accepted picture that the index lacks as a file, and list what the files hold."""
     snapshot, folder = Snapshot(spark, data_dir), PictureFolder.create(spark)
-    uploads = pictures.new_images(accepted_messages(snapshot.messages()), snapshot.table("image_index"))
+    accepted = accepted_messages(snapshot.messages())
+    uploads = pictures.new_images(accepted, snapshot.table("image_index"))
     return folder.add_checksums(folder.write_images(uploads)).selectExpr(
         "image_name", "n_bytes", "content_md5", "first_batch_id"
     )
@@ -42,6 +43,13 @@ def offer_picture_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return pictures.picture_links(Snapshot(spark, data_dir).table("price_mart"))
 
 
+def list_orphan_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the stored files that no offer shows, with their sizes. Nothing is deleted."""
+    snapshot = Snapshot(spark, data_dir)
+    files = pictures.file_sizes(snapshot.table("image_store"))
+    return pictures.orphan_images(files, pictures.live_images(snapshot.table("price_mart")))
+
+
 def picture_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The picture names on which mart, index and store disagree."""
     tables = map(Snapshot(spark, data_dir).table, ("price_mart", "image_index", "image_store"))
@@ -52,14 +60,16 @@ def pictures_released_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pictures that no offer will show once the waiting batches are loaded."""
     snapshot = Snapshot(spark, data_dir)
     mart, incoming = snapshot.table("price_mart"), snapshot.table("batch_rows")
-    loaded = replace_supplier_offers(mart, latest_lists(with_rule_verdict(incoming), None, FILE_ORDER))
+    lists = latest_lists(with_rule_verdict(incoming), None, FILE_ORDER)
+    loaded = replace_supplier_offers(mart, lists)
     return picture_audit.released_images(mart, incoming, loaded, snapshot.table("image_store"))
 
 
 def offers_with_missing_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that show a picture which the store lacks, so that it can be sent again."""
     snapshot = Snapshot(spark, data_dir)
-    return picture_audit.items_missing_pictures(snapshot.table("price_mart"), snapshot.table("image_store"))
+    mart, files = snapshot.table("price_mart"), snapshot.table("image_store")
+    return picture_audit.items_missing_pictures(mart, files)
 
 
 def verify_picture_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +80,8 @@ def verify_picture_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_pictures_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover missing and damaged live pictures from the messages that are still in the feed."""
     snapshot = Snapshot(spark, data_dir)
-    wanted = picture_audit.unsound_live_images(snapshot.table("price_mart"), snapshot.table("image_store"))
+    mart, files = snapshot.table("price_mart"), snapshot.table("image_store")
+    wanted = picture_audit.unsound_live_images(mart, files)
     return restore_pictures(PictureFolder.create(spark), wanted, snapshot.messages())
 
 
@@ -82,4 +93,5 @@ def duplicate_picture_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_picture_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's picture storage, and what storing every picture once saves."""
     snapshot = Snapshot(spark, data_dir)
-    return picture_audit.supplier_storage(snapshot.table("price_mart"), snapshot.table("image_store"))
+    mart, files = snapshot.table("price_mart"), snapshot.table("image_store")
+    return picture_audit.supplier_storage(mart, files)

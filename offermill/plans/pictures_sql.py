@@ -31,6 +31,11 @@ SELECT supplier_id, item_uid, title, price, category_id, image_name, place::INTE
 FROM price_mart, unnest(image_paths) WITH ORDINALITY entry(image_name, place)
 WHERE image_name IS NOT NULL"""
 
+LIST_ORPHAN_PICTURES = f"""
+WITH {MART_LINKS}
+SELECT image_name, octet_length(content) AS n_bytes FROM image_store
+WHERE image_name NOT IN (SELECT image_name FROM links)"""
+
 PICTURE_RECONCILIATION = f"""
 WITH {MART_LINKS},
     names AS (

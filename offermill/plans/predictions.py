@@ -41,4 +41,5 @@ def classify_picture_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_idle_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's chance of sending nothing usable in the week after the feed ends."""
     snapshot = Snapshot(spark, data_dir)
-    return idle_risk(daily_activity(check_messages(snapshot.messages()), snapshot.table("price_mart")))
+    checked = check_messages(snapshot.messages())
+    return idle_risk(daily_activity(checked, snapshot.table("price_mart")))

@@ -95,7 +95,8 @@ WITH RECURSIVE {MART_LINKS}, {_OVERLAPS},
             IF(giver.n_neighbours = 0, 1 / giver.n,
                coalesce(n_shared, 0) / sum(n_shared) OVER (PARTITION BY giver.supplier_id)) AS share
         FROM suppliers giver JOIN suppliers taker USING (n)
-        LEFT JOIN shared ON a_supplier_id = giver.supplier_id AND b_supplier_id = taker.supplier_id),
+        LEFT JOIN shared
+            ON a_supplier_id = giver.supplier_id AND b_supplier_id = taker.supplier_id),
     scores(step, supplier_id, score) AS (
         SELECT 0, supplier_id, 1 / n FROM suppliers
         UNION ALL

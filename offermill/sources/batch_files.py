@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.functions.pictures import array_literal, is_array_literal, parse_array_literal
-from offermill.functions.sql import matches
+from offermill.functions.sql import matches, struct_of
 from offermill.operators.distribution import computed_once
 from offermill.schemas import BATCH_RECORD, OFFER_FIELDS
 
@@ -13,6 +13,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD}){{{len(OFFER_FIELDS)}}}"
 
 _DIALECT = {"escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_DIALECT_MAP = "map('escape', '\"')"
 
 
 def write_batch_csv(offers: DataFrame, folder: str) -> None:
@@ -31,10 +32,27 @@ def write_batch_csv(offers: DataFrame, folder: str) -> None:
 
 
 def read_batch_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """What `write_batch_csv` wrote: `batch_id` and nine text fields, empty ones as null."""
-    schema = f"{BATCH_RECORD}, batch_id BIGINT"
-    records = spark.read.csv(folder, schema=schema, multiLine=True, mode="FAILFAST", **_DIALECT)
-    return records.selectExpr("batch_id", *OFFER_FIELDS, "image_literal")
+    """The records of the files in `<folder>/batch_id=<n>/`, in the form of `parse_batch_lines`.
+
+    `file_name` and then `line_id` give the order of a batch's records.
+    """
+    scanned = spark.read.csv(
+        folder,
+        schema=f"{BATCH_RECORD}, unparsed STRING, batch_id BIGINT",
+        columnNameOfCorruptRecord="unparsed",
+        multiLine=True,
+        **_DIALECT,
+    )
+    record = struct_of([*OFFER_FIELDS, "image_literal"])
+    return _unpack(
+        scanned.selectExpr(
+            "_metadata.file_name",
+            "monotonically_increasing_id() AS line_id",
+            "batch_id",
+            f"coalesce(unparsed, to_csv({record}, {_DIALECT_MAP})) AS csv_text",
+            f"IF(unparsed IS NULL, {record}, NULL) AS record",
+        )
+    )
 
 
 def parse_batch_lines(lines: DataFrame) -> DataFrame:
@@ -43,12 +61,17 @@ def parse_batch_lines(lines: DataFrame) -> DataFrame:
     A record is `malformed`, and its fields null, unless it is nine well-formed fields that end in
     a picture list or nothing. Spark's CSV parser repairs stray quotes, so a pattern decides that.
     """
-    record = f"from_csv(csv_text, '{BATCH_RECORD}', map('escape', '\"'))"
-    parsed = computed_once(lines, "record", f"IF({matches('csv_text', _RECORD)}, {record}, NULL)")
-    is_ok = f"record IS NOT NULL AND coalesce({is_array_literal('record.image_literal')}, true)"
-    return parsed.withColumn("record", F.expr(f"IF({is_ok}, record, NULL)")).selectExpr(
-        *lines.columns,
+    record = f"from_csv(csv_text, '{BATCH_RECORD}', {_DIALECT_MAP})"
+    is_regular = matches("csv_text", _RECORD)
+    return _unpack(computed_once(lines, "record", f"IF({is_regular}, {record}, NULL)"))
+
+
+def _unpack(parsed: DataFrame) -> DataFrame:
+    has_list = f"coalesce({is_array_literal('record.image_literal')}, true)"
+    return parsed.withColumn("record", F.expr(f"IF({has_list}, record, NULL)")).selectExpr(
+        "* EXCEPT (record)",
         "IF(record IS NULL, 'malformed', 'ok') AS status",
         *[f"record.{name}" for name in OFFER_FIELDS],
+        "record.image_literal",
         f"{parse_array_literal('record.image_literal')} AS image_paths",
     )

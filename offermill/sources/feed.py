@@ -13,6 +13,7 @@ from offermill.functions.clock import to_utc, utc_time
 from offermill.operators.distribution import Lookup
 from offermill.policy import POLL_SIZE
 from offermill.schemas import FEED, PARTITION_KEY
+from offermill.session import no_rows
 from offermill.sources.filesystem import resolve
 
 
@@ -26,7 +27,7 @@ class KafkaFeed:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read_stream(self, max_messages: int = POLL_SIZE) -> DataFrame:
-        """The topic in reads of at most `max_messages`. Rows have no `batch_id`: a read is a batch."""
+        """The topic in reads of at most `max_messages`, without `batch_id`: a read is a batch."""
         reader = self.spark.readStream.format("kafka").options(
             **{
                 "kafka.bootstrap.servers": self.servers,
@@ -66,6 +67,7 @@ class FolderFeed:
 
     spark: SparkSession
     folder: str
+    topic: str = "offers"
     schema: str = FEED
 
     def read_stream(self) -> DataFrame:
@@ -75,7 +77,7 @@ class FolderFeed:
     def read(self) -> DataFrame:
         """Everything delivered so far."""
         if not self._has_deliveries():
-            return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.schema}>>))")
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/delivery-*")
 
     def deliver(self, rows: DataFrame) -> None:
@@ -85,7 +87,7 @@ class FolderFeed:
         filesystem, path = resolve(self.folder)
         filesystem.move(f"{path}/_{delivery}", f"{path}/{delivery}")
 
-    def publish(self, payloads: DataFrame, topic: str = "offers", now: datetime | None = None) -> None:
+    def publish(self, payloads: DataFrame, now: datetime | None = None) -> None:
         """Deliver each `payload` as a message of one new batch. Allows one publisher at a time.
 
         Each task writes one partition and continues its offsets, so nothing is shuffled.
@@ -93,7 +95,7 @@ class FolderFeed:
         published = self.read()
         batch_id = published.selectExpr("coalesce(max(batch_id), 0) + 1").first()[0]
         ends = Lookup(published.groupBy(*PARTITION_KEY).agg(F.expr("max(offset_no) + 1 AS base")))
-        placed = payloads.withColumn("topic", F.lit(topic)).selectExpr(
+        placed = payloads.withColumn("topic", F.lit(self.topic)).selectExpr(
             "*",
             "spark_partition_id() AS partition_no",
             "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) AS place",

@@ -1,7 +1,14 @@
-"""File access for what Spark has no source or sink for, usable inside tasks."""
+"""File access for what Spark has no source or sink for. All of it can run inside tasks."""
 
+import hashlib
 import os
 import re
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyarrow import fs
 
@@ -9,9 +16,124 @@ from offermill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_REQUESTS_PER_TASK = 16
+
+
+def is_mounted(location: str) -> bool:
+    """Whether a location is an ordinary path, which all machines of a cluster must mount."""
+    return location.startswith("file:") or "://" not in location
+
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a location. One without a scheme is a mounted path."""
-    if location.startswith("file:") or "://" not in location:
+    """The file system and path of a location."""
+    if is_mounted(location):
         return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", location))
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+
+
+@dataclass(frozen=True)
+class NamedFiles:
+    """Files addressed by name in one folder or its shards, on HDFS or an object store.
+
+    Instances are sent to executors and connect there. Times are microseconds since the epoch.
+    """
+
+    location: str
+    shard_digits: int = 0
+
+    def each(self, action: Callable, *arguments: Iterable) -> list:
+        """Like `map`, with several requests under way at a time."""
+        with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+            return list(pool.map(action, *arguments))
+
+    def write(self, name: str, content: bytes, modified: int | None = None) -> int:
+        """Make or replace a file, never leaving a whole one cut short. Returns its size."""
+        filesystem, path = self._connection[0], self._path(name)
+        # An object store shows a file only once it is whole. Elsewhere a rename does the same.
+        draft = path if filesystem.type_name in ("s3", "gcs", "abfs") else _draft_beside(path)
+        with filesystem.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        if draft != path:
+            filesystem.move(draft, path)
+        return len(content)
+
+    def checksum(self, name: str) -> str | None:
+        """The MD5 of a file, or None if there is no such file."""
+        filesystem, path = self._connection[0], self._path(name)
+        try:
+            with filesystem.open_input_stream(path, compression=None) as stream:
+                return hashlib.md5(stream.read()).hexdigest()
+        except FileNotFoundError:
+            return None
+
+    def scan(self, shard: int) -> Iterator[tuple[str, int, int]]:
+        """Name, size and time of each file directly in a shard."""
+        # Shards are made on first use, but a missing flat folder is an error worth hearing of.
+        selector = fs.FileSelector(self._shard_path(shard), allow_not_found=self.shard_digits > 0)
+        for entry in self._connection[0].get_file_info(selector):
+            if entry.is_file:
+                yield entry.base_name, entry.size, entry.mtime_ns // 1000
+
+    def remove(self, name: str) -> bool:
+        """Whether the file is gone afterwards, which an earlier attempt may have seen to."""
+        try:
+            with suppress(FileNotFoundError):
+                self._connection[0].delete_file(self._path(name))
+        except (OSError, ValueError):
+            return False
+        return True
+
+    @cached_property
+    def _connection(self) -> tuple[fs.FileSystem, str]:
+        return resolve(self.location)
+
+    def _shard_path(self, shard: int) -> str:
+        root = self._connection[1]
+        return f"{root}/{shard:0{self.shard_digits}x}" if self.shard_digits else root
+
+    def _path(self, name: str) -> str:
+        if name in ("", ".", "..") or "/" in name or "\0" in name:
+            raise ValueError(f"not a file name: {name!r}")
+        shard = int(hashlib.md5(name.encode()).hexdigest(), 16) % 16**self.shard_digits
+        return f"{self._shard_path(shard)}/{name}"
+
+
+class MountedFiles(NamedFiles):
+    """`NamedFiles` on a mounted file system, where times can be set and listings are streamed."""
+
+    def each(self, action: Callable, *arguments: Iterable) -> list:
+        return list(map(action, *arguments))
+
+    def write(self, name: str, content: bytes, modified: int | None = None) -> int:
+        path = self._path(name)
+        if not os.path.isdir(os.path.dirname(path)):
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+        try:
+            _write_new(path, content)
+        except FileExistsError:
+            draft = _draft_beside(path)
+            _write_new(draft, content)
+            os.replace(draft, path)
+        if modified is not None:
+            os.utime(path, ns=(modified * 1000, modified * 1000))
+        return len(content)
+
+    def scan(self, shard: int) -> Iterator[tuple[str, int, int]]:
+        folder = self._shard_path(shard)
+        if self.shard_digits and not os.path.isdir(folder):
+            return
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                # A writer's draft can go between being listed and being looked at.
+                with suppress(FileNotFoundError):
+                    if entry.is_file():
+                        yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1000
+
+
+def _draft_beside(path: str) -> str:
+    return f"{os.path.dirname(path)}/.{uuid.uuid4().hex}.part"
+
+
+def _write_new(path: str, content: bytes) -> None:
+    with open(path, "xb") as file:
+        file.write(content)

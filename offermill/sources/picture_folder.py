@@ -3,31 +3,21 @@
 Each action may run twice when a task is retried, and leaves the same files if it does.
 """
 
-import hashlib
-import os
-import uuid
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from offermill.session import ship_with_tasks, task_count
-from offermill.sources.filesystem import resolve
+from offermill.functions.clock import from_micros, to_micros
+from offermill.session import task_count
+from offermill.sources.filesystem import MountedFiles, NamedFiles, is_mounted, resolve
 from offermill.workspace import checkpointed, new_folder
 
-ship_with_tasks(__name__)
-
-_EPOCH = datetime(1970, 1, 1)
 _FILES_PER_BATCH = 10_000
-_LISTING = pa.schema(
-    {"image_name": pa.string(), "n_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
-)
 
 
 class PictureFolder:
@@ -42,8 +32,10 @@ class PictureFolder:
 
     def __init__(self, spark: SparkSession, location: str, shard_digits: int = 0):
         self.spark = spark
-        self.location = location.rstrip("/")
-        self._files = _Files(location, shard_digits)
+        self.can_backdate = is_mounted(location)
+        self.location = resolve(location)[1] if self.can_backdate else location.rstrip("/")
+        access = MountedFiles if self.can_backdate else NamedFiles
+        self._files = access(self.location, shard_digits)
         self._made_here = False
 
     @classmethod
@@ -60,27 +52,16 @@ class PictureFolder:
         """Whether `delete_images` is allowed here."""
         return self._made_here
 
-    def write_images(self, images: DataFrame) -> DataFrame:
+    def write_images(self, images: DataFrame, modified_at: str = "NULL") -> DataFrame:
         """Store each row's `content` as the file `image_name`, replacing any earlier one.
 
-        Returns the other columns with `n_bytes`. A `modified_at` column (UTC) backdates the
-        files, which only a mounted file system allows; elsewhere they count as new.
+        Returns the other columns with `n_bytes`. Where the folder `can_backdate`, the files get
+        the time (UTC) in the column `modified_at`.
         """
-        arguments = [name for name in ("image_name", "content", "modified_at") if name in images.columns]
-        written = self._for_each(images, self._files.write, arguments, "n_bytes BIGINT", pa.int64())
-        return checkpointed(written)
-
-    def paths(self, files: DataFrame) -> DataFrame:
-        """The full `path` of each `image_name`, for tools that work on the folder directly."""
-        digits = self._files.shard_digits
-        shard = F.expr(f"nullif(right(md5(image_name), {digits}), '')")
-        return files.select(F.concat_ws("/", F.lit(self.location), shard, "image_name").alias("path"))
-
-    def add_checksums(self, files: DataFrame) -> DataFrame:
-        """Read the files named by `image_name` and add `content_md5`; null if a file is gone."""
-        return self._for_each(
-            files, self._files.checksum, ["image_name"], "content_md5 STRING", pa.string()
-        )
+        time = to_micros(f"CAST({modified_at} AS TIMESTAMP_NTZ)")
+        rows = images.selectExpr("*", f"{time} AS modified")
+        size = StructField("n_bytes", LongType())
+        return checkpointed(self._for_each(rows, self._files.write, size, ["content", "modified"]))
 
     def list_images(self) -> DataFrame:
         """`image_name`, `n_bytes` and `modified_at` (UTC) of the files as they are now.
@@ -89,110 +70,50 @@ class PictureFolder:
         """
         files = self._files
 
-        def list_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for shard in batch["id"].to_pylist():
-                    for found in batched(files.list(shard), _FILES_PER_BATCH):
-                        yield pa.record_batch(list(zip(*found, strict=True)), schema=_LISTING)
+        def scan_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shards = (shard for batch in batches for shard in batch["id"].to_pylist())
+            entries = (entry for shard in shards for entry in files.scan(shard))
+            for found in batched(entries, _FILES_PER_BATCH):
+                yield pa.record_batch(list(zip(*found, strict=True)), ["name", "size", "time"])
+
+        n_shards, n_tasks = 16**files.shard_digits, task_count(self.spark)
+        return checkpointed(
+            self.spark.range(n_shards, numPartitions=min(n_shards, n_tasks))
+            .mapInArrow(scan_shards, "name STRING, size BIGINT, time BIGINT")
+            .selectExpr("name", "size", from_micros("time"))
+            .toDF("image_name", "n_bytes", "modified_at")
+            .repartition("image_name")
+        )
 
-        n_shards = 16**files.shard_digits
-        shards = self.spark.range(n_shards, numPartitions=min(n_shards, task_count(self.spark)))
-        schema = "image_name STRING, n_bytes BIGINT, modified_at TIMESTAMP_NTZ"
-        return checkpointed(shards.mapInArrow(list_shards, schema))
+    def add_checksums(self, files: DataFrame) -> DataFrame:
+        """Read the files named by `image_name` and add `content_md5`; null if a file is gone."""
+        return self._for_each(files, self._files.checksum, StructField("content_md5", StringType()))
 
     def delete_images(self, files: DataFrame) -> DataFrame:
-        """Delete the files named by `image_name` for good and add `outcome`: `deleted` or `failed`."""
+        """Delete the files named by `image_name` for good; `outcome` is `deleted` or `failed`."""
         if not self.may_delete:
             raise PermissionError(f"not deleting from {self.location}, which this run did not make")
-        outcomes = self._for_each(
-            files, self._files.delete, ["image_name"], "outcome STRING", pa.string()
-        )
-        return checkpointed(outcomes)
+        tried = self._for_each(files, self._files.remove, StructField("is_gone", BooleanType()))
+        outcome = "IF(is_gone, 'deleted', 'failed') AS outcome"
+        return checkpointed(tried.selectExpr(*files.columns, outcome))
+
+    def paths(self, files: DataFrame) -> DataFrame:
+        """The full `path` of each `image_name`, for tools that work on the folder directly."""
+        shard = F.expr(f"nullif(right(md5(image_name), {self._files.shard_digits}), '')")
+        path = F.concat_ws("/", F.lit(self.location), shard, "image_name")
+        return files.select(path.alias("path"))
 
     def _for_each(
-        self,
-        rows: DataFrame,
-        action: Callable,
-        arguments: list[str],
-        result: str,
-        result_type: pa.DataType,
+        self, rows: DataFrame, action: Callable, result: StructField, consumed: Sequence[str] = ()
     ) -> DataFrame:
-        """Call `action` with each row's `arguments` and put its result in place of any `content`."""
-        kept = rows.drop("content").schema
-        kept_names, result_name = kept.names, result.split()[0]
+        """Replace the `consumed` columns by the `result` of `action(image_name, *consumed)`."""
+        files, kept = self._files, rows.drop(*consumed).schema
 
         def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                results = map(action, *[batch[name].to_pylist() for name in arguments])
-                column = pa.array(list(results), result_type)
-                yield batch.select(kept_names).append_column(result_name, column)
+                arguments = [batch[name].to_pylist() for name in ("image_name", *consumed)]
+                results = pa.array(files.each(action, *arguments), to_arrow_type(result.dataType))
+                yield batch.select(kept.names).append_column(result.name, results)
 
         spread = rows.repartition(task_count(self.spark), "image_name")
-        return spread.mapInArrow(act, f"{kept.toNullable().toDDL()}, {result}")
-
-
-@dataclass(frozen=True)
-class _Files:
-    """Single-file actions on a picture folder. Instances travel to executors and connect there."""
-
-    location: str
-    shard_digits: int
-
-    @cached_property
-    def _connection(self) -> tuple[fs.FileSystem, str]:
-        return resolve(self.location)
-
-    @property
-    def _filesystem(self) -> fs.FileSystem:
-        return self._connection[0]
-
-    def _shard_path(self, shard: int) -> str:
-        root = self._connection[1]
-        return f"{root}/{shard:0{self.shard_digits}x}" if self.shard_digits else root
-
-    def _path(self, name: str) -> str:
-        if name in ("", ".", "..") or "/" in name or "\0" in name:
-            raise ValueError(f"not a file name: {name!r}")
-        shard = int(hashlib.md5(name.encode()).hexdigest(), 16) % 16**self.shard_digits
-        return f"{self._shard_path(shard)}/{name}"
-
-    def write(self, name: str, content: bytes, modified_at: datetime | None = None) -> int:
-        filesystem, path = self._filesystem, self._path(name)
-        # An object store shows a file only once it is whole. Elsewhere a rename does the same.
-        draft = path
-        if filesystem.type_name in ("local", "hdfs"):
-            folder = os.path.dirname(path)
-            filesystem.create_dir(folder)
-            draft = f"{folder}/.{uuid.uuid4().hex}.part"
-        with filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        if modified_at is not None and filesystem.type_name == "local":
-            nanoseconds = (modified_at - _EPOCH) // timedelta(microseconds=1) * 1000
-            os.utime(draft, ns=(nanoseconds, nanoseconds))
-        if draft != path:
-            filesystem.move(draft, path)
-        return len(content)
-
-    def checksum(self, name: str) -> str | None:
-        try:
-            with self._filesystem.open_input_stream(self._path(name), compression=None) as stream:
-                return hashlib.md5(stream.read()).hexdigest()
-        except FileNotFoundError:
-            return None
-
-    def list(self, shard: int) -> Iterator[tuple[str, int, datetime]]:
-        # Shards are made on first use, but a missing flat folder is an error worth hearing of.
-        selector = fs.FileSelector(self._shard_path(shard), allow_not_found=self.shard_digits > 0)
-        for entry in self._filesystem.get_file_info(selector):
-            if entry.is_file:
-                yield entry.base_name, entry.size, entry.mtime.astimezone(UTC).replace(tzinfo=None)
-
-    def delete(self, name: str) -> str:
-        try:
-            self._filesystem.delete_file(self._path(name))
-        except FileNotFoundError:
-            # An earlier attempt of this task got there first.
-            return "deleted"
-        except (OSError, ValueError):
-            return "failed"
-        return "deleted"
+        return spread.mapInArrow(act, StructType([*kept.toNullable(), result]))

@@ -33,7 +33,8 @@ class Snapshot:
     def stream(self, name: str) -> DataFrame:
         """The table as a stream, which also picks up files added to it later."""
         # The braces make it a pattern. A plain path would have to be a folder.
-        return self.spark.readStream.schema(TABLES[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        pattern = f"{self.folder}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(TABLES[name]).parquet(pattern)
 
     def messages(self, streaming: bool = False) -> DataFrame:
         """The feed, ready for parsing: one too small to give each core a split is spread first."""
@@ -47,4 +48,5 @@ class Snapshot:
 
 def with_file_position(rows: DataFrame) -> DataFrame:
     """Add `file_position` to rows read from Parquet: a repeatable hash that tells copies apart."""
-    return rows.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS file_position")
+    position = "xxhash64(_metadata.file_path, _metadata.row_index)"
+    return rows.selectExpr("*", f"{position} AS file_position")

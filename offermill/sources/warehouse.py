@@ -1,6 +1,6 @@
 """The warehouse: Parquet tables in one database of Spark's catalog.
 
-Every write replaces a whole table or whole partitions, so repeating it after a failure is safe.
+Jobs replace whole tables or whole partitions, so that repeating them after a failure is safe.
 """
 
 import re
@@ -9,15 +9,18 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
+from os.path import abspath
+from urllib.parse import urlsplit
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from offermill import schemas
 from offermill.functions.clock import format_seconds, idle_cutoff
-from offermill.session import task_count
+from offermill.session import no_rows, task_count
 from offermill.workspace import new_folder
 
+DEFAULT_DATABASE = "offermill"
 _PARTITIONS_PER_STATEMENT = 1000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -48,11 +51,11 @@ class Warehouse:
     a metastore, it is attached as an external table, which dropping leaves on disk.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str = "supplier_catalog"):
+    def __init__(self, spark: SparkSession, location: str, database: str = DEFAULT_DATABASE):
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"not a plain database name: {database!r}")
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = location.rstrip("/") if urlsplit(location).scheme else abspath(location)
         self.database = database
         self._ready: set[Table] = set()
         self._set_up = threading.RLock()
@@ -100,9 +103,11 @@ class Warehouse:
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, or all of an unpartitioned table."""
-        name = self._name(table)
-        # Inserts go by position, and the catalog moves the partition column to the end.
-        rows.selectExpr(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
+        self._insert(table, rows, overwrite=True)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows. To be safe to repeat, the caller must leave out those that the table has."""
+        self._insert(table, rows, overwrite=False)
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: DataFrame) -> None:
         """Make `rows` the whole content of the partitions that occur in `values`.
@@ -117,7 +122,7 @@ class Warehouse:
 
     def clear(self, table: Table) -> None:
         """Empty an unpartitioned table."""
-        self.overwrite(table, self._no_rows(table))
+        self.overwrite(table, no_rows(self.spark, table.schema))
 
     def partition_values(self, table: Table) -> DataFrame:
         """The values of the partition column that the catalog lists, empty partitions included."""
@@ -141,12 +146,12 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
                 self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
             else:
-                nothing = self._no_rows(table).drop(table.partitioned_by)
+                nothing = no_rows(self.spark, table.schema).drop(table.partitioned_by)
                 for spec in specs:
                     self.spark.sql(f"INSERT OVERWRITE {name} {spec} TABLE {{rows}}", rows=nothing)
 
     def row_placement(self, table: Table) -> DataFrame:
-        """The rows of a partitioned table with the `partition_value` and `file_path` they lie in."""
+        """The rows of a partitioned table with their `partition_value` and `file_path`."""
         folder = f"/{table.partitioned_by}=([^/]*)/[^/]*$"
         return self.read(table).selectExpr(
             "*",
@@ -154,6 +159,11 @@ class Warehouse:
             "_metadata.file_path AS file_path",
         )
 
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
+        name = self._name(table)
+        # Inserts go by position, and the catalog moves the partition column to the end.
+        rows.selectExpr(*self.spark.table(name).columns).write.insertInto(name, overwrite)
+
     def _partition_specs(
         self, table: Table, values: DataFrame | Iterable[int]
     ) -> Iterator[tuple[str, ...]]:
@@ -164,9 +174,6 @@ class Warehouse:
         specs = (f"PARTITION ({column} = {value:d})" for value in values)
         return batched(specs, _PARTITIONS_PER_STATEMENT)
 
-    def _no_rows(self, table: Table) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{table.schema}>>))")
-
     def _name(self, table: Table) -> str:
         with self._set_up:
             if table not in self._ready:

@@ -23,7 +23,7 @@ _SUPPLIER_SLOT = """supplier_id BIGINT, slot TIMESTAMP_NTZ,
 
 
 class SlotTotals(StreamJob):
-    """A stateful aggregate by `key` and slot of `sent_at`. Each read appends the rows it changed."""
+    """A stateful aggregate by `key` and slot of `sent_at`. Each read appends what it changed."""
 
     table: Table
     key: str

@@ -32,11 +32,11 @@ class MessageArchive(StreamJob):
     name = "message_archive"
 
     def store(self, rows: DataFrame, read_no: int) -> None:
-        ranges = checkpointed(
-            rows.groupBy(*PARTITION_KEY).agg(*exprs("min(offset_no) AS low", "max(offset_no) AS high"))
-        )
-        first = "min_by(struct(batch_id AS first_batch_id, sent_at, payload), batch_id) AS delivery"
-        messages = rows.groupBy(*MESSAGE_KEY).agg(F.expr(first)).selectExpr(*MESSAGE_KEY, "delivery.*")
+        extent = exprs("min(offset_no) AS low", "max(offset_no) AS high")
+        ranges = checkpointed(rows.groupBy(*PARTITION_KEY).agg(*extent))
+        delivery = "struct(batch_id AS first_batch_id, sent_at, payload)"
+        first = F.expr(f"min_by({delivery}, batch_id) AS delivery")
+        messages = rows.groupBy(*MESSAGE_KEY).agg(first).selectExpr(*MESSAGE_KEY, "delivery.*")
         overlap = (
             self.earlier(ARCHIVE_RANGES, read_no)
             .join(ranges.toDF(*PARTITION_KEY, "new_low", "new_high"), list(PARTITION_KEY))

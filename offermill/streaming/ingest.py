@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from offermill.jobs.load import refresh_image_index, replace_lists
+from offermill.jobs.load import extend_image_index, refresh_image_index, replace_lists
 from offermill.operators.batch_log import batch_metrics
+from offermill.operators.distribution import Lookup
 from offermill.operators.messages import drop_sound_payloads, screen_messages, split_rejects
 from offermill.operators.offsets import next_offsets
-from offermill.operators.pictures import live_images, new_images
+from offermill.operators.pictures import distinct_batch_images, new_image_names, unnest_images
 from offermill.operators.price_lists import FEED_ORDER, PriceLists, latest_lists
 from offermill.policy import MAX_PICTURES_PER_OFFER
 from offermill.session import side_by_side
@@ -29,6 +30,9 @@ class Ingest(StreamJob):
     Batches must arrive whole and in order. A read with several of them is applied in one go, with
     the result of applying them one by one. Messages without a `batch_id`, as from Kafka, form one
     batch per read. `runs` gives each batch's start time; without it loads are stamped as they run.
+
+    Rebuilding the picture index reads the whole mart. For a large mart raise `rebuild_index_every`:
+    the reads in between then only add their own pictures, and released ones stay listed longer.
     """
 
     name = "ingest"
@@ -39,61 +43,75 @@ class Ingest(StreamJob):
         pictures: PictureFolder,
         runs: DataFrame | None = None,
         max_pictures: int = MAX_PICTURES_PER_OFFER,
+        rebuild_index_every: int = 1,
     ):
         super().__init__(warehouse)
         self.pictures = pictures
         self.runs = runs
         self.max_pictures = max_pictures
+        self.rebuild_index_every = rebuild_index_every
 
     def store(self, rows: DataFrame, read_no: int) -> None:
         """Process raw messages; also usable on a plain DataFrame.
 
-        Pictures are stored before the offers that show them, and offsets are written last.
+        The order of writes is what makes a failure at any point harmless: pictures, batch log,
+        mart, picture index, offsets.
         """
         if "batch_id" not in rows.columns:
             rows = rows.selectExpr(f"{read_no:d}L AS batch_id", "*")
         screened = checkpointed(drop_sound_payloads(screen_messages(rows, self.max_pictures)))
-        read = screened.selectExpr(
-            "min(batch_id) AS first_batch_id", "count_if(verdict = 'accepted') AS n_accepted"
-        ).first()
-        if read.first_batch_id is None:
+        if screened.isEmpty():
             return
         accepted, rejected = split_rejects(screened)
-        logged = self.warehouse.partition_values(BATCH_LOG).where(f"batch_id >= {read.first_batch_id}")
-
-        def store_pictures() -> PriceLists | None:
-            if not read.n_accepted:
-                return None
-            lists = latest_lists(accepted, self.runs, FEED_ORDER)
-            self._store_pictures(accepted, lists, is_replay=not logged.isEmpty())
-            return lists
-
-        lists, log_rows, _ = side_by_side(
+        lists, new_names, offsets, _ = side_by_side(
             self.spark,
-            store_pictures,
-            lambda: self._log_rows(screened, logged),
+            lambda: latest_lists(accepted, self.runs, FEED_ORDER),
+            lambda: Lookup(new_image_names(accepted, self.warehouse.read(PICTURE_INDEX))),
+            lambda: checkpointed(next_offsets(screened)),
             lambda: self.warehouse.replace_partitions(QUARANTINE, rejected, screened),
         )
-        self.warehouse.overwrite(BATCH_LOG, log_rows)
-        if lists:
-            replace_lists(self.warehouse, lists)
-            refresh_image_index(self.warehouse)
-        self.warehouse.overwrite(OFFSETS, next_offsets(screened))
+        if self._is_logged(offsets):
+            self._store_pictures(accepted, _still_needed(new_names, lists))
+        else:
+            partitions = self.warehouse.partition_values(MART)
+            log_rows, _ = side_by_side(
+                self.spark,
+                lambda: checkpointed(batch_metrics(screened, new_names.table, partitions)),
+                lambda: self._store_pictures(accepted, new_names),
+            )
+            self.warehouse.overwrite(BATCH_LOG, log_rows)
+        if lists.senders.n_rows:
+            self._load(lists, read_no)
+        self.warehouse.overwrite(OFFSETS, offsets)
 
     def result(self) -> DataFrame:
         """The mart."""
         return self.warehouse.read(MART)
 
-    def _store_pictures(self, accepted: DataFrame, lists: PriceLists, is_replay: bool) -> None:
-        uploads = new_images(accepted, self.warehouse.read(PICTURE_INDEX))
-        if is_replay:
-            # The first attempt stored its pictures and may have refreshed the index since. Names
-            # that the refresh dropped are not new, unless an offer is about to show them.
-            uploads = uploads.join(live_images(lists.offers), "image_name", "left_semi")
-        self.pictures.write_images(uploads.select("image_name", "content"))
-
-    def _log_rows(self, screened: DataFrame, logged: DataFrame) -> DataFrame:
-        """Counters of the batches not logged yet. After a load, nothing would look new any more."""
-        index = self.warehouse.read(PICTURE_INDEX)
-        metrics = batch_metrics(screened, index, self.warehouse.partition_values(MART))
-        return checkpointed(metrics.join(logged, "batch_id", "left_anti"))
+    def _is_logged(self, batches: DataFrame) -> bool:
+        """Whether an earlier attempt got as far as logging all these batches.
+
+        Its counters then stand, since after its load nothing would look new any more.
+        """
+        logged = self.warehouse.partition_values(BATCH_LOG)
+        return not logged.isEmpty() and batches.join(logged, "batch_id", "left_anti").isEmpty()
+
+    def _store_pictures(self, accepted: DataFrame, names: Lookup) -> None:
+        if names.n_rows:
+            self.pictures.write_images(distinct_batch_images(accepted, only=names))
+
+    def _load(self, lists: PriceLists, read_no: int) -> None:
+        replace_lists(self.warehouse, lists)
+        if read_no % self.rebuild_index_every == 0:
+            refresh_image_index(self.warehouse)
+        else:
+            extend_image_index(self.warehouse, lists.offers)
+
+
+def _still_needed(new_names: Lookup, lists: PriceLists) -> Lookup:
+    """What a second attempt uploads: only the unknown pictures that an offer is about to show.
+
+    The first attempt may have rebuilt the index, and the names that this dropped are not new.
+    """
+    shown = unnest_images(lists.offers).distinct()
+    return Lookup(new_names.table.join(shown, "image_name", "left_semi"))

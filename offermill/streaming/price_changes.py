@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.operators.distribution import Lookup
+from offermill.operators.price_lists import ITEM_BATCHES
 from offermill.operators.prices import batch_prices
 from offermill.operators.rules import with_rule_verdict
 from offermill.schemas import ITEM_KEY
@@ -46,7 +47,7 @@ class PriceChanges(StreamJob):
             .selectExpr(
                 *ITEM_KEY,
                 "batch_id",
-                "lag(price) OVER (PARTITION BY supplier_id, item_uid ORDER BY batch_id) AS old_price",
+                f"lag(price) OVER {ITEM_BATCHES} AS old_price",
                 "price AS new_price",
             )
             .where("batch_id IS NOT NULL AND old_price IS DISTINCT FROM new_price")

@@ -28,7 +28,7 @@ def to_days(text: str) -> str:
     without_carry = f"replace({text}, '999999999999', '999999999990')"
     return f"""CASE
         WHEN {matches(text, INTEGER)} THEN try_cast({text} AS INT)
-        ELSE try_cast({_to_decimal(without_carry, "DECIMAL(38,27)")} AS INT) END"""
+        ELSE try_cast({_to_decimal(without_carry, "DECIMAL(38,27)")} div 1 AS INT) END"""
 
 
 def _to_decimal(text: str, decimal_type: str) -> str:

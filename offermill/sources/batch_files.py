@@ -8,12 +8,12 @@ from offermill.functions.sql import matches, struct_of
 from offermill.operators.distribution import computed_once
 from offermill.schemas import BATCH_RECORD, OFFER_FIELDS
 
+_N_FIELDS = len(OFFER_FIELDS) + 1
 # A field is quoted with inner quotes doubled, or is free of commas, quotes and line breaks.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD}){{{len(OFFER_FIELDS)}}}"
+_RECORD = rf"{_FIELD}(?:,{_FIELD}){{{_N_FIELDS - 1}}}"
 
 _DIALECT = {"escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-_DIALECT_MAP = "map('escape', '\"')"
 
 
 def write_batch_csv(offers: DataFrame, folder: str) -> None:
@@ -21,9 +21,18 @@ def write_batch_csv(offers: DataFrame, folder: str) -> None:
     records = offers.selectExpr(
         "batch_id", *OFFER_FIELDS, f"{array_literal('image_paths')} AS image_literal"
     )
+    # Readers drop a byte order mark that starts a file, so no record may start with a bare one.
+    is_marked = F.expr(r"startswith(supplier_id, '\uFEFF')")
+    _append_csv(records.where(~is_marked.eqNullSafe(True)), folder, quote_all=False)
+    if not records.where(is_marked).isEmpty():
+        _append_csv(records.where(is_marked), folder, quote_all=True)
+
+
+def _append_csv(records: DataFrame, folder: str, quote_all: bool) -> None:
     records.write.partitionBy("batch_id").csv(
         folder,
         mode="append",
+        quoteAll=quote_all,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -34,22 +43,25 @@ def write_batch_csv(offers: DataFrame, folder: str) -> None:
 def read_batch_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the files in `<folder>/batch_id=<n>/`, in the form of `parse_batch_lines`.
 
-    `file_name` and then `line_id` give the order of a batch's records.
+    Records may end in LF or CRLF. `file_name` and then `line_id` give their order in a batch.
     """
     scanned = spark.read.csv(
         folder,
         schema=f"{BATCH_RECORD}, unparsed STRING, batch_id BIGINT",
         columnNameOfCorruptRecord="unparsed",
         multiLine=True,
+        # The default is the NUL character, which would then vanish from quoted fields.
+        charToEscapeQuoteEscaping='"',
         **_DIALECT,
     )
-    record = struct_of([*OFFER_FIELDS, "image_literal"])
+    last_field = r"nullif(trim(TRAILING '\r' FROM image_literal), '') AS image_literal"
+    record = struct_of([*OFFER_FIELDS, last_field])
     return _unpack(
         scanned.selectExpr(
             "_metadata.file_name",
             "monotonically_increasing_id() AS line_id",
             "batch_id",
-            f"coalesce(unparsed, to_csv({record}, {_DIALECT_MAP})) AS csv_text",
+            f"""coalesce(unparsed, to_csv({record}, map('escape', '"'))) AS csv_text""",
             f"IF(unparsed IS NULL, {record}, NULL) AS record",
         )
     )
@@ -59,11 +71,19 @@ def parse_batch_lines(lines: DataFrame) -> DataFrame:
     """Split each `csv_text` record into the offer fields and `image_paths`, and add `status`.
 
     A record is `malformed`, and its fields null, unless it is nine well-formed fields that end in
-    a picture list or nothing. Spark's CSV parser repairs stray quotes, so a pattern decides that.
+    a picture list or nothing. Patterns do the splitting because `from_csv` repairs stray quotes,
+    and after certain characters returns the fields of a neighbouring row.
     """
-    record = f"from_csv(csv_text, '{BATCH_RECORD}', {_DIALECT_MAP})"
-    is_regular = matches("csv_text", _RECORD)
-    return _unpack(computed_once(lines, "record", f"IF({is_regular}, {record}, NULL)"))
+    fields = f"regexp_extract_all(concat(csv_text, ','), r'({_FIELD}),')"
+    split = computed_once(lines, "fields", f"IF({matches('csv_text', _RECORD)}, {fields}, NULL)")
+    values = struct_of(_unquoted(f"fields[{place}]") for place in range(_N_FIELDS))
+    record = f"IF(fields IS NULL, NULL, CAST({values} AS STRUCT<{BATCH_RECORD}>))"
+    return _unpack(split.selectExpr(*lines.columns, f"{record} AS record"))
+
+
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""nullif(IF(startswith({field}, '"'), {inner}, {field}), '')"""
 
 
 def _unpack(parsed: DataFrame) -> DataFrame:

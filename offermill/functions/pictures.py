@@ -1,11 +1,15 @@
 """Embedded pictures, their content-based names and lists of such names."""
 
+from string import ascii_letters, digits
+
 from offermill.functions.payloads import json_string
 from offermill.functions.sql import matches
 from offermill.policy import DEFAULT_PICTURE_EXTENSION
 
 EXTENSION = r"[A-Za-z0-9.+-]{1,32}"
 IMAGE_NAME = rf"[0-9a-f]{{32}}\.{EXTENSION}"
+# The alphabet is spelled out because Java looks single characters up in a table, unlike ranges.
+_PLAIN_BASE64 = f"[{ascii_letters}{digits}+/]*+={{0,2}}"
 
 
 def split_data_uri(uri: str) -> str:
@@ -20,9 +24,12 @@ def split_data_uri(uri: str) -> str:
 
 def decode_image(data: str) -> str:
     """The bytes of Base64 text, or null. ASCII white space is ignored and padding is optional."""
-    # Spark's decoder would also skip Unicode spaces and some control characters.
-    return f"""CASE WHEN {matches(data, r"[!-~\s]*+")}
-        THEN try_to_binary(regexp_replace({data}, r'\\s++', ''), 'base64') END"""
+    # Plain, padded text skips the checking decoder, which is several times slower. That one would
+    # also pass over Unicode spaces, so it only gets ASCII.
+    return f"""CASE
+        WHEN octet_length({data}) % 4 = 0 AND {matches(data, _PLAIN_BASE64)} THEN unbase64({data})
+        WHEN {matches(data, r"[!-~\s]*+")}
+            THEN try_to_binary(regexp_replace({data}, r'\\s++', ''), 'base64') END"""
 
 
 def image_name(content: str, extension: str) -> str:

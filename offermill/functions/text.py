@@ -9,3 +9,8 @@ def escape_html(text: str) -> str:
 def words(text: str) -> str:
     """The distinct lower-case runs of letters, in any script; none for null."""
     return f"array_distinct(regexp_extract_all(lower(coalesce({text}, '')), r'\\p{{L}}++', 0))"
+
+
+def offer_words(title: str, description: str) -> str:
+    """The words of an offer. Those of the description are marked, as they say less about it."""
+    return f"concat({words(title)}, transform({words(description)}, word -> concat('+', word)))"

@@ -14,7 +14,7 @@ from offermill.operators.price_lists import (
     latest_lists,
     upsert_items,
 )
-from offermill.operators.rules import to_mart_types, with_rule_verdict
+from offermill.operators.rules import to_mart_types
 from offermill.operators.suppliers import mark_new_suppliers
 from offermill.schemas import OFFER_KEY
 from offermill.session import side_by_side, task_count
@@ -43,8 +43,12 @@ def replace_lists(warehouse: Warehouse, lists: PriceLists) -> None:
 
     Afterwards every sender has a registered partition, also a new one that got no rows.
     """
-    write_partitions(warehouse, lists.offers)
-    warehouse.clear_partitions(MART, lists.senders.table.where("is_emptied"))
+    emptied, _ = side_by_side(
+        warehouse.spark,
+        lambda: checkpointed(lists.emptied()),
+        lambda: write_partitions(warehouse, lists.offers),
+    )
+    warehouse.clear_partitions(MART, emptied)
 
 
 def refresh_image_index(warehouse: Warehouse, mart: DataFrame | None = None) -> None:
@@ -59,9 +63,15 @@ def extend_image_index(warehouse: Warehouse, offers: DataFrame) -> None:
     warehouse.append(PICTURE_INDEX, shown.table.join(listed, "image_name", "left_anti"))
 
 
-def register_suppliers(warehouse: Warehouse, sent: DataFrame) -> DataFrame:
-    """Add a partition for each sender that has none; returns `batch_suppliers` with `is_new`."""
-    registered = warehouse.partition_values(MART)
+def register_suppliers(
+    warehouse: Warehouse, sent: DataFrame, registered: DataFrame | None = None
+) -> DataFrame:
+    """Add a partition for each sender that has none; returns `batch_suppliers` with `is_new`.
+
+    `registered` lists the suppliers that have one, by default according to the warehouse.
+    """
+    if registered is None:
+        registered = warehouse.partition_values(MART)
     senders = checkpointed(mark_new_suppliers(batch_suppliers(sent), registered))
     warehouse.add_partitions(MART, senders.where("is_new"))
     return senders
@@ -100,11 +110,11 @@ def load_batch_records(
     the stage left empty.
     """
     raw_text = F.expr("IF(status = 'ok', NULL, csv_text)")
-    sent = checkpointed(with_rule_verdict(records.withColumn("csv_text", raw_text)))
-    lists = latest_lists(sent, runs, order)
+    records = checkpointed(records.withColumn("csv_text", raw_text).drop("image_literal"))
+    lists = latest_lists(records, runs, order)
     side_by_side(
         warehouse.spark,
-        lambda: log_malformed(warehouse, sent),
+        lambda: log_malformed(warehouse, records),
         lambda: warehouse.overwrite(STAGE, lists.offers),
     )
     if lists.senders.n_rows:

@@ -9,11 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermill.functions.text import words
+from offermill.functions.text import offer_words
 from offermill.operators.distribution import Lookup, skew_join
 
-# A word in the description is a different clue from the same word in the title.
-_CLUES = f"concat({words('title')}, transform({words('description')}, word -> concat('+', word)))"
+_CLUES = offer_words("title", "description")
 _TEXT_KEY = "sha2(concat(length(title), ':', title, coalesce(description, '')), 256)"
 # Votes are whole thousandths, so their sums do not depend on order. Weaker ones than this are
 # noise, and leaving them out limits a word to twenty categories.

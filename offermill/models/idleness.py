@@ -82,7 +82,7 @@ def idle_risk(activity: DataFrame) -> DataFrame:
     Without past examples of both outcomes there is nothing to fit, and the probability is that of
     a week without a message at the supplier's share of active days.
     """
-    rhythm = checkpointed(sending_rhythm(activity))
+    rhythm = checkpointed(sending_rhythm(checkpointed(activity)))
     points = rhythm.withColumn("features", array_to_vector(F.array(*exprs(*_FEATURES))))
     examples = points.selectExpr("features", "double(went_idle) AS label").dropna()
     present = points.where("days_ago = 0")

@@ -7,13 +7,13 @@ from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
-from offermill.functions.text import words
+from offermill.functions.text import offer_words
 from offermill.workspace import checkpointed
 
 _N_FEATURES = 1 << 16
 # The first number that stands alone in a title is usually its size, as in "cable 25 m".
 _SIZE = r"try_cast(regexp_extract(title, r'(?<!\S)([0-9]{1,9})(?!\S)') AS INT)"
-_TERMS = f"""concat({words("title")}, array(
+_TERMS = f"""concat({offer_words("title", "description")}, array(
     concat('category=', category_id),
     concat('supplier=', supplier_id),
     concat('days=', floor(log2(greatest(delivery_days, 1)))),

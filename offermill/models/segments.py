@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from offermill.functions.pictures import has_picture
 from offermill.functions.sql import exprs
-from offermill.session import task_count
 from offermill.workspace import checkpointed
 
 _FEATURES = {
@@ -15,17 +14,19 @@ _FEATURES = {
     "mean_delivery_days": "sum(delivery_days) / count(*)",
     "picture_share": f"count_if({has_picture('image_paths')}) / count(*)",
 }
+_MIN_PARTITIONS = 4
+_SUPPLIERS_PER_PARTITION = 100_000
 
 
 def supplier_segments(mart: DataFrame, n_segments: int = 4, seed: int = 1) -> DataFrame:
     """Each supplier's three features and its k-means `segment` on their standardised values."""
-    # K-means draws its start from each partition, so a repeatable result needs a fixed layout.
-    profiles = checkpointed(
-        mart.groupBy("supplier_id")
-        .agg(*exprs(*[f"{formula} AS {name}" for name, formula in _FEATURES.items()]))
-        .repartition(task_count(mart.sparkSession), F.xxhash64("supplier_id"))
-        .sortWithinPartitions("supplier_id")
-    )
+    formulas = [f"{formula} AS {name}" for name, formula in _FEATURES.items()]
+    profiles = checkpointed(mart.groupBy("supplier_id").agg(*exprs(*formulas)))
+    # K-means draws its start from each partition, so for a repeatable result the layout must
+    # follow from the data alone.
+    n_partitions = max(_MIN_PARTITIONS, profiles.count() // _SUPPLIERS_PER_PARTITION)
+    laid_out = profiles.repartition(n_partitions, F.xxhash64("supplier_id"))
+    profiles = checkpointed(laid_out.sortWithinPartitions("supplier_id"))
     moments = profiles.selectExpr(
         *[f"array(avg({name}), stddev_pop({name})) AS {name}" for name in _FEATURES]
     ).first()

@@ -27,8 +27,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. The payload is therefore parsed
-    # inside a list, followed by its own hash: the hash is second only if nothing came between.
-    seal = "xxhash64(payload)"
+    # inside a list, followed by its checksum, which is second only if nothing came between.
+    seal = "crc32(payload)"
     text = "try_validate_utf8(CAST(payload AS STRING))"
     framed = messages.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', {seal}, ']')) AS _")
     fields = f"""CASE WHEN try_variant_get(_, '$[1]', 'bigint') = {seal}

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.clock import utc_time, warehouse_time
-from offermill.functions.sql import exprs, struct_of
+from offermill.functions.numbers import to_id
+from offermill.functions.sql import struct_of
 from offermill.operators.distribution import Lookup, skew_join
+from offermill.operators.rules import with_rule_verdict
 from offermill.schemas import ITEM_KEY, MART_COLUMNS, OFFER_KEY
 
 # Among duplicates, the row that is highest in these columns wins.
@@ -31,7 +33,12 @@ class PriceLists:
     offers: DataFrame
     """The rows that the senders end up with, in the mart's columns."""
     senders: Lookup
-    """`supplier_id`, its last `batch_id`, and `is_emptied` if that batch left it no offer."""
+    """Each sender's `supplier_id` and its last `batch_id`."""
+
+    def emptied(self) -> DataFrame:
+        """The senders whose last batch left them no offer."""
+        stocked = self.offers.select("supplier_id").distinct()
+        return self.senders.table.join(stocked, "supplier_id", "left_anti")
 
 
 def batch_suppliers(sent: DataFrame) -> DataFrame:
@@ -75,26 +82,19 @@ def staged_offers(sent: DataFrame, runs: DataFrame, order: Sequence[str]) -> Dat
     return Lookup(load_times(runs)).join_to(dedupe_offers(sent, order), ["batch_id"], "left")
 
 
-def latest_lists(sent: DataFrame, runs: DataFrame | None, order: Sequence[str]) -> PriceLists:
+def latest_lists(rows: DataFrame, runs: DataFrame | None, order: Sequence[str]) -> PriceLists:
     """Each sender's list from the last batch in which it sends.
 
-    That equals applying the batches one by one, but superseded rows are never shuffled.
+    That equals applying the batches one by one, but superseded rows are never shuffled. `rows`
+    may be `sent` rows or text offers; of the latter only those that matter are converted.
     """
-    last_batches = (
-        sent.where("supplier_id IS NOT NULL")
-        .groupBy("supplier_id")
-        .agg(
-            *exprs(
-                "max(batch_id) AS batch_id",
-                "max(batch_id) IS DISTINCT FROM max(IF(rule_verdict = 'ok', batch_id, NULL))"
-                " AS is_emptied",
-            )
-        )
-    )
+    rows = rows.withColumn("supplier_id", F.expr(to_id("string(supplier_id)")))
+    last_batches = rows.groupBy("supplier_id").agg(F.expr("max(batch_id) AS batch_id")).dropna()
     senders = Lookup(stamp_load_time(last_batches, runs))
-    current = senders.join_to(sent, ["supplier_id", "batch_id"])
-    offers = dedupe_offers(current, order).drop("batch_id", *order)
-    return PriceLists(offers, senders)
+    sent = senders.join_to(rows, ["supplier_id", "batch_id"])
+    if "rule_verdict" not in sent.columns:
+        sent = with_rule_verdict(sent)
+    return PriceLists(dedupe_offers(sent, order).drop("batch_id", *order), senders)
 
 
 def replace_supplier_offers(mart: DataFrame, lists: PriceLists) -> DataFrame:

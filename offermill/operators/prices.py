@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offermill.functions.sql import exprs, struct_of
 from offermill.operators.distribution import Lookup, skew_join
 from offermill.operators.price_lists import SUPPLIER_BATCHES, PriceLists, batch_suppliers
+from offermill.operators.rules import to_mart_types, with_rule_verdict
 from offermill.operators.suppliers import offer_counts
 from offermill.schemas import ITEM_KEY, OFFER_KEY
 
@@ -57,13 +58,13 @@ def shrunken_lists(mart: DataFrame, sent: DataFrame) -> DataFrame:
     )
 
 
-def price_history(sent: DataFrame) -> DataFrame:
+def price_history(text_offers: DataFrame) -> DataFrame:
     """Validity periods: runs of a supplier's successive batches that have an item at one price.
 
     `to_batch_id` is the supplier's first batch after the run, and null while the run is open.
     """
     lists = Lookup(
-        batch_suppliers(sent).selectExpr(
+        batch_suppliers(to_mart_types(text_offers)).selectExpr(
             "supplier_id",
             "batch_id",
             f"row_number() OVER {SUPPLIER_BATCHES} AS list_no",
@@ -73,7 +74,7 @@ def price_history(sent: DataFrame) -> DataFrame:
     # Along a run, the list's number and the count of sightings at this price rise together.
     sighting = "row_number() OVER (PARTITION BY supplier_id, item_uid, price ORDER BY batch_id)"
     return (
-        lists.join_to(batch_prices(sent), ["supplier_id", "batch_id"])
+        lists.join_to(batch_prices(with_rule_verdict(text_offers)), ["supplier_id", "batch_id"])
         .selectExpr("*", f"list_no - {sighting} AS run")
         .groupBy(*ITEM_KEY, "price", "run")
         .agg(

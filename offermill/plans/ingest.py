@@ -27,6 +27,16 @@ from offermill.workspace import checkpointed, new_folder
 _SHARD_DIGITS = 2
 
 
+class _StoppingIngest(Ingest):
+    """Stops when pictures and offers are written and the offsets are about to advance."""
+
+    has_stopped = False
+
+    def commit(self, offsets: DataFrame) -> None:
+        self.has_stopped = True
+        raise InterruptedError("stopped on purpose between load and commit")
+
+
 def _ingest_job(snapshot: Snapshot, pictures: PictureFolder | None = None) -> Ingest:
     warehouse = Warehouse.fresh(snapshot.spark)
     import_catalog(warehouse, snapshot)
@@ -48,18 +58,13 @@ def catalog_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     pending = pending_messages(snapshot.messages(streaming=True), snapshot.table("offset_commits"))
     job = _ingest_job(snapshot)
-    stopped_reads = []
-
-    def stop(read_no: int) -> None:
-        stopped_reads.append(read_no)
-        raise InterruptedError(f"stopped on purpose before committing read {read_no}")
-
+    first_attempt = _StoppingIngest(job.warehouse, job.pictures, job.runs)
     try:
-        job.catch_up(pending, before_commit=stop)
+        first_attempt.start(pending).awaitTermination()
     except StreamingQueryException:
-        if not stopped_reads:
+        if not first_attempt.has_stopped:
             raise
-    return flatten_offers(Ingest(job.warehouse, job.pictures, job.runs).catch_up(pending))
+    return flatten_offers(job.catch_up(pending))
 
 
 def ingest_with_concurrent_cleanup(

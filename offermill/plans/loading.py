@@ -73,18 +73,18 @@ def list_stage_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_batch_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's suppliers; those without a mart partition get one in their first batch."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.fresh(spark)
-    warehouse.add_partitions(MART, registered_suppliers(snapshot))
-    senders = load.register_suppliers(warehouse, to_mart_types(snapshot.table("batch_rows")))
+    sent = to_mart_types(snapshot.table("batch_rows"))
+    senders = load.register_suppliers(warehouse, sent, registered_suppliers(snapshot))
     return senders.selectExpr("*", f"IF(is_new, {PARTITION_NAME}, NULL) AS new_partition")
 
 
 def replace_supplier_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each sender's whole list in the stored mart, also with nothing; returns the mart."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.fresh(spark)
-    sent = with_rule_verdict(snapshot.table("batch_rows"))
+    rows = snapshot.table("batch_rows")
     lists, _ = side_by_side(
         spark,
-        lambda: latest_lists(sent, snapshot.table("ingest_runs"), FILE_ORDER),
+        lambda: latest_lists(rows, snapshot.table("ingest_runs"), FILE_ORDER),
         lambda: import_offers(warehouse, snapshot),
     )
     load.replace_lists(warehouse, lists)

@@ -7,7 +7,6 @@ from offermill.jobs.maintenance import restore_pictures
 from offermill.operators import picture_audit, pictures
 from offermill.operators.messages import accepted_messages
 from offermill.operators.price_lists import FILE_ORDER, latest_lists, replace_supplier_offers
-from offermill.operators.rules import with_rule_verdict
 from offermill.sources.picture_folder import PictureFolder
 from offermill.sources.snapshot import Snapshot
 from offermill.sources.warehouse import PICTURE_INDEX, Warehouse
@@ -60,7 +59,7 @@ def pictures_released_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pictures that no offer will show once the waiting batches are loaded."""
     snapshot = Snapshot(spark, data_dir)
     mart, incoming = snapshot.table("price_mart"), snapshot.table("batch_rows")
-    lists = latest_lists(with_rule_verdict(incoming), None, FILE_ORDER)
+    lists = latest_lists(incoming, None, FILE_ORDER)
     loaded = replace_supplier_offers(mart, lists)
     return picture_audit.released_images(mart, incoming, loaded, snapshot.table("image_store"))
 

@@ -11,7 +11,7 @@ from offermill.sources.snapshot import Snapshot
 def price_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that loading the waiting batches would add, remove or reprice."""
     snapshot = Snapshot(spark, data_dir)
-    lists = latest_lists(with_rule_verdict(snapshot.table("batch_rows")), None, FILE_ORDER)
+    lists = latest_lists(snapshot.table("batch_rows"), None, FILE_ORDER)
     return prices.list_changes(snapshot.table("price_mart"), lists)
 
 
@@ -24,7 +24,7 @@ def shrunken_price_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history that the mart discards, as validity periods per item."""
-    return prices.price_history(with_rule_verdict(Snapshot(spark, data_dir).table("batch_rows")))
+    return prices.price_history(Snapshot(spark, data_dir).table("batch_rows"))
 
 
 def multi_price_items(spark: SparkSession, data_dir: str) -> DataFrame:

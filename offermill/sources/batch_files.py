@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offermill.functions.pictures import array_literal, is_array_literal, parse_array_literal
-from offermill.functions.sql import matches, struct_of
+from offermill.functions.sql import matches
 from offermill.operators.distribution import computed_once
 from offermill.schemas import BATCH_RECORD, OFFER_FIELDS
 
@@ -54,44 +55,41 @@ def read_batch_csv(spark: SparkSession, folder: str) -> DataFrame:
         charToEscapeQuoteEscaping='"',
         **_DIALECT,
     )
-    last_field = r"nullif(trim(TRAILING '\r' FROM image_literal), '') AS image_literal"
-    record = struct_of([*OFFER_FIELDS, last_field])
-    return _unpack(
-        scanned.selectExpr(
-            "_metadata.file_name",
-            "monotonically_increasing_id() AS line_id",
-            "batch_id",
-            f"""coalesce(unparsed, to_csv({record}, map('escape', '"'))) AS csv_text""",
-            f"IF(unparsed IS NULL, {record}, NULL) AS record",
-        )
+    last_field = r"nullif(trim(TRAILING '\r' FROM image_literal), '')"
+    fields = ", ".join([*OFFER_FIELDS, last_field])
+    records = scanned.selectExpr(
+        "_metadata.file_name",
+        "monotonically_increasing_id() AS line_id",
+        "batch_id",
+        f"""coalesce(unparsed, to_csv(struct({fields}), map('escape', '"'))) AS csv_text""",
+        f"IF(unparsed IS NULL, array({fields}), NULL) AS fields",
     )
+    return _name_fields(records)
 
 
 def parse_batch_lines(lines: DataFrame) -> DataFrame:
-    """Split each `csv_text` record into the offer fields and `image_paths`, and add `status`.
+    """Split each `csv_text` record into the fields of `BATCH_RECORD`; add `status`, `image_paths`.
 
     A record is `malformed`, and its fields null, unless it is nine well-formed fields that end in
     a picture list or nothing. Patterns do the splitting because `from_csv` repairs stray quotes,
     and after certain characters returns the fields of a neighbouring row.
     """
-    fields = f"regexp_extract_all(concat(csv_text, ','), r'({_FIELD}),')"
-    split = computed_once(lines, "fields", f"IF({matches('csv_text', _RECORD)}, {fields}, NULL)")
-    values = struct_of(_unquoted(f"fields[{place}]") for place in range(_N_FIELDS))
-    record = f"IF(fields IS NULL, NULL, CAST({values} AS STRUCT<{BATCH_RECORD}>))"
-    return _unpack(split.selectExpr(*lines.columns, f"{record} AS record"))
-
-
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(IF(startswith({field}, '"'), {inner}, {field}), '')"""
-
-
-def _unpack(parsed: DataFrame) -> DataFrame:
-    has_list = f"coalesce({is_array_literal('record.image_literal')}, true)"
-    return parsed.withColumn("record", F.expr(f"IF({has_list}, record, NULL)")).selectExpr(
-        "* EXCEPT (record)",
-        "IF(record IS NULL, 'malformed', 'ok') AS status",
-        *[f"record.{name}" for name in OFFER_FIELDS],
-        "record.image_literal",
-        f"{parse_array_literal('record.image_literal')} AS image_paths",
+    raw_fields = f"regexp_extract_all(concat(csv_text, ','), r'({_FIELD}),')"
+    field = """CASE
+        WHEN raw IN ('', '""') THEN NULL
+        WHEN startswith(raw, '"') THEN replace(substr(raw, 2, length(raw) - 2), '""', '"')
+        ELSE raw END"""
+    fields = f"IF({matches('csv_text', _RECORD)}, transform({raw_fields}, raw -> {field}), NULL)"
+    return _name_fields(computed_once(lines, "fields", fields))
+
+
+def _name_fields(records: DataFrame) -> DataFrame:
+    literal = f"fields[{_N_FIELDS - 1}]"
+    is_ok = f"fields IS NOT NULL AND coalesce({is_array_literal(literal)}, true)"
+    names = StructType.fromDDL(BATCH_RECORD).names
+    return records.withColumn("fields", F.expr(f"IF({is_ok}, fields, NULL)")).selectExpr(
+        "* EXCEPT (fields)",
+        "IF(fields IS NULL, 'malformed', 'ok') AS status",
+        *[f"fields[{place}] AS {name}" for place, name in enumerate(names)],
+        f"{parse_array_literal(literal)} AS image_paths",
     )

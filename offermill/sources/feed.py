@@ -78,7 +78,7 @@ class FolderFeed:
         """Everything delivered so far."""
         if not self._has_deliveries():
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/delivery-*")
+        return self.spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
 
     def deliver(self, rows: DataFrame) -> None:
         """Add rows that already have the feed's columns."""

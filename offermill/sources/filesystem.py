@@ -18,6 +18,9 @@ ship_with_tasks(__name__)
 
 _REQUESTS_PER_TASK = 16
 
+# A file's name, its size, and when it was last modified in microseconds since the epoch.
+Entry = tuple[str, int | None, int | None]
+
 
 def is_mounted(location: str) -> bool:
     """Whether a location is an ordinary path, which all machines of a cluster must mount."""
@@ -35,7 +38,7 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
 class NamedFiles:
     """Files addressed by name in one folder or its shards, on HDFS or an object store.
 
-    Instances are sent to executors and connect there. Times are microseconds since the epoch.
+    Instances are sent to executors and connect there.
     """
 
     location: str
@@ -66,14 +69,18 @@ class NamedFiles:
         except FileNotFoundError:
             return None
 
-    def scan(self, shard: int) -> Iterator[tuple[str, int, int]]:
-        """Name, size and time of each file directly in a shard."""
+    def scan(self, shard: int) -> Iterator[Entry]:
+        """Each file directly in a shard, with size and time if the listing comes with them."""
         # Shards are made on first use, but a missing flat folder is an error worth hearing of.
         selector = fs.FileSelector(self._shard_path(shard), allow_not_found=self.shard_digits > 0)
         for entry in self._connection[0].get_file_info(selector):
             if entry.is_file:
                 yield entry.base_name, entry.size, entry.mtime_ns // 1000
 
+    def complete(self, name: str, size: int | None, time: int | None) -> Entry:
+        """Fill in what `scan` left out. It stays None if the name does not lead to a file."""
+        return name, size, time
+
     def remove(self, name: str) -> bool:
         """Whether the file is gone afterwards, which an earlier attempt may have seen to."""
         try:
@@ -118,16 +125,19 @@ class MountedFiles(NamedFiles):
             os.utime(path, ns=(modified * 1000, modified * 1000))
         return len(content)
 
-    def scan(self, shard: int) -> Iterator[tuple[str, int, int]]:
+    def scan(self, shard: int) -> Iterator[Entry]:
         folder = self._shard_path(shard)
         if self.shard_digits and not os.path.isdir(folder):
             return
         with os.scandir(folder) as entries:
-            for entry in entries:
-                # A writer's draft can go between being listed and being looked at.
-                with suppress(FileNotFoundError):
-                    if entry.is_file():
-                        yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1000
+            yield from ((entry.name, None, None) for entry in entries if entry.is_file())
+
+    def complete(self, name: str, size: int | None, time: int | None) -> Entry:
+        try:
+            status = os.stat(self._path(name))
+        except FileNotFoundError:
+            return name, None, None
+        return name, status.st_size, status.st_mtime_ns // 1000
 
 
 def _draft_beside(path: str) -> str:

@@ -3,21 +3,22 @@
 Each action may run twice when a task is retried, and leaves the same files if it does.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from offermill.functions.clock import from_micros, to_micros
 from offermill.session import task_count
-from offermill.sources.filesystem import MountedFiles, NamedFiles, is_mounted, resolve
+from offermill.sources.filesystem import Entry, MountedFiles, NamedFiles, is_mounted, resolve
 from offermill.workspace import checkpointed, new_folder
 
 _FILES_PER_BATCH = 10_000
+_ENTRY = pa.schema({"name": pa.string(), "size": pa.int64(), "time": pa.int64()})
 
 
 class PictureFolder:
@@ -70,19 +71,28 @@ class PictureFolder:
         """
         files = self._files
 
+        def as_batch(entries: Iterable[Entry]) -> pa.RecordBatch:
+            return pa.record_batch(list(zip(*entries, strict=True)), schema=_ENTRY)
+
         def scan_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shards = (shard for batch in batches for shard in batch["id"].to_pylist())
             entries = (entry for shard in shards for entry in files.scan(shard))
-            for found in batched(entries, _FILES_PER_BATCH):
-                yield pa.record_batch(list(zip(*found, strict=True)), ["name", "size", "time"])
+            return map(as_batch, batched(entries, _FILES_PER_BATCH))
+
+        def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield as_batch(map(files.complete, *batch.to_pydict().values()))
 
         n_shards, n_tasks = 16**files.shard_digits, task_count(self.spark)
+        schema = from_arrow_schema(_ENTRY)
         return checkpointed(
             self.spark.range(n_shards, numPartitions=min(n_shards, n_tasks))
-            .mapInArrow(scan_shards, "name STRING, size BIGINT, time BIGINT")
+            .mapInArrow(scan_shards, schema)
+            .repartition(n_tasks, "name")
+            .mapInArrow(complete, schema)
+            .where("size IS NOT NULL")
             .selectExpr("name", "size", from_micros("time"))
             .toDF("image_name", "n_bytes", "modified_at")
-            .repartition("image_name")
         )
 
     def add_checksums(self, files: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Jobs replace whole tables or whole partitions, so that repeating them after a fa
 
 import re
 import threading
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
@@ -118,7 +118,7 @@ class Warehouse:
         stored = self.partition_values(table)
         if not stored.isEmpty():
             self.clear_partitions(table, values.select(column).distinct().join(stored, column))
-        self.overwrite(table, rows)
+        self.overwrite(table, rows.hint("rebalance", column))
 
     def clear(self, table: Table) -> None:
         """Empty an unpartitioned table."""
@@ -130,25 +130,24 @@ class Warehouse:
         value = "try_cast(substring_index(partition, '=', -1) AS BIGINT)"
         return listed.selectExpr(f"{value} AS {table.partitioned_by}").dropna()
 
-    def add_partitions(self, table: Table, values: DataFrame | Iterable[int]) -> None:
+    def add_partitions(self, table: Table, values: DataFrame) -> None:
         """Register an empty partition for each value that has none."""
-        for specs in self._partition_specs(table, values):
-            self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {' '.join(specs)}")
+        for specs in _partition_specs(table, values):
+            self._add(table, specs)
 
-    def clear_partitions(self, table: Table, values: DataFrame | Iterable[int]) -> None:
+    def drop_partitions(self, table: Table, values: DataFrame) -> None:
+        """Discard the rows of these partitions."""
+        for specs in _partition_specs(table, values):
+            self._drop(table, specs)
+
+    def clear_partitions(self, table: Table, values: DataFrame) -> None:
         """Leave each value with a registered, empty partition.
 
         An overwrite only touches the partitions that get rows, so this is its other half.
         """
-        name = self._name(table)
-        for specs in self._partition_specs(table, values):
-            if self.spark.catalog.getTable(name).tableType == "MANAGED":
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
-                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
-            else:
-                nothing = no_rows(self.spark, table.schema).drop(table.partitioned_by)
-                for spec in specs:
-                    self.spark.sql(f"INSERT OVERWRITE {name} {spec} TABLE {{rows}}", rows=nothing)
+        for specs in _partition_specs(table, values):
+            self._drop(table, specs)
+            self._add(table, specs)
 
     def row_placement(self, table: Table) -> DataFrame:
         """The rows of a partitioned table with their `partition_value` and `file_path`."""
@@ -164,15 +163,17 @@ class Warehouse:
         # Inserts go by position, and the catalog moves the partition column to the end.
         rows.selectExpr(*self.spark.table(name).columns).write.insertInto(name, overwrite)
 
-    def _partition_specs(
-        self, table: Table, values: DataFrame | Iterable[int]
-    ) -> Iterator[tuple[str, ...]]:
-        """Catalog statements take values as text, so they are fetched and used piece by piece."""
-        column = table.partitioned_by
-        if isinstance(values, DataFrame):
-            values = (row[0] for row in values.select(column).distinct().toLocalIterator())
-        specs = (f"PARTITION ({column} = {value:d})" for value in values)
-        return batched(specs, _PARTITIONS_PER_STATEMENT)
+    def _add(self, table: Table, specs: Sequence[str]) -> None:
+        self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {' '.join(specs)}")
+
+    def _drop(self, table: Table, specs: Sequence[str]) -> None:
+        name = self._name(table)
+        if self.spark.catalog.getTable(name).tableType != "MANAGED":
+            # An external table keeps a dropped partition's rows, and attaching would revive them.
+            nothing = no_rows(self.spark, table.schema).drop(table.partitioned_by)
+            for spec in specs:
+                self.spark.sql(f"INSERT OVERWRITE {name} {spec} TABLE {{rows}}", rows=nothing)
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
 
     def _name(self, table: Table) -> str:
         with self._set_up:
@@ -200,5 +201,13 @@ class Warehouse:
         self._ready.add(table)
 
 
+def _partition_specs(table: Table, values: DataFrame) -> Iterator[tuple[str, ...]]:
+    """Catalog statements take values as text, so they are fetched and used piece by piece."""
+    column = table.partitioned_by
+    rows = values.select(column).distinct().toLocalIterator()
+    specs = (f"PARTITION ({column} = {row[column]:d})" for row in rows)
+    return batched(specs, _PARTITIONS_PER_STATEMENT)
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

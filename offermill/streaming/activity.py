@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.clock import interval
-from offermill.functions.sql import exprs, struct_of
+from offermill.functions.sql import exprs
 from offermill.operators.messages import accepted_messages, check_messages
 from offermill.policy import IDLE_AFTER
-from offermill.sources.warehouse import Table, Warehouse
+from offermill.sources.warehouse import Warehouse
+from offermill.streaming.changelog import Changelog
 from offermill.streaming.job import StreamJob
 
 _SUPPLIER_SLOTS = "(PARTITION BY supplier_id ORDER BY slot)"
@@ -23,44 +24,31 @@ _SUPPLIER_SLOT = """supplier_id BIGINT, slot TIMESTAMP_NTZ,
 
 
 class SlotTotals(StreamJob):
-    """A stateful aggregate by `key` and slot of `sent_at`. Each read appends what it changed."""
+    """A stateful aggregate by `key` and slot of `sent_at`, mirrored in the table `slots`."""
 
-    table: Table
     key: str
+    schema: str
 
     def __init__(self, warehouse: Warehouse, slot_length: timedelta):
         super().__init__(warehouse)
         self.slot_length = slot_length
+        self.slots = Changelog(warehouse, f"{self.name}_slots", self.schema, ("slot", self.key))
 
     def store(self, rows: DataFrame, read_no: int) -> None:
-        self.append(self.table, rows, read_no)
+        self.slots.update(rows, read_no)
 
     def totals(self, messages: DataFrame, *aggregates: str) -> DataFrame:
         slot = F.window("sent_at", f"{self.slot_length // timedelta.resolution} microseconds")
         totals = messages.groupBy(self.key, slot).agg(*exprs(*aggregates))
         return totals.selectExpr("window.start AS slot", "* EXCEPT (window)")
 
-    def slots(self) -> DataFrame:
-        """The latest stored totals of each key and slot."""
-        stored = self.warehouse.read(self.table)
-        totals = struct_of(stored.drop(self.key, "slot", "read_no").columns)
-        return (
-            stored.groupBy("slot", self.key)
-            .agg(F.expr(f"max_by({totals}, read_no) AS totals"))
-            .selectExpr("slot", self.key, "totals.*")
-        )
-
 
 class VerdictWindows(SlotTotals):
     """Messages and bytes per window and verdict."""
 
     name = "verdict_windows"
     key = "verdict"
-    table = Table(
-        name,
-        "slot TIMESTAMP_NTZ, verdict STRING, n_messages BIGINT, n_bytes BIGINT, read_no BIGINT",
-        "read_no",
-    )
+    schema = "slot TIMESTAMP_NTZ, verdict STRING, n_messages BIGINT, n_bytes BIGINT"
 
     def __init__(self, warehouse: Warehouse, window: timedelta = timedelta(minutes=2)):
         super().__init__(warehouse, window)
@@ -73,7 +61,7 @@ class VerdictWindows(SlotTotals):
         )
 
     def result(self) -> DataFrame:
-        return self.slots().withColumnRenamed("slot", "window_start")
+        return self.slots.current().withColumnRenamed("slot", "window_start")
 
 
 class UploadSessions(SlotTotals):
@@ -85,12 +73,7 @@ class UploadSessions(SlotTotals):
 
     name = "upload_sessions"
     key = "supplier_id"
-    table = Table(
-        "upload_slots",
-        f"""{_SUPPLIER_SLOT}, n_messages BIGINT, first_batch_id BIGINT, last_batch_id BIGINT,
-        read_no BIGINT""",
-        "read_no",
-    )
+    schema = f"{_SUPPLIER_SLOT}, n_messages BIGINT, first_batch_id BIGINT, last_batch_id BIGINT"
 
     def __init__(self, warehouse: Warehouse, max_pause: timedelta = timedelta(minutes=10)):
         super().__init__(warehouse, max_pause)
@@ -108,7 +91,7 @@ class UploadSessions(SlotTotals):
         """One row per session, open ones included."""
         pause = f"first_sent_at - lag(last_sent_at) OVER {_SUPPLIER_SLOTS}"
         return (
-            self.slots()
+            self.slots.current()
             .selectExpr("*", f"{pause} > {interval(self.slot_length)} AS starts_anew")
             .selectExpr("*", f"count_if(starts_anew) OVER {_SUPPLIER_SLOTS} AS session_no")
             .groupBy("supplier_id", "session_no")
@@ -134,7 +117,7 @@ class IdleAlerts(SlotTotals):
 
     name = "idle_alerts"
     key = "supplier_id"
-    table = Table("activity_slots", f"{_SUPPLIER_SLOT}, read_no BIGINT", "read_no")
+    schema = _SUPPLIER_SLOT
 
     def __init__(self, warehouse: Warehouse, idle_after: timedelta = IDLE_AFTER):
         super().__init__(warehouse, idle_after)
@@ -147,7 +130,7 @@ class IdleAlerts(SlotTotals):
 
     def result(self) -> DataFrame:
         """One row per silence; `resumed_at` is null for one that lasts to the latest message."""
-        slots = self.slots()
+        slots = self.slots.current()
         return (
             slots.where("supplier_id IS NOT NULL")
             .selectExpr(

@@ -38,14 +38,15 @@ class MessageArchive(StreamJob):
         first = F.expr(f"min_by({delivery}, batch_id) AS delivery")
         messages = rows.groupBy(*MESSAGE_KEY).agg(first).selectExpr(*MESSAGE_KEY, "delivery.*")
         overlap = (
-            self.earlier(ARCHIVE_RANGES, read_no)
+            self.warehouse.read(ARCHIVE_RANGES)
             .join(ranges.toDF(*PARTITION_KEY, "new_low", "new_high"), list(PARTITION_KEY))
-            .where("low <= new_high AND new_low <= high")
+            .where(f"read_no < {read_no:d} AND low <= new_high AND new_low <= high")
             .selectExpr("min(read_no) AS since", "max(read_no) AS until")
             .first()
         )
         if overlap.since is not None:
-            archived = self.earlier(ARCHIVE, overlap.until + 1).where(f"read_no >= {overlap.since}")
+            in_reach = f"read_no BETWEEN {overlap.since} AND {overlap.until}"
+            archived = self.warehouse.read(ARCHIVE).where(in_reach)
             messages = messages.join(archived, list(MESSAGE_KEY), "left_anti")
         self.append(ARCHIVE, messages, read_no)
         self.append(ARCHIVE_RANGES, ranges, read_no)

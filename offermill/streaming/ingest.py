@@ -21,7 +21,7 @@ from offermill.sources.warehouse import (
     Warehouse,
 )
 from offermill.streaming.job import StreamJob
-from offermill.workspace import checkpointed
+from offermill.workspace import checkpointed, scratch_table
 
 
 class Ingest(StreamJob):
@@ -52,25 +52,35 @@ class Ingest(StreamJob):
         self.rebuild_index_every = rebuild_index_every
 
     def store(self, rows: DataFrame, read_no: int) -> None:
-        """Process raw messages; also usable on a plain DataFrame.
-
-        The order of writes is what makes a failure at any point harmless: pictures, batch log,
-        mart, picture index, offsets.
-        """
+        """Process raw messages, parsing each once; also usable on a plain DataFrame."""
         if "batch_id" not in rows.columns:
             rows = rows.selectExpr(f"{read_no:d}L AS batch_id", "*")
-        screened = checkpointed(drop_sound_payloads(screen_messages(rows, self.max_pictures)))
-        if screened.isEmpty():
-            return
+        screened = drop_sound_payloads(screen_messages(rows, self.max_pictures))
+        with scratch_table(screened) as messages:
+            offsets = checkpointed(next_offsets(messages))
+            if not offsets.isEmpty():
+                self._check_order(offsets)
+                self._apply(messages, read_no, is_second_attempt=self._is_logged(offsets))
+                self.commit(offsets)
+
+    def commit(self, offsets: DataFrame) -> None:
+        """Record where the loaded batches leave each partition."""
+        self.warehouse.overwrite(OFFSETS, offsets)
+
+    def result(self) -> DataFrame:
+        """The mart."""
+        return self.warehouse.read(MART)
+
+    def _apply(self, screened: DataFrame, read_no: int, is_second_attempt: bool) -> None:
+        """Pictures, batch log, mart, index: in this order a failure at any point does no harm."""
         accepted, rejected = split_rejects(screened)
-        lists, new_names, offsets, _ = side_by_side(
+        lists, new_names, _ = side_by_side(
             self.spark,
             lambda: latest_lists(accepted, self.runs, FEED_ORDER),
             lambda: Lookup(new_image_names(accepted, self.warehouse.read(PICTURE_INDEX))),
-            lambda: checkpointed(next_offsets(screened)),
             lambda: self.warehouse.replace_partitions(QUARANTINE, rejected, screened),
         )
-        if self._is_logged(offsets):
+        if is_second_attempt:
             self._store_pictures(accepted, _still_needed(new_names, lists))
         else:
             partitions = self.warehouse.partition_values(MART)
@@ -82,11 +92,20 @@ class Ingest(StreamJob):
             self.warehouse.overwrite(BATCH_LOG, log_rows)
         if lists.senders.n_rows:
             self._load(lists, read_no)
-        self.warehouse.overwrite(OFFSETS, offsets)
 
-    def result(self) -> DataFrame:
-        """The mart."""
-        return self.warehouse.read(MART)
+    def _check_order(self, offsets: DataFrame) -> None:
+        """Refuse a late batch or the rest of a committed one, which would wipe newer offers."""
+        newest = self.warehouse.partition_values(OFFSETS).sort("batch_id", ascending=False).first()
+        if newest is None:
+            return
+        earliest = offsets.selectExpr("min(batch_id)").first()[0]
+        if earliest <= newest.batch_id:
+            overlap = f"batch_id BETWEEN {earliest} AND {newest.batch_id}"
+            arrived = offsets.where(overlap)
+            committed = self.warehouse.read(OFFSETS).where(overlap).selectExpr(*offsets.columns)
+            # The one overlap that is in order is the last read coming again unchanged.
+            if not arrived.subtract(committed).union(committed.subtract(arrived)).isEmpty():
+                raise ValueError(f"batch {earliest} came after batch {newest.batch_id} was loaded")
 
     def _is_logged(self, batches: DataFrame) -> bool:
         """Whether an earlier attempt got as far as logging all these batches.

@@ -2,7 +2,6 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -38,23 +37,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer for everything stored so far."""
 
-    def start(
-        self,
-        stream: DataFrame,
-        every: str | None = None,
-        before_commit: Callable[[int], None] | None = None,
-    ) -> StreamingQuery:
-        """Start or resume: `every` so often, or else once through what has arrived.
-
-        `before_commit` is called with each stored read's number; if it raises, the job stops and
-        that read comes again at the next start.
-        """
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume: `every` so often, or else once through what has arrived."""
 
         def on_read(rows: DataFrame, read_no: int) -> None:
             with self.between_reads:
                 self.store(rows, read_no)
-            if before_commit:
-                before_commit(read_no)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -67,17 +55,11 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(
-        self, stream: DataFrame, before_commit: Callable[[int], None] | None = None
-    ) -> DataFrame:
+    def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in everything that has arrived, stop, and return the `result`."""
-        self.start(stream, before_commit=before_commit).awaitTermination()
+        self.start(stream).awaitTermination()
         return self.result()
 
     def append(self, table: Table, rows: DataFrame, read_no: int) -> None:
         """Add a read's rows to a table partitioned by `read_no`, replacing an earlier attempt's."""
         self.warehouse.overwrite(table, rows.selectExpr("*", f"{read_no:d}L AS read_no"))
-
-    def earlier(self, table: Table, read_no: int) -> DataFrame:
-        """What the reads before this one appended, which a failed attempt cannot have changed."""
-        return self.warehouse.read(table).where(f"read_no < {read_no:d}")

@@ -8,37 +8,23 @@ from offermill.operators.distribution import Lookup, skew_join
 from offermill.operators.messages import accepted_messages
 from offermill.operators.pictures import supplier_images, unnest_images
 from offermill.operators.price_lists import FILE_ORDER, latest_lists
-from offermill.operators.rules import with_rule_verdict
 from offermill.session import side_by_side
-from offermill.sources.warehouse import Table, Warehouse
+from offermill.sources.warehouse import Warehouse
+from offermill.streaming.changelog import Changelog
 from offermill.streaming.job import StreamJob
 from offermill.workspace import checkpointed
 
 _LINK = ("supplier_id", "image_name")
-_OPENING = -1
-
-CONFLICT_ALERTS = Table(
-    "conflict_alerts",
-    """supplier_id BIGINT, image_name STRING, first_batch_id BIGINT,
-    n_other_suppliers BIGINT, other_supplier_id BIGINT, read_no BIGINT""",
-    "read_no",
-)
-LINK_CHANGES = Table(
-    "picture_link_changes",
-    "supplier_id BIGINT, image_name STRING, n_references BIGINT, read_no BIGINT",
-    "read_no",
-)
-REFCOUNTS = Table(
-    "picture_refcounts",
-    "image_name STRING, n_references BIGINT, n_suppliers BIGINT, read_no BIGINT",
-    "read_no",
-)
+_ALERT = """supplier_id BIGINT, image_name STRING, first_batch_id BIGINT,
+    n_other_suppliers BIGINT, other_supplier_id BIGINT"""
+_LINK_COUNT = "supplier_id BIGINT, image_name STRING, n_references BIGINT"
+_REFCOUNT = "image_name STRING, n_references BIGINT, n_suppliers BIGINT"
 
 
 class ConflictAlerts(StreamJob):
     """One alert per sender and picture that another supplier already shows in `mart`.
 
-    An alert is stored once. Only if a lower batch turns up later is a correction appended.
+    An alert is stored once. Only if a lower batch turns up later is it corrected.
     """
 
     name = "conflict_alerts"
@@ -46,6 +32,7 @@ class ConflictAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, mart: DataFrame):
         super().__init__(warehouse)
         self.mart = mart
+        self.alerts = Changelog(warehouse, self.name, _ALERT, _LINK)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return unnest_images(accepted_messages(stream), "supplier_id", "batch_id")
@@ -54,20 +41,17 @@ class ConflictAlerts(StreamJob):
         sent = Lookup(rows.groupBy(*_LINK).agg(F.expr("min(batch_id) AS first_batch_id")))
         shown = sent.join_to(unnest_images(self.mart, "supplier_id"), ["image_name"], "left_semi")
         alerts = _with_other_suppliers(sent.table, checkpointed(shown.distinct()))
-        raised = (
-            self.earlier(CONFLICT_ALERTS, read_no)
-            .groupBy(*_LINK)
-            .agg(F.expr("min(first_batch_id) AS raised_in"))
+        raised = self.alerts.before(read_no, among=sent, on=_LINK).selectExpr(
+            *_LINK, "first_batch_id AS raised_in"
         )
         news = alerts.join(raised, list(_LINK), "left").where(
             "raised_in IS NULL OR first_batch_id < raised_in"
         )
-        self.append(CONFLICT_ALERTS, news, read_no)
+        self.alerts.update(news, read_no)
 
     def result(self) -> DataFrame:
-        alert = "min(struct(first_batch_id, n_other_suppliers, other_supplier_id)) AS alert"
-        alerts = self.warehouse.read(CONFLICT_ALERTS).groupBy(*_LINK).agg(F.expr(alert))
-        return alerts.selectExpr(*_LINK, "alert.*")
+        """All alerts so far."""
+        return self.alerts.current()
 
 
 def _with_other_suppliers(sent: DataFrame, shown: DataFrame) -> DataFrame:
@@ -105,42 +89,44 @@ class PictureRefcounts(StreamJob):
 
     def __init__(self, warehouse: Warehouse, mart: DataFrame):
         super().__init__(warehouse)
-        # The counts are written last, so their presence means that the opening state is complete.
-        if warehouse.partition_values(REFCOUNTS).isEmpty():
-            links = supplier_images(mart).selectExpr("*", "1L AS n_suppliers")
-            self.append(LINK_CHANGES, links, _OPENING)
-            self.append(REFCOUNTS, _add_up(links), _OPENING)
+        is_live = "n_references > 0"
+        self.links = Changelog(warehouse, "picture_links", _LINK_COUNT, _LINK, is_live)
+        self.index = Changelog(warehouse, self.name, _REFCOUNT, ["image_name"], is_live)
+        links = supplier_images(mart).selectExpr("*", "1L AS n_suppliers")
+        side_by_side(
+            self.spark,
+            lambda: self.links.open_with(links),
+            lambda: self.index.open_with(_add_up(links)),
+        )
 
     def store(self, rows: DataFrame, read_no: int) -> None:
-        changes = Lookup(self._link_changes(rows, read_no))
-        affected = changes.join_to(self.earlier(REFCOUNTS, read_no), ["image_name"], "left_semi")
-        counts = _add_up(_latest(affected).unionByName(changes.table.drop("supplier_id")))
+        changed = Lookup(self._changed_links(rows, read_no))
+        differences = changed.table.selectExpr(
+            "image_name",
+            "n_references - n_before AS n_references",
+            "bigint(n_references > 0) - bigint(n_before > 0) AS n_suppliers",
+        )
+        counts = self.index.before(read_no, among=changed, on=["image_name"])
         side_by_side(
             self.spark,
-            lambda: self.append(LINK_CHANGES, changes.table, read_no),
-            lambda: self.append(REFCOUNTS, counts, read_no),
+            lambda: self.links.update(changed.table, read_no),
+            lambda: self.index.update(_add_up(counts.unionByName(differences)), read_no),
         )
 
     def result(self) -> DataFrame:
         """The index: each live picture with `n_references` and `n_suppliers`."""
-        return _latest(self.warehouse.read(REFCOUNTS)).where("n_references > 0")
+        return self.index.current()
 
-    def _link_changes(self, rows: DataFrame, read_no: int) -> DataFrame:
-        """By how much each sender's use of a picture moves its two counts."""
-        lists = latest_lists(with_rule_verdict(rows), None, FILE_ORDER)
-        history = self.earlier(LINK_CHANGES, read_no)
-        before = lists.senders.join_to(history, ["supplier_id"], "left_semi")
+    def _changed_links(self, rows: DataFrame, read_no: int) -> DataFrame:
+        """The senders' links whose number of references is now another than `n_before`."""
+        lists = latest_lists(rows, None, FILE_ORDER)
+        before = self.links.before(read_no, among=lists.senders, on=["supplier_id"])
         return (
             before.selectExpr(*_LINK, "n_references AS n_before", "0L AS n_after")
             .union(unnest_images(lists.offers, "supplier_id").selectExpr(*_LINK, "0L", "1L"))
             .groupBy(*_LINK)
-            .agg(
-                *exprs(
-                    "sum(n_after) - sum(n_before) AS n_references",
-                    "bigint(sum(n_after) > 0) - bigint(sum(n_before) > 0) AS n_suppliers",
-                )
-            )
-            .where("n_references != 0")
+            .agg(*exprs("sum(n_before) AS n_before", "sum(n_after) AS n_references"))
+            .where("n_references != n_before")
         )
 
 
@@ -148,12 +134,3 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("image_name").agg(
         *exprs("sum(n_references) AS n_references", "sum(n_suppliers) AS n_suppliers")
     )
-
-
-def _latest(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("image_name").agg(
-        *exprs(
-            "max_by(n_references, read_no) AS n_references",
-            "max_by(n_suppliers, read_no) AS n_suppliers",
-        )
-    )

@@ -8,11 +8,14 @@ from offermill.operators.price_lists import ITEM_BATCHES
 from offermill.operators.prices import batch_prices
 from offermill.operators.rules import with_rule_verdict
 from offermill.schemas import ITEM_KEY
+from offermill.session import side_by_side
 from offermill.sources.warehouse import Table, Warehouse
+from offermill.streaming.changelog import Changelog
 from offermill.streaming.job import StreamJob
+from offermill.workspace import checkpointed
 
-PRICE_MOVES = Table(
-    "price_moves",
+PRICE_EVENTS = Table(
+    "price_events",
     """supplier_id BIGINT, item_uid STRING, batch_id BIGINT,
     old_price DECIMAL(15,2), new_price DECIMAL(15,2), read_no BIGINT""",
     "read_no",
@@ -20,30 +23,22 @@ PRICE_MOVES = Table(
 
 
 class PriceChanges(StreamJob):
-    """Follows whole batches of text offers, in order, starting from the prices in `mart`.
-
-    The table of moves is also the state: it has a row for each change and, without an old price,
-    for each item that the mart lacked. An item that keeps its price adds nothing.
-    """
+    """Follows whole batches of text offers, in order, starting from the prices in `mart`."""
 
     name = "price_changes"
 
     def __init__(self, warehouse: Warehouse, mart: DataFrame):
         super().__init__(warehouse)
-        self.mart = mart
+        schema = "supplier_id BIGINT, item_uid STRING, price DECIMAL(15,2)"
+        self.last_prices = Changelog(warehouse, "last_prices", schema, ITEM_KEY)
+        self.last_prices.open_with(mart.groupBy(*ITEM_KEY).agg(F.expr("min(price) AS price")))
 
     def store(self, rows: DataFrame, read_no: int) -> None:
         incoming = Lookup(batch_prices(with_rule_verdict(rows)))
-        listed = self.mart.selectExpr(*ITEM_KEY, "bigint(NULL) AS batch_id", "price")
-        moved = self.earlier(PRICE_MOVES, read_no).selectExpr(*ITEM_KEY, "batch_id", "new_price")
-        # Null sorts first, so any move beats the mart, and among the mart's rows the lowest wins.
-        last_known = (
-            incoming.join_to(listed.union(moved), ITEM_KEY, "left_semi")
-            .groupBy(*ITEM_KEY)
-            .agg(F.expr("max_by(price, struct(batch_id, -price)) AS price"))
-        )
-        moves = (
-            incoming.table.unionByName(last_known, allowMissingColumns=True)
+        known = self.last_prices.before(read_no, among=incoming, on=ITEM_KEY)
+        # A known price has no batch, which sorts it ahead of the item's incoming ones.
+        moves = checkpointed(
+            incoming.table.unionByName(known, allowMissingColumns=True)
             .selectExpr(
                 *ITEM_KEY,
                 "batch_id",
@@ -52,8 +47,13 @@ class PriceChanges(StreamJob):
             )
             .where("batch_id IS NOT NULL AND old_price IS DISTINCT FROM new_price")
         )
-        self.append(PRICE_MOVES, moves, read_no)
+        latest = moves.groupBy(*ITEM_KEY).agg(F.expr("max_by(new_price, batch_id) AS price"))
+        side_by_side(
+            self.spark,
+            lambda: self.append(PRICE_EVENTS, moves.where("old_price IS NOT NULL"), read_no),
+            lambda: self.last_prices.update(latest, read_no),
+        )
 
     def result(self) -> DataFrame:
         """All events so far: item, batch, old and new price."""
-        return self.warehouse.read(PRICE_MOVES).where("old_price IS NOT NULL").drop("read_no")
+        return self.warehouse.read(PRICE_EVENTS).drop("read_no")

@@ -5,9 +5,13 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offermill.sources.filesystem import resolve
+
 _SET_UP = threading.Lock()
 
 
@@ -39,3 +43,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return them as read from the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` as Parquet in a new part of the shared folder for the length of a block.
+
+    Unlike a checkpoint, this lets each of several readers skip the columns it does not need.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        filesystem, path = resolve(folder)
+        filesystem.delete_dir(path)

@@ -135,7 +135,8 @@ def test_plans_give_the_same_rows_when_nothing_fits_a_broadcast(spark, snapshots
 def test_filters_do_not_repeat_the_parsing(spark, snapshots, configure, plan_of, name):
     configure({"spark.sql.debug.maxToStringFields": "1000"})
     plan = plan_of(available_plans()[name](spark, snapshots["small"]))
-    assert (plan.count("parseJson"), plan.count("unbase64")) == (1, 1)
+    # One decoding step has two branches: for plain Base64 and for the rest.
+    assert [plan.count(step) for step in ("parseJson", "unbase64", "md5")] == [1, 2, 1]
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 

@@ -111,29 +111,41 @@ def test_effects_of_a_run(clean_run):
     assert clean_run["offsets"] == [(1, 104), (2, 203), (3, 301)]
 
 
-def test_batch_by_batch_with_a_stop_before_a_commit(spark, clean_run, tmp_path):
-    job, feed, reads = new_job(spark), FolderFeed(spark, str(tmp_path)), []
+def test_batch_by_batch_with_a_stop_before_a_commit(spark, clean_run, tmp_path, monkeypatch):
+    job, feed, reads, store = new_job(spark), FolderFeed(spark, str(tmp_path)), [], Ingest.store
 
-    def stop_once(read_no):
+    def store_and_stop_once(self, rows, read_no):
+        store(self, rows, read_no)
         reads.append(read_no)
         if reads == [0, 1]:
             raise InterruptedError
 
+    monkeypatch.setattr(Ingest, "store", store_and_stop_once)
     feed.deliver(feed_of(spark, BATCHES[0]))
-    job.catch_up(feed.read_stream(), stop_once)
+    job.catch_up(feed.read_stream())
     feed.deliver(feed_of(spark, BATCHES[1]))
     with pytest.raises(StreamingQueryException):
-        job.catch_up(feed.read_stream(), stop_once)
+        job.catch_up(feed.read_stream())
     feed.deliver(feed_of(spark, BATCHES[2]))
     # Another database name stands for a new process, whose catalog knows nothing yet.
     reopened = Warehouse(spark, job.warehouse.location, f"{job.warehouse.database}_again")
     job = Ingest(reopened, PictureFolder(spark, job.pictures.location), job.runs)
     for _ in range(2):
-        job.catch_up(feed.read_stream(), stop_once)
+        job.catch_up(feed.read_stream())
     assert reads == [0, 1, 1, 2]
     assert state_of(job) == clean_run
 
 
+def test_late_and_cut_batches_are_refused(spark):
+    job = new_job(spark)
+    job.store(feed_of(spark, BATCHES[1][:2]), 0)
+    before = state_of(job)
+    for messages in (BATCHES[0], BATCHES[1][2:]):
+        with pytest.raises(ValueError, match="came after batch 2"):
+            job.store(feed_of(spark, messages), 1)
+    assert state_of(job) == before
+
+
 @pytest.mark.parametrize(
     "table", [QUARANTINE, BATCH_LOG, MART, PICTURE_INDEX], ids=lambda table: table.name
 )

@@ -5,12 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from offermill.operators.distribution import Lookup
 from offermill.plans import monitors_sql as sql
 from offermill.sources.feed import FolderFeed
 from offermill.sources.snapshot import TABLES, Snapshot
+from offermill.streaming import changelog
 from offermill.streaming.activity import IdleAlerts, UploadSessions, VerdictWindows
 from offermill.streaming.archive import MessageArchive
-from offermill.streaming.picture_watch import CONFLICT_ALERTS, ConflictAlerts, PictureRefcounts
+from offermill.streaming.picture_watch import ConflictAlerts, PictureRefcounts
 from offermill.streaming.price_changes import PriceChanges
 from tests.builders import bag, batch, feed_of, listed, mart_of, name_of, offer, payload
 from tests.snapshots import duckdb_over
@@ -29,10 +31,6 @@ MONITORS = {
 }
 
 
-def stop(read_no):
-    raise InterruptedError(read_no)
-
-
 @pytest.mark.parametrize("monitor", MONITORS)
 def test_three_reads_and_a_stop_lose_nothing(spark, snapshots, warehouse, tmp_path, monitor):
     table, (first, second, third), statement = MONITORS[monitor]
@@ -40,14 +38,19 @@ def test_three_reads_and_a_stop_lose_nothing(spark, snapshots, warehouse, tmp_pa
     feed = FolderFeed(spark, str(tmp_path), schema=TABLES[table])
     arguments = [snapshot.table("price_mart")] if monitor in USING_MART else []
 
-    def deliver_and_run(part, before_commit=None):
+    class Stopping(monitor):
+        def store(self, rows, read_no):
+            super().store(rows, read_no)
+            raise InterruptedError
+
+    def deliver_and_run(part, job):
         feed.deliver(snapshot.table(table).where(part))
-        return monitor(warehouse, *arguments).catch_up(feed.read_stream(), before_commit)
+        return job(warehouse, *arguments).catch_up(feed.read_stream())
 
-    deliver_and_run(first)
+    deliver_and_run(first, monitor)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        deliver_and_run(second, stop)
-    result = deliver_and_run(third)
+        deliver_and_run(second, Stopping)
+    result = deliver_and_run(third, monitor)
     if monitor is MessageArchive:
         result = result.selectExpr("* EXCEPT (payload)", "md5(payload)")
     with duckdb_over(snapshot.folder) as connection:
@@ -58,7 +61,8 @@ def test_three_reads_and_a_stop_lose_nothing(spark, snapshots, warehouse, tmp_pa
 def test_a_running_monitor_stores_each_alert_once(spark, warehouse, tmp_path):
     feed = FolderFeed(spark, str(tmp_path))
     mart = mart_of(spark, [offer(supplier, "a", [name_of(b"abc")]) for supplier in (7, 8, 9)])
-    query = ConflictAlerts(warehouse, mart).start(feed.read_stream(), every="50 milliseconds")
+    job = ConflictAlerts(warehouse, mart)
+    query = job.start(feed.read_stream(), every="50 milliseconds")
     try:
         for batch_id in (1, 2):
             feed.deliver(feed_of(spark, batch(batch_id, payload())))
@@ -66,4 +70,27 @@ def test_a_running_monitor_stores_each_alert_once(spark, warehouse, tmp_path):
                 query.processAllAvailable()
     finally:
         query.stop()
-    assert listed(warehouse.read(CONFLICT_ALERTS)) == [(7, name_of(b"abc"), 1, 2, 8, 0)]
+    assert listed(warehouse.read(job.alerts.table)) == [(7, name_of(b"abc"), 1, 2, 8, 0)]
+
+
+def test_compaction_keeps_the_state_even_if_cut_short(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(changelog, "READS_PER_COMPACTION", 2)
+    schema = "key STRING, n INT"
+    log = changelog.Changelog(warehouse, "counts", schema, ["key"], is_live="n > 0")
+
+    def rows(**counts):
+        return spark.createDataFrame(list(counts.items()), schema)
+
+    log.open_with(rows(a=1, b=1, c=1))
+    log.update(rows(a=2), 0)
+    log.update(rows(b=0), 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "drop_partitions", lambda table, values: None)
+        log.update(rows(c=9), 2)
+    found = log.before(2, among=Lookup(rows(b=0, c=0)), on=["key"])
+    assert listed(found) == [("c", 1)]
+    for read_no in (2, 3, 4):
+        log.update(rows(c=read_no), read_no)
+    log.open_with(rows(z=1))
+    assert listed(log.current()) == [("a", 2), ("c", 4)]
+    assert listed(warehouse.read(log.table)) == [("a", 2, 7), ("c", 3, 7), ("c", 4, 8)]

@@ -52,7 +52,7 @@ def test_file_actions_can_be_repeated(tmp_path, access):
     files = access(str(tmp_path))
     (tmp_path / "a.gz").write_bytes(b"left by a failed attempt")
     assert files.each(files.write, ["a.gz", "b"], [b"a", b""]) == [1, 0]
-    assert sorted(entry[:2] for entry in files.scan(0)) == [("a.gz", 1), ("b", 0)]
+    assert sorted(files.complete(*entry)[:2] for entry in files.scan(0)) == [("a.gz", 1), ("b", 0)]
     assert files.checksum("a.gz") == "0cc175b9c0f1b6a831c399e269772661"
     assert files.remove("a.gz") and files.remove("a.gz")
     assert files.checksum("a.gz") is None

@@ -96,7 +96,7 @@ def test_suppliers_are_registered_once(stocked, sent):
 
 
 def test_a_catalog_that_forgot_the_tables_attaches_them(spark, stocked, sent, runs):
-    stocked.add_partitions(MART, [9])
+    stocked.add_partitions(MART, mart_of(spark, [offer(9)]))
     reopened = Warehouse(spark, stocked.location, f"{stocked.database}_again")
     load.replace_lists(reopened, latest_lists(sent, runs, FILE_ORDER))
     assert listed(reopened.partition_values(MART)) == [(1,), (2,), (3,), (4,), (9,)]

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A long-running stream would otherwise keep the checkpoints of every read it ever made.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One read of the ingest job generates about as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

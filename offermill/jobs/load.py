@@ -12,14 +12,22 @@ from offermill.operators.price_lists import (
     PriceLists,
     batch_suppliers,
     latest_lists,
+    staged_offers,
     upsert_items,
 )
-from offermill.operators.rules import to_mart_types
+from offermill.operators.rules import to_mart_types, with_rule_verdict
 from offermill.operators.suppliers import mark_new_suppliers
 from offermill.schemas import OFFER_KEY
 from offermill.session import side_by_side, task_count
 from offermill.sources.batch_files import read_batch_csv
-from offermill.sources.warehouse import LOAD_ERRORS, MART, PICTURE_INDEX, STAGE, Warehouse
+from offermill.sources.warehouse import (
+    LOAD_ERRORS,
+    MART,
+    PICTURE_INDEX,
+    STAGE,
+    STAGED_BATCHES,
+    Warehouse,
+)
 from offermill.workspace import checkpointed
 
 # Up to this many suppliers are named in a filter, which lets the catalog prune partitions.
@@ -77,6 +85,12 @@ def register_suppliers(
     return senders
 
 
+def stage_batches(warehouse: Warehouse, rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Empty the batch stage, fill it with the valid offers among text `rows`, and return it."""
+    warehouse.overwrite(STAGED_BATCHES, staged_offers(with_rule_verdict(rows), runs, FILE_ORDER))
+    return warehouse.read(STAGED_BATCHES)
+
+
 def merge_items(warehouse: Warehouse, staged: DataFrame) -> None:
     """Merge staged offers in item by item, rewriting only their suppliers' partitions."""
     suppliers = Lookup(staged.select("supplier_id").distinct())

@@ -30,10 +30,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     # inside a list, followed by its checksum, which is second only if nothing came between.
     seal = "crc32(payload)"
     text = "try_validate_utf8(CAST(payload AS STRING))"
-    framed = messages.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', {seal}, ']')) AS _")
-    fields = f"""CASE WHEN try_variant_get(_, '$[1]', 'bigint') = {seal}
-        THEN try_variant_get(_, '$[0]', 'map<string,variant>') END"""
-    return computed_once(framed, "fields", fields).drop("_")
+    frame = f"try_parse_json(concat('[', {text}, ',', {seal}, ']')) AS frame"
+    fields = f"""CASE WHEN try_variant_get(frame, '$[1]', 'bigint') = {seal}
+        THEN try_variant_get(frame, '$[0]', 'map<string,variant>') END"""
+    return computed_once(messages.selectExpr("*", frame), "fields", fields).drop("frame")
 
 
 def check_messages(messages: DataFrame, max_pictures: int = MAX_PICTURES_PER_OFFER) -> DataFrame:
@@ -128,18 +128,19 @@ def encode_messages(offers: DataFrame, files: DataFrame) -> DataFrame:
 
     Pictures are gathered once per distinct list, so offers need no key and may repeat.
     """
+    offers = offers.selectExpr("*", "sha2(to_json(image_paths), 256) AS list_key")
     entries = (
-        offers.select("image_paths")
+        offers.select("list_key", "image_paths")
         .distinct()
-        .selectExpr("image_paths", "posexplode(image_paths) AS (place, image_name)")
+        .selectExpr("list_key", "posexplode(image_paths) AS (place, image_name)")
     )
     galleries = (
         skew_join(entries, files.select("image_name", "content"), ["image_name"])
-        .groupBy("image_paths")
+        .groupBy("list_key")
         .agg(F.expr("sort_array(collect_list(struct(place, image_name, content))) AS gallery"))
     )
     uris = f"transform(gallery, file -> {data_uri('file.image_name', 'file.content')})"
     offer = f"struct({', '.join(OFFER_FIELDS)}, coalesce({uris}, array()) AS {PICTURES_FIELD})"
-    return skew_join(offers, galleries, ["image_paths"], "left").selectExpr(
+    return skew_join(offers, galleries, ["list_key"], "left").selectExpr(
         f"CAST(to_json({offer}, map('ignoreNullFields', 'false')) AS BINARY) AS payload"
     )

@@ -13,12 +13,12 @@ from offermill.session import side_by_side
 from offermill.sources.batch_files import parse_batch_lines, read_batch_csv, write_batch_csv
 from offermill.sources.snapshot import Snapshot
 from offermill.sources.warehouse import MART, STAGE, Warehouse
-from offermill.workspace import checkpointed, new_folder
+from offermill.workspace import new_folder
 
 
-def _staged(snapshot: Snapshot) -> DataFrame:
-    sent = with_rule_verdict(snapshot.table("batch_rows"))
-    return checkpointed(staged_offers(sent, snapshot.table("ingest_runs"), FILE_ORDER))
+def _stage(warehouse: Warehouse, snapshot: Snapshot) -> DataFrame:
+    rows, runs = snapshot.table("batch_rows"), snapshot.table("ingest_runs")
+    return load.stage_batches(warehouse, rows, runs)
 
 
 def read_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +58,15 @@ def list_batch_rows_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stage_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stage with each batch's valid, deduplicated and time-stamped offers."""
-    staged = _staged(Snapshot(spark, data_dir))
-    Warehouse.fresh(spark).overwrite(STAGE, staged)
+    staged = _stage(Warehouse.fresh(spark), Snapshot(spark, data_dir))
     return flatten_offers(staged, "line_id", "batch_id")
 
 
 def list_stage_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the stage and list it as stored, all text, in the text order of the supplier id."""
-    warehouse = Warehouse.fresh(spark)
-    warehouse.overwrite(STAGE, _staged(Snapshot(spark, data_dir)))
+    snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.fresh(spark)
+    sent = with_rule_verdict(snapshot.table("batch_rows"))
+    warehouse.overwrite(STAGE, staged_offers(sent, snapshot.table("ingest_runs"), FILE_ORDER))
     return flatten_offers(warehouse.read(STAGE)).orderBy(*OFFER_KEY, "load_timestamp")
 
 
@@ -95,7 +95,7 @@ def upsert_supplier_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batches into the stored mart item by item, dropping none; returns the mart."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.fresh(spark)
     staged, _ = side_by_side(
-        spark, lambda: _staged(snapshot), lambda: import_offers(warehouse, snapshot)
+        spark, lambda: _stage(warehouse, snapshot), lambda: import_offers(warehouse, snapshot)
     )
     load.merge_items(warehouse, staged)
     return flatten_offers(warehouse.read(MART))

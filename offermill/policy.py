@@ -1,16 +1,21 @@
-"""The catalog's business settings. Functions that use one take it as a default argument."""
+"""The catalog's business settings."""
 
 from datetime import timedelta
 
+# What an offer must look like: its pictures, the extension of one sent without a media type, the
+# shortest title, and the length to which titles and supplier names are cut.
 MAX_PICTURES_PER_OFFER = 3
 DEFAULT_PICTURE_EXTENSION = "jpg"
 MIN_TITLE_LENGTH = 3
 MAX_LABEL_LENGTH = 100
 
+# How many messages a poll of the topic takes at most, and how often it is polled.
 POLL_SIZE = 4000
 POLL_INTERVAL = "2 minutes"
 
 # Load times are kept on the warehouse's wall clock, which runs this far ahead of UTC.
 WAREHOUSE_UTC_OFFSET = timedelta(hours=3)
+
+# The silence after which a supplier is idle, and the age below which a clean-up spares a file.
 IDLE_AFTER = timedelta(days=7)
 UPLOAD_GRACE = timedelta(hours=24)

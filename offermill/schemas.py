@@ -51,6 +51,8 @@ MART = """
     supplier_id BIGINT, supplier_name STRING, item_uid STRING, title STRING,
     price DECIMAL(15,2), delivery_days INT, category_id BIGINT, description STRING,
     load_timestamp TIMESTAMP_NTZ, image_paths ARRAY<STRING>"""
+# A stage for several batches at once, whose rows keep their types and their origin.
+STAGED_BATCHES = f"line_id BIGINT, batch_id BIGINT, {MART}"
 PARTITION_CATALOG = "partition_name STRING, table_name STRING, list_value STRING"
 PICTURE_INDEX = "image_name STRING"
 PICTURE_FILES = "image_name STRING, content BINARY, modified_at TIMESTAMP_NTZ"

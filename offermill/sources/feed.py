@@ -14,7 +14,7 @@ from offermill.operators.distribution import Lookup
 from offermill.policy import POLL_SIZE
 from offermill.schemas import FEED, PARTITION_KEY
 from offermill.session import no_rows
-from offermill.sources.filesystem import resolve
+from offermill.sources.filesystem import is_mounted, resolve
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,6 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class FolderFeed:
     """A folder of deliveries, each a subfolder of Parquet files that holds whole batches.
 
@@ -65,10 +64,12 @@ class FolderFeed:
     take the second half for a new price list and wipe the first.
     """
 
-    spark: SparkSession
-    folder: str
-    topic: str = "offers"
-    schema: str = FEED
+    def __init__(self, spark: SparkSession, folder: str, topic: str = "offers", schema: str = FEED):
+        self.spark = spark
+        # Spark would look for a bare path on its default file system, and the rename would not.
+        self.folder = f"file:{resolve(folder)[1]}" if is_mounted(folder) else folder.rstrip("/")
+        self.topic = topic
+        self.schema = schema
 
     def read_stream(self) -> DataFrame:
         """The feed as a stream; each read takes all deliveries that have arrived."""

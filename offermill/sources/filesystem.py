@@ -7,8 +7,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyarrow import fs
 
@@ -34,15 +34,26 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
 
 
-@dataclass(frozen=True)
 class NamedFiles:
     """Files addressed by name in one folder or its shards, on HDFS or an object store.
 
     Instances are sent to executors and connect there.
     """
 
-    location: str
-    shard_digits: int = 0
+    def __init__(self, location: str, shard_digits: int = 0):
+        self.location = location
+        self.shard_digits = shard_digits
+        self.is_own = False
+        """Whether `make_folder` made the folder. Files in any other are never removed."""
+
+    def make_folder(self) -> Self:
+        """Make the folder, which must not exist yet."""
+        filesystem, path = resolve(self.location)
+        if filesystem.get_file_info(path).type != fs.FileType.NotFound:
+            raise FileExistsError(self.location)
+        filesystem.create_dir(path)
+        self.is_own = True
+        return self
 
     def each(self, action: Callable, *arguments: Iterable) -> list:
         """Like `map`, with several requests under way at a time."""
@@ -83,6 +94,7 @@ class NamedFiles:
 
     def remove(self, name: str) -> bool:
         """Whether the file is gone afterwards, which an earlier attempt may have seen to."""
+        self.require_own()
         try:
             with suppress(FileNotFoundError):
                 self._connection[0].delete_file(self._path(name))
@@ -90,6 +102,11 @@ class NamedFiles:
             return False
         return True
 
+    def require_own(self) -> None:
+        """Raise unless files may be removed here."""
+        if not self.is_own:
+            raise PermissionError(f"not deleting from {self.location}, which this run did not make")
+
     @cached_property
     def _connection(self) -> tuple[fs.FileSystem, str]:
         return resolve(self.location)

@@ -37,21 +37,18 @@ class PictureFolder:
         self.location = resolve(location)[1] if self.can_backdate else location.rstrip("/")
         access = MountedFiles if self.can_backdate else NamedFiles
         self._files = access(self.location, shard_digits)
-        self._made_here = False
 
     @classmethod
     def create(cls, spark: SparkSession, shard_digits: int = 0) -> "PictureFolder":
         """A new, empty store in the session's shared folder."""
         folder = cls(spark, new_folder(spark, "pictures"), shard_digits)
-        filesystem, path = resolve(folder.location)
-        filesystem.create_dir(path)
-        folder._made_here = True
+        folder._files.make_folder()
         return folder
 
     @property
     def may_delete(self) -> bool:
         """Whether `delete_images` is allowed here."""
-        return self._made_here
+        return self._files.is_own
 
     def write_images(self, images: DataFrame, modified_at: str = "NULL") -> DataFrame:
         """Store each row's `content` as the file `image_name`, replacing any earlier one.
@@ -101,8 +98,7 @@ class PictureFolder:
 
     def delete_images(self, files: DataFrame) -> DataFrame:
         """Delete the files named by `image_name` for good; `outcome` is `deleted` or `failed`."""
-        if not self.may_delete:
-            raise PermissionError(f"not deleting from {self.location}, which this run did not make")
+        self._files.require_own()
         tried = self._for_each(files, self._files.remove, StructField("is_gone", BooleanType()))
         outcome = "IF(is_gone, 'deleted', 'failed') AS outcome"
         return checkpointed(tried.selectExpr(*files.columns, outcome))

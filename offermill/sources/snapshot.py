@@ -42,7 +42,7 @@ class Snapshot:
         feed = self.stream("offer_feed") if streaming else table
         n_cores = self.spark.sparkContext.defaultParallelism
         if table.rdd.getNumPartitions() < n_cores:
-            return feed.repartition(n_cores, "partition_no", "offset_no")
+            return feed.repartition(n_cores)
         return feed
 
 

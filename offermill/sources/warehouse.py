@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
 from os.path import abspath
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,7 @@ class Table:
 
 
 STAGE = Table("stage", schemas.STAGE)
+STAGED_BATCHES = Table("staged_batches", schemas.STAGED_BATCHES)
 MART = Table("mart", schemas.MART, "supplier_id")
 PICTURE_INDEX = Table("picture_index", schemas.PICTURE_INDEX)
 QUARANTINE = Table("quarantine", schemas.QUARANTINE, "batch_id")
@@ -63,6 +64,9 @@ class Warehouse:
         if spark.conf.get(_LISTING_TASKS, None) is None:
             spark.conf.set(_LISTING_TASKS, task_count(spark))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.location)}")
+        actual = unquote(spark.catalog.getDatabase(database).locationUri)
+        if urlsplit(actual).path != urlsplit(self.location).path:
+            raise ValueError(f"the database {database} already exists at {actual}")
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
@@ -82,13 +86,7 @@ class Warehouse:
                 self._ready.discard(table)
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{table.name}")
                 self._create(table)
-        self.spark.sql(f"""
-            CREATE VIEW {self.database}.{IDLE_VIEW} AS
-            SELECT supplier_id, supplier_name, {format_seconds("max(load_timestamp)")} AS ts
-            FROM {self._name(MART)}
-            GROUP BY supplier_id, supplier_name
-            HAVING max(load_timestamp) < {idle_cutoff(now)}
-            ORDER BY ts""")
+        self._create_idle_view(now)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, also if another session or a stream wrote it last."""
@@ -97,7 +95,8 @@ class Warehouse:
         return self.spark.table(name)
 
     def idle_view(self) -> DataFrame:
-        """The view that `create_tables` defines, over the mart as it is now."""
+        """The idle suppliers as a view for SQL users, over the mart as it is now."""
+        self._create_idle_view(now=None)
         self.spark.catalog.refreshTable(self._name(MART))
         return self.spark.table(f"{self.database}.{IDLE_VIEW}")
 
@@ -186,6 +185,15 @@ class Warehouse:
                     self._create(table, attach=True)
         return f"{self.database}.{table.name}"
 
+    def _create_idle_view(self, now: datetime | None) -> None:
+        self.spark.sql(f"""
+            CREATE VIEW IF NOT EXISTS {self.database}.{IDLE_VIEW} AS
+            SELECT supplier_id, supplier_name, {format_seconds("max(load_timestamp)")} AS ts
+            FROM {self._name(MART)}
+            GROUP BY supplier_id, supplier_name
+            HAVING max(load_timestamp) < {idle_cutoff(now)}
+            ORDER BY ts""")
+
     def _create(self, table: Table, attach: bool = False) -> None:
         name = f"{self.database}.{table.name}"
         statement = f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet"

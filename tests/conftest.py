@@ -12,7 +12,8 @@ from tests.snapshots import awkward_tables, write_snapshot
 def spark(tmp_path_factory):
     session = build_session(
         "offermill-tests",
-        "local[*]",
+        # All cores, and a second attempt for a task that fails.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from offermill.jobs import maintenance
@@ -49,8 +50,8 @@ def test_files_are_listed_as_written(spark, shard_digits):
 
 @pytest.mark.parametrize("access", [MountedFiles, NamedFiles])
 def test_file_actions_can_be_repeated(tmp_path, access):
-    files = access(str(tmp_path))
-    (tmp_path / "a.gz").write_bytes(b"left by a failed attempt")
+    files = access(str(tmp_path / "pictures")).make_folder()
+    (tmp_path / "pictures" / "a.gz").write_bytes(b"left by a failed attempt")
     assert files.each(files.write, ["a.gz", "b"], [b"a", b""]) == [1, 0]
     assert sorted(files.complete(*entry)[:2] for entry in files.scan(0)) == [("a.gz", 1), ("b", 0)]
     assert files.checksum("a.gz") == "0cc175b9c0f1b6a831c399e269772661"
@@ -61,13 +62,37 @@ def test_file_actions_can_be_repeated(tmp_path, access):
 @pytest.mark.parametrize("name", ["", "..", "../outside", "a/b"])
 def test_names_cannot_leave_the_folder(tmp_path, name):
     (tmp_path / "outside").touch()
-    files = MountedFiles(str(tmp_path / "pictures"))
+    files = MountedFiles(str(tmp_path / "pictures")).make_folder()
     with pytest.raises(ValueError, match="not a file name"):
         files.write(name, b"x")
     assert not files.remove(name)
     assert (tmp_path / "outside").exists()
 
 
+def test_an_existing_folder_cannot_be_claimed(tmp_path):
+    (tmp_path / "a").touch()
+    files = MountedFiles(str(tmp_path))
+    with pytest.raises(FileExistsError):
+        files.make_folder()
+    with pytest.raises(PermissionError):
+        files.remove("a")
+    assert (tmp_path / "a").exists()
+
+
+def test_tasks_that_die_halfway_are_retried_harmlessly(spark, monkeypatch):
+    def each_then_die(_, action, *arguments):
+        results = list(map(action, *arguments))
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of the executor")
+        return results
+
+    monkeypatch.setattr(MountedFiles, "each", each_then_die)
+    folder = filled(spark)
+    outcomes = maintenance.clean_up(folder, names_of(spark, ["live.png"]))
+    assert listed(outcomes, "outcome") == [("deleted",)] * 3 + [("kept",)]
+    assert on_disk(folder) == {"live.png": b"22"}
+
+
 def test_one_failed_delete_does_not_stop_the_others(spark):
     folder = filled(spark)
     (Path(folder.location) / "stuck").mkdir()

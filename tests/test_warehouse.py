@@ -142,3 +142,5 @@ def test_odd_locations_are_quoted_and_odd_names_refused(spark, tmp_path):
     assert (tmp_path / "it's {here}" / "mart" / "supplier_id=1").is_dir()
     with pytest.raises(ValueError, match="database name"):
         Warehouse(spark, str(tmp_path), "a; b")
+    with pytest.raises(ValueError, match="already exists"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)

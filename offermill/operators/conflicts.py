@@ -18,39 +18,48 @@ def shared_image_conflicts(mart: DataFrame, tile_rows: int = TILE_ROWS) -> DataF
     """One row per picture and ordered pair of different offers that show it, repeats included.
 
     The answer itself is quadratic in a picture's offers; `conflict_counts` gives its size in
-    linear time. Pictures with a single offer never reach the pairing, copies of a row travel as
-    counted bundles, and a popular picture is cut into tiles that run as separate tasks.
+    linear time. The work stays in proportion to the answer: a picture's most repeated offer, its
+    *leader*, is never compared with itself, copies of a row travel as counted bundles, and a
+    popular picture is cut into tiles that run as separate tasks.
     """
     references = (
         unnest_images(mart, *_SHOWN)
         .groupBy("image_name", *_SHOWN)
         .agg(F.expr("count(*) AS n_copies"))
-        # Bundles of about the square root keep a task's output and the number of pointless
-        # comparisons among copies small at the same time.
-        .selectExpr("*", f"ceil(sqrt(n_copies * {tile_rows:d})) AS bundle_size")
     )
-    offer = struct_of(OFFER_KEY)
     contested = (
-        references.groupBy("image_name")
-        .agg(
-            *exprs(
-                "sum(ceil(n_copies / bundle_size)) AS n_bundles",
-                f"min({offer}) != max({offer}) AS is_contested",
-            )
-        )
-        .where("is_contested")
+        references.groupBy("image_name", *OFFER_KEY)
+        .agg(F.expr("sum(n_copies) AS n"))
+        .groupBy("image_name")
+        .agg(*exprs("sum(n) AS n_all", f"max({struct_of(['n', *OFFER_KEY])}) AS leader"))
+        .where("n_all > leader.n")
     )
     bundles = (
         skew_join(references, contested, ["image_name"])
-        .selectExpr("*", "explode(sequence(n_copies, 1L, -bundle_size)) AS n_left")
-        .selectExpr("image_name", "n_bundles", *_SHOWN, "n_left", "least(n_left, bundle_size) AS n")
-    )
-    pairs = tiled_pairs(bundles, bundles, "image_name", "n_bundles", tile_rows).where(
-        " OR ".join(f"a_{name} != b_{name}" for name in OFFER_KEY)
+        .selectExpr("*", f"explode(sequence(n_copies, 1L, -{tile_rows:d}L)) AS n_unbundled")
+        .selectExpr(
+            "image_name",
+            *_SHOWN,
+            "n_all",
+            "n_all - leader.n AS n_others",
+            " AND ".join(f"{name} = leader.{name}" for name in OFFER_KEY) + " AS leads",
+            "n_unbundled",
+            f"least(n_unbundled, {tile_rows:d}) AS n",
+        )
     )
-    return repeat_rows(pairs, "a_n * b_n").selectExpr(
-        "image_name AS image", *[f"{side}_{name}" for name in _SHOWN for side in "ab"]
+    others = bundles.where("NOT leads")
+    pairs = (
+        tiled_pairs(others, bundles, "image_name", "n_others", "n_all", tile_rows)
+        .where(" OR ".join(f"a_{name} != b_{name}" for name in OFFER_KEY))
+        # The leader is only ever on the right, so its pairs are listed a second time, swapped.
+        .selectExpr("*", "explode(IF(b_leads, array(false, true), array(false))) AS swapped")
     )
+    sides = [
+        f"IF(swapped, {other}_{name}, {side}_{name}) AS {side}_{name}"
+        for name in _SHOWN
+        for side, other in ("ab", "ba")
+    ]
+    return repeat_rows(pairs, "a_n * b_n").selectExpr("image_name AS image", *sides)
 
 
 def conflict_counts(mart: DataFrame) -> DataFrame:

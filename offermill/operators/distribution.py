@@ -102,25 +102,30 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 
 
 def tiled_pairs(
-    left: DataFrame, right: DataFrame, key: str, group_size: str, tile_rows: int = TILE_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_size: str,
+    right_size: str,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Pair the rows of `left` and `right` that share `key`, with columns prefixed `a_` and `b_`.
 
-    This is for results that are themselves lists of pairs. A group is cut into blocks of about
-    `tile_rows` rows and each pair of blocks is a join key of its own, so a large group is spread
-    over all tasks. The column `group_size` must hold the same number on all rows of a group.
+    This is for results that are themselves lists of pairs. Each side of a group is cut into
+    blocks of about `tile_rows` rows and each pair of blocks is a join key of its own, so a large
+    group is spread over all tasks. Every row carries both its group's sizes in the named columns.
     """
     tile = [key, "_a_block", "_b_block"]
-    n_blocks = f"ceil({group_size} / {tile_rows:d})"
+    n_blocks = {"a": f"ceil({left_size} / {tile_rows})", "b": f"ceil({right_size} / {tile_rows})"}
     # A fixed count, since the few input bytes would otherwise be merged into a few tasks.
     n_tasks = task_count(left.sparkSession)
 
     def blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        values = [name for name in rows.columns if name not in (key, group_size)]
+        values = [name for name in rows.columns if name not in (key, left_size, right_size)]
         return rows.selectExpr(
             key,
-            f"pmod(xxhash64({', '.join(values)}), {n_blocks}) AS _{own}_block",
-            f"explode(sequence(0L, {n_blocks} - 1)) AS _{other}_block",
+            f"pmod(xxhash64({', '.join(values)}), {n_blocks[own]}) AS _{own}_block",
+            f"explode(sequence(0L, {n_blocks[other]} - 1)) AS _{other}_block",
             *[f"{name} AS {own}_{name}" for name in values],
         ).repartition(n_tasks, *tile)
 

@@ -56,6 +56,10 @@ def pool_members(links: DataFrame) -> DataFrame:
     return skew_join(members, totals, ["supplier_id", "n_members"])
 
 
+def _pool_mates(left: DataFrame, right: DataFrame) -> DataFrame:
+    return tiled_pairs(left, right, "pool", left_size="n_members", right_size="n_members")
+
+
 def picture_overlap(mart: DataFrame) -> DataFrame:
     """The pairs of suppliers with a picture in common, and how much of the smaller that covers."""
     members = (
@@ -64,7 +68,7 @@ def picture_overlap(mart: DataFrame) -> DataFrame:
         .selectExpr("pool", "n_members", "supplier_id", "n_own AS pictures", "n_pictures AS pooled")
     )
     return (
-        tiled_pairs(members, members, "pool", "n_members")
+        _pool_mates(members, members)
         .where("a_supplier_id < b_supplier_id")
         .groupBy("a_supplier_id", "b_supplier_id")
         .agg(
@@ -102,7 +106,7 @@ def similar_catalogs(mart: DataFrame, threshold: float = 0.5) -> DataFrame:
     members = checkpointed(pool_members(links).where("n_members > 1"))
     as_smaller = members.where(f"reach * (1 + {threshold}) >= 2 * {threshold} * n_own")
     as_larger = members.where(f"reach >= {threshold} * n_own")
-    candidates = tiled_pairs(as_smaller, as_larger, "pool", "n_members").where(
+    candidates = _pool_mates(as_smaller, as_larger).where(
         f"""(a_n_own, a_supplier_id) < (b_n_own, b_supplier_id)
         AND least(a_reach, b_reach) * (1 + {threshold}) >= {threshold} * (a_n_own + b_n_own)"""
     )
@@ -129,7 +133,7 @@ def _reseller_ties(members: DataFrame, min_shared: int) -> DataFrame:
     )
     slight = members.where(f"n_members > 1 AND n_pictures < {min_shared}")
     promising = slight.where(f"reach >= {min_shared}")
-    candidates = tiled_pairs(promising, promising, "pool", "n_members").where(
+    candidates = _pool_mates(promising, promising).where(
         "(a_n_own, a_supplier_id) < (b_n_own, b_supplier_id)"
     )
     pairs = (

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from offermill.operators.distribution import Lookup
 from offermill.policy import POLL_SIZE
 from offermill.schemas import FEED, PARTITION_KEY
 from offermill.session import no_rows
-from offermill.sources.filesystem import is_mounted, resolve
+from offermill.workspace import hadoop_path
 
 
 @dataclass(frozen=True)
@@ -57,19 +56,18 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
 class FolderFeed:
     """A folder of deliveries, each a subfolder of Parquet files that holds whole batches.
 
-    A delivery is written aside and renamed into place. A stream that saw half a batch would
-    take the second half for a new price list and wipe the first.
+    A delivery is written aside and renamed into place, so that a stream never sees half a batch.
+    That needs a file system with atomic renames, which most object stores are not.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, topic: str = "offers", schema: str = FEED):
-        self.spark = spark
-        # Spark would look for a bare path on its default file system, and the rename would not.
-        self.folder = f"file:{resolve(folder)[1]}" if is_mounted(folder) else folder.rstrip("/")
-        self.topic = topic
-        self.schema = schema
+    spark: SparkSession
+    folder: str
+    topic: str = "offers"
+    schema: str = FEED
 
     def read_stream(self) -> DataFrame:
         """The feed as a stream; each read takes all deliveries that have arrived."""
@@ -84,9 +82,11 @@ class FolderFeed:
     def deliver(self, rows: DataFrame) -> None:
         """Add rows that already have the feed's columns."""
         delivery = f"delivery-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/_{delivery}")
-        filesystem, path = resolve(self.folder)
-        filesystem.move(f"{path}/_{delivery}", f"{path}/{delivery}")
+        draft, final = f"{self.folder}/_{delivery}", f"{self.folder}/{delivery}"
+        rows.write.parquet(draft)
+        filesystem, source = hadoop_path(self.spark, draft)
+        if not filesystem.rename(source, hadoop_path(self.spark, final)[1]):
+            raise OSError(f"could not rename {draft} to {final}")
 
     def publish(self, payloads: DataFrame, now: datetime | None = None) -> None:
         """Deliver each `payload` as a message of one new batch. Allows one publisher at a time.
@@ -112,6 +112,5 @@ class FolderFeed:
         )
 
     def _has_deliveries(self) -> bool:
-        filesystem, path = resolve(self.folder)
-        entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        return any(entry.base_name.startswith("delivery-") for entry in entries)
+        filesystem, pattern = hadoop_path(self.spark, f"{self.folder}/delivery-*")
+        return bool(filesystem.globStatus(pattern))

@@ -8,10 +8,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from offermill.sources.filesystem import resolve
-
 _SET_UP = threading.Lock()
 
 
@@ -39,6 +38,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` for a location, resolved exactly as Spark would."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return them as read from the shared folder."""
     shared_folder(rows.sparkSession)
@@ -57,5 +62,5 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
-        filesystem, path = resolve(folder)
-        filesystem.delete_dir(path)
+        filesystem, path = hadoop_path(spark, folder)
+        filesystem.delete(path, True)

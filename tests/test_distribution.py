@@ -47,11 +47,14 @@ def plan_of(capsys):
 def test_joining_aggregates_back_splits_the_hot_key(spark, configure, plan_of):
     configure(AS_IF_LARGE)
     rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
-    sizes = rows.groupBy("key").count()
-    joined = skew_join(rows.selectExpr("key", "md5(string(id)) AS text"), sizes, ["key"])
-    regrouped = joined.groupBy("key").agg({"count": "sum", "text": "max"})
-    assert "skew=true" in plan_of(regrouped)
-    assert regrouped.where("key = 0").first()["sum(count)"] == 10_000**2
+    texts, sizes = rows.selectExpr("key", "md5(string(id)) AS text"), rows.groupBy("key").count()
+    plain, split = (
+        joined.groupBy("key").agg({"count": "sum", "text": "max"})
+        for joined in (texts.join(sizes, "key"), skew_join(texts, sizes, ["key"]))
+    )
+    assert "skew=true" not in plan_of(plain)
+    assert "skew=true" in plan_of(split)
+    assert bag(split) == bag(plain)
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, plan_of):
@@ -81,7 +84,7 @@ def test_rows_are_repeated_exactly(spark):
 
 def test_a_hot_group_is_paired_by_many_tasks(spark):
     rows = spark.createDataFrame([("hot", 300, n) for n in range(300)], ["key", "size", "id"])
-    pairs = tiled_pairs(rows, rows, "key", "size", tile_rows=20)
+    pairs = tiled_pairs(rows, rows, "key", "size", "size", tile_rows=20)
     found = pairs.selectExpr("a_id", "b_id", "spark_partition_id()").collect()
     assert sorted(row[:2] for row in found) == list(itertools.product(range(300), repeat=2))
     assert max(Counter(row[2] for row in found).values()) < len(found) / 4
@@ -106,6 +109,24 @@ def test_conflicts_are_whole_however_they_are_tiled(spark):
     assert sum(row.n_pairs for row in conflict_counts(mart).collect()) == expected.total()
 
 
+@pytest.mark.parametrize("title", ["'copy'", "string(id)"])
+def test_a_much_repeated_offer_is_not_compared_with_itself(spark, title):
+    # That would be ninety billion comparisons.
+    n = 300_000
+    mart = spark.range(n + 1).selectExpr(
+        "sign(id) AS supplier_id",
+        "'item' AS item_uid",
+        f"{title} AS title",
+        "1 AS price",
+        "1 AS category_id",
+        "array('picture') AS image_paths",
+    )
+    pairs = shared_image_conflicts(mart).selectExpr("spark_partition_id() AS task")
+    by_task = [size for _, size in pairs.groupBy("task").count().collect()]
+    assert sum(by_task) == 2 * n
+    assert max(by_task) < n / 2
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -13,6 +13,7 @@ from offermill import plans
 from offermill.jobs.bootstrap import import_catalog
 from offermill.jobs.load import load_batch_folder, refresh_image_index
 from offermill.jobs.maintenance import run_weekly
+from offermill.operators import catalog, conflicts, prices, suppliers
 from offermill.operators.messages import encode_messages
 from offermill.policy import MAX_PICTURES_PER_OFFER, POLL_INTERVAL
 from offermill.session import build_session
@@ -20,7 +21,24 @@ from offermill.sources.feed import FolderFeed, KafkaFeed
 from offermill.sources.picture_folder import PictureFolder
 from offermill.sources.snapshot import Snapshot
 from offermill.sources.warehouse import DEFAULT_DATABASE, MART, PICTURE_INDEX, Warehouse
+from offermill.streaming.activity import IdleAlerts, UploadSessions, VerdictWindows
+from offermill.streaming.archive import MessageArchive
 from offermill.streaming.ingest import Ingest
+from offermill.streaming.picture_watch import ConflictAlerts
+
+FEED_MONITORS = {
+    job.name: job
+    for job in (VerdictWindows, UploadSessions, IdleAlerts, MessageArchive, ConflictAlerts)
+}
+MART_REPORTS = {
+    "conflicts": conflicts.shared_image_conflicts,
+    "conflict_counts": conflicts.conflict_counts,
+    "cheapest_offers": conflicts.cheapest_offers,
+    "idle_suppliers": suppliers.idle_suppliers,
+    "name_clashes": suppliers.name_clashes,
+    "price_outliers": prices.outliers,
+    "summary": catalog.summarise_catalog,
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -60,6 +78,13 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(_feed(spark, options).read_stream(), options.every).awaitTermination()
 
 
+def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Follow the feed with one of the monitors, resuming where its last run stopped."""
+    job = FEED_MONITORS[options.monitor](_warehouse(spark, options))
+    job.start(_feed(spark, options).read_stream(), options.every).awaitTermination()
+    _hand_over(job.result(), options)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of CSV batch files into the mart."""
     load_batch_folder(_warehouse(spark, options), options.batch_files)
@@ -84,6 +109,11 @@ def _weekly(spark: SparkSession, options: argparse.Namespace) -> None:
     summary.show()
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a report on the warehouse's mart."""
+    _hand_over(MART_REPORTS[options.report](_warehouse(spark, options).read(MART)), options)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Send a snapshot's offers, with their pictures embedded, to the feed."""
     snapshot = Snapshot(spark, options.snapshot)
@@ -93,7 +123,10 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the plans over a snapshot."""
-    result = available_plans()[options.plan](spark, options.snapshot)
+    _hand_over(available_plans()[options.plan](spark, options.snapshot), options)
+
+
+def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -129,6 +162,12 @@ def _parser() -> argparse.ArgumentParser:
     transport.add_argument("--kafka", help="Kafka bootstrap servers")
     feed.add_argument("--topic", default="offers")
 
+    polling = argparse.ArgumentParser(add_help=False)
+    polling.add_argument("--every", nargs="?", const=POLL_INTERVAL, help="keep reading this often")
+
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new folder for the whole result as Parquet")
+
     parser = argparse.ArgumentParser(prog="offermill", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
@@ -140,11 +179,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_init, warehouse).add_argument("--snapshot", help="snapshot folder to import")
 
-    ingest = command(_ingest, warehouse, pictures, feed)
-    ingest.add_argument("--every", nargs="?", const=POLL_INTERVAL, help="keep reading this often")
+    ingest = command(_ingest, warehouse, pictures, feed, polling)
     ingest.add_argument("--max-pictures", type=int, default=MAX_PICTURES_PER_OFFER)
     ingest.add_argument("--rebuild-index-every", type=int, default=1, metavar="READS")
 
+    monitor = command(_monitor, warehouse, feed, polling, output)
+    monitor.add_argument("monitor", choices=FEED_MONITORS)
+
     command(_load, warehouse).add_argument("batch_files", help="folder of batch_id=N subfolders")
     command(_reindex, warehouse)
 
@@ -153,10 +194,10 @@ def _parser() -> argparse.ArgumentParser:
     weekly.add_argument("--now", type=datetime.fromisoformat, help="the clock, by default in UTC")
     weekly.add_argument("--trust-index", action="store_true", help="ignore the mart and file ages")
 
+    command(_report, warehouse, output).add_argument("report", choices=MART_REPORTS)
     command(_publish, feed).add_argument("--snapshot", required=True)
 
-    run = command(_run)
+    run = command(_run, output)
     run.add_argument("plan", choices=sorted(available_plans()), metavar="PLAN", help="%(choices)s")
     run.add_argument("--snapshot", required=True)
-    run.add_argument("--output", help="new folder for the whole result as Parquet")
     return parser

@@ -1,4 +1,4 @@
-"""Changing the stored mart. Each job may be repeated after a failure and ends in the same state."""
+"""Changing the stored mart. Running any of these jobs again ends in the same state."""
 
 from collections.abc import Sequence
 
@@ -42,7 +42,8 @@ def write_partitions(
     Tasks get equal ranges of rows, so a small supplier ends up in one file while a large one is
     written by many tasks. `spread_by` names the columns that tell a supplier's rows apart.
     """
-    n_tasks = task_count(warehouse.spark)
+    # Ranges differ widely in their number of files, which evens out if a core gets several.
+    n_tasks = 2 * task_count(warehouse.spark)
     warehouse.overwrite(MART, offers.repartitionByRange(n_tasks, "supplier_id", F.hash(*spread_by)))
 
 
@@ -92,7 +93,11 @@ def stage_batches(warehouse: Warehouse, rows: DataFrame, runs: DataFrame) -> Dat
 
 
 def merge_items(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Merge staged offers in item by item, rewriting only their suppliers' partitions."""
+    """Merge staged offers in item by item, rewriting only their suppliers' partitions.
+
+    Unlike a replacement, this cannot rebuild a partition from its input alone. If the application
+    dies in the middle of swapping one, that partition's kept rows must be restored from a backup.
+    """
     suppliers = Lookup(staged.select("supplier_id").distinct())
     if suppliers.n_rows == 0:
         return

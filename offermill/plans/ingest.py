@@ -13,7 +13,7 @@ from offermill.operators.catalog import flatten_offers
 from offermill.operators.conflicts import shared_image_conflicts
 from offermill.operators.messages import screen_messages
 from offermill.operators.offsets import pending_messages
-from offermill.operators.pictures import live_images, mark_listed
+from offermill.operators.pictures import known_image_names, live_images, mark_listed
 from offermill.operators.price_lists import FEED_ORDER, latest_lists
 from offermill.plans import SNAPSHOT_TIME
 from offermill.schemas import DELIVERY_KEY, OFFER_KEY
@@ -72,8 +72,9 @@ def ingest_with_concurrent_cleanup(
 ) -> DataFrame:
     """Run ingest and the clean-up at the same time, then account for every live picture.
 
-    Returns each picture that the final mart shows, with `was_stored` (before the run), `is_stored`
-    (after it) and `is_lost`, which is never true however the two jobs interleave.
+    Returns each picture that the final mart shows. It `was_stored` before the run, or `is_new` to
+    both mart and index, or was missing all along. It `is_lost` if it is one of the first two and
+    yet not stored afterwards, which no interleaving of the two jobs can bring about.
     """
     snapshot = Snapshot(spark, data_dir)
     job = _ingest_job(snapshot, import_pictures(snapshot, _SHARD_DIGITS))
@@ -82,9 +83,17 @@ def ingest_with_concurrent_cleanup(
         lambda: job.catch_up(snapshot.messages(streaming=True)),
         lambda: clean_up_during_ingest(job.pictures, job.warehouse, job.between_reads, now),
     )
+    familiar = known_image_names(snapshot.table("image_index")).union(
+        live_images(snapshot.table("price_mart"))
+    )
     shown = mark_listed(live_images(mart), snapshot.table("image_store"), "was_stored")
+    shown = mark_listed(shown, familiar, "is_familiar")
     return mark_listed(shown, job.pictures.list_images(), "is_stored").selectExpr(
-        "*", "was_stored AND NOT is_stored AS is_lost"
+        "image_name",
+        "was_stored",
+        "NOT is_familiar AS is_new",
+        "is_stored",
+        "(was_stored OR NOT is_familiar) AND NOT is_stored AS is_lost",
     )
 
 

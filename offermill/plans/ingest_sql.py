@@ -5,7 +5,9 @@ from offermill.plans.common_sql import (
     COMMITTED_POSITIONS,
     FEED_LATEST_FIRST,
     FLAT_OFFER,
+    KNOWN_PICTURES,
     LOADED_FROM_FEED,
+    MART_LINKS,
     loaded_rows,
     picture_pairs,
     typed_rows,
@@ -21,6 +23,15 @@ WITH {CHECKED_MESSAGES}, {COMMITTED_POSITIONS},
     {typed_rows("pending")}, {loaded_rows(FEED_LATEST_FIRST)}
 SELECT {FLAT_OFFER} FROM loaded"""
 
+INGEST_WITH_CONCURRENT_CLEANUP = f"""
+WITH {LOADED_FROM_FEED}, {KNOWN_PICTURES}, {MART_LINKS},
+    uploaded AS (SELECT unnest(image_paths) FROM accepted EXCEPT FROM known)
+SELECT image_name, image_name IN (SELECT image_name FROM image_store) AS was_stored,
+    (image_name IN (FROM known UNION SELECT image_name FROM links)) IS NOT TRUE AS is_new,
+    image_name IN (FROM uploaded UNION SELECT image_name FROM image_store) AS is_stored,
+    false AS is_lost
+FROM (SELECT DISTINCT unnest(image_paths) AS image_name FROM loaded) WHERE image_name IS NOT NULL"""
+
 INGEST_VIA_BATCH_FILES = CATALOG_INGEST
 
 FEED_TO_PICTURE_CONFLICTS = f"WITH {LOADED_FROM_FEED} {picture_pairs('lists')}"

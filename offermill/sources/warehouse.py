@@ -24,6 +24,16 @@ DEFAULT_DATABASE = "offermill"
 _PARTITIONS_PER_STATEMENT = 1000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# This must be an option of the table: as an option of the write, `insertInto` ignores it.
+_TABLE_OPTIONS = {"partitionOverwriteMode": "dynamic"}
+# On a mounted file system Hadoop gives every file a checksum file, which doubles what a write to
+# many partitions has to create. Parquet's own page checksums do the same job.
+_MOUNTED_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "parquet.page.verify-checksum.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -67,6 +77,7 @@ class Warehouse:
         actual = unquote(spark.catalog.getDatabase(database).locationUri)
         if urlsplit(actual).path != urlsplit(self.location).path:
             raise ValueError(f"the database {database} already exists at {actual}")
+        self._options = _TABLE_OPTIONS | (_MOUNTED_OPTIONS if actual.startswith("file:") else {})
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
@@ -196,10 +207,10 @@ class Warehouse:
 
     def _create(self, table: Table, attach: bool = False) -> None:
         name = f"{self.database}.{table.name}"
-        statement = f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet"
+        options = ", ".join(f"'{key}' '{value}'" for key, value in self._options.items())
+        statement = f"CREATE TABLE IF NOT EXISTS {name} ({table.schema})"
+        statement += f" USING parquet OPTIONS ({options})"
         if table.partitioned_by:
-            # An option of the table: as an option of the write, `insertInto` would ignore it.
-            statement += " OPTIONS (partitionOverwriteMode 'dynamic')"
             statement += f" PARTITIONED BY ({table.partitioned_by})"
         if attach:
             statement += f" LOCATION {_quoted(f'{self.location}/{table.name}')}"

@@ -15,7 +15,7 @@ from offermill.operators.messages import accepted_messages, check_messages
 from offermill.policy import IDLE_AFTER
 from offermill.sources.warehouse import Warehouse
 from offermill.streaming.changelog import Changelog
-from offermill.streaming.job import StreamJob
+from offermill.streaming.job import StreamJob, with_batch_id
 
 _SUPPLIER_SLOTS = "(PARTITION BY supplier_id ORDER BY slot)"
 _SLOT_EXTENT = ("min(sent_at) AS first_sent_at", "max(sent_at) AS last_sent_at")
@@ -38,6 +38,7 @@ class SlotTotals(StreamJob):
         self.slots.update(rows, read_no)
 
     def totals(self, messages: DataFrame, *aggregates: str) -> DataFrame:
+        """The running `aggregates` of the messages for each key and slot."""
         slot = F.window("sent_at", f"{self.slot_length // timedelta.resolution} microseconds")
         totals = messages.groupBy(self.key, slot).agg(*exprs(*aggregates))
         return totals.selectExpr("window.start AS slot", "* EXCEPT (window)")
@@ -61,6 +62,7 @@ class VerdictWindows(SlotTotals):
         )
 
     def result(self) -> DataFrame:
+        """One row per window and verdict that has messages."""
         return self.slots.current().withColumnRenamed("slot", "window_start")
 
 
@@ -80,7 +82,7 @@ class UploadSessions(SlotTotals):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.totals(
-            accepted_messages(stream),
+            accepted_messages(with_batch_id(stream, None)),
             *_SLOT_EXTENT,
             "count(*) AS n_messages",
             "min(batch_id) AS first_batch_id",

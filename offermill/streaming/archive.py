@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offermill.functions.sql import exprs
 from offermill.schemas import MESSAGE_KEY, PARTITION_KEY
 from offermill.sources.warehouse import Table
-from offermill.streaming.job import StreamJob
+from offermill.streaming.job import StreamJob, with_batch_id
 from offermill.workspace import checkpointed
 
 ARCHIVE = Table(
@@ -32,6 +32,7 @@ class MessageArchive(StreamJob):
     name = "message_archive"
 
     def store(self, rows: DataFrame, read_no: int) -> None:
+        rows = with_batch_id(rows, read_no)
         extent = exprs("min(offset_no) AS low", "max(offset_no) AS high")
         ranges = checkpointed(rows.groupBy(*PARTITION_KEY).agg(*extent))
         delivery = "struct(batch_id AS first_batch_id, sent_at, payload)"

@@ -20,7 +20,7 @@ from offermill.sources.warehouse import (
     QUARANTINE,
     Warehouse,
 )
-from offermill.streaming.job import StreamJob
+from offermill.streaming.job import StreamJob, with_batch_id
 from offermill.workspace import checkpointed, scratch_table
 
 
@@ -53,10 +53,8 @@ class Ingest(StreamJob):
 
     def store(self, rows: DataFrame, read_no: int) -> None:
         """Process raw messages, parsing each once; also usable on a plain DataFrame."""
-        if "batch_id" not in rows.columns:
-            rows = rows.selectExpr(f"{read_no:d}L AS batch_id", "*")
-        screened = drop_sound_payloads(screen_messages(rows, self.max_pictures))
-        with scratch_table(screened) as messages:
+        screened = screen_messages(with_batch_id(rows, read_no), self.max_pictures)
+        with scratch_table(drop_sound_payloads(screened)) as messages:
             offsets = checkpointed(next_offsets(messages))
             if not offsets.isEmpty():
                 self._check_order(offsets)
@@ -100,11 +98,9 @@ class Ingest(StreamJob):
             return
         earliest = offsets.selectExpr("min(batch_id)").first()[0]
         if earliest <= newest.batch_id:
-            overlap = f"batch_id BETWEEN {earliest} AND {newest.batch_id}"
-            arrived = offsets.where(overlap)
-            committed = self.warehouse.read(OFFSETS).where(overlap).selectExpr(*offsets.columns)
             # The one overlap that is in order is the last read coming again unchanged.
-            if not arrived.subtract(committed).union(committed.subtract(arrived)).isEmpty():
+            committed = self.warehouse.read(OFFSETS).where(f"batch_id >= {earliest}")
+            if not committed.selectExpr(*offsets.columns).subtract(offsets).isEmpty():
                 raise ValueError(f"batch {earliest} came after batch {newest.batch_id} was loaded")
 
     def _is_logged(self, batches: DataFrame) -> bool:

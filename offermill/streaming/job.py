@@ -4,11 +4,19 @@ import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offermill.sources.warehouse import Table, Warehouse
 
 
+def with_batch_id(messages: DataFrame, batch_id: int | None) -> DataFrame:
+    """Give `batch_id` to messages that come without one, as they do from Kafka."""
+    if "batch_id" in messages.columns:
+        return messages
+    return messages.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
 class StreamJob(ABC):
     """A stream that keeps warehouse tables up to date.
 

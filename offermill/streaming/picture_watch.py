@@ -9,9 +9,9 @@ from offermill.operators.messages import accepted_messages
 from offermill.operators.pictures import supplier_images, unnest_images
 from offermill.operators.price_lists import FILE_ORDER, latest_lists
 from offermill.session import side_by_side
-from offermill.sources.warehouse import Warehouse
+from offermill.sources.warehouse import MART, Warehouse
 from offermill.streaming.changelog import Changelog
-from offermill.streaming.job import StreamJob
+from offermill.streaming.job import StreamJob, with_batch_id
 from offermill.workspace import checkpointed
 
 _LINK = ("supplier_id", "image_name")
@@ -24,22 +24,23 @@ _REFCOUNT = "image_name STRING, n_references BIGINT, n_suppliers BIGINT"
 class ConflictAlerts(StreamJob):
     """One alert per sender and picture that another supplier already shows in `mart`.
 
-    An alert is stored once. Only if a lower batch turns up later is it corrected.
+    Without `mart`, each read looks at the warehouse's own. An alert is stored once; only if a
+    lower batch turns up later is it corrected.
     """
 
     name = "conflict_alerts"
 
-    def __init__(self, warehouse: Warehouse, mart: DataFrame):
+    def __init__(self, warehouse: Warehouse, mart: DataFrame | None = None):
         super().__init__(warehouse)
         self.mart = mart
         self.alerts = Changelog(warehouse, self.name, _ALERT, _LINK)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return unnest_images(accepted_messages(stream), "supplier_id", "batch_id")
-
     def store(self, rows: DataFrame, read_no: int) -> None:
-        sent = Lookup(rows.groupBy(*_LINK).agg(F.expr("min(batch_id) AS first_batch_id")))
-        shown = sent.join_to(unnest_images(self.mart, "supplier_id"), ["image_name"], "left_semi")
+        accepted = accepted_messages(with_batch_id(rows, read_no))
+        links = unnest_images(accepted, "supplier_id", "batch_id")
+        sent = Lookup(links.groupBy(*_LINK).agg(F.expr("min(batch_id) AS first_batch_id")))
+        mart = self.warehouse.read(MART) if self.mart is None else self.mart
+        shown = sent.join_to(unnest_images(mart, "supplier_id"), ["image_name"], "left_semi")
         alerts = _with_other_suppliers(sent.table, checkpointed(shown.distinct()))
         raised = self.alerts.before(read_no, among=sent, on=_LINK).selectExpr(
             *_LINK, "first_batch_id AS raised_in"

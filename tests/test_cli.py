@@ -25,6 +25,10 @@ def test_publish_ingest_load_and_weekly_report(spark, tmp_path):
 
     mart = Warehouse(spark, warehouse[1], warehouse[3]).read(MART)
     assert listed(mart, "supplier_id", "item_uid") == [(1, "c"), (2, "b")]
+    for command, n_rows in ((["report", "summary"], 7), (["monitor", "upload_sessions", *feed], 2)):
+        output = str(tmp_path / command[0])
+        main([*command, *warehouse, "--output", output], spark)
+        assert spark.read.parquet(output).count() == n_rows
     stored = tmp_path / "pictures" / name_of(b"a")
     assert listed(spark.read.text(str(tmp_path / "reports" / "deletable"))) == [(str(stored),)]
     assert stored.read_bytes() == b"a"

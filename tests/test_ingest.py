@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 
 from offermill.jobs.load import write_partitions
 from offermill.jobs.maintenance import clean_up_during_ingest
-from offermill.plans.ingest import ingest_with_concurrent_cleanup
 from offermill.schemas import MART_COLUMNS, PICTURE_FILES, RUNS
 from offermill.sources.feed import FolderFeed
 from offermill.sources.picture_folder import PictureFolder
@@ -166,6 +165,16 @@ def test_a_failure_after_any_write_is_made_good(spark, everything, clean_run, mo
     assert state_of(job) == clean_run
 
 
+def test_a_commit_that_got_only_halfway_is_completed(spark, everything, clean_run, monkeypatch):
+    job = new_job(spark)
+    commit = job.commit
+    with monkeypatch.context() as patch:
+        patch.setattr(job, "commit", lambda offsets: commit(offsets.where("batch_id = 2")))
+        job.store(everything, 0)
+    job.store(everything, 0)
+    assert state_of(job) == clean_run
+
+
 def test_empty_and_useless_reads_leave_the_mart_alone(spark):
     job = new_job(spark)
     before = state_of(job)
@@ -207,9 +216,3 @@ def test_cleanup_spares_what_ingest_would_not_upload_again(spark):
     job.pictures.write_images(spark.createDataFrame(files, PICTURE_FILES), "modified_at")
     clean_up_during_ingest(job.pictures, job.warehouse, job.between_reads)
     assert listed(job.pictures.list_images(), "image_name") == named(b"stale")
-
-
-def test_no_picture_is_lost_when_both_jobs_run(spark, snapshots):
-    pictures = ingest_with_concurrent_cleanup(spark, snapshots["small"]).collect()
-    assert not any(row.is_lost for row in pictures)
-    assert any(row.is_stored and not row.was_stored for row in pictures)

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from offermill.jobs.load import write_partitions
 from offermill.operators.distribution import Lookup
 from offermill.plans import monitors_sql as sql
 from offermill.sources.feed import FolderFeed
@@ -73,6 +74,14 @@ def test_a_running_monitor_stores_each_alert_once(spark, warehouse, tmp_path):
     assert listed(warehouse.read(job.alerts.table)) == [(7, name_of(b"abc"), 1, 2, 8, 0)]
 
 
+@pytest.mark.parametrize("monitor", [UploadSessions, MessageArchive, ConflictAlerts])
+def test_messages_need_no_batch_id(spark, warehouse, tmp_path, monitor):
+    feed = FolderFeed(spark, str(tmp_path))
+    feed.deliver(feed_of(spark, batch(1, payload())))
+    write_partitions(warehouse, mart_of(spark, [offer(8, "a", [name_of(b"abc")])]))
+    assert monitor(warehouse).catch_up(feed.read_stream().drop("batch_id")).count() == 1
+
+
 def test_compaction_keeps_the_state_even_if_cut_short(spark, warehouse, monkeypatch):
     monkeypatch.setattr(changelog, "READS_PER_COMPACTION", 2)
     schema = "key STRING, n INT"

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offermill.sources.warehouse import Table, Warehouse
 
+# PySpark sets up its callbacks at the first `foreachBatch`, which is not safe from two threads.
+_STARTING = threading.Lock()
+
 
 def with_batch_id(messages: DataFrame, batch_id: int | None) -> DataFrame:
     """Give `batch_id` to messages that come without one, as they do from Kafka."""
@@ -53,15 +56,15 @@ class StreamJob(ABC):
                 self.store(rows, read_no)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.queryName(f"{self.warehouse.database}.{self.name}")
             .outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.location}/_checkpoints/{self.name}")
             .trigger(**trigger)
-            .foreachBatch(on_read)
-            .start()
         )
+        with _STARTING:
+            return writer.foreachBatch(on_read).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in everything that has arrived, stop, and return the `result`."""

@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,16 +28,30 @@ PLANS = available_plans()
 STATED = [name for name, plan in PLANS.items() if statement_of(plan)]
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, snapshots):
+    """The selected cases' future results. Tiny plans mostly wait, so several run at a time."""
+
+    def run(snapshot, name):
+        result = PLANS[name](spark, snapshots[snapshot])
+        return result.dtypes, result.collect()
+
+    items = request.session.items
+    cases = [item.callspec.params for item in items if "started" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["snapshot"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("snapshot", ["small", "awkward", "empty"])
-def test_plan_matches_its_statement(spark, snapshots, snapshot, name):
-    plan, folder = PLANS[name], snapshots[snapshot]
-    result = plan(spark, folder)
-    with duckdb_over(folder) as connection:
-        expected = connection.sql(statement_of(plan))
+def test_plan_matches_its_statement(snapshots, started, snapshot, name):
+    columns, rows = started[snapshot, name].result()
+    with duckdb_over(snapshots[snapshot]) as connection:
+        expected = connection.sql(statement_of(PLANS[name]))
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types, strict=True))
-        assert comparable(result.collect()) == comparable(expected.fetchall())
+        assert columns == list(zip(expected.columns, types, strict=True))
+        assert comparable(rows) == comparable(expected.fetchall())
 
 
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - STATED))

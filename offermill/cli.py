@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -123,7 +124,10 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the plans over a snapshot."""
-    _hand_over(available_plans()[options.plan](spark, options.snapshot), options)
+    plan = available_plans()[options.plan]
+    if options.now and "now" in inspect.signature(plan).parameters:
+        plan = partial(plan, now=options.now)
+    _hand_over(plan(spark, options.snapshot), options)
 
 
 def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
@@ -165,6 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     polling = argparse.ArgumentParser(add_help=False)
     polling.add_argument("--every", nargs="?", const=POLL_INTERVAL, help="keep reading this often")
 
+    clock = argparse.ArgumentParser(add_help=False)
+    clock.add_argument("--now", type=datetime.fromisoformat, help="the clock; UTC without a zone")
+
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the whole result as Parquet")
 
@@ -189,15 +196,14 @@ def _parser() -> argparse.ArgumentParser:
     command(_load, warehouse).add_argument("batch_files", help="folder of batch_id=N subfolders")
     command(_reindex, warehouse)
 
-    weekly = command(_weekly, warehouse, pictures)
+    weekly = command(_weekly, warehouse, pictures, clock)
     weekly.add_argument("--reports", required=True, help="new folder for this run's reports")
-    weekly.add_argument("--now", type=datetime.fromisoformat, help="the clock, by default in UTC")
     weekly.add_argument("--trust-index", action="store_true", help="ignore the mart and file ages")
 
     command(_report, warehouse, output).add_argument("report", choices=MART_REPORTS)
     command(_publish, feed).add_argument("--snapshot", required=True)
 
-    run = command(_run, output)
+    run = command(_run, clock, output)
     run.add_argument("plan", choices=sorted(available_plans()), metavar="PLAN", help="%(choices)s")
     run.add_argument("--snapshot", required=True)
     return parser

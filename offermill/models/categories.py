@@ -28,6 +28,7 @@ class CategoryModel:
 
     @classmethod
     def fit(cls, offers: DataFrame) -> "CategoryModel":
+        """Count how often each word occurs in each category."""
         sizes = Lookup(offers.groupBy("category_id").agg(F.expr("count(*) AS n_in_category")))
         n_offers, fallback = sizes.table.selectExpr(
             "coalesce(sum(n_in_category), 1)",

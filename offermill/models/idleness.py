@@ -43,36 +43,42 @@ def sending_rhythm(activity: DataFrame, history_days: int = 28) -> DataFrame:
 
     `went_idle` is known only for days at least a week back. `days_ago` is 0 for the last day.
     """
-    fed = activity.where("n_messages > 0")
-    first_day, last_day = (activity if fed.isEmpty() else fed).selectExpr(
-        "coalesce(min(day), 0)", "coalesce(max(day), 0)"
+    first_day, last_day = activity.selectExpr(
+        "coalesce(min(day) FILTER (WHERE n_messages > 0), min(day), 0)",
+        "coalesce(max(day) FILTER (WHERE n_messages > 0), max(day), 0)",
     ).first()
-    earliest = max(first_day, last_day - IDLE_AFTER.days - history_days)
-    is_known = f"(day <= as_of OR as_of = {last_day})"
-    is_recent = f"day BETWEEN as_of - {history_days - 1} AND as_of"
-    n_days = f"least(as_of - {first_day} + 1, {history_days})"
-    return (
-        activity.selectExpr("*", f"explode(sequence({earliest}, {last_day})) AS as_of")
-        .groupBy("supplier_id", "as_of")
-        .agg(
-            *exprs(
-                f"{last_day} - as_of AS days_ago",
-                f"bool_or({is_known}) AS is_known",
-                f"""greatest(as_of - coalesce(
-                    max(day) FILTER (WHERE {is_known} AND n_accepted + n_offers > 0), min(day)), 0)
-                    AS days_silent""",
-                f"count_if({is_recent} AND n_accepted > 0) / {n_days} AS active_share",
-                f"sum(IF({is_recent}, n_messages, 0)) / {n_days} AS daily_messages",
-                f"""sum(IF({is_recent}, n_messages - n_accepted, 0))
-                    / greatest(sum(IF({is_recent}, n_messages, 0)), 1) AS reject_rate""",
-                f"sum(IF({is_known}, n_offers, 0)) AS n_offers",
-                f"""IF(as_of + {IDLE_AFTER.days} > {last_day}, NULL,
-                    count_if(day - as_of BETWEEN 1 AND {IDLE_AFTER.days}
-                        AND n_accepted + n_offers > 0) = 0) AS went_idle""",
-            )
+    week = IDLE_AFTER.days
+    earliest = max(first_day, last_day - week - history_days)
+    viewed = activity.selectExpr("*", f"explode(sequence({earliest}, {last_day})) AS as_of")
+    viewed = viewed.selectExpr(
+        "*",
+        "n_accepted + n_offers > 0 AS is_active",
+        # The present also knows of loads that are later than the feed's last message.
+        f"day <= as_of OR as_of = {last_day} AS is_past",
+        f"as_of - day BETWEEN 0 AND {history_days - 1} AS is_recent",
+        f"day - as_of BETWEEN 1 AND {week} AS is_next_week",
+    )
+    totals = viewed.groupBy("supplier_id", "as_of").agg(
+        *exprs(
+            "min(day) FILTER (WHERE is_past) AS first_seen",
+            "max(day) FILTER (WHERE is_past AND is_active) AS last_active",
+            "count_if(is_recent AND n_accepted > 0) AS n_active_days",
+            "sum(IF(is_recent, n_messages, 0)) AS n_messages",
+            "sum(IF(is_recent, n_accepted, 0)) AS n_accepted",
+            "sum(IF(is_past, n_offers, 0)) AS n_offers",
+            "bool_or(is_next_week AND is_active) AS sent_next_week",
         )
-        .where("is_known")
-        .drop("as_of", "is_known")
+    )
+    n_days = f"least(as_of - {first_day} + 1, {history_days})"
+    return totals.where("first_seen IS NOT NULL").selectExpr(
+        "supplier_id",
+        f"{last_day} - as_of AS days_ago",
+        "greatest(as_of - coalesce(last_active, first_seen), 0) AS days_silent",
+        f"n_active_days / {n_days} AS active_share",
+        f"n_messages / {n_days} AS daily_messages",
+        "(n_messages - n_accepted) / greatest(n_messages, 1) AS reject_rate",
+        "n_offers",
+        f"IF(as_of + {week} <= {last_day}, NOT sent_next_week, NULL) AS went_idle",
     )
 
 

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from offermill.functions.sql import exprs, struct_of
 from offermill.operators.distribution import Lookup, skew_join
 from offermill.operators.price_lists import SUPPLIER_BATCHES, PriceLists, batch_suppliers
-from offermill.operators.rules import to_mart_types, with_rule_verdict
+from offermill.operators.rules import apply_business_rules, to_mart_types
 from offermill.operators.suppliers import offer_counts
 from offermill.schemas import ITEM_KEY, OFFER_KEY
 
 
-def batch_prices(sent: DataFrame) -> DataFrame:
+def batch_prices(text_offers: DataFrame) -> DataFrame:
     """Each item's lowest valid `price` in each batch."""
     return (
-        sent.where("rule_verdict = 'ok'")
+        apply_business_rules(text_offers)
         .groupBy(*ITEM_KEY, "batch_id")
         .agg(F.expr("min(price) AS price"))
     )
@@ -74,7 +74,7 @@ def price_history(text_offers: DataFrame) -> DataFrame:
     # Along a run, the list's number and the count of sightings at this price rise together.
     sighting = "row_number() OVER (PARTITION BY supplier_id, item_uid, price ORDER BY batch_id)"
     return (
-        lists.join_to(batch_prices(with_rule_verdict(text_offers)), ["supplier_id", "batch_id"])
+        lists.join_to(batch_prices(text_offers), ["supplier_id", "batch_id"])
         .selectExpr("*", f"list_no - {sighting} AS run")
         .groupBy(*ITEM_KEY, "price", "run")
         .agg(

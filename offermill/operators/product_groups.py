@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from offermill.functions.sql import exprs, struct_of
 from offermill.operators.distribution import skew_join
 from offermill.operators.graph import connected_components
+from offermill.operators.pictures import unnest_images
 from offermill.schemas import ITEM_KEY
 
 _ITEM_NODE = "concat(supplier_id, '/', item_uid)"
@@ -16,10 +17,8 @@ def product_groups(mart: DataFrame) -> DataFrame:
     Items and pictures are both nodes of the graph, so a picture that n items show adds n edges
     rather than n squared.
     """
-    edges = (
-        mart.selectExpr(f"{_ITEM_NODE} AS src", "explode(image_paths) AS image_name")
-        .selectExpr("src", "concat('#', image_name) AS dst")
-    )
+    links = unnest_images(mart, *ITEM_KEY).distinct()
+    edges = links.selectExpr(f"{_ITEM_NODE} AS src", "concat('#', image_name) AS dst")
     items = mart.select(*ITEM_KEY).distinct().selectExpr("*", f"{_ITEM_NODE} AS node")
     members = items.join(connected_components(edges), "node", "left").selectExpr(
         *ITEM_KEY, "coalesce(component, node) AS family"

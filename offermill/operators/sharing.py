@@ -188,9 +188,8 @@ def _neighbour_counts(members: DataFrame) -> DataFrame:
     A supplier's largest pool counts by its size. Only its other pools are expanded, as bit sets
     of 64 suppliers a word, to find who is in them but not in the largest.
     """
-    words = (
-        members.groupBy("pool", F.expr("shiftright(supplier_id, 6) AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(supplier_id & 63))) AS bits"))
+    words = members.groupBy("pool", F.expr("shiftright(supplier_id, 6) AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(supplier_id & 63))) AS bits")
     )
     largest = members.groupBy("supplier_id").agg(F.expr("max(struct(n_members, pool)) AS largest"))
     lesser = skew_join(members, largest, ["supplier_id"]).where("pool != largest.pool")

@@ -24,10 +24,11 @@ class KafkaFeed:
     servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def read_stream(self, max_messages: int = POLL_SIZE) -> DataFrame:
         """The topic in reads of at most `max_messages`, without `batch_id`: a read is a batch."""
-        reader = self.spark.readStream.format("kafka").options(
+        reader = self.spark.readStream.format(self.connector).options(
             **{
                 "kafka.bootstrap.servers": self.servers,
                 "subscribe": self.topic,
@@ -40,9 +41,9 @@ class KafkaFeed:
 
     def publish(self, payloads: DataFrame) -> None:
         """Send each `payload` as an unkeyed message."""
-        payloads.selectExpr("payload AS value").write.format("kafka").options(
+        payloads.selectExpr("payload AS value").write.format(self.connector).options(
             **{"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
-        ).save()
+        ).save(mode="append")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ class Snapshot:
     folder: str
 
     def table(self, name: str) -> DataFrame:
+        """One of `TABLES`, read with its declared schema."""
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from offermill.operators.distribution import Lookup
 from offermill.operators.price_lists import ITEM_BATCHES
 from offermill.operators.prices import batch_prices
-from offermill.operators.rules import with_rule_verdict
 from offermill.schemas import ITEM_KEY
 from offermill.session import side_by_side
 from offermill.sources.warehouse import Table, Warehouse
@@ -34,7 +33,7 @@ class PriceChanges(StreamJob):
         self.last_prices.open_with(mart.groupBy(*ITEM_KEY).agg(F.expr("min(price) AS price")))
 
     def store(self, rows: DataFrame, read_no: int) -> None:
-        incoming = Lookup(batch_prices(with_rule_verdict(rows)))
+        incoming = Lookup(batch_prices(rows))
         known = self.last_prices.before(read_no, among=incoming, on=ITEM_KEY)
         # A known price has no batch, which sorts it ahead of the item's incoming ones.
         moves = checkpointed(

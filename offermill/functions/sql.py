@@ -24,3 +24,8 @@ def struct_of(columns: Iterable[str]) -> str:
 def joined_in_order(entry: str, label: str, separator: str) -> str:
     """Aggregate: sort the non-null values of `entry` and join `label`, written in terms of `it`."""
     return f"array_join(transform(sort_array(collect_list({entry})), it -> {label}), '{separator}')"
+
+
+def set_fingerprint(member: str) -> str:
+    """Aggregate: 128 bits that stand for a set of distinct values, without ever listing it."""
+    return f"struct(bit_xor(xxhash64(1, {member})), bit_xor(xxhash64(2, {member})))"

@@ -1,64 +1,12 @@
-"""Which suppliers share pictures with which.
-
-Pictures that exactly the same suppliers show are interchangeable here, so they are merged into
-one *pool*. A resold catalog of a million pictures is then one row per reseller.
-"""
+"""Pairs of suppliers that show the same pictures."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offermill.functions.sql import exprs
-from offermill.operators.distribution import Lookup, skew_join, tiled_pairs
-from offermill.operators.graph import connected_components, shortest_distances
+from offermill.operators.picture_pools import SMALLER_FIRST, count_shared, pool_mates, pool_members
 from offermill.operators.pictures import unnest_images
 from offermill.workspace import checkpointed
 
-_PAIR = ("a_supplier_id", "b_supplier_id", "a_n_own", "b_n_own")
-_STEPS_PER_CHECKPOINT = 5
-
-
-def pool_members(links: DataFrame) -> DataFrame:
-    """One row per `pool` and `supplier_id`, from rows of `supplier_id` and `image_name`.
-
-    `n_members` and `n_pictures` describe the pool; `n_own` counts all the supplier's pictures.
-    `reach` counts those of them that at least as many suppliers show as this pool's. If this is
-    the rarest pool that two suppliers share, they cannot share more than either's `reach`.
-    """
-    links = links.select("supplier_id", "image_name").distinct()
-    # A set of suppliers is recognised by 128 bits that do not depend on order; it is never listed.
-    pools = (
-        links.groupBy("image_name")
-        .agg(
-            *exprs(
-                "count(*) AS n_members",
-                "bit_xor(xxhash64(1, supplier_id)) AS print_1",
-                "bit_xor(xxhash64(2, supplier_id)) AS print_2",
-            )
-        )
-        .groupBy("n_members", "print_1", "print_2")
-        .agg(*exprs("min(image_name) AS image_name", "count(*) AS n_pictures"))
-    )
-    members = checkpointed(
-        skew_join(links, pools, ["image_name"]).selectExpr(
-            "image_name AS pool", "supplier_id", "n_members", "n_pictures"
-        )
-    )
-    totals = (
-        members.groupBy("supplier_id", "n_members")
-        .agg(F.expr("sum(n_pictures) AS n"))
-        .selectExpr(
-            "supplier_id",
-            "n_members",
-            "sum(n) OVER (PARTITION BY supplier_id) AS n_own",
-            "sum(n) OVER (PARTITION BY supplier_id ORDER BY n_members DESC) AS reach",
-        )
-    )
-    return skew_join(members, totals, ["supplier_id", "n_members"])
-
-
-def _pool_mates(left: DataFrame, right: DataFrame) -> DataFrame:
-    return tiled_pairs(left, right, "pool", left_size="n_members", right_size="n_members")
-
 
 def picture_overlap(mart: DataFrame) -> DataFrame:
     """The pairs of suppliers with a picture in common, and how much of the smaller that covers."""
@@ -68,7 +16,7 @@ def picture_overlap(mart: DataFrame) -> DataFrame:
         .selectExpr("pool", "n_members", "supplier_id", "n_own AS pictures", "n_pictures AS pooled")
     )
     return (
-        _pool_mates(members, members)
+        pool_mates(members, members)
         .where("a_supplier_id < b_supplier_id")
         .groupBy("a_supplier_id", "b_supplier_id")
         .agg(
@@ -82,18 +30,6 @@ def picture_overlap(mart: DataFrame) -> DataFrame:
     )
 
 
-def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    """The distinct candidate pairs with their exact `n_shared`, going through side a's pools."""
-    pools_of_a = members.selectExpr("supplier_id AS a_supplier_id", "pool", "n_pictures")
-    pools_of_b = members.selectExpr("supplier_id AS b_supplier_id", "pool")
-    probes = skew_join(candidates.select(*_PAIR).distinct(), pools_of_a, ["a_supplier_id"])
-    return (
-        skew_join(probes, pools_of_b, ["b_supplier_id", "pool"], "left_semi")
-        .groupBy(*_PAIR)
-        .agg(F.expr("sum(n_pictures) AS n_shared"))
-    )
-
-
 def similar_catalogs(mart: DataFrame, threshold: float = 0.5) -> DataFrame:
     """All pairs of suppliers whose pictures, extensions aside, have this Jaccard similarity.
 
@@ -106,12 +42,12 @@ def similar_catalogs(mart: DataFrame, threshold: float = 0.5) -> DataFrame:
     members = checkpointed(pool_members(links).where("n_members > 1"))
     as_smaller = members.where(f"reach * (1 + {threshold}) >= 2 * {threshold} * n_own")
     as_larger = members.where(f"reach >= {threshold} * n_own")
-    candidates = _pool_mates(as_smaller, as_larger).where(
-        f"""(a_n_own, a_supplier_id) < (b_n_own, b_supplier_id)
+    candidates = pool_mates(as_smaller, as_larger).where(
+        f"""{SMALLER_FIRST}
         AND least(a_reach, b_reach) * (1 + {threshold}) >= {threshold} * (a_n_own + b_n_own)"""
     )
     return (
-        _count_shared(candidates, members)
+        count_shared(candidates, members)
         .selectExpr(
             "least(a_supplier_id, b_supplier_id) AS a_supplier_id",
             "greatest(a_supplier_id, b_supplier_id) AS b_supplier_id",
@@ -120,135 +56,3 @@ def similar_catalogs(mart: DataFrame, threshold: float = 0.5) -> DataFrame:
         )
         .where(f"similarity >= {threshold}")
     )
-
-
-def _reseller_ties(members: DataFrame, min_shared: int) -> DataFrame:
-    """Edges from suppliers (`src`) to ties (`dst`); any two suppliers on one tie are linked.
-
-    A pool with enough pictures ties all its members at once. Pairs are counted only among the
-    smaller pools, and meet only where `reach` leaves room for enough pictures.
-    """
-    whole_pools = members.where(f"n_members > 1 AND n_pictures >= {min_shared}").selectExpr(
-        "string(supplier_id) AS src", "concat('#', pool) AS dst"
-    )
-    slight = members.where(f"n_members > 1 AND n_pictures < {min_shared}")
-    promising = slight.where(f"reach >= {min_shared}")
-    candidates = _pool_mates(promising, promising).where(
-        "(a_n_own, a_supplier_id) < (b_n_own, b_supplier_id)"
-    )
-    pairs = (
-        _count_shared(candidates, slight)
-        .where(f"n_shared >= {min_shared}")
-        .selectExpr(
-            "explode(array(string(a_supplier_id), string(b_supplier_id))) AS src",
-            "concat(a_supplier_id, '&', b_supplier_id) AS dst",
-        )
-    )
-    return whole_pools.union(pairs)
-
-
-def reseller_networks(mart: DataFrame, min_shared: int = 3) -> DataFrame:
-    """Networks of suppliers linked by at least `min_shared` common pictures.
-
-    Each supplier gets its network's hub (the member with the most pictures), the network's size
-    and the number of links between it and the hub.
-    """
-    members = checkpointed(pool_members(unnest_images(mart, "supplier_id")))
-    ties = checkpointed(_reseller_ties(members, min_shared))
-    linked = checkpointed(
-        members.selectExpr("supplier_id", "n_own", "string(supplier_id) AS node")
-        .distinct()
-        .join(connected_components(ties), "node")
-    )
-    networks = linked.groupBy("component").agg(
-        *exprs("min_by(supplier_id, struct(-n_own, supplier_id)) AS hub", "count(*) AS n_members")
-    )
-    distances = shortest_distances(
-        skew_join(ties, linked.selectExpr("node AS src", "component"), ["src"]),
-        networks.selectExpr("string(hub) AS node"),
-    )
-    placed = skew_join(linked.join(distances, "node"), networks, ["component"])
-    return (
-        mart.select("supplier_id")
-        .distinct()
-        .join(placed, "supplier_id", "left")
-        .selectExpr(
-            "supplier_id",
-            "coalesce(hub, supplier_id) AS hub_supplier_id",
-            "coalesce(n_members, 1) AS n_members",
-            # A link is two edges: to the tie and from it.
-            "int(coalesce(distance div 2, 0)) AS hops",
-        )
-    )
-
-
-def _neighbour_counts(members: DataFrame) -> DataFrame:
-    """`n_neighbours` for each supplier in shared pools, without listing pairs of suppliers.
-
-    A supplier's largest pool counts by its size. Only its other pools are expanded, as bit sets
-    of 64 suppliers a word, to find who is in them but not in the largest.
-    """
-    words = members.groupBy("pool", F.expr("shiftright(supplier_id, 6) AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(supplier_id & 63))) AS bits")
-    )
-    largest = members.groupBy("supplier_id").agg(F.expr("max(struct(n_members, pool)) AS largest"))
-    lesser = skew_join(members, largest, ["supplier_id"]).where("pool != largest.pool")
-    met = (
-        skew_join(lesser, words, ["pool"])
-        .groupBy("supplier_id", "word", "largest.pool")
-        .agg(F.expr("bit_or(bits) AS met"))
-    )
-    beyond = skew_join(met, words, ["pool", "word"], "left").selectExpr(
-        "supplier_id", "bit_count(met & ~coalesce(bits, 0)) AS n"
-    )
-    return (
-        beyond.union(largest.selectExpr("supplier_id", "largest.n_members - 1"))
-        .groupBy("supplier_id")
-        .agg(F.expr("sum(n) AS n_neighbours"))
-    )
-
-
-def centrality(mart: DataFrame, n_steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each supplier's `n_neighbours` and PageRank `score`, weighted by shared pictures.
-
-    Scores flow from suppliers into pools and back, so a step is linear in the memberships even
-    if everyone shares one picture. Suppliers without neighbours all have the same score, which
-    follows from their number alone.
-    """
-    suppliers = checkpointed(mart.select("supplier_id").distinct())
-    members = checkpointed(pool_members(unnest_images(mart, "supplier_id")).where("n_members > 1"))
-    connected = members.groupBy("supplier_id").agg(
-        *exprs("sum(n_pictures * (n_members - 1)) AS weight", "sum(n_pictures) AS n_pooled")
-    )
-    # What a supplier gets back of its own score is taken off again through a private pool.
-    own_pools = connected.selectExpr(
-        "supplier_id", "string(supplier_id) AS pool", "1 / weight AS gives", "-n_pooled AS takes"
-    )
-    shared_pools = skew_join(members, connected, ["supplier_id"]).selectExpr(
-        "supplier_id", "concat('#', pool)", "1 / weight", "n_pictures"
-    )
-    flows = Lookup(own_pools.union(shared_pools))
-
-    n_suppliers = suppliers.count()
-    n_alone = n_suppliers - connected.count()
-    even_share = floor = 1 / max(n_suppliers, 1)
-    scores = connected.selectExpr("supplier_id", f"{floor!r}D AS score")
-    for step in range(1, n_steps + 1):
-        floor = (1 - damping + damping * n_alone * floor) * even_share
-        pooled = (
-            flows.join_to(scores, ["supplier_id"])
-            .groupBy("pool")
-            .agg(F.expr("sum(score * gives) AS pooled"))
-        )
-        scores = (
-            flows.join_to(pooled, ["pool"])
-            .groupBy("supplier_id")
-            .agg(F.expr(f"{floor!r}D + {damping!r}D * sum(pooled * takes) AS score"))
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = checkpointed(scores)
-    return (
-        suppliers.join(_neighbour_counts(members), "supplier_id", "left")
-        .join(scores, "supplier_id", "left")
-        .fillna({"n_neighbours": 0, "score": floor})
-    )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offermill.operators import conflicts, sharing
+from offermill.operators.centrality import centrality
+from offermill.operators.networks import reseller_networks
 from offermill.operators.product_groups import product_groups
 from offermill.sources.snapshot import Snapshot
 
@@ -43,9 +45,9 @@ def similar_supplier_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Networks of resellers, and how many links each is from its network's largest member."""
-    return sharing.reseller_networks(_mart(spark, data_dir))
+    return reseller_networks(_mart(spark, data_dir))
 
 
 def supplier_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each supplier is in the sharing of pictures: whose conflicts to look at first."""
-    return sharing.centrality(_mart(spark, data_dir))
+    return centrality(_mart(spark, data_dir))

@@ -5,8 +5,10 @@ from collections import defaultdict
 
 import pytest
 
+from offermill.operators import networks
+from offermill.operators.centrality import centrality
 from offermill.operators.graph import connected_components, shortest_distances
-from offermill.operators.sharing import centrality, reseller_networks, similar_catalogs
+from offermill.operators.sharing import similar_catalogs
 from offermill.plans import sharing
 from tests.builders import listed, offer
 from tests.snapshots import duckdb_over, write_snapshot
@@ -87,6 +89,23 @@ def test_supplier_graph_matches_all_pairs(spark, resellers, plan):
     assert comparable(plan(spark, resellers).collect()) == comparable(expected)
 
 
+@pytest.mark.parametrize("crowd_size", [1, 4])
+def test_networks_do_not_depend_on_who_counts_as_a_crowd(spark, resellers, monkeypatch, crowd_size):
+    monkeypatch.setattr(networks, "CROWD_SIZE", crowd_size)
+    with duckdb_over(resellers) as connection:
+        expected = connection.sql(statement_of(sharing.supplier_networks)).fetchall()
+    assert listed(sharing.supplier_networks(spark, resellers)) == sorted(expected)
+
+
+def test_stock_photos_link_a_crowd_without_pairing_it(spark):
+    # Each supplier lacks one of five photos, so any two share at least three.
+    n = 50_000
+    photos = "array_remove(split('0 1 2 3 4', ' '), string(id % 5)) AS image_paths"
+    found = networks.reseller_networks(spark.range(n).selectExpr("id AS supplier_id", photos))
+    places = found.groupBy("hub_supplier_id", "n_members", "hops").count()
+    assert listed(places) == [(0, n, 0, 1), (0, n, 1, n - 1)]
+
+
 def test_a_placeholder_that_everyone_shows_makes_no_pairs(spark):
     # Pairing these suppliers would make 2.5 billion rows.
     n = 50_000
@@ -94,6 +113,6 @@ def test_a_placeholder_that_everyone_shows_makes_no_pairs(spark):
         "id AS supplier_id", "array('blank', string(id)) AS image_paths"
     )
     assert similar_catalogs(mart).isEmpty()
-    assert reseller_networks(mart).where("n_members = 1").count() == n
+    assert networks.reseller_networks(mart).where("n_members = 1").count() == n
     even = f"n_neighbours = {n - 1} AND abs(score * {n} - 1) < 1e-9"
     assert centrality(mart, n_steps=2).where(even).count() == n

@@ -32,10 +32,18 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks to use for work whose cost is not in its input bytes, such as writing many files."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    n_cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return n_cores
+    # A cluster may still be growing, so its present cores are only a lower bound.
+    return max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

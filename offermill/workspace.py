@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from offermill.session import is_local
+
 _SET_UP = threading.Lock()
 
 
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
             if folder is None:
-                if not context.master.startswith("local"):
+                if not is_local(spark):
                     raise ValueError("set spark.checkpoint.dir to a folder all executors share")
                 folder = tempfile.mkdtemp(prefix="offermill-")
                 atexit.register(shutil.rmtree, folder, ignore_errors=True)

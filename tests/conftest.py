@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "8",
             "spark.driver.memory": "3g",
             "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",

@@ -186,15 +186,30 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
 
     def _name(self, table: Table) -> str:
+        """The table's full name, once it is fit for use."""
+        name = f"{self.database}.{table.name}"
         with self._set_up:
             if table not in self._ready:
-                try:
-                    self._create(table)
-                except PySparkException as error:
-                    if error.getCondition() != "LOCATION_ALREADY_EXISTS":
-                        raise
-                    self._create(table, attach=True)
-        return f"{self.database}.{table.name}"
+                if not self.spark.catalog.tableExists(name):
+                    self._create_or_attach(table)
+                elif table.partitioned_by:
+                    self._require_partition_overwrite(name)
+                self._ready.add(table)
+        return name
+
+    def _create_or_attach(self, table: Table) -> None:
+        try:
+            self._create(table)
+        except PySparkException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            self._create(table, attach=True)
+
+    def _require_partition_overwrite(self, name: str) -> None:
+        """Refuse a table defined elsewhere in which writing one partition would wipe the rest."""
+        definition = self.spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+        if not re.search(r"partitionOverwriteMode\W+dynamic", definition, re.IGNORECASE):
+            raise ValueError(f"{name} needs the table option partitionOverwriteMode 'dynamic'")
 
     def _create_idle_view(self, now: datetime | None) -> None:
         self.spark.sql(f"""

@@ -117,6 +117,14 @@ def test_guarded_cleanup_spares_live_and_fresh_files(spark):
     assert on_disk(folder).keys() == {".hidden", "_fresh", "live.png"}
 
 
+def test_guarded_weekly_job_survives_a_stale_index(spark, tmp_path):
+    folder, index = filled(spark), names_of(spark, ["old/.hidden"])
+    mart = mart_of(spark, [offer(1, "a", ["live.png"])])
+    summary = maintenance.run_weekly(folder, index, mart, str(tmp_path), NOON, guarded=True)
+    assert listed(summary, "n_files", "n_deleted", "bytes_freed") == [(4, 1, 3)]
+    assert on_disk(folder).keys() == {".hidden", "_fresh", "live.png"}
+
+
 def test_a_folder_made_by_someone_else_only_gets_a_list(spark, tmp_path):
     folder = PictureFolder(spark, filled(spark).location)
     index = names_of(spark, ["live.png", ".hidden", "копия 1.gz"])

@@ -105,6 +105,15 @@ def test_a_catalog_that_forgot_the_tables_attaches_them(spark, stocked, sent, ru
     assert listed(reopened.read(MART), "item_uid") == [("b",), ("d",), ("d",)]
 
 
+def test_known_tables_are_reused_unless_a_write_would_wipe_them(spark, stocked):
+    again = Warehouse(spark, stocked.location, stocked.database)
+    assert again.read(MART).count() == len(STORED)
+    foreign = f"{stocked.database}.{QUARANTINE.name} ({QUARANTINE.schema})"
+    spark.sql(f"CREATE TABLE {foreign} USING parquet PARTITIONED BY (batch_id)")
+    with pytest.raises(ValueError, match="partitionOverwriteMode"):
+        quarantine(again, feed_of(spark, batch(1, b"")))
+
+
 def test_tables_can_be_created_over_existing_ones(spark, stocked):
     for _ in range(2):
         stocked.create_tables(NOON + timedelta(days=30))

@@ -40,6 +40,8 @@ _WARM_UP_TOKENS, _WARM_UP_UPDATES = 1_000_000, 400
 _WARM_UP_RATE, _CORPUS_RATE = 0.02, 0.005
 # Symbols are small, so the network takes the texts of many chunks side by side.
 _NETWORK_BYTES = 8 * CHUNK_BYTES
+# Where a distinct word costs little, splitting is fastest on text that fits the processor's cache.
+_CACHED_BYTES = 256 << 10
 _PARTIAL_SCORES = (
     "n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, log_shares DOUBLE, rare ARRAY<BINARY>"
 )
@@ -58,20 +60,22 @@ class Lexicon:
     masses: np.ndarray
     """For each symbol, the sum of count + 1 over its words; an ending has one unseen word."""
 
-    def read(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-        """The texts' words, each distinct one's count if listed here, and all tokens' symbols."""
-        words = split_words(texts, WHITE_SPACE)
-        ranks = pc.index_in(words.distinct, self.words).fill_null(len(self.words)).to_numpy()
+    def symbols(self, words: Words) -> np.ndarray:
+        """The symbols of all tokens of a batch of texts, laid end to end."""
+        ranks = _ranks(words, self.words[: len(self.word_symbols)])
         symbols = self.ending_symbols[_endings(words.distinct)]
-        has_own = ranks < len(self.word_symbols)
-        symbols[has_own] = self.word_symbols[ranks[has_own]]
-        tokens = np.insert(symbols[words.ids], words.bounds[1:], END)
-        return words, np.append(self.counts, 0)[ranks], tokens
+        symbols[ranks >= 0] = self.word_symbols[ranks[ranks >= 0]]
+        return np.insert(symbols[words.ids], words.bounds[1:], END)
+
+    def listed_counts(self, words: Words) -> np.ndarray:
+        """The count of each distinct word; 0 if it is not listed here."""
+        return np.append(self.counts, 0)[_ranks(words, self.words)]
 
     def streams(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The symbols of the texts, in stretches of bounded size that end where a text does."""
         for many in chunks(texts, _NETWORK_BYTES):
-            yield np.concatenate([self.read(some)[2] for some in chunks(many)])
+            split = (split_words(some, WHITE_SPACE) for some in chunks(many, _CACHED_BYTES))
+            yield np.concatenate([self.symbols(words) for words in split])
 
 
 @dataclass(frozen=True)
@@ -178,7 +182,8 @@ def _partial_scorer(lexicon: Lexicon, network: Gru, weights: np.ndarray):
     log_masses = np.log(lexicon.masses)
 
     def read(texts: pa.Array) -> tuple:
-        words, counts, symbols = lexicon.read(texts)
+        words = split_words(texts, WHITE_SPACE)
+        counts, symbols = lexicon.listed_counts(words), lexicon.symbols(words)
         n_tokens = np.diff(words.bounds) + 1
         unlisted = np.flatnonzero((counts == 0)[words.ids])
         rare = words.distinct.take(words.ids[unlisted]).cast(pa.binary())
@@ -216,6 +221,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["word", "ending", "n"])
 
 
+def _ranks(words: Words, listed: pa.Array) -> np.ndarray:
+    return pc.index_in(words.distinct, listed).fill_null(-1).to_numpy()
+
+
 def _endings(words: pa.Array) -> np.ndarray:
     data, bounds = byte_view(words)
     last = bounds[1:] - 1

@@ -21,7 +21,7 @@ from offermill.llm.id_ranges import constant_array
 from offermill.llm.segmentation import Lattice, PieceTrie
 from offermill.llm.vocabulary import read_pieces
 from offermill.llm.words import NOT_LETTERS, split_words
-from offermill.workspace import checkpointed
+from offermill.workspace import scratch_table
 
 UNDETERMINED = "und"
 # With 50,000 pieces, this keeps the model that tasks receive within 100 MB.
@@ -80,13 +80,10 @@ def fit_language_identifier(
         sample = labelled.where(is_drawn).select(
             language.alias("language"), F.make_valid_utf8("text").alias("text")
         )
-        word_counts = checkpointed(
-            sample.mapInArrow(_count_words, "language INT, word BINARY, n BIGINT")
-            .groupBy("language", "word")
-            .agg(F.sum("n").alias("n"))
-        )
-        for _ in range(n_rounds):
-            probabilities = _normalised(_expected_uses(word_counts, trie, probabilities))
+        counted = sample.mapInArrow(_count_words, "language INT, word BINARY, n BIGINT")
+        with scratch_table(counted.groupBy("language", "word").agg(F.sum("n").alias("n"))) as words:
+            for _ in range(n_rounds):
+                probabilities = _normalised(_expected_uses(words, trie, probabilities))
     priors = np.array(list(sizes.values())) / max(sum(sizes.values()), 1)
     return LanguageIdentifier(trie, list(sizes), priors, probabilities)
 

@@ -106,12 +106,11 @@ def fit_language_model(
         .groupBy("word", "ending")
         .agg(F.sum("n").alias("n"))
     )
-    by_ending = np.zeros((2, _N_ENDINGS), np.int64)
-    for ending, *totals in word_counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        by_ending[:, ending] = totals
+    occurrences, distinct = _histograms(word_counts)
     n_ends = docs.count()
-    n_tokens, n_distinct = (by_ending.sum(axis=1) + (n_ends, min(n_ends, 1))).tolist()
-    lexicon = _lexicon(word_counts, by_ending.sum(axis=0) + 1, n_ends, n_words)
+    n_tokens, n_distinct = int(occurrences.sum()) + n_ends, int(distinct.sum()) + min(n_ends, 1)
+    common = _commonest(word_counts, distinct.sum(axis=0))
+    lexicon = _lexicon(common, (occurrences + distinct).sum(axis=1) + 1, n_ends, n_words)
     network = Gru(_frequency_classes(lexicon.masses, n_classes), n_units)
 
     def warm_up(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> int:
@@ -232,10 +231,24 @@ def _endings(words: pa.Array) -> np.ndarray:
     return ((before_last * 67 + data[last]) % _N_ENDINGS).astype(np.int16)
 
 
-def _lexicon(word_counts: DataFrame, ending_masses: np.ndarray, n_ends: int, n_words: int) -> Lexicon:
+def _histograms(word_counts: DataFrame) -> np.ndarray:
+    """The numbers of occurrences and of words, by ending and by the count's power of two."""
+    histograms = np.zeros((2, _N_ENDINGS, 64), np.int64)
+    cells = word_counts.groupBy("ending", F.length(F.bin("n")) - 1).agg(F.sum("n"), F.count("*"))
+    for ending, power, *totals in cells.collect():
+        histograms[:, ending, power] = totals
+    return histograms
+
+
+def _commonest(word_counts: DataFrame, words_by_power: np.ndarray) -> pa.Table:
+    """The words from the lowest count on that at most `_TASK_WORDS` reach, commonest first."""
+    power = int((words_by_power[::-1].cumsum() > _TASK_WORDS).sum())
+    is_listed = (F.col("n") >= 1 << power) & (F.length("word") <= _TASK_WORD_BYTES)
+    return word_counts.where(is_listed).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
+def _lexicon(common: pa.Table, ending_masses: np.ndarray, n_ends: int, n_words: int) -> Lexicon:
     """Symbols are numbered by falling mass, after the one for the end."""
-    short = word_counts.where(F.length("word") <= _TASK_WORD_BYTES)
-    common = short.orderBy(F.desc("n"), "word").limit(_TASK_WORDS).toArrow()
     counts = common["n"].to_numpy()
     own_masses = counts[:n_words] + 1
     taken = np.bincount(common["ending"].to_numpy()[:n_words], own_masses, _N_ENDINGS)

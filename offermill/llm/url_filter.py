@@ -126,7 +126,7 @@ def _blocked_aliases(aliases: DataFrame, rules: Lookup) -> DataFrame:
     edges = aliases.where((url_host(url) != "") & (url_host(target) != "")).select(
         _node(url).alias("src"), _node(target).alias("dst")
     )
-    groups = checkpointed(connected_components(edges))
+    groups = checkpointed(connected_components(checkpointed(edges)))
     blocked = (
         groups.join(_best_rules(groups, rules), "node")
         .where(F.col("best.verdict") == BLOCK)

@@ -13,10 +13,14 @@ from offermill.functions.pictures import data_uri, decode_entries, offer_image_n
 from offermill.operators.distribution import computed_once, skew_join
 from offermill.operators.rules import with_rule_verdict
 from offermill.policy import MAX_PICTURES_PER_OFFER
-from offermill.schemas import DELIVERY_KEY, OFFER_FIELDS
+from offermill.schemas import DELIVERY_KEY, OFFER_FIELDS, OFFER_TEXT
 
 PICTURES_FIELD = "images_base64"
 _ENTRIES = f"try_variant_get(fields['{PICTURES_FIELD}'], '$', 'array<variant>')"
+_NO_LIMIT = (1 << 31) - 1
+_STRICT_JSON = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{_NO_LIMIT}', 'maxNumLen', '{_NO_LIMIT}')"""
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -30,10 +34,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     # inside a list, followed by its checksum, which is second only if nothing came between.
     seal = "crc32(payload)"
     text = "try_validate_utf8(CAST(payload AS STRING))"
-    frame = f"try_parse_json(concat('[', {text}, ',', {seal}, ']')) AS frame"
-    fields = f"""CASE WHEN try_variant_get(frame, '$[1]', 'bigint') = {seal}
-        THEN try_variant_get(frame, '$[0]', 'map<string,variant>') END"""
-    return computed_once(messages.selectExpr("*", frame), "fields", fields).drop("frame")
+    frame = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'array<variant>', {_STRICT_JSON})"
+    fields = f"""CASE WHEN try_cast(get(frame, 1) AS BIGINT) = {seal}
+        THEN try_variant_get(frame[0], '$', 'map<string,variant>') END"""
+    framed = messages.selectExpr("*", f"{frame} AS frame")
+    return computed_once(framed, "fields", fields).drop("frame")
 
 
 def check_messages(messages: DataFrame, max_pictures: int = MAX_PICTURES_PER_OFFER) -> DataFrame:
@@ -59,13 +64,27 @@ def check_messages(messages: DataFrame, max_pictures: int = MAX_PICTURES_PER_OFF
         WHEN fields['{PICTURES_FIELD}'] IS NULL
           OR forall(pictures, picture -> picture.image_name IS NOT NULL) THEN 'accepted'
         ELSE 'bad_image' END"""
-    checked = computed_once(decoded, "fault", fault).selectExpr("*", f"{pictures} AS pictures")
+    checked = computed_once(computed_once(decoded, "fault", fault), "pictures", pictures)
     checked = computed_once(checked, "verdict", verdict)
+    checked = checked.selectExpr("*", f"{_fields_as_written()} AS written")
     return checked.selectExpr(*messages.columns, "verdict", *_project_fields())
 
 
+def _fields_as_written() -> str:
+    """The offer fields as text, for the rare message whose variants have lost digits; else null.
+
+    A variant rounds a number that has an exponent or over 38 digits to a double. Such a payload
+    is read once more with its numbers put in quotes.
+    """
+    types = ", ".join(f"schema_of_variant(fields['{name}'])" for name in OFFER_FIELDS)
+    quoted = f"""regexp_replace(string(payload), r'{_STRING_OR_NUMBER}', '"$1$2"')"""
+    return f"IF('DOUBLE' IN ({types}), from_json({quoted}, '{OFFER_TEXT}', {_STRICT_JSON}), NULL)"
+
+
 def _project_fields() -> list[str]:
-    texts = {name: json_text(f"fields['{name}']") for name in OFFER_FIELDS}
+    texts = {
+        name: f"coalesce(written.{name}, {json_text(f"fields['{name}']")})" for name in OFFER_FIELDS
+    }
     return [
         f"""CASE WHEN verdict NOT IN ('bad_json', 'missing_key', 'bad_supplier_id')
             THEN try_cast({texts.pop("supplier_id")} AS BIGINT) END AS supplier_id""",

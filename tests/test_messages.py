@@ -1,6 +1,7 @@
 """Gate 1. The broken payloads here are made up for the tests."""
 
 import json
+from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
@@ -138,6 +139,32 @@ def test_picture_limit_is_a_parameter(spark):
     assert listed(checked, "verdict", "image_paths") == [("accepted", (name_of(b"a", "jpg"),))]
 
 
+def test_a_picture_of_sixteen_megabytes_is_accepted(spark):
+    content = bytes(range(256)) * (1 << 16)
+    checked = check_messages(feed_of(spark, batch(1, payload(images_base64=[uri(content)]))))
+    assert listed(checked, "verdict", "image_paths") == [("accepted", (name_of(content),))]
+
+
+def test_numbers_keep_every_digit_that_was_written(spark):
+    items = ["1" * 39 + "2", "1" * 39 + "3", "1" + "0" * 25, "-" + "7" * 38]
+    bodies = [
+        *[with_raw("item_uid", item) for item in items],
+        with_raw("price", "1.00499999999999999999e0").replace(b"sku-1", rb'a\"1e5\\'),
+        with_raw("delivery_days", "2.99999999999999999999e0"),
+        b'{"price": 1e0, ' + with_raw("price", "2005e-3")[1:],
+        with_raw("price", "9" * 1001),
+    ]
+    screened = screen_messages(feed_of(spark, batch(1, *bodies)))
+    found = listed(screened, "offset_no", "item_uid", "price", "delivery_days", "rule_verdict")
+    assert [row[1:] for row in found] == [
+        *[(item, Decimal("12.50"), 3, "ok") for item in items],
+        ('a"1e5\\', Decimal("1.00"), 3, "ok"),
+        ("sku-1", Decimal("12.50"), 2, "ok"),
+        ("sku-1", Decimal("2.01"), 3, "ok"),
+        ("sku-1", None, 3, "bad_cast"),
+    ]
+
+
 def test_rejects_name_their_gate_and_keep_their_bytes(spark):
     bodies = [payload(), b"\xff\x00", payload(title="ab"), with_raw("price", "1e999")]
     accepted, rejected = split_rejects(screen_messages(feed_of(spark, batch(1, *bodies))))

@@ -1,6 +1,6 @@
 """Joins, numbering and fan-out that stay parallel when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,13 @@ def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal out a scan that is too small to give each core a split. A stream goes by `like`."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(n_cores) if n_splits < n_cores else rows
+
+
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -44,11 +51,11 @@ class Lookup:
     """A table that is usually small, computed once and measured before it is joined.
 
     Within the broadcast limit it goes to every task and the other side is not shuffled at all.
-    Beyond the limit the join is a `skew_join`.
+    Beyond the limit the join is a `skew_join`. `keep` is how the table is stored.
     """
 
-    def __init__(self, table: DataFrame):
-        self.table = checkpointed(table)
+    def __init__(self, table: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed):
+        self.table = keep(table)
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.n_rows, n_bytes = self.table.selectExpr(
             "count(*)", f"coalesce(sum({_row_bytes(table)}), 0)"

@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame, edges_per_share: int = EDGES_PER_SHAR
     Each pass shrinks the graph. Nodes draw a random rank, an edge goes to the task of its
     higher end, and whatever is connected within a task collapses into its lowest node. A node
     that collapsed into several others ties them together in the next, smaller graph. The number
-    of passes grows with the logarithm of the node count, not with the length of chains.
+    of passes grows with the logarithm of the node count, not with the length of chains. The last
+    pass is the one whose edges have been counted to fit a single share.
     """
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,13 +38,17 @@ def connected_components(edges: DataFrame, edges_per_share: int = EDGES_PER_SHAR
 
     parents = []
     edges = edges.where("src != dst")
-    while not parents or not edges.isEmpty():
+    while True:
         ranked = edges.selectExpr(
             "src",
             "dst",
             f"xxhash64({len(parents)}, src) AS src_rank",
             f"xxhash64({len(parents)}, dst) AS dst_rank",
         ).selectExpr("*", "greatest(src_rank, dst_rank) AS owner")
+        if edges.count() <= edges_per_share:
+            last = ranked.repartition(1).mapInArrow(collapse, "node STRING, root STRING")
+            parents.append(checkpointed(last))
+            break
         roots = checkpointed(
             ranked.hint("rebalance", "owner")
             .mapInArrow(collapse, "node STRING, root STRING")

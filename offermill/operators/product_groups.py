@@ -7,6 +7,7 @@ from offermill.operators.distribution import skew_join
 from offermill.operators.graph import connected_components
 from offermill.operators.pictures import unnest_images
 from offermill.schemas import ITEM_KEY
+from offermill.workspace import checkpointed
 
 _ITEM_NODE = "concat(supplier_id, '/', item_uid)"
 
@@ -17,7 +18,7 @@ def product_groups(mart: DataFrame) -> DataFrame:
     Items and pictures are both nodes of the graph, so a picture that n items show adds n edges
     rather than n squared.
     """
-    links = unnest_images(mart, *ITEM_KEY).distinct()
+    links = checkpointed(unnest_images(mart, *ITEM_KEY).distinct())
     edges = links.selectExpr(f"{_ITEM_NODE} AS src", "concat('#', image_name) AS dst")
     items = mart.select(*ITEM_KEY).distinct().selectExpr("*", f"{_ITEM_NODE} AS node")
     members = items.join(connected_components(edges), "node", "left").selectExpr(

@@ -12,6 +12,8 @@ MAX_LABEL_LENGTH = 100
 # How many messages a poll of the topic takes at most, and how often it is polled.
 POLL_SIZE = 4000
 POLL_INTERVAL = "2 minutes"
+# How many rows a read takes at most from a backlog in files, unless one batch alone has more.
+READ_SIZE = 1_000_000
 
 # Load times are kept on the warehouse's wall clock, which runs this far ahead of UTC.
 WAREHOUSE_UTC_OFFSET = timedelta(hours=3)
@@ -19,3 +21,6 @@ WAREHOUSE_UTC_OFFSET = timedelta(hours=3)
 # The silence after which a supplier is idle, and the age below which a clean-up spares a file.
 IDLE_AFTER = timedelta(days=7)
 UPLOAD_GRACE = timedelta(hours=24)
+
+# When the weekly job runs, counted from Monday midnight on the warehouse's clock.
+WEEKLY_REPORT_AT = timedelta(days=4, hours=23)

@@ -56,8 +56,13 @@ STAGED_BATCHES = f"line_id BIGINT, batch_id BIGINT, {MART}"
 PARTITION_CATALOG = "partition_name STRING, table_name STRING, list_value STRING"
 PICTURE_INDEX = "image_name STRING"
 PICTURE_FILES = "image_name STRING, content BINARY, modified_at TIMESTAMP_NTZ"
+ITEM_REVIEWS = """
+    review_id BIGINT, reviewed_at TIMESTAMP_NTZ, supplier_id BIGINT, item_uid STRING,
+    product_id BIGINT"""
 
 QUARANTINE = f"{DELIVERY}, gate INT, reject_reason STRING, supplier_id BIGINT, payload BINARY"
+# `line_id` is the number of the line in `file_name`, if the record came from a file.
+LOAD_ERRORS = f"{BATCH_LINES}, file_name STRING"
 BATCH_LOG = """
     batch_id BIGINT, n_messages BIGINT, items_count BIGINT, n_suppliers BIGINT,
     new_suppliers_count BIGINT, new_images_count BIGINT, action STRING"""

@@ -34,7 +34,7 @@ def build_session(
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.functions.clock import to_utc, utc_time
+from offermill.functions.sql import exprs
 from offermill.operators.distribution import Lookup
 from offermill.policy import POLL_SIZE
 from offermill.schemas import FEED, PARTITION_KEY
 from offermill.session import no_rows
-from offermill.workspace import hadoop_path
+from offermill.workspace import hadoop_path, rename
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class FolderFeed:
     schema: str = FEED
 
     def read_stream(self) -> DataFrame:
-        """The feed as a stream; each read takes all deliveries that have arrived."""
+        """The feed as a stream that takes all it finds. `StreamJob.drain` bounds the reads."""
         return self.spark.readStream.schema(self.schema).parquet(f"{self.folder}/delivery-*")
 
     def read(self) -> DataFrame:
@@ -85,18 +86,16 @@ class FolderFeed:
         delivery = f"delivery-{uuid.uuid4().hex}"
         draft, final = f"{self.folder}/_{delivery}", f"{self.folder}/{delivery}"
         rows.write.parquet(draft)
-        filesystem, source = hadoop_path(self.spark, draft)
-        if not filesystem.rename(source, hadoop_path(self.spark, final)[1]):
-            raise OSError(f"could not rename {draft} to {final}")
+        rename(self.spark, draft, final)
 
     def publish(self, payloads: DataFrame, now: datetime | None = None) -> None:
         """Deliver each `payload` as a message of one new batch. Allows one publisher at a time.
 
         Each task writes one partition and continues its offsets, so nothing is shuffled.
         """
-        published = self.read()
-        batch_id = published.selectExpr("coalesce(max(batch_id), 0) + 1").first()[0]
-        ends = Lookup(published.groupBy(*PARTITION_KEY).agg(F.expr("max(offset_no) + 1 AS base")))
+        tops = exprs("max(offset_no) + 1 AS base", "max(batch_id) AS last_batch_id")
+        ends = Lookup(self.read().groupBy(*PARTITION_KEY).agg(*tops))
+        batch_id = ends.table.selectExpr("coalesce(max(last_batch_id), 0) + 1").first()[0]
         placed = payloads.withColumn("topic", F.lit(self.topic)).selectExpr(
             "*",
             "spark_partition_id() AS partition_no",

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from offermill import schemas
+from offermill.operators.distribution import spread
 
 TABLES = {
     "offer_feed": schemas.FEED,
@@ -17,6 +18,7 @@ TABLES = {
     "mart_partitions": schemas.PARTITION_CATALOG,
     "image_index": schemas.PICTURE_INDEX,
     "image_store": schemas.PICTURE_FILES,
+    "item_reviews": schemas.ITEM_REVIEWS,
 }
 
 
@@ -40,11 +42,7 @@ class Snapshot:
     def messages(self, streaming: bool = False) -> DataFrame:
         """The feed, ready for parsing: one too small to give each core a split is spread first."""
         table = self.table("offer_feed")
-        feed = self.stream("offer_feed") if streaming else table
-        n_cores = self.spark.sparkContext.defaultParallelism
-        if table.rdd.getNumPartitions() < n_cores:
-            return feed.repartition(n_cores)
-        return feed
+        return spread(self.stream("offer_feed"), like=table) if streaming else spread(table)
 
 
 def with_file_position(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,42 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and authority that Spark would give it.
+
+    On a cluster, a folder that all machines mount must be written as a `file:` URI. Anything else
+    that ends up on a local disk is refused, as each executor would have a folder of its own.
+    """
+    filesystem, path = hadoop_path(spark, location)
+    full = filesystem.makeQualified(path).toString()
+    if full.startswith("file:") and not location.startswith("file:") and not is_local(spark):
+        raise ValueError(f"{location} is on a local disk; write {full} if all machines mount it")
+    return full
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not in use yet."""
+    filesystem, path = hadoop_path(spark, source)
+    if not filesystem.rename(path, hadoop_path(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small new file, which appears whole or not at all."""
+    draft = f"{location.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    filesystem, path = hadoop_path(spark, draft)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    filesystem, path = hadoop_path(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return them as read from the shared folder."""
     shared_folder(rows.sparkSession)

@@ -1,5 +1,7 @@
 """Batch files: headerless UTF-8 CSV with eight offer fields and a `{a,b}` picture list."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,26 +9,36 @@ from pyspark.sql.types import StructType
 from offermill.functions.pictures import array_literal, is_array_literal, parse_array_literal
 from offermill.functions.sql import matches
 from offermill.operators.distribution import computed_once
-from offermill.schemas import BATCH_RECORD, OFFER_FIELDS
+from offermill.schemas import BATCH_RECORD, OFFER_FIELDS, OFFSETS
+from offermill.session import no_rows
+from offermill.sources.record_framing import FIELD, frame_records, numbered_lines
+from offermill.workspace import hadoop_path, rename
 
 _N_FIELDS = len(OFFER_FIELDS) + 1
-# A field is quoted with inner quotes doubled, or is free of commas, quotes and line breaks.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD}){{{_N_FIELDS - 1}}}"
-
-_DIALECT = {"escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_RECORD = rf"{FIELD}(?:,{FIELD}){{{_N_FIELDS - 1}}}"
+_NOTED_OFFSETS = "_notes/offsets"
 
 
 def write_batch_csv(offers: DataFrame, folder: str) -> None:
-    """Add the offers to `<folder>/batch_id=<n>/` as CSV, with all text exactly as it is."""
+    """Write whole batches to `<folder>/batch_id=<n>/` as CSV, with all text exactly as it is.
+
+    A batch is written aside and renamed into place, so readers never see part of one. A batch that
+    the folder has already stays as it is, which makes a second attempt harmless.
+    """
+    spark, draft = offers.sparkSession, f"{folder}/_draft-{uuid.uuid4().hex}"
     records = offers.selectExpr(
         "batch_id", *OFFER_FIELDS, f"{array_literal('image_paths')} AS image_literal"
     )
     # Readers drop a byte order mark that starts a file, so no record may start with a bare one.
     is_marked = F.expr(r"startswith(supplier_id, '\uFEFF')")
-    _append_csv(records.where(~is_marked.eqNullSafe(True)), folder, quote_all=False)
+    _append_csv(records.where(~is_marked.eqNullSafe(True)), draft, quote_all=False)
     if not records.where(is_marked).isEmpty():
-        _append_csv(records.where(is_marked), folder, quote_all=True)
+        _append_csv(records.where(is_marked), draft, quote_all=True)
+    filesystem, draft_path = hadoop_path(spark, draft)
+    for name in (status.getPath().getName() for status in filesystem.listStatus(draft_path)):
+        if not filesystem.exists(hadoop_path(spark, f"{folder}/{name}")[1]):
+            rename(spark, f"{draft}/{name}", f"{folder}/{name}")
+    filesystem.delete(draft_path, True)
 
 
 def _append_csv(records: DataFrame, folder: str, quote_all: bool) -> None:
@@ -37,34 +49,41 @@ def _append_csv(records: DataFrame, folder: str, quote_all: bool) -> None:
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        **_DIALECT,
+        escape='"',
+        lineSep="\n",
     )
 
 
-def read_batch_csv(spark: SparkSession, folder: str) -> DataFrame:
+def note_offsets(offsets: DataFrame, folder: str) -> None:
+    """Keep beside written batches the offsets that are to be committed once they are loaded."""
+    offsets.write.parquet(f"{folder}/{_NOTED_OFFSETS}", mode="append")
+
+
+def read_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """What `note_offsets` has kept so far; nothing for files from elsewhere."""
+    filesystem, path = hadoop_path(spark, f"{folder}/{_NOTED_OFFSETS}")
+    if not filesystem.exists(path):
+        return no_rows(spark, OFFSETS)
+    return spark.read.schema(OFFSETS).parquet(path.toString()).distinct()
+
+
+def read_batch_csv(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
     """The records of the files in `<folder>/batch_id=<n>/`, in the form of `parse_batch_lines`.
 
-    Records may end in LF or CRLF. `file_name` and then `line_id` give their order in a batch.
+    Each has its `file_name`, first `line_no` and `n_lines`. A line that neither is nor begins a
+    sound record is `malformed` by itself and costs no other. By default records end in LF or CR LF;
+    with CR LF as `line_end`, a lone LF is part of its line.
     """
-    scanned = spark.read.csv(
-        folder,
-        schema=f"{BATCH_RECORD}, unparsed STRING, batch_id BIGINT",
-        columnNameOfCorruptRecord="unparsed",
-        multiLine=True,
-        # The default is the NUL character, which would then vanish from quoted fields.
-        charToEscapeQuoteEscaping='"',
-        **_DIALECT,
-    )
-    last_field = r"nullif(trim(TRAILING '\r' FROM image_literal), '')"
-    fields = ", ".join([*OFFER_FIELDS, last_field])
-    records = scanned.selectExpr(
-        "_metadata.file_name",
-        "monotonically_increasing_id() AS line_id",
-        "batch_id",
-        f"""coalesce(unparsed, to_csv(struct({fields}), map('escape', '"'))) AS csv_text""",
-        f"IF(unparsed IS NULL, array({fields}), NULL) AS fields",
+    text = r"regexp_replace(csv_text, r'\r\z', '')" if line_end == "\n" else "csv_text"
+    text = F.expr(rf"IF(endswith(csv_text, '\r'), {text}, csv_text)")
+
+    def parsed(records: DataFrame) -> DataFrame:
+        return parse_batch_lines(records.withColumn("csv_text", text))
+
+    lines = numbered_lines(spark, folder, line_end)
+    return parsed(
+        frame_records(lines, line_end, _N_FIELDS, lambda rows: parsed(rows).where("status = 'ok'"))
     )
-    return _name_fields(records)
 
 
 def parse_batch_lines(lines: DataFrame) -> DataFrame:
@@ -74,7 +93,7 @@ def parse_batch_lines(lines: DataFrame) -> DataFrame:
     a picture list or nothing. Patterns do the splitting because `from_csv` repairs stray quotes,
     and after certain characters returns the fields of a neighbouring row.
     """
-    raw_fields = f"regexp_extract_all(concat(csv_text, ','), r'({_FIELD}),')"
+    raw_fields = f"regexp_extract_all(concat(csv_text, ','), r'({FIELD}),')"
     field = """CASE
         WHEN raw IN ('', '""') THEN NULL
         WHEN startswith(raw, '"') THEN replace(substr(raw, 2, length(raw) - 2), '""', '"')

@@ -3,11 +3,15 @@
 import random
 from collections import Counter
 
+import pytest
+
 from offermill.jobs.load import load_batch_folder
 from offermill.schemas import BATCH_LINES, OFFER_FIELDS
 from offermill.sources.batch_files import parse_batch_lines, read_batch_csv, write_batch_csv
 from offermill.sources.warehouse import LOAD_ERRORS, MART, PICTURE_INDEX, STAGE
-from tests.brute_force import csv_records
+from offermill.sources.record_framing import numbered_lines
+from offermill.sources.snapshot import Snapshot
+from tests.brute_force import csv_records, salvaged
 from tests.builders import bag, batch_rows_of, listed, text_row
 
 PIECES = [*"a,\"\n\r\\ \t#\0\ufeff\uffffя😀'", "\r\n"]
@@ -79,10 +83,56 @@ def test_loading_foreign_files_logs_bad_records_and_goes_on(warehouse, tmp_path)
     assert listed(warehouse.read(MART), "supplier_id", "title", "description", "image_paths") == [
         (1, "New lamp", "two\nlines", ("p", "q"))
     ]
-    assert listed(warehouse.read(LOAD_ERRORS), "batch_id", "csv_text") == [
-        (5, "2,B,y,Bulb,1,2,3,,{p"),
-        (5, "9,too short"),
+    assert listed(warehouse.read(LOAD_ERRORS), "batch_id", "csv_text", "file_name", "line_id") == [
+        (5, "2,B,y,Bulb,1,2,3,,{p", "a.csv", 3),
+        (5, "9,too short", "a.csv", 2),
     ]
     assert listed(warehouse.partition_values(MART)) == [(1,), (3,)]
     assert listed(warehouse.read(PICTURE_INDEX)) == [("p",), ("q",)]
     assert warehouse.read(STAGE).isEmpty()
+
+
+def write_file(folder, content, batch_id=1):
+    (folder / f"batch_id={batch_id}").mkdir()
+    (folder / f"batch_id={batch_id}" / "list.csv").write_bytes(content.encode())
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_damage_costs_only_its_own_lines_however_the_file_is_split(
+    spark, tmp_path, configure, line_end
+):
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    kinds = [
+        "1,a,b,c,2,3,4,d,{}",
+        '1,a,b,c,2,3,4,"two|lines",{}',
+        '1,a,b,"c|""c"",|",2,3,4,"d||d","{x,|y}"',
+        '1,a,b,"cut off',
+        '1,a,b,La"mp,2,3,4,d,{}',
+        '1,a,b,c,2,3,4,"d|d",{open',
+        # Each of these lines could end the record before it or begin the one after.
+        ',,,,",,,,|,,,,",,,,|,,,,",,,,',
+        "",
+    ]
+    records = [*random.Random(1).choices(kinds, k=600), "," * 21_000, kinds[3]]
+    content = "".join(f"{record}|" for record in records).replace("|", line_end)
+    write_file(tmp_path, content)
+    assert numbered_lines(spark, str(tmp_path), line_end).rdd.getNumPartitions() > 5
+    found = read_batch_csv(spark, str(tmp_path), line_end)
+    expected = list(salvaged(content, line_end))
+    assert listed(found, "line_no", "n_lines", "status", "csv_text") == expected
+
+
+def test_files_give_up_every_record_that_is_sound_by_itself(spark, snapshots, tmp_path):
+    lines = Snapshot(spark, snapshots["medium"]).table("batch_lines").dropna()
+    write_file(tmp_path, "".join(f"{text}\r\n" for _, text in listed(lines, "line_id", "csv_text")))
+    from_file, one_by_one = read_batch_csv(spark, str(tmp_path)), parse_batch_lines(lines)
+    columns = (*OFFER_FIELDS, "image_paths")
+    is_sound = "status = 'ok'"
+    assert bag(from_file.where(is_sound), *columns) == bag(one_by_one.where(is_sound), *columns)
+
+
+def test_writing_a_batch_again_doubles_nothing(spark, tmp_path):
+    for batch_ids in ([1, 1], [1, 1, 2]):
+        rows = batch_rows_of(spark, [text_row(batch_id=batch_id) for batch_id in batch_ids])
+        write_batch_csv(rows, str(tmp_path))
+    assert listed(read_batch_csv(spark, str(tmp_path)), "batch_id") == [(1,), (1,), (2,)]

@@ -36,8 +36,8 @@ def import_catalog(warehouse: Warehouse, snapshot: Snapshot) -> None:
     )
 
 
-def import_pictures(snapshot: Snapshot, shard_digits: int = 0) -> PictureFolder:
+def import_pictures(snapshot: Snapshot) -> PictureFolder:
     """A new picture folder with the snapshot's files and their modification times."""
-    folder = PictureFolder.create(snapshot.spark, shard_digits)
+    folder = PictureFolder.create(snapshot.spark)
     folder.write_images(snapshot.table("image_store"), modified_at="modified_at")
     return folder

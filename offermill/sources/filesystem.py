@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from functools import cached_property
 from typing import Self
+from urllib.parse import quote
 
 from pyarrow import fs
 
@@ -23,15 +24,15 @@ Entry = tuple[str, int | None, int | None]
 
 
 def is_mounted(location: str) -> bool:
-    """Whether a location is an ordinary path, which all machines of a cluster must mount."""
-    return location.startswith("file:") or "://" not in location
+    """Whether a qualified location is on a file system that all machines mount."""
+    return location.startswith("file:")
 
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a location."""
+    """The file system and path of a location that `workspace.qualified` returned."""
     if is_mounted(location):
-        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", location))
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", location)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
 
 
 class NamedFiles:

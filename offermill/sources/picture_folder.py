@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
@@ -15,8 +16,10 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from offermill.functions.clock import from_micros, to_micros
 from offermill.session import task_count
 from offermill.sources.filesystem import Entry, MountedFiles, NamedFiles, is_mounted, resolve
-from offermill.workspace import checkpointed, new_folder
+from offermill.workspace import checkpointed, hadoop_path, new_folder, qualified
 
+SHARD_DIGITS = 2
+_MAX_SHARD_DIGITS = 6
 _FILES_PER_BATCH = 10_000
 _ENTRY = pa.schema({"name": pa.string(), "size": pa.int64(), "time": pa.int64()})
 
@@ -24,22 +27,23 @@ _ENTRY = pa.schema({"name": pa.string(), "size": pa.int64(), "time": pa.int64()}
 class PictureFolder:
     """A folder of picture files.
 
-    With `shard_digits` above 0, files lie in 16 ** `shard_digits` subfolders chosen by a hash of
-    the name. Use that for a large store: a file system lists one folder sequentially, but
-    subfolders are listed by separate tasks.
+    A file system lists one folder sequentially. So in a store that the library starts, files lie in
+    16 ** `shard_digits` subfolders chosen by a hash of the name, which separate tasks list. A
+    marker file records that number for all later jobs. A filled folder without a marker is flat.
 
     Files are only ever deleted from a folder that `create` made in this process.
     """
 
-    def __init__(self, spark: SparkSession, location: str, shard_digits: int = 0):
+    def __init__(self, spark: SparkSession, location: str, shard_digits: int | None = None):
         self.spark = spark
-        self.can_backdate = is_mounted(location)
-        self.location = resolve(location)[1] if self.can_backdate else location.rstrip("/")
+        self._uri = qualified(spark, location)
+        self.can_backdate = is_mounted(self._uri)
+        self.location = resolve(self._uri)[1] if self.can_backdate else self._uri
         access = MountedFiles if self.can_backdate else NamedFiles
-        self._files = access(self.location, shard_digits)
+        self._files = access(self._uri, self._layout(shard_digits))
 
     @classmethod
-    def create(cls, spark: SparkSession, shard_digits: int = 0) -> "PictureFolder":
+    def create(cls, spark: SparkSession, shard_digits: int = SHARD_DIGITS) -> "PictureFolder":
         """A new, empty store in the session's shared folder."""
         folder = cls(spark, new_folder(spark, "pictures"), shard_digits)
         folder._files.make_folder()
@@ -56,6 +60,7 @@ class PictureFolder:
         Returns the other columns with `n_bytes`. Where the folder `can_backdate`, the files get
         the time (UTC) in the column `modified_at`.
         """
+        self._record_layout()
         time = to_micros(f"CAST({modified_at} AS TIMESTAMP_NTZ)")
         rows = images.selectExpr("*", f"{time} AS modified")
         size = StructField("n_bytes", LongType())
@@ -66,7 +71,9 @@ class PictureFolder:
 
         Hidden and empty files, which Spark's own file sources skip, are listed. Folders are not.
         """
-        files = self._files
+        files, (filesystem, root) = self._files, hadoop_path(self.spark, self._uri)
+        if not filesystem.exists(root):
+            raise FileNotFoundError(self.location)
 
         def as_batch(entries: Iterable[Entry]) -> pa.RecordBatch:
             return pa.record_batch(list(zip(*entries, strict=True)), schema=_ENTRY)
@@ -109,6 +116,29 @@ class PictureFolder:
         path = F.concat_ws("/", F.lit(self.location), shard, "image_name")
         return files.select(path.alias("path"))
 
+    def _layout(self, asked: int | None) -> int:
+        filesystem, root = hadoop_path(self.spark, self._uri)
+        if not filesystem.exists(root):
+            return SHARD_DIGITS if asked is None else asked
+        for digits in range(1, _MAX_SHARD_DIGITS + 1):
+            if filesystem.exists(self._marker(digits)):
+                if asked not in (None, digits):
+                    raise ValueError(f"{self.location} was filled with shard_digits={digits}")
+                return digits
+        if asked is not None:
+            return asked
+        return 0 if filesystem.listStatusIterator(root).hasNext() else SHARD_DIGITS
+
+    def _record_layout(self) -> None:
+        if self._files.shard_digits:
+            filesystem, _ = hadoop_path(self.spark, self._uri)
+            filesystem.createNewFile(self._marker(self._files.shard_digits))
+
+    def _marker(self, digits: int) -> JavaObject:
+        if not 0 < digits <= _MAX_SHARD_DIGITS:
+            raise ValueError(f"shard_digits must be from 0 to {_MAX_SHARD_DIGITS}")
+        return hadoop_path(self.spark, f"{self._uri}/_shard_digits_{digits}")[1]
+
     def _for_each(
         self, rows: DataFrame, action: Callable, result: StructField, consumed: Sequence[str] = ()
     ) -> DataFrame:

@@ -12,20 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offermill import plans
 from offermill.jobs.bootstrap import import_catalog
+from offermill.jobs.consume import consume_for_load
 from offermill.jobs.load import load_batch_folder, refresh_image_index
 from offermill.jobs.maintenance import run_weekly
 from offermill.operators import catalog, conflicts, prices, suppliers
 from offermill.operators.messages import encode_messages
-from offermill.policy import MAX_PICTURES_PER_OFFER, POLL_INTERVAL
+from offermill.policy import MAX_PICTURES_PER_OFFER, POLL_INTERVAL, POLL_SIZE, READ_SIZE
 from offermill.session import build_session
 from offermill.sources.feed import FolderFeed, KafkaFeed
 from offermill.sources.picture_folder import PictureFolder
 from offermill.sources.snapshot import Snapshot
-from offermill.sources.warehouse import DEFAULT_DATABASE, MART, PICTURE_INDEX, Warehouse
+from offermill.sources.warehouse import DEFAULT_DATABASE, MART, OFFSETS, PICTURE_INDEX, Warehouse
 from offermill.streaming.activity import IdleAlerts, UploadSessions, VerdictWindows
 from offermill.streaming.archive import MessageArchive
 from offermill.streaming.ingest import Ingest
 from offermill.streaming.picture_watch import ConflictAlerts
+from offermill.workspace import checkpointed
 
 FEED_MONITORS = {
     job.name: job
@@ -40,6 +42,7 @@ MART_REPORTS = {
     "price_outliers": prices.outliers,
     "summary": catalog.summarise_catalog,
 }
+WEEKLY_COLUMNS = ("supplier_id", "supplier_name", "load_timestamp", "image_paths")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -70,13 +73,22 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take the feed into the mart and the picture folder, resuming where the last run stopped."""
-    job = Ingest(
-        _warehouse(spark, options),
-        _pictures(spark, options),
-        max_pictures=options.max_pictures,
-        rebuild_index_every=options.rebuild_index_every,
-    )
-    job.start(_feed(spark, options).read_stream(), options.every).awaitTermination()
+    warehouse, feed = _warehouse(spark, options), _feed(spark, options)
+    job = Ingest(warehouse, _pictures(spark, options), max_pictures=options.max_pictures)
+    if options.kafka:
+        stream = feed.read_stream(options.read_size or POLL_SIZE)
+        job.start(stream, options.every).awaitTermination()
+    else:
+        job.drain(feed.read, options.read_size or READ_SIZE, options.every)
+
+
+def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the pictures of the uncommitted batches, and write their offers as CSV for `load`."""
+    warehouse, messages = _warehouse(spark, options), FolderFeed(spark, options.feed).read()
+    committed = warehouse.partition_values(OFFSETS).selectExpr("max(batch_id)").first()[0]
+    if committed is not None:
+        messages = messages.where(messages.batch_id > committed)
+    consume_for_load(warehouse, _pictures(spark, options), messages, options.batch_files)
 
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,26 +99,25 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load a folder of CSV batch files into the mart."""
+    """Load a folder of CSV batch files into the mart, and commit the offsets `consume` noted."""
     load_batch_folder(_warehouse(spark, options), options.batch_files)
 
 
 def _reindex(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the picture index from the mart."""
-    refresh_image_index(_warehouse(spark, options))
+    warehouse = _warehouse(spark, options)
+    with warehouse.lease():
+        refresh_image_index(warehouse)
 
 
 def _weekly(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the pictures that can be deleted and write the idle suppliers' message."""
     warehouse = _warehouse(spark, options)
-    summary = run_weekly(
-        _pictures(spark, options),
-        warehouse.read(PICTURE_INDEX),
-        warehouse.read(MART),
-        options.reports,
-        options.now,
-        guarded=not options.trust_index,
-    )
+    with warehouse.lease():
+        index = checkpointed(warehouse.read(PICTURE_INDEX))
+        mart = checkpointed(warehouse.read(MART).select(*WEEKLY_COLUMNS))
+    pictures, guarded = _pictures(spark, options), not options.trust_index
+    summary = run_weekly(pictures, index, mart, options.reports, options.now, guarded)
     summary.show()
 
 
@@ -158,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
 
     pictures = argparse.ArgumentParser(add_help=False)
     pictures.add_argument("--pictures", required=True, help="folder of the picture files")
-    pictures.add_argument("--shard-digits", type=int, default=0, help="use 16**N subfolders")
+    pictures.add_argument("--shard-digits", type=int, help="start a store with 16**N subfolders")
 
     feed = argparse.ArgumentParser(add_help=False)
     transport = feed.add_mutually_exclusive_group(required=True)
@@ -188,7 +199,11 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command(_ingest, warehouse, pictures, feed, polling)
     ingest.add_argument("--max-pictures", type=int, default=MAX_PICTURES_PER_OFFER)
-    ingest.add_argument("--rebuild-index-every", type=int, default=1, metavar="READS")
+    ingest.add_argument("--read-size", type=int, help="most messages to take before each commit")
+
+    consume = command(_consume, warehouse, pictures)
+    consume.add_argument("--feed", required=True, help="folder of feed deliveries")
+    consume.add_argument("batch_files", help="folder for this run's batch_id=N subfolders")
 
     monitor = command(_monitor, warehouse, feed, polling, output)
     monitor.add_argument("monitor", choices=FEED_MONITORS)

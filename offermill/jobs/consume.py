@@ -2,17 +2,24 @@
 
 from pyspark.sql import DataFrame
 
+from offermill.functions.sql import struct_of
+from offermill.jobs.intake import Intake
+from offermill.jobs.load import require_batch_order
 from offermill.operators.messages import (
     check_messages,
     drop_sound_payloads,
     screen_messages,
     split_rejects,
 )
+from offermill.operators.offsets import next_offsets
 from offermill.operators.price_lists import FEED_ORDER
+from offermill.operators.rules import with_rule_verdict
+from offermill.schemas import OFFER_FIELDS
 from offermill.session import side_by_side
-from offermill.sources.batch_files import write_batch_csv
+from offermill.sources.batch_files import note_offsets, write_batch_csv
+from offermill.sources.picture_folder import PictureFolder
 from offermill.sources.warehouse import QUARANTINE, Warehouse
-from offermill.workspace import checkpointed
+from offermill.workspace import checkpointed, scratch_table
 
 
 def quarantine(warehouse: Warehouse, messages: DataFrame) -> None:
@@ -21,13 +28,11 @@ def quarantine(warehouse: Warehouse, messages: DataFrame) -> None:
     warehouse.replace_partitions(QUARANTINE, rejected, messages)
 
 
-def consume_to_batch_files(
-    warehouse: Warehouse, messages: DataFrame, folder: str, in_feed_order: bool = False
-) -> DataFrame:
+def consume_to_batch_files(warehouse: Warehouse, messages: DataFrame, folder: str) -> DataFrame:
     """Write the offers that pass gate 1 as CSV under `folder` and quarantine the other messages.
 
-    Returns the written offers with their fields as text. Records carry no offset, so it takes a
-    sort, `in_feed_order`, for a later load to pick the same duplicate as ingest would.
+    Returns the written offers with their fields as text. The pictures are named but not stored,
+    so files that are to be loaded into this warehouse must come from `consume_for_load` instead.
     """
     # Business rules are left to the load, so every accepted message counts as passing them here.
     unruled = check_messages(messages).selectExpr(
@@ -35,10 +40,34 @@ def consume_to_batch_files(
     )
     checked = checkpointed(drop_sound_payloads(unruled))
     accepted, rejected = split_rejects(checked)
-    records = accepted.orderBy("batch_id", *FEED_ORDER) if in_feed_order else accepted
     side_by_side(
         warehouse.spark,
-        lambda: write_batch_csv(records, folder),
+        lambda: write_batch_csv(accepted, folder),
         lambda: warehouse.replace_partitions(QUARANTINE, rejected, checked),
     )
     return accepted
+
+
+def consume_for_load(
+    warehouse: Warehouse,
+    pictures: PictureFolder,
+    messages: DataFrame,
+    folder: str,
+    runs: DataFrame | None = None,
+) -> None:
+    """Do all that ingest does before it loads, and leave the offers as CSV under `folder`.
+
+    `load_batch_folder` does the rest, and only then commits the offsets noted here. It must run
+    before the next batches are consumed, and within the time for which a clean-up spares new files.
+    """
+    checked = check_messages(messages).selectExpr("*", f"{struct_of(OFFER_FIELDS)} AS as_sent")
+    ruled = with_rule_verdict(checked, "verdict = 'accepted'")
+    with scratch_table(drop_sound_payloads(ruled)) as screened:
+        offsets = checkpointed(next_offsets(screened))
+        with warehouse.lease():
+            require_batch_order(warehouse, offsets)
+            Intake(warehouse, screened, runs).store(pictures)
+        # Records carry no offset, so the load can only tell the last duplicate by their order.
+        accepted = split_rejects(screened)[0].orderBy("batch_id", *FEED_ORDER)
+        write_batch_csv(accepted.select("batch_id", "as_sent.*", "image_paths"), folder)
+        note_offsets(offsets, folder)

@@ -19,10 +19,11 @@ from offermill.operators.rules import to_mart_types, with_rule_verdict
 from offermill.operators.suppliers import mark_new_suppliers
 from offermill.schemas import OFFER_KEY
 from offermill.session import side_by_side, task_count
-from offermill.sources.batch_files import read_batch_csv
+from offermill.sources.batch_files import read_batch_csv, read_offsets
 from offermill.sources.warehouse import (
     LOAD_ERRORS,
     MART,
+    OFFSETS,
     PICTURE_INDEX,
     STAGE,
     STAGED_BATCHES,
@@ -52,6 +53,7 @@ def replace_lists(warehouse: Warehouse, lists: PriceLists) -> None:
 
     Afterwards every sender has a registered partition, also a new one that got no rows.
     """
+    lists = PriceLists(checkpointed(lists.offers), lists.senders)
     emptied, _ = side_by_side(
         warehouse.spark,
         lambda: checkpointed(lists.emptied()),
@@ -65,11 +67,26 @@ def refresh_image_index(warehouse: Warehouse, mart: DataFrame | None = None) ->
     warehouse.overwrite(PICTURE_INDEX, live_images(warehouse.read(MART) if mart is None else mart))
 
 
-def extend_image_index(warehouse: Warehouse, offers: DataFrame) -> None:
-    """Add the offers' pictures that the index lacks, without reading the mart."""
-    shown = Lookup(live_images(offers))
-    listed = shown.join_to(warehouse.read(PICTURE_INDEX), ["image_name"], "left_semi")
-    warehouse.append(PICTURE_INDEX, shown.table.join(listed, "image_name", "left_anti"))
+def stored_offers(warehouse: Warehouse, suppliers: Lookup) -> DataFrame:
+    """The mart's rows of these suppliers."""
+    mart = warehouse.read(MART)
+    if suppliers.n_rows > _MAX_NAMED_SUPPLIERS:
+        return suppliers.join_to(mart, ["supplier_id"], "left_semi")
+    ids = ", ".join(f"{row.supplier_id}L" for row in suppliers.table.collect())
+    return mart.where(f"supplier_id IN ({ids or 'NULL'})")
+
+
+def require_batch_order(warehouse: Warehouse, offsets: DataFrame) -> None:
+    """Refuse a late batch or the rest of a committed one, which would wipe newer offers."""
+    newest = warehouse.partition_values(OFFSETS).sort("batch_id", ascending=False).first()
+    if newest is None:
+        return
+    earliest = offsets.selectExpr("min(batch_id)").first()[0]
+    if earliest is not None and earliest <= newest.batch_id:
+        # The one overlap that is in order is the last read coming again unchanged.
+        committed = warehouse.read(OFFSETS).where(f"batch_id >= {earliest}")
+        if not committed.selectExpr(*offsets.columns).subtract(offsets).isEmpty():
+            raise ValueError(f"batch {earliest} came after batch {newest.batch_id} was loaded")
 
 
 def register_suppliers(
@@ -101,12 +118,7 @@ def merge_items(warehouse: Warehouse, staged: DataFrame) -> None:
     suppliers = Lookup(staged.select("supplier_id").distinct())
     if suppliers.n_rows == 0:
         return
-    mart = warehouse.read(MART)
-    if suppliers.n_rows <= _MAX_NAMED_SUPPLIERS:
-        ids = ", ".join(f"{row.supplier_id}L" for row in suppliers.table.collect())
-        touched = mart.where(f"supplier_id IN ({ids})")
-    else:
-        touched = suppliers.join_to(mart, ["supplier_id"], "left_semi")
+    touched = stored_offers(warehouse, suppliers)
     # The kept rows exist nowhere else, so they are saved before their partitions are replaced.
     merged = upsert_items(touched, staged).selectExpr("*", "monotonically_increasing_id() AS id")
     write_partitions(warehouse, checkpointed(merged), spread_by=["id"])
@@ -114,7 +126,19 @@ def merge_items(warehouse: Warehouse, staged: DataFrame) -> None:
 
 def log_malformed(warehouse: Warehouse, records: DataFrame) -> None:
     """Keep the raw text of the malformed ones among parsed batch records."""
-    warehouse.replace_partitions(LOAD_ERRORS, records.where("status = 'malformed'"), records)
+    malformed = records.where("status = 'malformed'")
+    if "file_name" in records.columns:
+        malformed = malformed.withColumnRenamed("line_no", "line_id")
+    else:
+        malformed = malformed.withColumn("file_name", F.lit(None))
+    warehouse.replace_partitions(LOAD_ERRORS, malformed, records)
+
+
+def salvage_batch_folder(warehouse: Warehouse, folder: str, line_end: str = "\n") -> DataFrame:
+    """All records of a folder of damaged CSV files, with the malformed lines logged."""
+    records = checkpointed(read_batch_csv(warehouse.spark, folder, line_end))
+    log_malformed(warehouse, records)
+    return records
 
 
 def load_batch_records(
@@ -144,6 +168,13 @@ def load_batch_records(
 
 
 def load_batch_folder(warehouse: Warehouse, folder: str, runs: DataFrame | None = None) -> None:
-    """`load_batch_records` for the CSV files in `<folder>/batch_id=<n>/`."""
+    """`load_batch_records` for the CSV files in `<folder>/batch_id=<n>/`.
+
+    If `consume_for_load` wrote the folder, the offsets that it noted there are committed last.
+    """
+    offsets = read_offsets(warehouse.spark, folder)
     records = read_batch_csv(warehouse.spark, folder)
-    load_batch_records(warehouse, records, runs, order=("file_name", *FILE_ORDER))
+    with warehouse.lease():
+        require_batch_order(warehouse, offsets)
+        load_batch_records(warehouse, records, runs, order=("file_name", "line_no"))
+        warehouse.overwrite(OFFSETS, offsets)

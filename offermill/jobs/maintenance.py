@@ -1,6 +1,5 @@
 """Looking after the picture folder, and the weekly report on idle suppliers."""
 
-from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -61,18 +60,17 @@ def clean_up_guarded(
 def clean_up_during_ingest(
     folder: PictureFolder,
     warehouse: Warehouse,
-    between_reads: AbstractContextManager | None = None,
     now: datetime | None = None,
     grace: timedelta = UPLOAD_GRACE,
 ) -> DataFrame:
     """A guarded clean-up that may overlap with ingest; returns each file's `outcome`.
 
-    The slow listing runs alongside ingest. Deciding and deleting happen while holding the ingest
-    job's `between_reads`, since a load could otherwise revive an old file just before it goes.
+    The slow listing runs alongside ingest. Deciding and deleting happen while holding the
+    warehouse's lease, since a load could otherwise revive an old file just before it goes.
     Names in the index are spared too: ingest would not upload them again.
     """
     files = folder.list_images()
-    with between_reads or nullcontext():
+    with warehouse.lease():
         plan = plan_guarded_cleanup(files, unnest_images(warehouse.read(MART)), now, grace)
         return carry_out(folder, spare_known(plan, warehouse.read(PICTURE_INDEX)))
 

@@ -9,6 +9,7 @@ from offermill.functions.clock import interval, utc_time
 from offermill.functions.sql import exprs
 from offermill.operators.distribution import Lookup
 from offermill.policy import UPLOAD_GRACE
+from offermill.workspace import checkpointed
 
 
 def unnest_images(offers: DataFrame, *columns: str) -> DataFrame:
@@ -60,16 +61,21 @@ def known_image_names(index: DataFrame) -> DataFrame:
     return names.where("image_name != ''")
 
 
-def new_image_names(offers: DataFrame, index: DataFrame) -> DataFrame:
-    """`image_name` and `first_batch_id` of the offers' pictures that the index does not know.
+def unknown_images(names: Lookup, index: DataFrame) -> DataFrame:
+    """The rows of `names` whose `image_name` the index does not know.
 
     The index is usually far larger than a batch, so it is filtered by the batch's names where it
     lies instead of being shuffled.
     """
+    known = names.join_to(known_image_names(index), ["image_name"], "left_semi")
+    return names.table.join(known, "image_name", "left_anti")
+
+
+def new_image_names(offers: DataFrame, index: DataFrame) -> DataFrame:
+    """`image_name` and `first_batch_id` of the offers' pictures that the index does not know."""
     first_batch = F.expr("min(batch_id) AS first_batch_id")
     sent = Lookup(unnest_images(offers, "batch_id").groupBy("image_name").agg(first_batch))
-    known = sent.join_to(known_image_names(index), ["image_name"], "left_semi")
-    return sent.table.join(known, "image_name", "left_anti")
+    return unknown_images(sent, index)
 
 
 def distinct_batch_images(accepted: DataFrame, only: Lookup | None = None) -> DataFrame:
@@ -86,8 +92,12 @@ def distinct_batch_images(accepted: DataFrame, only: Lookup | None = None) -> Da
 
 
 def new_images(accepted: DataFrame, index: DataFrame) -> DataFrame:
-    """The rows of `distinct_batch_images` that the index does not know, in one pass."""
-    return distinct_batch_images(accepted).join(known_image_names(index), "image_name", "left_anti")
+    """The rows of `distinct_batch_images` that the index does not know.
+
+    Names are settled first, so the bytes of known pictures are never shuffled.
+    """
+    accepted = checkpointed(accepted.select("batch_id", "image_paths", "pictures"))
+    return distinct_batch_images(accepted, only=Lookup(new_image_names(accepted, index)))
 
 
 def mark_listed(files: DataFrame, names: DataFrame, flag: str) -> DataFrame:
@@ -129,10 +139,13 @@ def spare_known(plan: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def cleanup_summary(outcomes: DataFrame) -> DataFrame:
-    """One row that counts what a clean-up found and what really happened."""
+    """One row that counts what a clean-up found, what it did, and the garbage that it left."""
+    is_left = "outcome IN ('deletable', 'failed')"
     return outcomes.selectExpr(
         "count(*) AS n_files",
         "count_if(outcome = 'deleted') AS n_deleted",
         "coalesce(sum(n_bytes) FILTER (WHERE outcome = 'deleted'), 0) AS bytes_freed",
         "count_if(outcome = 'failed') AS n_failed",
+        f"count_if({is_left}) AS n_left",
+        f"coalesce(sum(n_bytes) FILTER (WHERE {is_left}), 0) AS bytes_left",
     )

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from offermill.jobs.bootstrap import import_catalog, import_mart, import_pictures
-from offermill.jobs.consume import consume_to_batch_files
+from offermill.jobs.bootstrap import import_catalog, import_pictures
+from offermill.jobs.consume import consume_for_load
 from offermill.jobs.load import load_batch_folder
 from offermill.jobs.maintenance import clean_up_during_ingest
 from offermill.operators.catalog import flatten_offers
@@ -16,16 +16,15 @@ from offermill.operators.offsets import pending_messages
 from offermill.operators.pictures import known_image_names, live_images, mark_listed
 from offermill.operators.price_lists import FEED_ORDER, latest_lists
 from offermill.plans import SNAPSHOT_TIME
+from offermill.policy import POLL_SIZE, READ_SIZE
 from offermill.schemas import DELIVERY_KEY, OFFER_KEY
 from offermill.session import side_by_side
 from offermill.sources.picture_folder import PictureFolder
 from offermill.sources.snapshot import Snapshot
 from offermill.sources.warehouse import MART, Warehouse
-from offermill.streaming.ingest import Ingest
+from offermill.streaming.ingest import AuditedIngest, Ingest
 from offermill.workspace import checkpointed, new_folder
 
-_SHARD_DIGITS = 2
-
 
 class _StoppingIngest(Ingest):
     """Stops when pictures and offers are written and the offsets are about to advance."""
@@ -37,17 +36,29 @@ class _StoppingIngest(Ingest):
         raise InterruptedError("stopped on purpose between load and commit")
 
 
-def _ingest_job(snapshot: Snapshot, pictures: PictureFolder | None = None) -> Ingest:
+def _ingest_job(
+    snapshot: Snapshot, pictures: PictureFolder | None = None, job: type[Ingest] = Ingest, **options
+) -> Ingest:
     warehouse = Warehouse.fresh(snapshot.spark)
     import_catalog(warehouse, snapshot)
-    pictures = pictures or PictureFolder.create(snapshot.spark, _SHARD_DIGITS)
-    return Ingest(warehouse, pictures, snapshot.table("ingest_runs"))
+    pictures = pictures or PictureFolder.create(snapshot.spark)
+    return job(warehouse, pictures, snapshot.table("ingest_runs"), **options)
+
+
+def _drain(job: Ingest, snapshot: Snapshot, read_size: int = READ_SIZE) -> DataFrame:
+    return job.drain(lambda: snapshot.table("offer_feed"), read_size)
 
 
-def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_ingest(spark: SparkSession, data_dir: str, read_size: int = READ_SIZE) -> DataFrame:
     """Stream the whole feed into the snapshot's mart and return the offers it ends with."""
     snapshot = Snapshot(spark, data_dir)
-    return flatten_offers(_ingest_job(snapshot).catch_up(snapshot.messages(streaming=True)))
+    return flatten_offers(_drain(_ingest_job(snapshot), snapshot, read_size))
+
+
+def drain_feed_backlog(spark: SparkSession, data_dir: str, read_size: int = POLL_SIZE) -> DataFrame:
+    """Ingest the feed in small committed reads, and tell what each did to mart and index."""
+    snapshot = Snapshot(spark, data_dir)
+    return _drain(_ingest_job(snapshot, job=AuditedIngest), snapshot, read_size)
 
 
 def catalog_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,19 +67,18 @@ def catalog_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     This rehearses the worst moment for a crash. It returns the same offers as a run without one.
     """
     snapshot = Snapshot(spark, data_dir)
-    pending = pending_messages(snapshot.messages(streaming=True), snapshot.table("offset_commits"))
-    job = _ingest_job(snapshot)
-    first_attempt = _StoppingIngest(job.warehouse, job.pictures, job.runs)
+    first = _ingest_job(snapshot, job=_StoppingIngest, commits=snapshot.table("offset_commits"))
     try:
-        first_attempt.start(pending).awaitTermination()
+        _drain(first, snapshot)
     except StreamingQueryException:
-        if not first_attempt.has_stopped:
+        if not first.has_stopped:
             raise
-    return flatten_offers(job.catch_up(pending))
+    second = Ingest(first.warehouse, first.pictures, first.runs, commits=first.commits)
+    return flatten_offers(_drain(second, snapshot))
 
 
 def ingest_with_concurrent_cleanup(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, read_size: int = READ_SIZE
 ) -> DataFrame:
     """Run ingest and the clean-up at the same time, then account for every live picture.
 
@@ -77,11 +87,11 @@ def ingest_with_concurrent_cleanup(
     yet not stored afterwards, which no interleaving of the two jobs can bring about.
     """
     snapshot = Snapshot(spark, data_dir)
-    job = _ingest_job(snapshot, import_pictures(snapshot, _SHARD_DIGITS))
+    job = _ingest_job(snapshot, import_pictures(snapshot))
     mart, _ = side_by_side(
         spark,
-        lambda: job.catch_up(snapshot.messages(streaming=True)),
-        lambda: clean_up_during_ingest(job.pictures, job.warehouse, job.between_reads, now),
+        lambda: _drain(job, snapshot, read_size),
+        lambda: clean_up_during_ingest(job.pictures, job.warehouse, now),
     )
     familiar = known_image_names(snapshot.table("image_index")).union(
         live_images(snapshot.table("price_mart"))
@@ -98,18 +108,16 @@ def ingest_with_concurrent_cleanup(
 
 
 def ingest_via_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the feed into CSV files, then load those; the mart ends as after `catalog_ingest`.
+    """Consume the feed into CSV files and pictures, then load the files and commit the offsets.
 
-    This is the route for when consuming and loading run as separate tasks.
+    This is the route for when consuming and loading run as separate tasks. Mart, pictures, index,
+    quarantine, batch log and offsets all end as after `catalog_ingest`.
     """
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.fresh(spark)
-    folder = new_folder(spark, "batches")
-    side_by_side(
-        spark,
-        lambda: import_mart(warehouse, snapshot),
-        lambda: consume_to_batch_files(warehouse, snapshot.messages(), folder, in_feed_order=True),
-    )
-    load_batch_folder(warehouse, folder, snapshot.table("ingest_runs"))
+    folder, runs = new_folder(spark, "batches"), snapshot.table("ingest_runs")
+    import_catalog(warehouse, snapshot)
+    consume_for_load(warehouse, PictureFolder.create(spark), snapshot.messages(), folder, runs)
+    load_batch_folder(warehouse, folder, runs)
     return flatten_offers(warehouse.read(MART))
 
 

@@ -25,7 +25,7 @@ def weekly_maintenance(
         snapshot.table("price_mart"),
         new_folder(spark, "weekly-report"),
         now,
-    )
+    ).drop("n_left", "bytes_left")
 
 
 def delete_orphan_pictures(spark: SparkSession, data_dir: str) -> DataFrame:

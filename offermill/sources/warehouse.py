@@ -6,6 +6,7 @@ Jobs replace whole tables or whole partitions, so that repeating them after a fa
 import re
 import threading
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from offermill import schemas
 from offermill.functions.clock import format_seconds, idle_cutoff
 from offermill.session import no_rows, task_count
-from offermill.workspace import new_folder
+from offermill.sources.lease import lease
+from offermill.workspace import hadoop_path, new_folder
 
 DEFAULT_DATABASE = "offermill"
 _PARTITIONS_PER_STATEMENT = 1000
@@ -49,7 +51,7 @@ STAGED_BATCHES = Table("staged_batches", schemas.STAGED_BATCHES)
 MART = Table("mart", schemas.MART, "supplier_id")
 PICTURE_INDEX = Table("picture_index", schemas.PICTURE_INDEX)
 QUARANTINE = Table("quarantine", schemas.QUARANTINE, "batch_id")
-LOAD_ERRORS = Table("load_errors", schemas.BATCH_LINES, "batch_id")
+LOAD_ERRORS = Table("load_errors", schemas.LOAD_ERRORS, "batch_id")
 BATCH_LOG = Table("batch_log", schemas.BATCH_LOG, "batch_id")
 OFFSETS = Table("offsets", schemas.OFFSETS, "batch_id")
 IDLE_VIEW = "idle_view"
@@ -89,16 +91,26 @@ class Warehouse:
         """Drop and create the stage, the mart, the picture index and the idle view.
 
         The view compares with `now`, or without it with the time of each query. Files that this
-        catalog does not own are never dropped: finding some at a table's location is an error.
+        catalog does not own are never dropped: if there are some, nothing at all is changed.
         """
+        tables = (STAGE, MART, PICTURE_INDEX)
         with self._set_up:
+            if foreign := [table.name for table in tables if self._has_foreign_files(table)]:
+                raise FileExistsError(
+                    f"{self.location} holds {', '.join(foreign)} from an earlier run. The jobs use "
+                    "these as they are; to start empty, remove them or choose another folder."
+                )
             self.spark.sql(f"DROP VIEW IF EXISTS {self.database}.{IDLE_VIEW}")
-            for table in (STAGE, MART, PICTURE_INDEX):
+            for table in tables:
                 self._ready.discard(table)
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{table.name}")
                 self._create(table)
         self._create_idle_view(now)
 
+    def lease(self) -> AbstractContextManager:
+        """Hold this to change mart, index or pictures, or to see them at rest, from any process."""
+        return lease(self.spark, f"{self.location}/_lease")
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, also if another session or a stream wrote it last."""
         name = self._name(table)
@@ -147,6 +159,7 @@ class Warehouse:
 
     def drop_partitions(self, table: Table, values: DataFrame) -> None:
         """Discard the rows of these partitions."""
+        self._blank_if_attached(table, values)
         for specs in _partition_specs(table, values):
             self._drop(table, specs)
 
@@ -155,6 +168,7 @@ class Warehouse:
 
         An overwrite only touches the partitions that get rows, so this is its other half.
         """
+        self._blank_if_attached(table, values)
         for specs in _partition_specs(table, values):
             self._drop(table, specs)
             self._add(table, specs)
@@ -177,13 +191,32 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {' '.join(specs)}")
 
     def _drop(self, table: Table, specs: Sequence[str]) -> None:
-        name = self._name(table)
-        if self.spark.catalog.getTable(name).tableType != "MANAGED":
-            # An external table keeps a dropped partition's rows, and attaching would revive them.
-            nothing = no_rows(self.spark, table.schema).drop(table.partitioned_by)
-            for spec in specs:
-                self.spark.sql(f"INSERT OVERWRITE {name} {spec} TABLE {{rows}}", rows=nothing)
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
+        self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS {', '.join(specs)}")
+
+    def _blank_if_attached(self, table: Table, values: DataFrame) -> None:
+        """An external table keeps a dropped partition's rows, and attaching would revive them.
+
+        One write overwrites all these partitions, each with a file whose name makes readers skip
+        it.
+        """
+        name, column = self._name(table), table.partitioned_by
+        if self._is_managed(name):
+            return
+        facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+        location = facts.where("col_name = 'Location'").first().data_type
+        stored = self.partition_values(table).join(values, column, "left_semi")
+        markers = stored.selectExpr(column, "'' AS value").repartition(task_count(self.spark))
+        options = self._options | {"mapreduce.output.basename": "_emptied"}
+        markers.write.options(**options).partitionBy(column).mode("overwrite").text(location)
+
+    def _is_managed(self, name: str) -> bool:
+        catalog = self.spark.catalog
+        return catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED"
+
+    def _has_foreign_files(self, table: Table) -> bool:
+        filesystem, path = hadoop_path(self.spark, f"{self.location}/{table.name}")
+        has_files = filesystem.exists(path) and filesystem.listStatusIterator(path).hasNext()
+        return has_files and not self._is_managed(f"{self.database}.{table.name}")
 
     def _name(self, table: Table) -> str:
         """The table's full name, once it is fit for use."""

@@ -2,27 +2,26 @@
 
 from pyspark.sql import DataFrame
 
-from offermill.jobs.load import extend_image_index, refresh_image_index, replace_lists
-from offermill.operators.batch_log import batch_metrics
-from offermill.operators.distribution import Lookup
-from offermill.operators.messages import drop_sound_payloads, screen_messages, split_rejects
-from offermill.operators.offsets import next_offsets
-from offermill.operators.pictures import distinct_batch_images, new_image_names, unnest_images
-from offermill.operators.price_lists import FEED_ORDER, PriceLists, latest_lists
+from offermill.jobs.intake import Intake
+from offermill.jobs.load import replace_lists, require_batch_order
+from offermill.jobs.picture_index import IndexChange, ReferenceCounts
+from offermill.operators.messages import drop_sound_payloads, screen_messages
+from offermill.operators.offsets import next_offsets, pending_messages
+from offermill.operators.picture_history import changed_counts
 from offermill.policy import MAX_PICTURES_PER_OFFER
 from offermill.session import side_by_side
 from offermill.sources.picture_folder import PictureFolder
-from offermill.sources.warehouse import (
-    BATCH_LOG,
-    MART,
-    OFFSETS,
-    PICTURE_INDEX,
-    QUARANTINE,
-    Warehouse,
-)
+from offermill.sources.warehouse import MART, OFFSETS, PICTURE_INDEX, Table, Warehouse
 from offermill.streaming.job import StreamJob, with_batch_id
 from offermill.workspace import checkpointed, scratch_table
 
+READ_LOG = Table(
+    "read_log",
+    """first_batch_id BIGINT, last_batch_id BIGINT, n_messages BIGINT, n_offers BIGINT,
+    n_indexed BIGINT, n_added BIGINT, n_removed BIGINT, index_written BOOLEAN, read_no BIGINT""",
+    "read_no",
+)
+
 
 class Ingest(StreamJob):
     """Keeps the mart, the picture folder and the picture index in step with the feed.
@@ -30,9 +29,9 @@ class Ingest(StreamJob):
     Batches must arrive whole and in order. A read with several of them is applied in one go, with
     the result of applying them one by one. Messages without a `batch_id`, as from Kafka, form one
     batch per read. `runs` gives each batch's start time; without it loads are stamped as they run.
+    `commits` is the commit log of an earlier consumer, whose messages are then passed over.
 
-    Rebuilding the picture index reads the whole mart. For a large mart raise `rebuild_index_every`:
-    the reads in between then only add their own pictures, and released ones stay listed longer.
+    Only the first read after a start looks at the whole mart. Later ones read their senders' lists.
     """
 
     name = "ingest"
@@ -43,23 +42,34 @@ class Ingest(StreamJob):
         pictures: PictureFolder,
         runs: DataFrame | None = None,
         max_pictures: int = MAX_PICTURES_PER_OFFER,
-        rebuild_index_every: int = 1,
+        commits: DataFrame | None = None,
     ):
         super().__init__(warehouse)
         self.pictures = pictures
         self.runs = runs
         self.max_pictures = max_pictures
-        self.rebuild_index_every = rebuild_index_every
+        self.commits = commits
+        self._counts: ReferenceCounts | None = None
+
+    def on_start(self) -> None:
+        """Another job may have changed the mart while this one was stopped."""
+        self._counts = None
 
     def store(self, rows: DataFrame, read_no: int) -> None:
         """Process raw messages, parsing each once; also usable on a plain DataFrame."""
+        if self.commits is not None:
+            rows = pending_messages(rows, self.commits)
         screened = screen_messages(with_batch_id(rows, read_no), self.max_pictures)
         with scratch_table(drop_sound_payloads(screened)) as messages:
             offsets = checkpointed(next_offsets(messages))
             if not offsets.isEmpty():
-                self._check_order(offsets)
-                self._apply(messages, read_no, is_second_attempt=self._is_logged(offsets))
-                self.commit(offsets)
+                with self.warehouse.lease():
+                    require_batch_order(self.warehouse, offsets)
+                    self._apply(messages, offsets, read_no)
+                    self.commit(offsets)
+
+    def on_loaded(self, offsets: DataFrame, change: IndexChange | None, read_no: int) -> None:
+        """Called when a read's offers are stored and the index is about to get `change`, if any."""
 
     def commit(self, offsets: DataFrame) -> None:
         """Record where the loaded batches leave each partition."""
@@ -69,64 +79,55 @@ class Ingest(StreamJob):
         """The mart."""
         return self.warehouse.read(MART)
 
-    def _apply(self, screened: DataFrame, read_no: int, is_second_attempt: bool) -> None:
+    def _apply(self, screened: DataFrame, offsets: DataFrame, read_no: int) -> None:
         """Pictures, batch log, mart, index: in this order a failure at any point does no harm."""
-        accepted, rejected = split_rejects(screened)
-        lists, new_names, _ = side_by_side(
-            self.spark,
-            lambda: latest_lists(accepted, self.runs, FEED_ORDER),
-            lambda: Lookup(new_image_names(accepted, self.warehouse.read(PICTURE_INDEX))),
-            lambda: self.warehouse.replace_partitions(QUARANTINE, rejected, screened),
-        )
-        if is_second_attempt:
-            self._store_pictures(accepted, _still_needed(new_names, lists))
-        else:
-            partitions = self.warehouse.partition_values(MART)
-            log_rows, _ = side_by_side(
+        # A read that fails leaves no counts behind, so its next attempt counts anew.
+        counts, self._counts = self._counts, None
+        intake = Intake(self.warehouse, screened, self.runs, counts)
+        if intake.lists.senders.n_rows:
+            change, _ = side_by_side(
                 self.spark,
-                lambda: checkpointed(batch_metrics(screened, new_names.table, partitions)),
-                lambda: self._store_pictures(accepted, new_names),
+                lambda: intake.counts.update(changed_counts(intake.history)),
+                lambda: intake.store(self.pictures),
             )
-            self.warehouse.overwrite(BATCH_LOG, log_rows)
-        if lists.senders.n_rows:
-            self._load(lists, read_no)
-
-    def _check_order(self, offsets: DataFrame) -> None:
-        """Refuse a late batch or the rest of a committed one, which would wipe newer offers."""
-        newest = self.warehouse.partition_values(OFFSETS).sort("batch_id", ascending=False).first()
-        if newest is None:
-            return
-        earliest = offsets.selectExpr("min(batch_id)").first()[0]
-        if earliest <= newest.batch_id:
-            # The one overlap that is in order is the last read coming again unchanged.
-            committed = self.warehouse.read(OFFSETS).where(f"batch_id >= {earliest}")
-            if not committed.selectExpr(*offsets.columns).subtract(offsets).isEmpty():
-                raise ValueError(f"batch {earliest} came after batch {newest.batch_id} was loaded")
-
-    def _is_logged(self, batches: DataFrame) -> bool:
-        """Whether an earlier attempt got as far as logging all these batches.
-
-        Its counters then stand, since after its load nothing would look new any more.
-        """
-        logged = self.warehouse.partition_values(BATCH_LOG)
-        return not logged.isEmpty() and batches.join(logged, "batch_id", "left_anti").isEmpty()
-
-    def _store_pictures(self, accepted: DataFrame, names: Lookup) -> None:
-        if names.n_rows:
-            self.pictures.write_images(distinct_batch_images(accepted, only=names))
-
-    def _load(self, lists: PriceLists, read_no: int) -> None:
-        replace_lists(self.warehouse, lists)
-        if read_no % self.rebuild_index_every == 0:
-            refresh_image_index(self.warehouse)
+            replace_lists(self.warehouse, intake.lists)
+            self.on_loaded(offsets, change, read_no)
+            intake.counts.write_index(change)
         else:
-            extend_image_index(self.warehouse, lists.offers)
+            intake.store(self.pictures)
+            self.on_loaded(offsets, None, read_no)
+        self._counts = intake.counts
 
 
-def _still_needed(new_names: Lookup, lists: PriceLists) -> Lookup:
-    """What a second attempt uploads: only the unknown pictures that an offer is about to show.
+class AuditedIngest(Ingest):
+    """`Ingest` that also logs, for each read, its batches and the size of mart and index after it.
 
-    The first attempt may have rebuilt the index, and the names that this dropped are not new.
+    Both are counted from the stored files' footers.
     """
-    shown = unnest_images(lists.offers).distinct()
-    return Lookup(new_names.table.join(shown, "image_name", "left_semi"))
+
+    def on_loaded(self, offsets: DataFrame, change: IndexChange | None, read_no: int) -> None:
+        # An earlier attempt's row stands, since a second one finds the index changed already.
+        if not self.warehouse.partition_values(READ_LOG).where(f"read_no = {read_no:d}").isEmpty():
+            return
+        n_added, n_removed = (change.n_added, change.n_removed) if change else (0, 0)
+        n_offers, n_indexed = side_by_side(
+            self.spark,
+            self.warehouse.read(MART).count,
+            self.warehouse.read(PICTURE_INDEX).dropna().count,
+        )
+        row = offsets.selectExpr(
+            "min(batch_id) AS first_batch_id",
+            "max(batch_id) AS last_batch_id",
+            "sum(n_messages) AS n_messages",
+            f"{n_offers}L AS n_offers",
+            f"{n_indexed + n_added - n_removed}L AS n_indexed",
+            f"{n_added}L AS n_added",
+            f"{n_removed}L AS n_removed",
+            f"{n_added + n_removed} > 0 AS index_written",
+        )
+        self.append(READ_LOG, row, read_no)
+
+    def result(self) -> DataFrame:
+        """The log of reads, numbered from 1."""
+        log = self.warehouse.read(READ_LOG)
+        return log.selectExpr("read_no + 1 AS read_no", "* EXCEPT (read_no)")

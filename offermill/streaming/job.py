@@ -2,15 +2,20 @@
 
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from offermill.operators.distribution import spread
+from offermill.policy import READ_SIZE
+from offermill.sources.backlog import Backlog
 from offermill.sources.warehouse import Table, Warehouse
 
 # PySpark sets up its callbacks at the first `foreachBatch`, which is not safe from two threads.
 _STARTING = threading.Lock()
+_PLANNING_SECONDS = 30
 
 
 def with_batch_id(messages: DataFrame, batch_id: int | None) -> DataFrame:
@@ -33,8 +38,9 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.between_reads = threading.Lock()
-        """Hold this to keep the job from storing a read, and to see its tables at rest."""
+
+    def on_start(self) -> None:
+        """Called each time before the stream starts or resumes."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan; stateful operators belong here."""
@@ -50,21 +56,29 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: `every` so often, or else once through what has arrived."""
-
-        def on_read(rows: DataFrame, read_no: int) -> None:
-            with self.between_reads:
-                self.store(rows, read_no)
-
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.prepare(stream)
-            .writeStream.queryName(f"{self.warehouse.database}.{self.name}")
-            .outputMode("update")
-            .option("checkpointLocation", f"{self.warehouse.location}/_checkpoints/{self.name}")
-            .trigger(**trigger)
+        return self._start(self.prepare(stream), self.store, self.name, every)
+
+    def drain(
+        self, table: Callable[[], DataFrame], max_rows: int = READ_SIZE, every: str | None = None
+    ) -> DataFrame:
+        """Work off a table of batches in bounded reads, committing each before the next.
+
+        See `Backlog` for the arguments. With `every` this goes on to follow the table; otherwise it
+        returns the `result`. It suits jobs that keep their state in tables, and skips `prepare`.
+        """
+        name = f"{self.name}_backlog"
+        backlog = Backlog(self.spark, table, f"{self.warehouse.location}/_reads/{name}", max_rows)
+        backlog.plan()
+        query = self._start(
+            backlog.stream(), lambda _, n: self.store(spread(backlog.rows(n)), n), name, every
         )
-        with _STARTING:
-            return writer.foreachBatch(on_read).start()
+        try:
+            while not query.awaitTermination(_PLANNING_SECONDS):
+                if every:
+                    backlog.plan()
+        finally:
+            query.stop()
+        return self.result()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in everything that has arrived, stop, and return the `result`."""
@@ -74,3 +88,17 @@ class StreamJob(ABC):
     def append(self, table: Table, rows: DataFrame, read_no: int) -> None:
         """Add a read's rows to a table partitioned by `read_no`, replacing an earlier attempt's."""
         self.warehouse.overwrite(table, rows.selectExpr("*", f"{read_no:d}L AS read_no"))
+
+    def _start(
+        self, stream: DataFrame, store: Callable, name: str, every: str | None
+    ) -> StreamingQuery:
+        self.on_start()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = (
+            stream.writeStream.queryName(f"{self.warehouse.database}.{name}")
+            .outputMode("update")
+            .option("checkpointLocation", f"{self.warehouse.location}/_checkpoints/{name}")
+            .trigger(**trigger)
+        )
+        with _STARTING:
+            return writer.foreachBatch(store).start()

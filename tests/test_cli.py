@@ -1,7 +1,7 @@
 """The commands, in the order in which an installation would use them."""
 
 from offermill.cli import main
-from offermill.sources.warehouse import MART, Warehouse
+from offermill.sources.warehouse import MART, OFFSETS, Warehouse
 from tests.builders import NOON, listed, name_of, offer
 from tests.snapshots import write_snapshot
 
@@ -18,18 +18,21 @@ def test_publish_ingest_load_and_weekly_report(spark, tmp_path):
     main(["init", *warehouse], spark)
     main(["publish", *snapshot, *feed], spark)
     main(["ingest", *warehouse, *pictures, *feed], spark)
+    main(["publish", *snapshot, *feed], spark)
+    main(["consume", *warehouse, *pictures, *feed, str(tmp_path / "csv")], spark)
     main(["load", *warehouse, str(tmp_path / "csv")], spark)
     main(["reindex", *warehouse], spark)
     reports = ["--reports", str(tmp_path / "reports")]
     main(["weekly", *warehouse, *pictures, *reports, "--trust-index"], spark)
 
-    mart = Warehouse(spark, warehouse[1], warehouse[3]).read(MART)
-    assert listed(mart, "supplier_id", "item_uid") == [(1, "c"), (2, "b")]
+    tables = Warehouse(spark, warehouse[1], warehouse[3])
+    assert listed(tables.read(MART), "supplier_id", "item_uid") == [(1, "c"), (2, "b")]
+    assert listed(tables.partition_values(OFFSETS)) == [(1,), (2,)]
     for command, n_rows in ((["report", "summary"], 7), (["monitor", "upload_sessions", *feed], 2)):
         output = str(tmp_path / command[0])
         main([*command, *warehouse, "--output", output], spark)
         assert spark.read.parquet(output).count() == n_rows
-    stored = tmp_path / "pictures" / name_of(b"a")
+    (stored,) = (tmp_path / "pictures").glob(f"??/{name_of(b'a')}")
     assert listed(spark.read.text(str(tmp_path / "reports" / "deletable"))) == [(str(stored),)]
     assert stored.read_bytes() == b"a"
 

@@ -18,6 +18,9 @@ from offermill.operators.distribution import (
     skew_join,
     tiled_pairs,
 )
+from offermill.operators.messages import accepted_messages
+from offermill.operators.pictures import distinct_batch_images, new_images, unnest_images
+from offermill.sources.snapshot import Snapshot
 from offermill.workspace import shared_folder
 from tests.builders import bag, listed, mart_of, offer
 from tests.snapshots import duckdb_over
@@ -156,11 +159,30 @@ def test_plans_give_the_same_rows_when_nothing_fits_a_broadcast(spark, snapshots
 def test_filters_do_not_repeat_the_parsing(spark, snapshots, configure, plan_of, name):
     configure({"spark.sql.debug.maxToStringFields": "1000"})
     plan = plan_of(available_plans()[name](spark, snapshots["small"]))
-    # One decoding step has two branches: for plain Base64 and for the rest.
-    assert [plan.count(step) for step in ("parseJson", "unbase64", "md5")] == [1, 2, 1]
+    assert decodes_once(plan)
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def decodes_once(plan):
+    # One decoding step has two branches: for plain Base64 and for the rest.
+    return [plan.count(step) for step in ("from_json(ArrayType", "unbase64", "md5")] == [1, 2, 1]
+
+
+def test_listing_pictures_does_not_repeat_the_decoding(spark, snapshots, configure, plan_of):
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    accepted = accepted_messages(Snapshot(spark, snapshots["small"]).messages())
+    assert decodes_once(plan_of(distinct_batch_images(accepted)))
+    assert decodes_once(plan_of(unnest_images(accepted, "supplier_id", "batch_id")))
+
+
+def test_known_pictures_go_before_their_bytes_are_grouped(spark, snapshots, configure, plan_of):
+    configure(AS_IF_LARGE)
+    snapshot = Snapshot(spark, snapshots["small"])
+    accepted = accepted_messages(snapshot.messages())
+    plan = plan_of(new_images(accepted, snapshot.table("image_index")))
+    assert plan.rindex("first(content") < plan.index("LeftSemi")
+
+
 def test_offset_reports_leave_payloads_unread(spark, snapshots, plan_of):
     for name in ("offset_gaps", "consumer_lag"):
         assert "payload" not in plan_of(available_plans()[name](spark, snapshots["small"]))

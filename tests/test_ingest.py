@@ -1,15 +1,22 @@
 """The ingest job: its effects, its recovery from failures, and its overlap with the clean-up."""
 
+import os
 import threading
+import time
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from offermill.jobs.load import write_partitions
+from offermill.jobs.consume import consume_for_load
+from offermill.jobs.load import load_batch_folder, write_partitions
 from offermill.jobs.maintenance import clean_up_during_ingest
 from offermill.schemas import MART_COLUMNS, PICTURE_FILES, RUNS
+from offermill.session import side_by_side
 from offermill.sources.feed import FolderFeed
+from offermill.sources.lease import lease
 from offermill.sources.picture_folder import PictureFolder
 from offermill.sources.warehouse import (
     BATCH_LOG,
@@ -19,7 +26,7 @@ from offermill.sources.warehouse import (
     QUARANTINE,
     Warehouse,
 )
-from offermill.streaming.ingest import Ingest
+from offermill.streaming.ingest import AuditedIngest, Ingest
 from tests.builders import (
     NOON,
     batch,
@@ -49,13 +56,13 @@ BATCHES = [
 ]
 
 
-def new_job(spark, **options):
+def new_job(spark, job=Ingest):
     warehouse = Warehouse.fresh(spark)
     stored = [offer(2, "old", [name_of(b"2")]), offer(3, "kept", [name_of(b"3")])]
     write_partitions(warehouse, mart_of(spark, stored))
     warehouse.overwrite(PICTURE_INDEX, names_of(spark, [name_of(b"2"), name_of(b"stale")]))
     runs = spark.createDataFrame([(n, NOON + timedelta(days=n)) for n in (1, 2, 3)], RUNS)
-    return Ingest(warehouse, PictureFolder.create(spark), runs, **options)
+    return job(warehouse, PictureFolder.create(spark), runs)
 
 
 def state_of(job):
@@ -186,26 +193,98 @@ def test_empty_and_useless_reads_leave_the_mart_alone(spark):
     assert after["offsets"] == [(3, 301)]
 
 
-def test_unbatched_messages_between_index_rebuilds(spark):
-    job = new_job(spark, rebuild_index_every=10)
+def test_messages_without_a_batch_id_form_one_batch(spark):
+    job = new_job(spark)
     job.store(feed_of(spark, batch(7, sends(2, "new", b"n", b"stale"))).drop("batch_id"), 1)
     state = state_of(job)
-    assert state["index"] == named(b"2", b"stale", b"n")
+    assert state["index"] == named(b"3", b"stale", b"n")
     assert state["offsets"] == [(1, 701)]
 
 
+def test_a_backlog_drains_in_bounded_reads_that_do_not_show_in_the_result(spark, tmp_path):
+    # Picture a is dropped and returns, a stale index name comes late, and run 2 brings nothing.
+    feed = FolderFeed(spark, str(tmp_path / "a feed"))
+    too_large = batch(3, *[sends(1, "b", b"b")] * 3)
+    feed.deliver(feed_of(spark, batch(1, sends(1, "a", b"a")) + too_large))
+    feed.deliver(feed_of(spark, batch(4, sends(1, "a", b"a", b"stale")) + batch(5, b"")))
+    whole, cut = new_job(spark), new_job(spark, AuditedIngest)
+    whole.drain(feed.read)
+    assert listed(cut.drain(feed.read, max_rows=2)) == [
+        (1, 1, 1, 1, 3, 3, 2, 1, True),
+        (2, 3, 3, 3, 3, 3, 1, 1, True),
+        (3, 4, 5, 2, 3, 4, 2, 1, True),
+    ]
+    state = state_of(cut)
+    assert state == state_of(whole)
+    assert state["files"] == named(b"a", b"b", b"stale")
+    assert [row[-2:] for row in state["log"]] == [
+        (1, "load"),
+        (0, "skip"),
+        (1, "load"),
+        (2, "load"),
+        (0, "commit_only"),
+    ]
+    feed.deliver(feed_of(spark, batch(2, sends(1, "late"))))
+    with pytest.raises(ValueError, match="after batch 5"):
+        cut.drain(feed.read)
+
+
+def test_later_reads_need_neither_other_suppliers_nor_an_index_write(spark):
+    job = new_job(spark)
+    job.store(feed_of(spark, batch(1, sends(1, "a", b"a", b"3"))), 0)
+    index_files = job.warehouse.read(PICTURE_INDEX).inputFiles()
+    for file in Path(urlsplit(job.warehouse.location).path).glob("mart/supplier_id=3/*.parquet"):
+        file.write_bytes(b"made-up damage, which any read of this partition would run into")
+    job.store(feed_of(spark, batch(2, sends(1, "b", b"a"))), 1)
+    index = job.warehouse.read(PICTURE_INDEX)
+    assert (listed(index), index.inputFiles()) == (named(b"2", b"3", b"a"), index_files)
+
+
+def test_consuming_and_loading_apart_ends_like_ingest(spark, everything, clean_run, tmp_path):
+    job = new_job(spark)
+    for _ in range(2):
+        consume_for_load(job.warehouse, job.pictures, everything, str(tmp_path), job.runs)
+    assert job.warehouse.read(OFFSETS).isEmpty()
+    load_batch_folder(job.warehouse, str(tmp_path), job.runs)
+    assert state_of(job) == clean_run
+
+
+def test_jobs_take_turns_and_a_dead_holder_lapses(spark, tmp_path):
+    (tmp_path / "holding-0-dead").touch()
+    os.utime(tmp_path / "holding-0-dead", (0, 0))
+    events = []
+
+    def work():
+        for _ in range(2):
+            with lease(spark, str(tmp_path)):
+                events.append("in")
+                time.sleep(0.1)
+                events.append("out")
+
+    side_by_side(spark, work, work, work)
+    assert events == ["in", "out"] * 6
+
+
 def test_cleanup_waits_for_a_load_that_revives_an_old_file(spark, monkeypatch):
     job, long_ago = new_job(spark), datetime(2020, 1, 1)
     files = [(name_of(content), content, long_ago) for content in (b"revived", b"junk", b"3")]
     job.pictures.write_images(spark.createDataFrame(files, PICTURE_FILES), "modified_at")
-    old_listing = job.pictures.list_images()
+    old_listing, write_images = job.pictures.list_images(), job.pictures.write_images
+    # Another database name stands for another process, which shares only the folders.
+    elsewhere = Warehouse(spark, job.warehouse.location, f"{job.warehouse.database}_cleanup")
+    cleanup = threading.Thread(target=clean_up_during_ingest, args=(job.pictures, elsewhere))
+
+    def write_and_start_the_cleanup(images):
+        write_images(images)
+        cleanup.start()
+        cleanup.join(timeout=5)
+
     with monkeypatch.context() as patch:
         patch.setattr(job.pictures, "list_images", lambda: old_listing)
-        arguments = (job.pictures, job.warehouse, job.between_reads)
-        cleanup = threading.Thread(target=clean_up_during_ingest, args=arguments)
-        with job.between_reads:
-            cleanup.start()
-            job.store(feed_of(spark, batch(1, sends(1, "a", b"revived"))), 0)
+        patch.setattr(job.pictures, "write_images", write_and_start_the_cleanup)
+        job.store(feed_of(spark, batch(1, sends(2, "b"))), 0)
+        job.store(feed_of(spark, batch(2, sends(1, "a", b"revived"))), 1)
+        job.store(feed_of(spark, batch(3, sends(2, "c"))), 2)
         cleanup.join()
     assert state_of(job)["files"] == named(b"revived", b"3")
 
@@ -214,5 +293,5 @@ def test_cleanup_spares_what_ingest_would_not_upload_again(spark):
     job = new_job(spark)
     files = [(name_of(content), content, datetime(2020, 1, 1)) for content in (b"stale", b"junk")]
     job.pictures.write_images(spark.createDataFrame(files, PICTURE_FILES), "modified_at")
-    clean_up_during_ingest(job.pictures, job.warehouse, job.between_reads)
+    clean_up_during_ingest(job.pictures, job.warehouse)
     assert listed(job.pictures.list_images(), "image_name") == named(b"stale")

@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import PythonException
 
+from offermill import workspace
 from offermill.jobs import maintenance
 from offermill.schemas import PICTURE_FILES
 from offermill.sources.filesystem import MountedFiles, NamedFiles
-from offermill.sources.picture_folder import PictureFolder
+from offermill.sources.picture_folder import SHARD_DIGITS, PictureFolder
 from tests.builders import NOON, listed, mart_of, names_of, offer
 
 TICK = timedelta(microseconds=1)
@@ -23,14 +23,14 @@ FILES = [
 ]
 
 
-def filled(spark, shard_digits=0):
+def filled(spark, shard_digits=SHARD_DIGITS):
     folder = PictureFolder.create(spark, shard_digits)
     folder.write_images(spark.createDataFrame(FILES, PICTURE_FILES), "modified_at")
     return folder
 
 
 def on_disk(folder):
-    paths = Path(folder.location).rglob("*")
+    paths = Path(folder.location).glob("*/*")
     return {path.name: path.read_bytes() for path in paths if path.is_file()}
 
 
@@ -48,6 +48,30 @@ def test_files_are_listed_as_written(spark, shard_digits):
     assert all(Path(path).is_file() for (path,) in folder.paths(files).collect())
 
 
+def test_a_store_remembers_its_layout_and_a_foreign_one_is_flat(spark, tmp_path):
+    location = filled(spark, shard_digits=1).location
+    assert PictureFolder(spark, location).list_images().count() == len(FILES)
+    with pytest.raises(ValueError, match="shard_digits=1"):
+        PictureFolder(spark, location, shard_digits=3)
+    (tmp_path / "a.png").touch()
+    assert listed(PictureFolder(spark, str(tmp_path)).list_images(), "image_name") == [("a.png",)]
+
+
+def test_locations_are_resolved_as_spark_resolves_them(spark, tmp_path, monkeypatch):
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.store.link./media", tmp_path.as_uri())
+    settings.set("fs.defaultFS", "viewfs://store")
+    try:
+        for location in ("/media/products", "viewfs:/media/products"):
+            assert PictureFolder(spark, location).location == "viewfs://store/media/products"
+    finally:
+        settings.set("fs.defaultFS", "file:///")
+    monkeypatch.setattr(workspace, "is_local", lambda session: False)
+    with pytest.raises(ValueError, match="on a local disk"):
+        PictureFolder(spark, str(tmp_path))
+    assert PictureFolder(spark, tmp_path.as_uri()).location == str(tmp_path)
+
+
 @pytest.mark.parametrize("access", [MountedFiles, NamedFiles])
 def test_file_actions_can_be_repeated(tmp_path, access):
     files = access(str(tmp_path / "pictures")).make_folder()
@@ -129,8 +153,8 @@ def test_a_folder_made_by_someone_else_only_gets_a_list(spark, tmp_path):
     folder = PictureFolder(spark, filled(spark).location)
     index = names_of(spark, ["live.png", ".hidden", "копия 1.gz"])
     summary = maintenance.run_weekly(folder, index, mart_of(spark, []), str(tmp_path), NOON)
-    assert listed(summary) == [(4, 0, 0, 0, 0)]
-    assert report(tmp_path / "deletable") == [f"{folder.location}/_fresh"]
+    assert listed(summary) == [(4, 0, 0, 0, 1, 1, 0)]
+    assert report(tmp_path / "deletable") == [*map(str, Path(folder.location).glob("*/_fresh"))]
     assert report(tmp_path / "idle_suppliers") == ["No idle suppliers"]
     with pytest.raises(PermissionError):
         folder.delete_images(index)
@@ -145,7 +169,7 @@ def test_idle_report_is_written_even_if_the_cleanup_fails(spark, tmp_path):
     ]
     a_week_on = (NOON + timedelta(days=7)).replace(tzinfo=timezone(timedelta(hours=3)))
     missing, mart = PictureFolder(spark, str(tmp_path / "missing")), mart_of(spark, offers)
-    with pytest.raises(PythonException, match="FileNotFoundError"):
+    with pytest.raises(FileNotFoundError):
         maintenance.run_weekly(missing, names_of(spark, []), mart, str(tmp_path), a_week_on)
     assert report(tmp_path / "idle_suppliers") == [
         "ID: 2 (Acme). Last load: 2026-03-09 11:59:59<br>"

@@ -3,7 +3,6 @@
 from datetime import UTC, datetime, timedelta
 
 import pytest
-from pyspark.errors import PySparkException
 
 from offermill.jobs import load
 from offermill.jobs.consume import quarantine
@@ -100,11 +99,26 @@ def test_a_catalog_that_forgot_the_tables_attaches_them(spark, stocked, sent, ru
     reopened = Warehouse(spark, stocked.location, f"{stocked.database}_again")
     load.replace_lists(reopened, latest_lists(sent, runs, FILE_ORDER))
     assert listed(reopened.partition_values(MART)) == [(1,), (2,), (3,), (4,), (9,)]
-    with pytest.raises(PySparkException, match="LOCATION_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError, match="holds mart from an earlier run"):
         reopened.create_tables()
+    assert [table.name for table in spark.catalog.listTables(reopened.database)] == ["mart"]
     assert listed(reopened.read(MART), "item_uid") == [("b",), ("d",), ("d",)]
 
 
+def test_emptying_an_attached_mart_does_not_take_a_job_per_supplier(spark, warehouse):
+    offers = mart_of(spark, [offer(supplier) for supplier in range(61)])
+    load.write_partitions(warehouse, offers)
+    attached = Warehouse(spark, warehouse.location, f"{warehouse.database}_second")
+    attached.read(MART)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "emptying")
+    attached.clear_partitions(MART, offers.where("supplier_id > 0"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("emptying")) < 15
+    reopened = Warehouse(spark, warehouse.location, f"{warehouse.database}_third")
+    assert listed(reopened.read(MART), "supplier_id") == [(0,)]
+    assert reopened.partition_values(MART).count() == 61
+
+
 def test_known_tables_are_reused_unless_a_write_would_wipe_them(spark, stocked):
     again = Warehouse(spark, stocked.location, stocked.database)
     assert again.read(MART).count() == len(STORED)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermill.functions.sql import exprs
-from offermill.operators.distribution import Lookup, skew_join
+from offermill.functions.sql import exprs, set_fingerprint
+from offermill.operators.distribution import Lookup, number_rows, skew_join
 from offermill.operators.picture_pools import pool_members
 from offermill.operators.pictures import unnest_images
 from offermill.workspace import checkpointed
@@ -61,12 +61,19 @@ def centrality(mart: DataFrame, n_steps: int = 20, damping: float = 0.85) -> Dat
 def _neighbour_counts(members: DataFrame) -> DataFrame:
     """`n_neighbours` for each supplier in shared pools, without listing pairs of suppliers.
 
-    A supplier's largest pool counts by its size. Only its other pools are expanded, as bit sets
-    of 64 suppliers a word, to find who is in them but not in the largest.
+    Suppliers in exactly the same pools have as many neighbours, so one is counted for all. Its
+    largest pool counts by its size. Only its other pools are expanded, as bit sets over densely
+    numbered suppliers, to find who is in them but not in the largest.
     """
-    words = members.groupBy("pool", F.expr("shiftright(supplier_id, 6) AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(supplier_id & 63))) AS bits")
+    profiles = members.groupBy("supplier_id").agg(F.expr(f"{set_fingerprint('pool')} AS profile"))
+    numbered = number_rows(profiles, ["profile", "supplier_id"])
+    delegates = numbered.groupBy("profile").agg(F.expr("min(supplier_id) AS supplier_id"))
+    words = (
+        skew_join(members, numbered, ["supplier_id"])
+        .groupBy("pool", F.expr("shiftright(row_no, 6) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(row_no & 63))) AS bits"))
     )
+    members = skew_join(members, delegates, ["supplier_id"], "left_semi")
     largest = members.groupBy("supplier_id").agg(F.expr("max(struct(n_members, pool)) AS largest"))
     lesser = skew_join(members, largest, ["supplier_id"]).where("pool != largest.pool")
     met = (
@@ -77,8 +84,10 @@ def _neighbour_counts(members: DataFrame) -> DataFrame:
     beyond = skew_join(met, words, ["pool", "word"], "left").selectExpr(
         "supplier_id", "bit_count(met & ~coalesce(bits, 0)) AS n"
     )
-    return (
+    counts = (
         beyond.union(largest.selectExpr("supplier_id", "largest.n_members - 1"))
         .groupBy("supplier_id")
         .agg(F.expr("sum(n) AS n_neighbours"))
     )
+    by_profile = delegates.join(counts, "supplier_id").drop("supplier_id")
+    return skew_join(numbered, by_profile, ["profile"]).select("supplier_id", "n_neighbours")

@@ -4,6 +4,8 @@ The graph's edges run from suppliers to *ties*, and any two suppliers on one tie
 crowd that shows the same pictures thus costs one edge for each member, not one for each pair.
 """
 
+from math import comb
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from offermill.workspace import checkpointed
 
 # The members of a pool larger than this are not paired one by one.
 CROWD_SIZE = 64
+# A supplier's crowded pools are combined into ties as long as that gives at most about this many.
+MAX_COMBINATIONS = 2500
 
 
 def reseller_networks(mart: DataFrame, min_shared: int = 3) -> DataFrame:
@@ -60,18 +64,19 @@ def _ties(members: DataFrame, min_shared: int) -> DataFrame:
         "supplier_id", "concat('#', pool) AS tie"
     )
     slight = shared.where(f"n_pictures < {min_shared}")
-    ties = ties.union(_pair_ties(slight, min_shared, meet_in=f"n_members <= {CROWD_SIZE}"))
+    uncrowded = slight.where(f"n_members <= {CROWD_SIZE} AND reach >= {min_shared}")
+    mates = pool_mates(uncrowded, uncrowded).where(SMALLER_FIRST)
+    ties = ties.union(_pair_ties(mates, slight, min_shared))
     crowded = slight.where(f"n_members > {CROWD_SIZE}")
     if not crowded.isEmpty():
         ties = ties.union(_crowd_ties(crowded, min_shared))
     return ties.selectExpr("string(supplier_id) AS src", "tie AS dst")
 
 
-def _pair_ties(members: DataFrame, min_shared: int, meet_in: str = "true") -> DataFrame:
-    """A tie for each two suppliers that share enough and whose rarest common pool is `meet_in`."""
-    promising = members.where(f"{meet_in} AND reach >= {min_shared}")
+def _pair_ties(candidates: DataFrame, members: DataFrame, min_shared: int) -> DataFrame:
+    """A tie for each of the candidate pairs that shares enough."""
     return (
-        count_shared(pool_mates(promising, promising).where(SMALLER_FIRST), members)
+        count_shared(candidates, members)
         .where(f"n_shared >= {min_shared}")
         .selectExpr(
             "explode(array(a_supplier_id, b_supplier_id)) AS supplier_id",
@@ -84,16 +89,46 @@ def _crowd_ties(crowded: DataFrame, min_shared: int) -> DataFrame:
     """The ties that rest on crowded pools alone, such as a few stock photos that many show.
 
     Suppliers in exactly the same crowded pools are linked to each other and to the same others,
-    so one delegate is paired for all of them.
+    so one delegate stands for all of them. Its ties are the combinations of its pools that have
+    enough pictures. Only a delegate with too many pools for that is paired with its pool mates.
     """
-    profiles = (
-        crowded.groupBy("supplier_id")
-        .agg(*exprs(f"{set_fingerprint('pool')} AS profile", "sum(n_pictures) AS n"))
-        .where(f"n >= {min_shared}")
-    )
+    max_pools = max(n for n in range(MAX_COMBINATIONS + 1) if _is_few(n, min_shared))
+    totals = exprs(f"{set_fingerprint('pool')} AS profile", "sum(n_pictures) AS n", "count(*) AS k")
+    profiles = crowded.groupBy("supplier_id").agg(*totals).where(f"n >= {min_shared}")
     delegates = profiles.groupBy("profile").agg(F.expr("min(supplier_id) AS delegate"))
     alike = checkpointed(skew_join(profiles, delegates, ["profile"]))
-    chosen = alike.where("supplier_id = delegate")
-    between = _pair_ties(crowded.join(chosen, "supplier_id", "left_semi"), min_shared)
-    ties = chosen.selectExpr("delegate", "string(delegate) AS tie").union(between)
+    chosen = alike.where("supplier_id = delegate").selectExpr(
+        "supplier_id", f"k > {max_pools} AS wide"
+    )
+    pools = crowded.join(chosen, "supplier_id")
+    ties = combination_ties(pools.where("NOT wide"), min_shared)
+    if not chosen.where("wide").isEmpty():
+        promising = pools.where(f"reach >= {min_shared}")
+        mates = pool_mates(promising, promising.where("wide"))
+        ties = ties.union(_pair_ties(mates, pools, min_shared))
+    ties = ties.toDF("delegate", "tie")
     return skew_join(alike, ties, ["delegate"]).selectExpr("supplier_id", "concat('=', tie)")
+
+
+def combination_ties(members: DataFrame, min_shared: int) -> DataFrame:
+    """`supplier_id` and a `tie` for each ascending list of its pools with just enough pictures.
+
+    Two suppliers that share enough both have the list of their lowest common pools.
+    """
+    lists = members.groupBy("supplier_id").agg(
+        F.expr("sort_array(collect_list(struct(pool, n_pictures))) AS rest")
+    )
+    lists = lists.selectExpr("*", "0L AS n", "CAST(array() AS ARRAY<STRING>) AS taken")
+    for _ in range(min_shared):
+        choices = f"posexplode_outer(IF(n < {min_shared}, rest, NULL)) AS (place, next)"
+        lists = lists.selectExpr("*", choices).selectExpr(
+            "supplier_id",
+            "slice(rest, place + 2, size(rest)) AS rest",
+            "n + coalesce(next.n_pictures, 0) AS n",
+            "array_append(taken, next.pool) AS taken",
+        )
+    return lists.where(f"n >= {min_shared}").selectExpr("supplier_id", "to_json(taken) AS tie")
+
+
+def _is_few(n_pools: int, min_shared: int) -> bool:
+    return comb(n_pools, min(min_shared, n_pools // 2)) <= MAX_COMBINATIONS

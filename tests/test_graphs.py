@@ -89,8 +89,11 @@ def test_supplier_graph_matches_all_pairs(spark, resellers, plan):
     assert comparable(plan(spark, resellers).collect()) == comparable(expected)
 
 
-@pytest.mark.parametrize("crowd_size", [1, 4])
-def test_networks_do_not_depend_on_who_counts_as_a_crowd(spark, resellers, monkeypatch, crowd_size):
+@pytest.mark.parametrize(("crowd_size", "max_combinations"), [(1, 10), (4, 2500)])
+def test_networks_do_not_depend_on_who_counts_as_a_crowd(
+    spark, resellers, monkeypatch, crowd_size, max_combinations
+):
+    monkeypatch.setattr(networks, "MAX_COMBINATIONS", max_combinations)
     monkeypatch.setattr(networks, "CROWD_SIZE", crowd_size)
     with duckdb_over(resellers) as connection:
         expected = connection.sql(statement_of(sharing.supplier_networks)).fetchall()
@@ -106,6 +109,22 @@ def test_stock_photos_link_a_crowd_without_pairing_it(spark):
     assert listed(places) == [(0, n, 0, 1), (0, n, 1, n - 1)]
 
 
+def test_suppliers_with_a_few_of_many_stock_photos_are_not_paired(spark, tmp_path, monkeypatch):
+    chance, n_candidates, count_shared = random.Random(4), [], networks.count_shared
+
+    def counting(candidates, members):
+        n_candidates.append(candidates.count())
+        return count_shared(candidates, members)
+
+    monkeypatch.setattr(networks, "count_shared", counting)
+    offers = [offer(n, "a", map(str, chance.sample(range(40), 4))) for n in range(1000)]
+    folder = write_snapshot(tmp_path, price_mart=offers)
+    with duckdb_over(folder) as connection:
+        expected = connection.sql(statement_of(sharing.supplier_networks)).fetchall()
+    assert listed(sharing.supplier_networks(spark, folder)) == sorted(expected)
+    assert sum(n_candidates) == 0
+
+
 def test_a_placeholder_that_everyone_shows_makes_no_pairs(spark):
     # Pairing these suppliers would make 2.5 billion rows.
     n = 50_000

@@ -10,14 +10,16 @@ from offermill.operators.distribution import Lookup
 from offermill.sources.warehouse import Table, Warehouse
 
 READS_PER_COMPACTION = 100
+N_BUCKETS = 32
 
 
 class Changelog:
     """A table to which each read adds only the rows it changed; a key's latest row counts.
 
-    Read n owns the partition `version = 2n`, so repeating it replaces its rows. Now and then all
-    earlier partitions are folded into the odd version before it. A row that fails the condition
-    `is_live` stands for a deleted key.
+    Read n owns version 2n, so repeating it replaces its rows. Now and then all earlier versions are
+    folded into the odd one before it. A row that fails the condition `is_live` stands for a deleted
+    key. Each version is partitioned into buckets by the key's first column, and a read opens only
+    the buckets that its keys fall into.
     """
 
     def __init__(
@@ -29,9 +31,10 @@ class Changelog:
         is_live: str = "true",
     ):
         self.warehouse = warehouse
-        self.table = Table(name, f"{schema}, version BIGINT", "version")
+        self.table = Table(name, f"{schema}, segment BIGINT", "segment")
         self.key = key
         self.is_live = is_live
+        self._bucket = f"pmod(xxhash64({key[0]}), {N_BUCKETS})"
 
     def open_with(self, rows: DataFrame) -> None:
         """Store the state before the first read, unless the table has been written already."""
@@ -51,27 +54,34 @@ class Changelog:
     def before(self, read_no: int, among: Lookup, on: Sequence[str]) -> DataFrame:
         """The live rows as a read finds them, for the keys that match `among` in the columns `on`.
 
-        A failed attempt at that read does not change the answer.
+        `on` must begin like the key. A failed attempt at that read does not change the answer.
         """
-        history = self.warehouse.read(self.table).where(f"version < {2 * read_no:d}")
+        buckets = [row[0] for row in among.table.selectExpr(self._bucket).distinct().collect()]
+        history = self._older_than(2 * read_no).where(F.pmod("segment", N_BUCKETS).isin(buckets))
         latest = self._latest(among.join_to(history, on, "left_semi"))
         return latest.where(self.is_live).drop("n_versions")
 
+    def _older_than(self, version: int) -> DataFrame:
+        return self.warehouse.read(self.table).where(f"segment < {version * N_BUCKETS:d}")
+
     def _compact(self, version: int) -> None:
-        stored = self.warehouse.partition_values(self.table)
-        if stored.where(f"version = {version}").isEmpty():
-            latest = self._latest(self.warehouse.read(self.table).where(f"version < {version}"))
-            # A deletion stays while it hides an older row, in case the drop below is cut short.
-            self._write(latest.where(f"({self.is_live}) OR n_versions > 1"), version)
-        self.warehouse.drop_partitions(self.table, stored.where(f"version < {version}"))
+        stored, first = self.warehouse.partition_values(self.table), version * N_BUCKETS
+        # An earlier attempt may have folded some buckets, and begun to drop what they came from.
+        done = stored.where(f"segment BETWEEN {first} AND {first + N_BUCKETS - 1}").collect()
+        is_done = F.pmod("segment", N_BUCKETS).isin([row.segment - first for row in done])
+        latest = self._latest(self._older_than(version).where(~is_done))
+        # A deletion stays while it hides an older row, in case the drop below is cut short.
+        self._write(latest.where(f"({self.is_live}) OR n_versions > 1"), version)
+        self.warehouse.drop_partitions(self.table, stored.where(f"segment < {first}"))
 
     def _latest(self, history: DataFrame) -> DataFrame:
-        values = struct_of(history.drop(*self.key, "version").columns)
+        values = struct_of(history.drop(*self.key, "segment").columns)
         return (
             history.groupBy(*self.key)
-            .agg(F.expr(f"max_by({values}, version) AS latest"), F.expr("count(*) AS n_versions"))
+            .agg(F.expr(f"max_by({values}, segment) AS latest"), F.expr("count(*) AS n_versions"))
             .selectExpr(*self.key, "latest.*", "n_versions")
         )
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        self.warehouse.overwrite(self.table, rows.selectExpr("*", f"{version:d}L AS version"))
+        placed = rows.selectExpr("*", f"{version * N_BUCKETS:d}L + {self._bucket} AS segment")
+        self.warehouse.overwrite(self.table, placed.hint("rebalance", "segment"))

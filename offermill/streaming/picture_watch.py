@@ -24,24 +24,25 @@ _REFCOUNT = "image_name STRING, n_references BIGINT, n_suppliers BIGINT"
 class ConflictAlerts(StreamJob):
     """One alert per sender and picture that another supplier already shows in `mart`.
 
-    Without `mart`, each read looks at the warehouse's own. An alert is stored once; only if a
-    lower batch turns up later is it corrected.
+    A given `mart` is summarised once. Without one, each read looks at the warehouse's own, as it is
+    then. An alert is stored once; only if a lower batch turns up later is it corrected.
     """
 
     name = "conflict_alerts"
 
     def __init__(self, warehouse: Warehouse, mart: DataFrame | None = None):
         super().__init__(warehouse)
-        self.mart = mart
         self.alerts = Changelog(warehouse, self.name, _ALERT, _LINK)
+        self.shown = None
+        if mart is not None:
+            self.shown = Changelog(warehouse, "shown_pictures", _LINK_COUNT, _LINK[::-1])
+            self.shown.open_with(supplier_images(mart))
 
     def store(self, rows: DataFrame, read_no: int) -> None:
         accepted = accepted_messages(with_batch_id(rows, read_no))
         links = unnest_images(accepted, "supplier_id", "batch_id")
         sent = Lookup(links.groupBy(*_LINK).agg(F.expr("min(batch_id) AS first_batch_id")))
-        mart = self.warehouse.read(MART) if self.mart is None else self.mart
-        shown = sent.join_to(unnest_images(mart, "supplier_id"), ["image_name"], "left_semi")
-        alerts = _with_other_suppliers(sent.table, checkpointed(shown.distinct()))
+        alerts = _with_other_suppliers(sent.table, checkpointed(self._showing(sent)))
         raised = self.alerts.before(read_no, among=sent, on=_LINK).selectExpr(
             *_LINK, "first_batch_id AS raised_in"
         )
@@ -54,6 +55,13 @@ class ConflictAlerts(StreamJob):
         """All alerts so far."""
         return self.alerts.current()
 
+    def _showing(self, sent: Lookup) -> DataFrame:
+        """The mart's distinct links to the pictures of `sent`."""
+        if self.shown is not None:
+            return self.shown.before(0, among=sent, on=["image_name"]).select(*_LINK)
+        links = unnest_images(self.warehouse.read(MART), "supplier_id")
+        return sent.join_to(links, ["image_name"], "left_semi").distinct()
+
 
 def _with_other_suppliers(sent: DataFrame, shown: DataFrame) -> DataFrame:
     """The sent links whose picture others show, with their number and the lowest of them.

@@ -1,6 +1,8 @@
 """The streaming monitors must not care how their input is cut, or that they were stopped."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -32,6 +34,11 @@ MONITORS = {
 }
 
 
+def versions(warehouse, log):
+    version = f"floor(segment / {changelog.N_BUCKETS})"
+    return listed(warehouse.read(log.table).selectExpr("* EXCEPT (segment)", version))
+
+
 @pytest.mark.parametrize("monitor", MONITORS)
 def test_three_reads_and_a_stop_lose_nothing(spark, snapshots, warehouse, tmp_path, monitor):
     table, (first, second, third), statement = MONITORS[monitor]
@@ -71,7 +78,7 @@ def test_a_running_monitor_stores_each_alert_once(spark, warehouse, tmp_path):
                 query.processAllAvailable()
     finally:
         query.stop()
-    assert listed(warehouse.read(job.alerts.table)) == [(7, name_of(b"abc"), 1, 2, 8, 0)]
+    assert versions(warehouse, job.alerts) == [(7, name_of(b"abc"), 1, 2, 8, 0)]
 
 
 @pytest.mark.parametrize("monitor", [UploadSessions, MessageArchive, ConflictAlerts])
@@ -102,4 +109,15 @@ def test_compaction_keeps_the_state_even_if_cut_short(spark, warehouse, monkeypa
         log.update(rows(c=read_no), read_no)
     log.open_with(rows(z=1))
     assert listed(log.current()) == [("a", 2), ("c", 4)]
-    assert listed(warehouse.read(log.table)) == [("a", 2, 7), ("c", 3, 7), ("c", 4, 8)]
+    assert versions(warehouse, log) == [("a", 2, 7), ("c", 3, 7), ("c", 4, 8)]
+
+
+def test_a_small_read_opens_only_its_part_of_the_state(spark, warehouse):
+    log = changelog.Changelog(warehouse, "counts", "id BIGINT, n BIGINT", ["id"])
+    log.open_with(spark.range(500).selectExpr("id", "id * 2 AS n"))
+    placed = listed(warehouse.row_placement(log.table), "id", "file_path")
+    others = {file for _, file in placed} - {placed[7][1]}
+    assert len(others) == changelog.N_BUCKETS - 1
+    for file in others:
+        Path(urlsplit(file).path).write_bytes(b"made-up damage, which any read would run into")
+    assert listed(log.before(0, among=Lookup(spark.range(7, 8)), on=["id"])) == [(7, 14)]

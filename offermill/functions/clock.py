@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from offermill.policy import IDLE_AFTER, WAREHOUSE_UTC_OFFSET
+from offermill.policy import IDLE_AFTER, WAREHOUSE_UTC_OFFSET, WEEKLY_REPORT_AT
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
@@ -46,6 +46,13 @@ def idle_cutoff(now: datetime | None = None, idle_after: timedelta = IDLE_AFTER)
     return f"({warehouse_time(utc_time(now))} - {interval(idle_after)})"
 
 
+def next_weekly_report(now: datetime) -> datetime:
+    """When the weekly job next runs after `now`. A naive `now` is taken to be UTC."""
+    a_monday = datetime(2024, 1, 1, tzinfo=now.tzinfo and UTC)
+    week = timedelta(weeks=1)
+    return now + week - (now - (a_monday + WEEKLY_REPORT_AT - WAREHOUSE_UTC_OFFSET)) % week
+
+
 def format_seconds(timestamp: str) -> str:
     """A time written like `2026-02-21 19:05:00`, fractions dropped."""
     return f"substring_index(CAST({timestamp} AS STRING), '.', 1)"

@@ -14,9 +14,8 @@ from offermill.operators.distribution import Lookup, skew_join
 
 _CLUES = offer_words("title", "description")
 _TEXT_KEY = "sha2(concat(length(title), ':', title, coalesce(description, '')), 256)"
-# Votes are whole thousandths, so their sums do not depend on order. Weaker ones than this are
-# noise, and leaving them out limits a word to twenty categories.
-_MIN_VOTE = 50
+# Votes are whole numbers, so that their sums do not depend on order.
+_FULL_VOTE = 10**12
 
 
 @dataclass(frozen=True)
@@ -41,10 +40,9 @@ class CategoryModel:
             .selectExpr("*", "sum(n) OVER (PARTITION BY clue) AS n_with_clue")
         )
         by_chance = f"n_with_clue / {n_offers} * n_in_category"
-        votes = sizes.join_to(counts, ["category_id"]).selectExpr(
-            "clue", "category_id", f"floor(1000 * (n - {by_chance}) / (n_with_clue + 1)) AS vote"
-        )
-        return cls(Lookup(votes.where(f"vote >= {_MIN_VOTE}")), fallback)
+        vote = f"ceil({_FULL_VOTE} * (n - {by_chance}) / (n_with_clue + 1)) AS vote"
+        votes = sizes.join_to(counts, ["category_id"]).selectExpr("clue", "category_id", vote)
+        return cls(Lookup(votes.where("vote > 0")), fallback)
 
     def predict(self, offers: DataFrame) -> DataFrame:
         """Add `predicted_category_id`. Each distinct text is scored once."""

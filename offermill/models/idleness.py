@@ -1,103 +1,134 @@
-"""Which suppliers will be idle at the next weekly report.
+"""Which suppliers the next weekly report will list as idle.
 
-Past days of the feed are the examples: what a supplier's sending looked like on that day, and
-whether the following week then passed without an accepted message from it.
+Every earlier day of the feed is an example: what a supplier's sending looked like then, and whether
+a report equally far ahead would have found its last load too old. Messages count when they were
+received. The time that a sender states is its own to get wrong.
 """
 
+from datetime import datetime
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermill.functions.clock import interval
+from offermill.functions.clock import interval, next_weekly_report, to_micros, utc_time
 from offermill.functions.sql import exprs
+from offermill.operators.distribution import Lookup
 from offermill.policy import IDLE_AFTER, WAREHOUSE_UTC_OFFSET
 from offermill.workspace import checkpointed
 
 _FEATURES = (
     "ln(1 + days_silent)",
+    "ln(0.01 + active_share)",
     "active_share",
+    "least(days_silent * active_share, 3)",
     "ln(1 + daily_messages)",
     "reject_rate",
     "ln(1 + n_offers)",
 )
+_COUNTERS = ("n_messages", "n_accepted", "n_offers")
+_IDLE_DAYS = IDLE_AFTER.total_seconds() / 86_400
+
 
+def with_arrival(messages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add `received_at`, the start of the run that polled the message.
+
+    If `runs` lacks that run, the sender's time stands in, held within the span of the listed runs.
+    """
+    starts = Lookup(runs.select("batch_id", "started_at"))
+    first, last = (starts.table.select(end("started_at")).scalar() for end in (F.min, F.max))
+    received_at = F.coalesce("started_at", F.least(F.greatest("sent_at", first), last))
+    return starts.join_to(messages, ["batch_id"], "left").withColumn("received_at", received_at)
+
+
+def daily_activity(checked: DataFrame, mart: DataFrame, now: datetime) -> DataFrame:
+    """Per supplier and whole `days_ago`: its messages, accepted messages and loaded offers.
+
+    `newest_load` and `oldest_load` are exact ages in days. Messages after `now` are not yet known.
+    """
+
+    def age(time: str) -> str:
+        return f"({to_micros(utc_time(now))} - {to_micros(time)}) / 86400e6"
 
-def daily_activity(checked: DataFrame, mart: DataFrame) -> DataFrame:
-    """Per supplier and UTC `day`: its messages, accepted messages and loaded offers."""
     sent = checked.where("supplier_id IS NOT NULL").selectExpr(
         "supplier_id",
-        "unix_date(date(sent_at)) AS day",
+        f"{age('received_at')} AS age",
         "1 AS n_messages",
         "int(verdict = 'accepted') AS n_accepted",
         "0 AS n_offers",
     )
-    loaded_at = f"load_timestamp - {interval(WAREHOUSE_UTC_OFFSET)}"
-    loaded = mart.selectExpr("supplier_id", f"unix_date(date({loaded_at}))", "0", "0", "1")
-    counters = [f"sum({name}) AS {name}" for name in ("n_messages", "n_accepted", "n_offers")]
-    return sent.union(loaded).groupBy("supplier_id", "day").agg(*exprs(*counters))
+    load_age = age(f"(load_timestamp - {interval(WAREHOUSE_UTC_OFFSET)})")
+    loaded = mart.selectExpr("supplier_id", f"greatest({load_age}, 0)", "0", "0", "1")
+    totals = exprs(
+        *[f"sum({name}) AS {name}" for name in _COUNTERS],
+        "min(age) FILTER (WHERE n_accepted + n_offers > 0) AS newest_load",
+        "max(age) FILTER (WHERE n_accepted + n_offers > 0) AS oldest_load",
+    )
+    events = sent.where("age >= 0").union(loaded)
+    return events.groupBy("supplier_id", F.expr("floor(age) AS days_ago")).agg(*totals)
 
 
-def sending_rhythm(activity: DataFrame, history_days: int = 28) -> DataFrame:
-    """Each supplier's features as of the feed's last day and of each of the days before it.
+def sending_rhythm(activity: DataFrame, days_to_report: float) -> DataFrame:
+    """Each supplier's features over all its history, as of now and of each earlier day of the feed.
 
-    `went_idle` is known only for days at least a week back. `days_ago` is 0 for the last day.
+    `can_go_idle` is false if the last load will still be fresh at the report. `went_idle` is known
+    once that report lies in the past. The windows run over one row per supplier and day.
     """
-    first_day, last_day = activity.selectExpr(
-        "coalesce(min(day) FILTER (WHERE n_messages > 0), min(day), 0)",
-        "coalesce(max(day) FILTER (WHERE n_messages > 0), max(day), 0)",
-    ).first()
-    week = IDLE_AFTER.days
-    earliest = max(first_day, last_day - week - history_days)
-    viewed = activity.selectExpr("*", f"explode(sequence({earliest}, {last_day})) AS as_of")
-    viewed = viewed.selectExpr(
-        "*",
-        "n_accepted + n_offers > 0 AS is_active",
-        # The present also knows of loads that are later than the feed's last message.
-        f"day <= as_of OR as_of = {last_day} AS is_past",
-        f"as_of - day BETWEEN 0 AND {history_days - 1} AS is_recent",
-        f"day - as_of BETWEEN 1 AND {week} AS is_next_week",
-    )
-    totals = viewed.groupBy("supplier_id", "as_of").agg(
-        *exprs(
-            "min(day) FILTER (WHERE is_past) AS first_seen",
-            "max(day) FILTER (WHERE is_past AND is_active) AS last_active",
-            "count_if(is_recent AND n_accepted > 0) AS n_active_days",
-            "sum(IF(is_recent, n_messages, 0)) AS n_messages",
-            "sum(IF(is_recent, n_accepted, 0)) AS n_accepted",
-            "sum(IF(is_past, n_offers, 0)) AS n_offers",
-            "bool_or(is_next_week AND is_active) AS sent_next_week",
-        )
+    feed_days = activity.selectExpr("max(days_ago) FILTER (WHERE n_messages > 0)").first()[0] or 0
+    days = activity.groupBy("supplier_id").agg(F.expr(f"least(max(days_ago), {feed_days}) AS n"))
+    days = days.selectExpr("supplier_id", "explode(sequence(0, n)) AS days_ago")
+    by_day = "PARTITION BY supplier_id ORDER BY days_ago"
+    so_far = f"({by_day} DESC)"
+    ahead = f"({by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    totals = days.join(activity, ["supplier_id", "days_ago"], "full").selectExpr(
+        "supplier_id",
+        "days_ago",
+        f"max(days_ago) OVER {so_far} AS first_seen",
+        f"min(newest_load) OVER {so_far} AS last_load",
+        f"max(oldest_load) OVER {ahead} AS next_load",
+        f"count_if(n_accepted > 0) OVER {so_far} AS n_active_days",
+        *[f"sum(coalesce({name}, 0)) OVER {so_far} AS {name}" for name in _COUNTERS],
     )
-    n_days = f"least(as_of - {first_day} + 1, {history_days})"
-    return totals.where("first_seen IS NOT NULL").selectExpr(
+    n_days = f"(least(first_seen, {feed_days}) - days_ago + 1)"
+    report = f"(days_ago - {days_to_report!r}D)"
+    return totals.where(f"days_ago <= {feed_days}").selectExpr(
         "supplier_id",
-        f"{last_day} - as_of AS days_ago",
-        "greatest(as_of - coalesce(last_active, first_seen), 0) AS days_silent",
+        "days_ago",
+        "coalesce(last_load, first_seen) - days_ago AS days_silent",
         f"n_active_days / {n_days} AS active_share",
         f"n_messages / {n_days} AS daily_messages",
         "(n_messages - n_accepted) / greatest(n_messages, 1) AS reject_rate",
         "n_offers",
-        f"IF(as_of + {week} <= {last_day}, NOT sent_next_week, NULL) AS went_idle",
+        f"coalesce(last_load - {report} > {_IDLE_DAYS}, true) AS can_go_idle",
+        f"IF({report} >= 0, coalesce(next_load < {report}, true), NULL) AS went_idle",
     )
 
 
-def idle_risk(activity: DataFrame) -> DataFrame:
+def idle_risk(
+    checked: DataFrame, mart: DataFrame, now: datetime, report_at: datetime | None = None
+) -> DataFrame:
     """Each supplier's present features, `idle_probability` and `is_at_risk`.
 
-    Without past examples of both outcomes there is nothing to fit, and the probability is that of
-    a week without a message at the supplier's share of active days.
+    `checked` has messages with their verdict and `received_at`. `report_at` defaults to the next
+    weekly report. Without past examples of both outcomes there is nothing to fit, and the
+    probability is that of no message until then at the supplier's share of active days.
     """
-    rhythm = checkpointed(sending_rhythm(checkpointed(activity)))
+    days_to_report = ((report_at or next_weekly_report(now)) - now).total_seconds() / 86_400
+    activity = checkpointed(daily_activity(checked, mart, now))
+    rhythm = checkpointed(sending_rhythm(activity, days_to_report))
     points = rhythm.withColumn("features", array_to_vector(F.array(*exprs(*_FEATURES))))
-    examples = points.selectExpr("features", "double(went_idle) AS label").dropna()
+    examples = points.where("can_go_idle AND went_idle IS NOT NULL").selectExpr(
+        "features", "double(went_idle) AS label"
+    )
     present = points.where("days_ago = 0")
     if examples.select("label").distinct().count() == 2:
-        present = LogisticRegression(regParam=0.01, maxIter=20).fit(examples).transform(present)
+        present = LogisticRegression(regParam=0.001, maxIter=20).fit(examples).transform(present)
         probability = vector_to_array("probability")[1]
     else:
-        probability = F.expr(f"pow(1 - active_share, {IDLE_AFTER.days})")
-    shown = rhythm.drop("days_ago", "went_idle").columns
+        probability = F.expr(f"pow(1 - active_share, {days_to_report!r}D)")
+    probability = F.when(F.col("can_go_idle"), probability).otherwise(0.0)
+    shown = rhythm.drop("days_ago", "can_go_idle", "went_idle").columns
     return present.select(*shown, probability.alias("idle_probability")).selectExpr(
         "*", "idle_probability >= 0.5 AS is_at_risk"
     )

@@ -1,8 +1,9 @@
 """Telling offers of the same product from offers that merely borrow its picture.
 
-There are no labels, so this is probabilistic record linkage (Fellegi and Sunter, 1969): a mixture
-of matches and non-matches is fitted by expectation maximisation to how well offers agree. Spark
-compares the offers; the fit itself needs only the count of each pattern of agreement.
+This is probabilistic record linkage (Fellegi and Sunter, 1969): a mixture of matches and
+non-matches is fitted by expectation maximisation to how well offers agree. Where reviewers have
+filed items under products, their decisions then correct the weights. Spark compares the offers; the
+fit itself needs only the counts for each pattern of agreement.
 """
 
 import numpy as np
@@ -21,66 +22,118 @@ _COMPARISONS = {
     "int(title_overlap > 0) + int(title_overlap > 0.3) + int(title_overlap > 0.7)": 4,
     "int(price_ratio < 8) + int(price_ratio < 3) + int(price_ratio < 1.5)": 4,
     "int(same_category)": 2,
+    "coalesce(2 * int(same_size), 1)": 3,
 }
 _EM_STEPS = 200
 # The belief that matches agree and others do not weighs as much as this many comparisons.
 _PRIOR_WEIGHT = 4
+# How firmly the mixture's weights resist the reviews.
+_STIFFNESS = 0.5
+_CORRECTION_STEPS = 500
+_NUMBERS = "regexp_extract_all({}, '[0-9]++', 0)"
 
 
 def compare_with_typical(mart: DataFrame) -> DataFrame:
     """Compare each offer with the typical offer of each picture that it shares.
 
-    The typical offer has the fullest title in the picture's commonest category. That makes one
-    comparison per offer and picture, where comparing all pairs would be quadratic.
+    The typical offer has the most words, numbers and category in common with the picture's other
+    offers. That makes one comparison per offer and picture, where all pairs would be quadratic.
     """
     offers = (
         unnest_images(mart, *OFFER_KEY, "title")
         .groupBy("image_name", *OFFER_KEY)
         .agg(F.expr("max(title) AS title"))
     )
-    candidate = struct_of([f"size({words('title')})", *OFFER_KEY, "title"])
+    traits = f"{words('title')} || {_NUMBERS.format('title')} || array('#' || category_id)"
+    traits = offers.selectExpr("*", f"explode(array_distinct({traits})) AS trait")
+    candidate = struct_of(["support", *OFFER_KEY, "title"])
     typical = (
-        offers.groupBy("image_name", "category_id")
-        .agg(*exprs("count(*) AS n", f"max({candidate}) AS offer"))
+        skew_join(traits, traits.groupBy("image_name", "trait").count(), ["image_name", "trait"])
+        .groupBy(*offers.columns)
+        .agg(F.expr("sum(count - 1) AS support"))
         .groupBy("image_name")
-        .agg(*exprs("sum(n) AS n_offers", "max(struct(n, offer)).offer AS typical"))
+        .agg(*exprs("count(*) AS n_offers", f"max({candidate}) AS typical"))
         .where("n_offers > 1")
     )
+    sizes = [f"nullif({_NUMBERS.format(title)}, array())" for title in ("title", "typical.title")]
+    is_typical = " AND ".join(f"{name} = typical.{name}" for name in OFFER_KEY)
     return (
         skew_join(offers, typical, ["image_name"])
-        .where(" OR ".join(f"{name} != typical.{name}" for name in OFFER_KEY))
         .selectExpr("*", f"{words('title')} AS own", f"{words('typical.title')} AS other")
         .selectExpr(
             "image_name",
             *OFFER_KEY,
             "title",
+            f"IF({is_typical}, 'typical', 'compared') AS role",
             *[f"typical.{name} AS typical_{name}" for name in ("supplier_id", "item_uid", "title")],
             "size(array_intersect(own, other)) / greatest(least(size(own), size(other)), 1)"
             " AS title_overlap",
             "exp(abs(ln(greatest(price, 1e-2) / greatest(typical.price, 1e-2)))) AS price_ratio",
             "category_id = typical.category_id AS same_category",
+            f"arrays_overlap({', '.join(sizes)}) AS same_size",
         )
     )
 
 
-def classify_conflicts(mart: DataFrame) -> DataFrame:
-    """`compare_with_typical` with `same_product_probability` and a `verdict` from it."""
+def classify_conflicts(mart: DataFrame, reviews: DataFrame | None = None) -> DataFrame:
+    """`compare_with_typical` with `same_product_probability` and a `verdict` for every link.
+
+    The typical offer gets the probability of its best match. An offer that does not match it has
+    the verdict `misused_picture` only if another offer does. Otherwise nothing tells which side the
+    picture belongs to, and all its offers are `undecided`.
+    """
     compared = checkpointed(compare_with_typical(mart))
-    # One row per combination of levels: 32 at most.
-    patterns = compared.groupBy(*exprs(*_COMPARISONS)).count().collect()
-    table = np.array(sorted(patterns), np.int64).reshape(-1, len(_COMPARISONS) + 1)
-    prior, weights = _fit_mixture(table)
+    pairs = _with_review(compared.where("role = 'compared'"), reviews)
+    counts = exprs("count(*)", "count(is_same)", "count_if(is_same)")
+    # One row per combination of levels: 96 at most.
+    patterns = pairs.groupBy(*exprs(*_COMPARISONS)).agg(*counts).collect()
+    table = np.array(sorted(patterns), np.int64).reshape(-1, len(_COMPARISONS) + len(counts))
+    prior, weights = _corrected(*_fit_mixture(table[:, :-2]), table)
     evidence = [
         f"array({', '.join(f'{weight}D' for weight in by_level)})[{level}]"
         for level, by_level in zip(_COMPARISONS, weights, strict=True)
     ]
     log_odds = " + ".join([f"{prior}D", *evidence])
-    scored = compared.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS same_product_probability")
-    return scored.selectExpr(
-        "*", "IF(same_product_probability >= 0.5, 'same_product', 'misused_picture') AS verdict"
+    probability = f"IF(role = 'compared', 1 / (1 + exp(-({log_odds}))), NULL)"
+    scored = compared.selectExpr("*", f"{probability} AS p")
+    best = scored.groupBy("image_name").agg(F.expr("max(p) AS best"))
+    return skew_join(scored, best, ["image_name"]).selectExpr(
+        *compared.columns,
+        "coalesce(p, best) AS same_product_probability",
+        """CASE WHEN best < 0.5 THEN 'undecided' WHEN p < 0.5 THEN 'misused_picture'
+            ELSE 'same_product' END AS verdict""",
     )
 
 
+def _with_review(pairs: DataFrame, reviews: DataFrame | None) -> DataFrame:
+    """Add `is_same`: whether the latest reviews of both items, if any, name one product."""
+    if reviews is None:
+        return pairs.selectExpr("*", "boolean(NULL) AS is_same")
+    latest = F.expr("max_by(product_id, struct(reviewed_at, review_id)) AS product")
+    products = reviews.where("product_id IS NOT NULL").groupBy(*ITEM_KEY).agg(latest)
+    for side in ("", "typical_"):
+        named = products.toDF(*(side + name for name in products.columns))
+        pairs = skew_join(pairs, named, named.columns[:-1], "left")
+    return pairs.selectExpr("*", "product = typical_product AS is_same")
+
+
+def _corrected(
+    prior: float, weights: list[np.ndarray], patterns: np.ndarray
+) -> tuple[float, list[np.ndarray]]:
+    """Logistic regression on the reviewed pairs, held back toward the mixture's own weights."""
+    *levels, _, n_reviewed, n_same = patterns.T
+    indicators = [np.eye(len(by_level))[level] for level, by_level in zip(levels, weights)]
+    design = np.column_stack([np.ones(len(patterns)), *indicators])
+    start = fitted = np.concatenate([[prior], *weights])
+    # Newton steps with the largest curvature that the loss can have, so they never overshoot.
+    curvature = design.T * n_reviewed / 4 @ design + _STIFFNESS * np.eye(len(start))
+    for _ in range(_CORRECTION_STEPS):
+        errors = n_reviewed / (1 + np.exp(-design @ fitted)) - n_same
+        slope = design.T @ errors + _STIFFNESS * (fitted - start)
+        fitted = fitted - np.linalg.solve(curvature, slope)
+    return fitted[0], np.split(fitted[1:], np.cumsum([*_COMPARISONS.values()])[:-1])
+
+
 def _fit_mixture(patterns: np.ndarray) -> tuple[float, list[np.ndarray]]:
     """The prior log odds of a match, and each comparison's log likelihood ratio by level."""
     levels, counts = patterns[:, :-1].T, patterns[:, -1]

@@ -1,14 +1,17 @@
 """The models, each fitted to the snapshot and applied to it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offermill.models.categories import CategoryModel
 from offermill.models.holdout import split_by_title
-from offermill.models.idleness import daily_activity, idle_risk
+from offermill.models.idleness import idle_risk, with_arrival
 from offermill.models.picture_matches import classify_conflicts
 from offermill.models.prices import PriceModel
 from offermill.models.segments import supplier_segments
 from offermill.operators.messages import check_messages
+from offermill.plans import SNAPSHOT_TIME
 from offermill.schemas import ITEM_KEY
 from offermill.sources.snapshot import Snapshot
 
@@ -35,11 +38,19 @@ def segment_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_picture_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each offer that shares a picture: is it the pictured product, or misusing the picture?"""
-    return classify_conflicts(Snapshot(spark, data_dir).table("price_mart"))
+    snapshot = Snapshot(spark, data_dir)
+    return classify_conflicts(snapshot.table("price_mart"), snapshot.table("item_reviews"))
 
 
-def predict_idle_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supplier's chance of sending nothing usable in the week after the feed ends."""
+def predict_idle_suppliers(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime | None = None,
+    report_at: datetime | None = None,
+) -> DataFrame:
+    """Each supplier's chance of being idle at the next weekly report, seen from the latest run."""
     snapshot = Snapshot(spark, data_dir)
-    checked = check_messages(snapshot.messages())
-    return idle_risk(daily_activity(checked, snapshot.table("price_mart")))
+    runs = snapshot.table("ingest_runs")
+    now = now or runs.selectExpr("max(started_at)").first()[0] or SNAPSHOT_TIME
+    checked = with_arrival(check_messages(snapshot.messages()), runs)
+    return idle_risk(checked, snapshot.table("price_mart"), now, report_at)

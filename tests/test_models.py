@@ -4,21 +4,24 @@ import hashlib
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from statistics import fmean, median
 
 import numpy as np
 import pytest
 
+from offermill.functions.clock import next_weekly_report
 from offermill.models.categories import CategoryModel
-from offermill.models.idleness import daily_activity, idle_risk
+from offermill.models.idleness import idle_risk
 from offermill.models.picture_matches import classify_conflicts
 from offermill.models.prices import PriceModel
 from offermill.models.segments import supplier_segments
 from offermill.operators.messages import check_messages
 from offermill.plans import predictions
+from offermill.policy import IDLE_AFTER
 from offermill.sources.snapshot import Snapshot
 from tests.builders import NOON, feed_of, listed, mart_of, message, offer, payload
+from tests.snapshots import write_snapshot
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +52,13 @@ def test_categories_of_unknown_words_and_without_training(spark):
         assert [row[1] for row in listed(found, "title", "predicted_category_id")] == answers
 
 
+def test_a_word_spread_over_many_categories_still_votes(spark):
+    lamps = [offer(title="lamp", description=None, category_id=n) for n in range(1, 26)]
+    cords = [offer(title="cord", description=None, category_id=99)] * 30
+    found = CategoryModel.fit(mart_of(spark, lamps + cords)).predict(mart_of(spark, lamps[:1]))
+    assert listed(found, "predicted_category_id") == [(1,)]
+
+
 def test_prices_beat_the_category_median(spark, snapshots, split):
     training, held_out = ([row for row in side if row.price > 0] for side in split)
     prices = defaultdict(list)
@@ -107,32 +117,67 @@ def test_misused_pictures_are_found_without_labels(spark):
             }
             offers.append(offer(supplier, kind, [f"p{picture}"], **details))
     verdicts = listed(classify_conflicts(mart_of(spark, offers)), "item_uid", "verdict")
-    assert len(verdicts) == len(offers) - 150
+    assert len(verdicts) == len(offers)
     for kind in ("same_product", "misused_picture"):
         assert fmean(verdict == kind for truth, verdict in verdicts if truth == kind) >= 0.9
 
 
-def test_idleness_is_predicted_for_a_week_that_the_model_has_not_seen(spark):
-    chance = random.Random(1)
-    last_days = {n: chance.choice([99, chance.randrange(3, 30)]) for n in range(1, 201)}
-    sends = [
-        (supplier, day)
-        for supplier, last_day in last_days.items()
-        for day in range(min(last_day, 35))
-        if day == 0 or chance.random() < 0.6
+def test_two_offers_that_disagree_are_both_undecided(spark):
+    other = offer(2, "b", ["p"], title="Garden hose", price="900", category_id=1)
+    verdicts = classify_conflicts(mart_of(spark, [offer(1, "a", ["p"]), other]))
+    assert listed(verdicts, "role", "verdict") == [
+        ("compared", "undecided"),
+        ("typical", "undecided"),
     ]
+
+
+def test_matches_agree_with_reviews_that_the_model_has_not_seen(spark, data_root):
+    snapshot = Snapshot(spark, f"{data_root}/sf0.1")
+    reviews, is_held_out = snapshot.table("item_reviews").dropna(), "crc32(item_uid) % 2 = 0"
+    latest_last = listed(
+        reviews.where(is_held_out), "reviewed_at", "supplier_id", "item_uid", "product_id"
+    )
+    products = {(supplier, item): product for _, supplier, item, product in latest_last}
+    found = classify_conflicts(snapshot.table("price_mart"), reviews.where(f"NOT {is_held_out}"))
+    hits = defaultdict(list)
+    for row in found.where("role = 'compared'").collect():
+        items = (row.supplier_id, row.item_uid), (row.typical_supplier_id, row.typical_item_uid)
+        if all(item in products for item in items):
+            is_same = products[items[0]] == products[items[1]]
+            hits[is_same].append((row.same_product_probability >= 0.5) == is_same)
+    assert fmean(hits[True]) >= 0.9 and fmean(hits[False]) >= 0.9
+
+
+def test_idleness_is_predicted_for_a_report_that_the_model_has_not_seen(spark, data_root):
+    history = check_messages(spark.read.parquet(f"{data_root}/sf0.1/feed_history.parquet"))
+    now = datetime(2025, 12, 20, 20)
+    report_at = next_weekly_report(now)
+    assert report_at == datetime(2025, 12, 26, 20)
+    forecast = idle_risk(history, mart_of(spark, []), now)
+    predicted = dict(listed(forecast, "supplier_id", "is_at_risk"))
+    loads = listed(history.where("verdict = 'accepted'"), "supplier_id", "received_at")
+    active = {supplier for supplier, time in loads if report_at - IDLE_AFTER <= time <= report_at}
+    errors = fmean(at_risk == (supplier in active) for supplier, at_risk in predicted.items())
+    assert errors <= 0.85 * fmean(supplier not in active for supplier in predicted)
+
+
+def test_a_wrong_clock_changes_no_forecast(spark, tmp_path_factory):
+    chance = random.Random(1)
+    runs = [{"batch_id": day, "started_at": NOON + timedelta(days=day)} for day in range(28)]
     feed = [
-        message(payload(supplier_id=supplier), sent_at=NOON + timedelta(days=day))
-        for supplier, day in sends
-        if day < 28
+        message(payload(supplier_id=supplier), batch_id=day, sent_at=NOON + timedelta(days=day))
+        for supplier in range(1, 41)
+        for day in range(28 if supplier % 2 else supplier // 3 + 1)
+        if day == 0 or chance.random() < 0.8
     ]
-    activity = daily_activity(check_messages(feed_of(spark, feed)), mart_of(spark, [offer(500)]))
-    predicted = dict(listed(idle_risk(activity), "supplier_id", "is_at_risk"))
-    active = {supplier for supplier, day in sends if day >= 28}
-    assert predicted.keys() == {*last_days, 500}
-    assert 0.4 < len(active) / len(predicted) < 0.6
-    hits = [at_risk == (supplier not in active) for supplier, at_risk in predicted.items()]
-    assert fmean(hits) >= 0.85
+    forecasts = []
+    for sent_at in (NOON, NOON + timedelta(days=365)):
+        feed[0]["sent_at"] = sent_at
+        folder = write_snapshot(tmp_path_factory.mktemp("clock"), offer_feed=feed, ingest_runs=runs)
+        found = predictions.predict_idle_suppliers(spark, folder)
+        forecasts.append(dict(listed(found, "supplier_id", "idle_probability")))
+    assert forecasts[1] == pytest.approx(forecasts[0])
+    assert {supplier for supplier, risk in forecasts[1].items() if risk > 0.5} == {*range(2, 41, 2)}
 
 
 @pytest.mark.parametrize(

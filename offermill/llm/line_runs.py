@@ -39,7 +39,11 @@ class LineRuns:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, runs_per_level: int = 3, n_buckets: int | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        runs_per_level: int = 3,
+        n_buckets: int | None = None,
     ):
         if runs_per_level < 2:
             raise ValueError("runs_per_level must be at least 2")

@@ -76,9 +76,10 @@ def fit_quality_classifier(
 ) -> QualityClassifier:
     """Learn from the `docs` to whose `doc_id` the `labels` give a `label` of 0 or 1, not null.
 
-    Beyond `max_docs` such labels, a repeatable sample of about that many whole texts is used. In each
-    round, tasks run stochastic gradient descent on their shares and the results are averaged. The
-    model does not depend on how the input is partitioned. Without rows, it gives 0.5 to any text.
+    Beyond `max_docs` such labels, a repeatable sample of about that many whole texts is used. In
+    each round, tasks run stochastic gradient descent on their shares and the results are averaged.
+    The model does not depend on how the input is partitioned. Without rows, it gives 0.5 to any
+    text.
     """
     labels = labels.select(F.col("doc_id").cast("long"), "label").where(F.col("label").isin(0, 1))
     n_labels = labels.count()

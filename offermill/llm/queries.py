@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a folder of Parquet tables, with one row of digests per input row.
+"""Each corpus operator applied to a folder of Parquet tables, giving a row of digests for each row.
 
 The tables are `documents` (doc_id, text, lang), `labels` (doc_id, quality), `benchmark` (item_id,
 text) and `pages` (page_id, url, html). Models leave out a fold of the documents, marked `held_out`,

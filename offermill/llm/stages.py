@@ -1,7 +1,8 @@
 """The operators as stages of a pipeline: documents in, the documents to go on with out.
 
 All but `tokenize` return exactly the columns they were given, also where one of those has the name
-of an operator's result. A stage that changes texts counts `n_chars` anew, if there is such a column.
+of an operator's result. A stage that changes texts counts `n_chars` anew, if there is such a
+column.
 """
 
 from collections.abc import Callable

@@ -29,7 +29,7 @@ _MAX_LABELS = 127
 
 
 def url_host(url: Column) -> Column:
-    """What follows the first `://`, up to `/`, `?` or `#`, with A to Z in lower case; else empty."""
+    """What follows the first `://`, if any, up to `/`, `?` or `#`, with A to Z in lower case."""
     return lower_ascii(_url_part(url, 1))
 
 

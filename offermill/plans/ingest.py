@@ -12,7 +12,6 @@ from offermill.jobs.maintenance import clean_up_during_ingest
 from offermill.operators.catalog import flatten_offers
 from offermill.operators.conflicts import shared_image_conflicts
 from offermill.operators.messages import screen_messages
-from offermill.operators.offsets import pending_messages
 from offermill.operators.pictures import known_image_names, live_images, mark_listed
 from offermill.operators.price_lists import FEED_ORDER, latest_lists
 from offermill.plans import SNAPSHOT_TIME

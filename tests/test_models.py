@@ -20,7 +20,7 @@ from offermill.operators.messages import check_messages
 from offermill.plans import predictions
 from offermill.policy import IDLE_AFTER
 from offermill.sources.snapshot import Snapshot
-from tests.builders import NOON, feed_of, listed, mart_of, message, offer, payload
+from tests.builders import NOON, listed, mart_of, message, offer, payload
 from tests.snapshots import write_snapshot
 
 

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from offermill.llm import queries, queries_sql
 from offermill.llm.line_dedup import dedup_batch, dedup_lines
 from offermill.llm.line_runs import LineRuns

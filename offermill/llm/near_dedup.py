@@ -1,29 +1,32 @@
 """Grouping documents that are copies or near copies of each other.
 
 Two texts are linked if the weighted Jaccard similarity of their word shingles reaches a threshold,
-and a class is a connected component of the links. Bands of BagMinHash signatures put likely partners
-into common buckets, and every link is verified on the full multisets. No bucket is capped, and none
-is expanded into all its pairs:
+and a class is a connected component of the links. Bands of BagMinHash signatures put likely
+partners into common buckets, and every link is verified on the full multisets. No bucket is capped,
+and none is expanded into all its pairs:
 
 1. Equal texts become one node before any bucket is formed.
 2. Each member of a bucket is compared with one pivot. That settles most buckets, however large.
-3. Members of buckets that still span several classes go through an exact prefix filter (Xiao et al.,
-   "Efficient Similarity Joins for Near Duplicate Detection", 2008). It sets aside texts that only
-   share boilerplate, and proposes pairs from different classes only, again with pivots first.
+3. Members of buckets that still span several classes go through an exact prefix filter (Xiao et
+   al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). It sets aside texts that
+   only share boilerplate, and proposes pairs from different classes only, again with pivots first.
 """
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offermill.functions.sql import exprs
 from offermill.llm.bag_minhash import band_keys, shingle_bags, signatures
 from offermill.llm.frames import chunk_function, digest, spare_name, whole_text
 from offermill.llm.id_ranges import ordered_id
 from offermill.operators.distribution import Lookup, skew_join
 from offermill.operators.graph import connected_components
-from offermill.session import no_rows
-from offermill.workspace import checkpointed
+from offermill.workspace import scratch_table, stored
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -33,6 +36,8 @@ _MISS_RATE = 1e-4
 _MAX_BAND_LENGTH = 8
 _ROUNDING = 1e-9
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def classify_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
@@ -45,7 +50,7 @@ def classify_near_duplicates(
     as the largest possible one.
     """
     names = key, class_id, _, class_size = _working_names(docs)
-    classes = Lookup(_text_classes(docs, threshold, shingle_words).toDF(*names))
+    classes = _text_classes(docs, threshold, shingle_words, names)
     joined = classes.join_to(docs.withColumn(key, digest(whole_text())), [key], "left")
     results = {
         "class_id": F.coalesce(class_id, ordered_id()),
@@ -59,7 +64,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each class of `classify_near_duplicates`, with its smallest id."""
     names = key, class_id, is_first, class_size = _working_names(docs)
-    classes = Lookup(_text_classes(docs, threshold, shingle_words).toDF(*names))
+    classes = _text_classes(docs, threshold, shingle_words, names)
     joined = classes.join_to(docs.withColumn(key, digest(whole_text())), [key], "left")
     firsts = joined.where(F.col(is_first) & (F.col(class_id) == ordered_id())).dropDuplicates([key])
     return joined.where(F.col(class_size).isNull()).union(firsts).drop(*names)
@@ -69,41 +74,34 @@ def _working_names(docs: DataFrame) -> list[str]:
     return [spare_name(docs, name) for name in ("_key", "_class_id", "_is_first", "_class_size")]
 
 
-def _text_classes(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """For each text in a class of several rows: its key, the class's id, whether the row to keep
-    has this text, and the class's size.
+def _text_classes(
+    docs: DataFrame, threshold: float, shingle_words: int, names: list[str]
+) -> Lookup:
+    """For each text in a class of several rows, under the given `names`: its key, the class's id,
+    whether the row to keep has this text, and the class's size.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
     rows = docs.select(digest(whole_text()).alias("key"), ordered_id().alias("doc_id"), "text")
-    texts = checkpointed(
-        rows.select("key", "doc_id", _signer(threshold, shingle_words)("text").alias("buckets"))
-        .groupBy("key")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("n_rows"),
-            F.first("buckets").alias("buckets"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    members = _shared_buckets(texts)
-    graph = _Links(_shingle_sets(rows, texts, members, shingle_words), threshold)
-    graph.verify(members.select("node", F.col("pivot").alias("other")))
-    entries = checkpointed(_prefix_entries(graph.unsettled_sets(members), threshold))
-    if not entries.isEmpty():
-        graph.verify(_pivot_pairs(graph.with_component(entries)))
-        graph.verify(_remaining_pairs(graph.with_component(entries)))
-
-    placed = graph.with_component(texts.select("node", "key", "doc_id", "n_rows"))
-    classes = placed.groupBy("component").agg(
-        F.min(F.struct("doc_id", "key")).alias("first"), F.sum("n_rows").alias("class_size")
-    )
-    return skew_join(placed, classes.where("class_size > 1"), ["component"]).select(
-        "key", "first.doc_id", F.col("first.key") == F.col("key"), "class_size"
-    )
+    with ExitStack() as scratch:
+
+        def keep(table: DataFrame) -> DataFrame:
+            return scratch.enter_context(scratch_table(table))
+
+        texts = keep(_signed_texts(rows, threshold, shingle_words))
+        members = keep(_shared_buckets(texts, keep))
+        sets = keep(_shingle_sets(rows, texts, members, shingle_words, keep))
+        links = _Links(sets, threshold, keep)
+        links.verify(members.select("node", F.col("pivot").alias("other")))
+        entries = keep(_with_pivot(_prefix_entries(links.unsettled_sets(members), threshold)))
+        if not entries.isEmpty():
+            links.verify(_pivot_pairs(links.with_sides(entries)))
+            links.verify(_remaining_pairs(links.with_sides(entries)))
+        return Lookup(_classes(links.with_component(texts)).toDF(*names), stored)
 
 
-def _signer(threshold: float, shingle_words: int):
+def _signed_texts(rows: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Each distinct text as a `node`, with its smallest `doc_id`, `n_rows` and `buckets`."""
     lengths = np.arange(1, _MAX_BAND_LENGTH + 1)
     band_length = int(lengths[(1 - threshold**lengths) ** N_BANDS <= _MISS_RATE].max(initial=1))
 
@@ -111,63 +109,85 @@ def _signer(threshold: float, shingle_words: int):
         bags = shingle_bags(texts, shingle_words)
         return band_keys(signatures(bags, N_BANDS * band_length), N_BANDS)
 
-    return chunk_function(sign, "array<bigint>")
+    signed = rows.withColumn("buckets", chunk_function(sign, "array<bigint>")("text"))
+    return (
+        signed.groupBy("key")
+        .agg(*exprs("min(doc_id) AS doc_id", "count(*) AS n_rows", "first(buckets) AS buckets"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
 
 
-def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """Each `node` of each `bucket` that has several, and the bucket's `pivot`."""
+def _shared_buckets(texts: DataFrame, keep: Keep) -> DataFrame:
+    """Each `node` of each `bucket` that has several, with their number `n` and the `pivot`."""
     members = texts.select("node", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    return checkpointed(Lookup(buckets.where("n > 1")).join_to(members, ["bucket"]))
+    buckets = members.groupBy("bucket").agg(*exprs("min(node) AS pivot", "count(*) AS n"))
+    return Lookup(buckets.where("n > 1"), keep).join_to(members, ["bucket"])
 
 
 def _shingle_sets(
-    rows: DataFrame, texts: DataFrame, members: DataFrame, shingle_words: int
+    rows: DataFrame, texts: DataFrame, members: DataFrame, shingle_words: int, keep: Keep
 ) -> DataFrame:
     """The `shingles` of each `node` that shares a bucket. All other texts stay where they are."""
-    wanted = texts.join(members.select("node").distinct(), "node").select("key", "doc_id", "node")
-    chosen = Lookup(wanted).join_to(rows, ["key", "doc_id"]).dropDuplicates(["node"])
+    wanted = texts.join(members, "node", "left_semi").select("key", "doc_id", "node")
+    chosen = Lookup(wanted, keep).join_to(rows, ["key", "doc_id"])
     shingles = chunk_function(
         lambda batch: shingle_bags(batch, shingle_words).as_sets(), "array<bigint>"
     )
-    return checkpointed(chosen.select("node", shingles("text").alias("shingles")))
+    return chosen.select("node", shingles("text").alias("shingles")).dropDuplicates(["node"])
+
+
+def _classes(texts: DataFrame) -> DataFrame:
+    classes = texts.groupBy("component").agg(
+        *exprs("min(struct(doc_id, key)) AS first", "sum(n_rows) AS class_size")
+    )
+    return skew_join(texts, classes.where("class_size > 1"), ["component"]).selectExpr(
+        "key", "first.doc_id", "first.key = key", "class_size"
+    )
 
 
 class _Links:
     """The components of the links verified so far."""
 
-    def __init__(self, shingle_sets: DataFrame, threshold: float):
-        self._sets, self._threshold = shingle_sets, threshold
-        self._components = no_rows(shingle_sets.sparkSession, "node BIGINT, component BIGINT")
+    def __init__(self, shingle_sets: DataFrame, threshold: float, keep: Keep):
+        self._sets, self._threshold, self._keep = shingle_sets, threshold, keep
+        self._components: Lookup | None = None
 
     def with_component(self, rows: DataFrame) -> DataFrame:
         """Add the `component` of each `node`."""
-        joined = skew_join(rows, self._components, ["node"], "left")
+        if self._components is None:
+            return rows.withColumn("component", F.col("node"))
+        joined = self._components.join_to(rows, ["node"], "left")
         return joined.withColumn("component", F.coalesce("component", "node"))
 
+    def with_sides(self, entries: DataFrame) -> DataFrame:
+        """Add each entry's `component`, and whether it `is_inside` that of its pivot."""
+        pivots = self.with_component(entries.selectExpr("struct(*) AS entry", "pivot.node"))
+        both = self.with_component(pivots.selectExpr("entry.*", "component AS pivots"))
+        return both.withColumn("is_inside", F.expr("component = pivots"))
+
     def verify(self, pairs: DataFrame) -> None:
         """Link those pairs of `node` and `other` whose multisets overlap enough."""
-        pairs = pairs.where("node != other").selectExpr(
-            "least(node, other) AS src", "greatest(node, other) AS dst"
-        )
-        pairs = pairs.distinct()
+        pairs = pairs.selectExpr("least(node, other) AS src", "greatest(node, other) AS dst")
+        pairs = pairs.where("src != dst").distinct()
         for end in ("src", "dst"):
             pairs = skew_join(pairs, self._sets.toDF(end, f"{end}_set"), [end])
         overlap = F.size(F.array_intersect("src_set", "dst_set"))
         needed = self._threshold / (1 + self._threshold) * (F.size("src_set") + F.size("dst_set"))
-        links = checkpointed(pairs.where(overlap >= needed - _ROUNDING).select("src", "dst"))
-        if not links.isEmpty():
-            edges = links.union(self._components).selectExpr("string(src)", "string(dst)")
-            components = connected_components(edges).selectExpr("bigint(node)", "bigint(component)")
-            self._components = checkpointed(components)
+        links = self._keep(pairs.where(overlap >= needed - _ROUNDING).select("src", "dst"))
+        if links.isEmpty():
+            return
+        if self._components is not None:
+            links = links.union(self._components.table)
+        components = connected_components(links.selectExpr("string(src)", "string(dst)"))
+        numbered = components.selectExpr("bigint(node)", "bigint(component)")
+        self._components = Lookup(numbered, self._keep)
 
     def unsettled_sets(self, members: DataFrame) -> DataFrame:
         """The shingles of the nodes whose bucket may hold links that its pivot did not show."""
         members = members.where("n > 2")
         spans = self.with_component(members).groupBy("bucket")
-        split = spans.agg((F.min("component") < F.max("component")).alias("is_split"))
-        nodes = skew_join(members, split.where("is_split"), ["bucket"]).select("node").distinct()
-        return self._sets.join(nodes, "node")
+        split = spans.agg(F.expr("min(component) < max(component) AS is_split")).where("is_split")
+        return self._sets.join(skew_join(members, split, ["bucket"]), "node", "left_semi")
 
 
 def _prefix_entries(shingle_sets: DataFrame, threshold: float) -> DataFrame:
@@ -188,7 +208,7 @@ def _prefix_entries(shingle_sets: DataFrame, threshold: float) -> DataFrame:
 def _with_pivot(entries: DataFrame) -> DataFrame:
     """Add each shingle's `pivot`, the entry with most room to spare; drop those that fit nobody."""
     summaries = entries.groupBy("shingle").agg(
-        F.expr("max(struct(room - size, node, size, room, component)) AS pivot"),
+        F.expr("max(struct(room - size, node, size, room)) AS pivot"),
         F.expr("min(size) AS min_size"),
         F.expr("max(room) AS max_room"),
     )
@@ -198,16 +218,13 @@ def _with_pivot(entries: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(entries: DataFrame) -> DataFrame:
-    fitting = "component != pivot.component AND size <= pivot.room AND pivot.size <= room"
-    return _with_pivot(entries).where(fitting).selectExpr("node", "pivot.node AS other")
+    fitting = "NOT is_inside AND size <= pivot.room AND pivot.size <= room"
+    return entries.where(fitting).selectExpr("node", "pivot.node AS other")
 
 
 def _remaining_pairs(entries: DataFrame) -> DataFrame:
     """The fitting pairs from different components. Two of the pivot's component never meet."""
-    entries = _with_pivot(entries).where("node != pivot.node")
-    entries = checkpointed(
-        entries.withColumn("is_inside", F.expr("component = pivot.component")).drop("pivot")
-    )
+    entries = entries.where("node != pivot.node")
     smaller = entries.where("room >= size").selectExpr(
         "shingle",
         "explode(if(is_inside, array(false), array(false, true))) AS is_inside",
@@ -215,4 +232,5 @@ def _remaining_pairs(entries: DataFrame) -> DataFrame:
     )
     fitting = "component != small.component AND size BETWEEN small.size AND small.room"
     pairs = skew_join(entries, smaller, ["shingle", "is_inside"])
-    return pairs.where(f"{fitting} AND small.size <= room").selectExpr("node", "small.node AS other")
+    pairs = pairs.where(f"{fitting} AND small.size <= room")
+    return pairs.selectExpr("node", "small.node AS other")

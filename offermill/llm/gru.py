@@ -1,22 +1,41 @@
 """A gated recurrent network over symbols, with a class-factored softmax.
 
-The cell is that of Cho et al. (2014). The probability of a symbol is that of its class times its
-share within the class, so a step scores a few dozen outputs rather than all of them. Symbol 0 ends
-a sequence and is also the input at the start of one, where the state is zero.
-
-Activations are laid out with one row per unit and one column per token.
+The cell is that of Cho et al. (2014), squashing by x / (1 + |x|), which takes a third of the time
+of tanh. The probability of a symbol is that of its class times its share within the class, so a
+step scores a few dozen outputs rather than all of them. Symbol 0 ends a sequence and is also the
+input at the start of one, where the state is zero.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
-from math import prod
+from itertools import accumulate, pairwise
+from math import log, prod
+from typing import NamedTuple
 
 import numpy as np
 
 from offermill.llm.arrays import bounds_of, ranges
 
 END = 0
-_SCORING_WINDOW = 8192
+_SCORING_WINDOW = 16_384
+# States lie between -1 and 1. So these bounds on an output's summed weights and on its bias keep
+# every exponential within single precision, and a softmax need not look for its largest logit.
+_MAX_OUTPUT_NORM, _MAX_OUTPUT_BIAS = 60, 20
+_SQUASH_SCALES = np.array([0.5, 0.5, 1], np.float32).reshape(3, 1, 1)
+
+
+class _Weights(NamedTuple):
+    """Views of a flat vector. A leading 3 stands for update gate, reset gate and candidate."""
+
+    embedding: np.ndarray
+    from_input: np.ndarray
+    from_state: np.ndarray
+    gate_bias: np.ndarray
+    to_output: np.ndarray
+    output_bias: np.ndarray
+
+    def drives(self) -> np.ndarray:
+        """What reading each symbol adds to the gates and the candidate."""
+        return self.embedding @ self.from_input + self.gate_bias
 
 
 class Gru:
@@ -26,34 +45,46 @@ class Gru:
     """
 
     def __init__(self, class_bounds: np.ndarray, n_units: int):
+        if n_units < 2 or n_units % 2:
+            raise ValueError("n_units must be positive and even")
         self.n_units = n_units
         self._class_bounds = class_bounds
         n_classes, n_symbols = len(class_bounds) - 1, class_bounds[-1]
         self._class_of = np.repeat(np.arange(n_classes, dtype=np.int16), np.diff(class_bounds))
-        # The state has one more unit that is always 1, which makes its weights the biases.
-        self._shapes = [
-            (n_symbols, n_units),
-            (3 * n_units, n_units),
-            (3 * n_units, n_units + 1),
-            (n_classes, n_units + 1),
-            (n_symbols, n_units + 1),
-        ]
+        self._shapes = _Weights(
+            embedding=(n_symbols, n_units),
+            from_input=(3, n_units, n_units),
+            from_state=(3, n_units, n_units),
+            gate_bias=(3, 1, n_units),
+            to_output=(n_classes + n_symbols, n_units),
+            output_bias=(n_classes + n_symbols, 1),
+        )
+        # The outputs that choose the class, and those that choose within each.
+        self._classes = slice(0, n_classes)
+        self._members = [slice(*ends) for ends in pairwise((class_bounds + n_classes).tolist())]
 
     def initial_weights(self, frequencies: np.ndarray) -> np.ndarray:
         """Weights that predict each symbol by its frequency alone."""
         weights = np.zeros(sum(map(prod, self._shapes)), np.float32)
-        embedding, from_input, from_state, to_class, to_symbol = self._matrices(weights)
-        random = np.random.default_rng(0)
-        embedding[:] = random.normal(0, 0.1, embedding.shape)
-        for matrix in (from_input, from_state):
+        parts, random = self._parts(weights), np.random.default_rng(0)
+        parts.embedding[:] = random.normal(0, 0.1, parts.embedding.shape)
+        for matrix in (parts.from_input, parts.from_state):
             matrix[:] = random.normal(0, self.n_units**-0.5, matrix.shape)
-        # Update gates start between half and nearly fully closed, for short and long memories.
-        from_state[: self.n_units, -1] = np.linspace(0, 2, self.n_units)
-        class_totals = np.add.reduceat(frequencies, self._class_bounds[:-1])
-        to_class[:, -1] = np.log(class_totals / class_totals.sum())
-        to_symbol[:, -1] = np.log(frequencies / class_totals[self._class_of])
+        # Update gates start between half and mostly closed, for short and long memories.
+        parts.gate_bias[0] = np.linspace(0, 2, self.n_units)
+        totals = np.add.reduceat(frequencies, self._class_bounds[:-1])
+        shares = np.append(totals / totals.sum(), frequencies / totals[self._class_of])
+        parts.output_bias[:, 0] = np.log(shares)
+        self.constrain(weights)
         return weights
 
+    def constrain(self, weights: np.ndarray) -> None:
+        """Bring the output layer back within its bounds."""
+        parts = self._parts(weights)
+        norms = np.abs(parts.to_output).sum(axis=1, keepdims=True)
+        parts.to_output[:] /= np.maximum(norms / _MAX_OUTPUT_NORM, 1)
+        parts.output_bias.clip(-_MAX_OUTPUT_BIAS, _MAX_OUTPUT_BIAS, out=parts.output_bias)
+
     def log_likelihoods(
         self, weights: np.ndarray, symbols: np.ndarray, bounds: np.ndarray
     ) -> np.ndarray:
@@ -62,10 +93,9 @@ class Gru:
         The sequences advance side by side, longest first, a window of steps at a time. Each keeps
         its state from window to window, so the result does not depend on how they are batched.
         """
-        embedding, from_input, from_state, *output = self._matrices(weights)
-        lengths = np.diff(bounds)
+        parts, lengths = self._parts(weights), np.diff(bounds)
         order = np.argsort(-lengths, kind="stable")
-        starts = bounds[order]
+        starts, drives = bounds[order], parts.drives()
         n_running = np.bincount(lengths)[:0:-1].cumsum()[::-1]
         state = self.blank_states(len(order))
         totals = np.zeros(len(order))
@@ -73,13 +103,12 @@ class Gru:
             widths = n_running[steps]
             lanes, step = ranges(0, widths), np.repeat(steps, widths)
             places = starts[lanes] + step
-            inputs = np.where(step > 0, symbols[places - 1], END)
-            driven = from_input @ embedding.take(inputs, axis=0).T
+            inputs = np.where(step > 0, symbols[places - 1], END).astype(np.intp)
             states = self.blank_states(len(places))
             for start, end in pairwise(bounds_of(widths).tolist()):
-                before, state = state[:, : end - start], states[:, start:end]
-                self._step(from_state, driven[:, start:end], before, state)
-            scores = self._output(*output, states, symbols[places])
+                before, state = state[: end - start], states[start:end]
+                _step(parts.from_state, drives.take(inputs[start:end], axis=1), before, state)
+            scores = self._log_probabilities(parts, states, symbols[places])
             totals[order[: widths[0]]] += np.bincount(lanes, scores)
         return totals
 
@@ -91,92 +120,90 @@ class Gru:
         `window` has a column for each lane. Its first row is the symbols that `state` is to read
         next, and the others are predicted. Backpropagation stops at the window's start.
         """
-        n, (n_steps, n_lanes) = self.n_units, window[1:].shape
-        embedding, from_input, from_state, *output = self._matrices(weights)
-        gradient = np.zeros_like(weights)
-        d_embedding, d_from_input, d_from_state, *d_output = self._matrices(gradient)
-        embedded = embedding.take(window[:-1], axis=0)
-        carries = (window[:-1] != END).astype(weights.dtype)
-        states, tape = [], []
-        for step in range(n_steps):
-            before, state = state.copy(), np.ones_like(state)
-            before[:n] *= carries[step]
-            gates = self._step(from_state, from_input @ embedded[step].T, before, state)
-            states.append(state)
-            tape.append((before, *gates))
-
-        states = np.hstack(states)
-        d_states = np.empty_like(states)
-        self._output(*output, states, window[1:].ravel(), (*d_output, d_states))
-        d_embedded = np.empty((n_steps, n, n_lanes), weights.dtype)
-        d_sums, d_state = np.empty((3 * n, n_lanes), weights.dtype), 0
-        for step in reversed(range(n_steps)):
-            before, gates, recalled, candidate = tape[step]
-            d_state = d_state + d_states[:n, step * n_lanes : (step + 1) * n_lanes]
-            d_kept = d_state * gates[:n]
-            np.multiply(d_state - d_kept, 1 - candidate * candidate, out=d_sums[2 * n :])
-            np.multiply(d_state, before[:n] - candidate, out=d_sums[:n])
-            np.multiply(d_sums[2 * n :], recalled, out=d_sums[n : 2 * n])
-            d_sums[: 2 * n] *= gates * (2 - 2 * gates)
-            d_from_input += d_sums @ embedded[step]
-            d_embedded[step] = from_input.T @ d_sums
-            d_sums[2 * n :] *= gates[n:]
-            d_from_state += d_sums @ before.T
-            d_state = (d_kept + from_state[:, :n].T @ d_sums) * carries[step]
-        inputs = window[:-1].ravel().astype(np.intp)
-        for unit in range(n):
-            d_embedding[:, unit] = np.bincount(inputs, d_embedded[:, unit].ravel(), len(embedding))
-        return gradient / len(inputs), state
+        gradient, inputs = np.zeros_like(weights), window[:-1].astype(np.intp)
+        parts, slopes = self._parts(weights), self._parts(gradient)
+        drives, tape = parts.drives(), []
+        states = np.empty((*inputs.shape, self.n_units), weights.dtype)
+        for read, after in zip(inputs, states):
+            before, restarts = state.copy(), np.flatnonzero(read == END)
+            before[restarts] = 0
+            gates = _step(parts.from_state, drives.take(read, axis=1), before, after)
+            tape.append((restarts, before, *gates))
+            state = after
+
+        flat, targets = states.reshape(-1, self.n_units), window[1:].ravel()
+        d_states = self._output_slopes(parts, slopes, flat, targets).reshape(states.shape)
+        by_symbol, d_state = np.zeros_like(drives), 0
+        # Two neighbouring units are added up as one complex number, which halves the scattering.
+        pair = np.result_type(weights, np.complex64)
+        cells = np.arange(parts.embedding.size // 2).reshape(len(parts.embedding), -1)
+        to_state = parts.from_state.mT.copy()
+        for step, (restarts, before, *gates) in reversed(list(enumerate(tape))):
+            d_state, d_drives = _step_back(d_state + d_states[step], *gates)
+            read = cells.take(inputs[step], axis=0).ravel()
+            for totals, by_token in zip(by_symbol.view(pair), d_drives.view(pair)):
+                np.add.at(totals.ravel(), read, by_token.ravel())
+            d_drives[2] *= gates[0][1]
+            slopes.from_state[:] += before.T @ d_drives
+            for through_gate in d_drives @ to_state:
+                d_state += through_gate
+            d_state[restarts] = 0
+        slopes.gate_bias[:, 0] = by_symbol.sum(axis=1)
+        slopes.from_input[:] = parts.embedding.T @ by_symbol
+        slopes.embedding[:] = (by_symbol @ parts.from_input.mT).sum(axis=0)
+        return gradient / inputs.size, state
 
     def blank_states(self, n_lanes: int) -> np.ndarray:
         """The states at the start of a sequence."""
-        states = np.zeros((self.n_units + 1, n_lanes), np.float32)
-        states[-1] = 1
-        return states
-
-    def _matrices(self, weights: np.ndarray) -> list[np.ndarray]:
-        parts = np.split(weights, np.cumsum([prod(shape) for shape in self._shapes[:-1]]))
-        return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
-
-    def _step(self, from_state, driven, before, after) -> tuple[np.ndarray, ...]:
-        """Write the next states to `after`. Returns what backpropagation needs of this step."""
-        n = self.n_units
-        sums = from_state @ before
-        gates, recalled = sums[: 2 * n], sums[2 * n :]
-        # The update and reset gates: the logistic function of twice their sums, by way of tanh.
-        gates += driven[: 2 * n]
-        np.tanh(gates, out=gates)
-        gates += 1
-        gates *= 0.5
-        candidate = np.tanh(driven[2 * n :] + gates[n:] * recalled)
-        np.add(candidate, gates[:n] * (before[:n] - candidate), out=after[:n])
-        return gates, recalled, candidate
-
-    def _output(self, to_class, to_symbol, states, targets, gradients=None) -> np.ndarray:
-        """The log-probability of each target. Fills `gradients` for the first three arguments."""
+        return np.zeros((n_lanes, self.n_units), np.float32)
+
+    def _parts(self, weights: np.ndarray) -> _Weights:
+        bounds = pairwise(accumulate(map(prod, self._shapes), initial=0))
+        return _Weights(*(weights[a:b].reshape(to) for (a, b), to in zip(bounds, self._shapes)))
+
+    def _by_class(self, classes: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+        """An order of the tokens by class; in it, each class's tokens with the class's outputs."""
+        bounds = pairwise(bounds_of(np.bincount(classes)).tolist())
+        groups = [(slice(a, b), members) for (a, b), members in zip(bounds, self._members) if a < b]
+        return np.argsort(classes, kind="stable"), groups
+
+    def _log_probabilities(self, parts: _Weights, states: np.ndarray, targets: np.ndarray):
+        def totals(outputs: slice, rows: np.ndarray) -> np.ndarray:
+            logits = parts.to_output[outputs] @ rows.T
+            return np.exp(parts.output_bias[outputs, 0]) @ np.exp(logits, out=logits)
+
+        order, groups = self._by_class(self._class_of[targets])
+        rows, within = states.take(order, axis=0), np.empty(len(targets), np.float32)
+        within[order] = np.concatenate([totals(members, rows[own]) for own, members in groups])
+        # One product gives the sum of a symbol's logit and that of its class.
+        own = slice(self._classes.stop, None)
+        to_symbol = parts.to_output[own] + parts.to_output[self._class_of]
+        biases = parts.output_bias[own, 0] + parts.output_bias[self._class_of, 0]
+        chosen = np.einsum("ij,ij->i", states, to_symbol.take(targets, axis=0)) + biases[targets]
+        return chosen - np.log(totals(self._classes, states)) - np.log(within)
+
+    def _output_slopes(
+        self, parts: _Weights, slopes: _Weights, states: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
+        """Fill in the output layer's `slopes`, and return those by the states."""
+
+        def through_softmax(outputs: slice, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+            errors = _rough_exp(parts.to_output[outputs], parts.output_bias[outputs], rows)
+            errors *= 1 / (np.ones(len(errors), errors.dtype) @ errors)
+            errors.ravel()[chosen * len(rows) + token_no[: len(rows)]] -= 1
+            slopes.to_output[outputs] = errors @ rows
+            slopes.output_bias[outputs, 0] = errors @ ones[: len(rows)]
+            return errors.T @ parts.to_output[outputs]
+
+        token_no, ones = np.arange(len(targets)), np.ones(len(targets), states.dtype)
         classes = self._class_of[targets]
-        scores, errors = _softmax(to_class @ states, classes, bool(gradients))
-        if gradients:
-            d_to_class, d_to_symbol, d_states = gradients
-            d_to_class[:] = errors @ states.T
-            d_states[:] = to_class.T @ errors
-        by_class = np.argsort(classes, kind="stable")
-        rows, targets = np.ascontiguousarray(states.T).take(by_class, axis=0), targets[by_class]
-        within, d_rows = np.zeros_like(scores), np.zeros_like(rows)
-        token_bounds = bounds_of(np.bincount(classes, minlength=len(to_class))).tolist()
-        for (start, end), (first, last) in zip(pairwise(token_bounds), pairwise(self._class_bounds)):
-            if start < end and last - first > 1:
-                logits = to_symbol[first:last] @ rows[start:end].T
-                chosen = targets[start:end] - first
-                within[start:end], errors = _softmax(logits, chosen, bool(gradients))
-                if gradients:
-                    d_to_symbol[first:last] = errors @ rows[start:end]
-                    d_rows[start:end] = errors.T @ to_symbol[first:last]
-        place = np.empty_like(by_class)
-        place[by_class] = np.arange(len(place))
-        if gradients:
-            d_states += d_rows.take(place, axis=0).T
-        return scores + within[place]
+        order, groups = self._by_class(classes)
+        rows, ranks = states.take(order, axis=0), (targets - self._class_bounds[classes])[order]
+        within = [through_softmax(members, rows[own], ranks[own]) for own, members in groups]
+        place = np.empty_like(order)
+        place[order] = token_no
+        d_states = through_softmax(self._classes, states, classes.astype(np.intp))
+        return d_states + np.concatenate(within).take(place, axis=0)
 
 
 class Trainer:
@@ -207,6 +234,7 @@ class Trainer:
         self._square += 0.01 * (gradient * gradient - self._square)
         unbiased_rate = rate * (1 - 0.99**self.n_updates) ** 0.5 / (1 - 0.9**self.n_updates)
         self._weights -= unbiased_rate * self._mean / (np.sqrt(self._square) + 1e-8)
+        self._network.constrain(self._weights)
 
 
 def _windows(n_running: np.ndarray) -> Iterator[np.ndarray]:
@@ -216,14 +244,43 @@ def _windows(n_running: np.ndarray) -> Iterator[np.ndarray]:
         yield np.arange(start, end)
 
 
-def _softmax(logits: np.ndarray, chosen: np.ndarray, with_errors: bool):
-    """The log-probability of each column's chosen row, and the loss's gradient by the logits."""
-    picks = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
-    logits -= logits.max(axis=0)
-    picked = logits.take(picks)
-    shares = np.exp(logits, out=logits)
-    totals = shares.sum(axis=0)
-    if with_errors:
-        shares *= 1 / totals
-        shares.ravel()[picks] -= 1
-    return picked - np.log(totals), shares if with_errors else None
+def _step(from_state, driven, before, after) -> tuple[np.ndarray, ...]:
+    """Write the next states to `after`. Returns what `_step_back` needs."""
+    sums, divisors = before @ from_state, np.empty_like(driven)
+    gates, recalled, candidate = driven[:2], sums[2], driven[2]
+    gates += sums[:2]
+    _squash(gates, divisors[:2])
+    gates += 1
+    gates *= 0.5
+    candidate += gates[1] * recalled
+    _squash(candidate, divisors[2])
+    difference = before - candidate
+    np.add(candidate, gates[0] * difference, out=after)
+    return gates, recalled, difference, divisors
+
+
+def _squash(values: np.ndarray, divisors: np.ndarray) -> None:
+    np.abs(values, out=divisors)
+    divisors += 1
+    values /= divisors
+
+
+def _step_back(d_after, gates, recalled, difference, divisors) -> tuple[np.ndarray, np.ndarray]:
+    """The slopes by the part of the state that was kept, and by the three drives."""
+    d_kept = d_after * gates[0]
+    d_drives = np.divide(_SQUASH_SCALES, np.square(divisors, out=divisors), out=divisors)
+    d_drives[2] *= d_after - d_kept
+    d_drives[0] *= d_after * difference
+    d_drives[1] *= d_drives[2] * recalled
+    return d_kept, d_drives
+
+
+def _rough_exp(to_output: np.ndarray, biases: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """The exponentials of the logits to within 6%, which is close enough for a gradient.
+
+    Each logit is written straight into the exponent bits of a float (Schraudolph, 1999).
+    """
+    scale, one = 2**23 / log(2), 127 << 23
+    bits = (scale * to_output) @ states.T
+    bits += scale * biases + one
+    return bits.astype(np.int32).view(np.float32)

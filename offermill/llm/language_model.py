@@ -1,9 +1,9 @@
 """Scoring documents by how likely a recurrent language model of a corpus finds them.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per document.
-Every token of the training corpus is counted, in a table that stays distributed. The network has a
-symbol for each of the commonest words. Every other word shares a symbol with words of the same
-ending, and gets the part of that symbol's probability that its count gives it.
+Every token of the training corpus is counted under a 64-bit key, in a table that stays distributed.
+The network has a symbol for each of the commonest words. Every other word shares a symbol with
+words of the same ending, and gets the part of that symbol's probability that its count gives it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,15 +11,14 @@ from dataclasses import dataclass
 from math import log
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.llm.arrays import (
     CHUNK_BYTES,
     bounds_of,
-    byte_view,
     chunks,
     list_array,
     reduce_lists,
@@ -28,22 +27,22 @@ from offermill.llm.arrays import (
 from offermill.llm.averaging import train_and_average
 from offermill.llm.frames import arrow_function, draw
 from offermill.llm.gru import END, Gru, Trainer
-from offermill.llm.words import WHITE_SPACE, Words, split_words
+from offermill.llm.words import hashed_words
 from offermill.operators.distribution import skew_join
 from offermill.workspace import stored
 
-# Words whose counts every task holds; the rest are joined. This is at most 20 MB.
-_TASK_WORDS, _TASK_WORD_BYTES = 250_000, 64
-# A word's last two bytes, modulo this prime, are its ending.
+# Every task holds the counts of at most this many words, which is 4 MB. The rest are joined.
+_TASK_WORDS = 250_000
+# A word's ending is its last two bytes modulo this prime. It is also the low byte of its key.
 _N_ENDINGS = 251
 _WARM_UP_TOKENS, _WARM_UP_UPDATES = 1_000_000, 400
 _WARM_UP_RATE, _CORPUS_RATE = 0.02, 0.005
 # Symbols are small, so the network takes the texts of many chunks side by side.
 _NETWORK_BYTES = 8 * CHUNK_BYTES
-# Where a distinct word costs little, splitting is fastest on text that fits the processor's cache.
+# Splitting is fastest on text that fits the processor's cache.
 _CACHED_BYTES = 256 << 10
 _PARTIAL_SCORES = (
-    "n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, log_shares DOUBLE, rare ARRAY<BINARY>"
+    "n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, log_shares DOUBLE, rare ARRAY<BIGINT>"
 )
 
 
@@ -51,7 +50,7 @@ _PARTIAL_SCORES = (
 class Lexicon:
     """The commonest words of a corpus, and the symbols of the network."""
 
-    words: pa.Array
+    words: pd.Index
     counts: np.ndarray
     n_ends: int
     word_symbols: np.ndarray
@@ -60,27 +59,24 @@ class Lexicon:
     masses: np.ndarray
     """For each symbol, the sum of count + 1 over its words; an ending has one unseen word."""
 
-    def symbols(self, words: Words) -> np.ndarray:
-        """The symbols of all tokens of a batch of texts, laid end to end."""
-        ranks = _ranks(words, self.words[: len(self.word_symbols)])
-        symbols = self.ending_symbols[_endings(words.distinct)]
-        symbols[ranks >= 0] = self.word_symbols[ranks[ranks >= 0]]
-        return np.insert(symbols[words.ids], words.bounds[1:], END)
-
-    def listed_counts(self, words: Words) -> np.ndarray:
-        """The count of each distinct word; 0 if it is not listed here."""
-        return np.append(self.counts, 0)[_ranks(words, self.words)]
+    def symbols(self, words: np.ndarray, bounds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The symbols of all tokens of some texts, given each word's place in `words` or -1."""
+        has_own = (ranks >= 0) & (ranks < len(self.word_symbols))
+        table = np.append(self.ending_symbols, self.word_symbols)
+        symbols = table[np.where(has_own, _N_ENDINGS + ranks, words & 0xFF)]
+        return np.insert(symbols, bounds[1:], END)
 
     def streams(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The symbols of the texts, in stretches of bounded size that end where a text does."""
+        ranks = self.words[: len(self.word_symbols)].get_indexer
         for many in chunks(texts, _NETWORK_BYTES):
-            split = (split_words(some, WHITE_SPACE) for some in chunks(many, _CACHED_BYTES))
-            yield np.concatenate([self.symbols(words) for words in split])
+            split = map(_word_keys, chunks(many, _CACHED_BYTES))
+            yield np.concatenate([self.symbols(keys, at, ranks(keys)) for keys, at in split])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What `fit_language_model` learns. `word_counts` has each `word` and its count `n`."""
+    """What `fit_language_model` learns. `word_counts` has each `word`'s key and its count `n`."""
 
     word_counts: DataFrame
     n_tokens: int
@@ -95,17 +91,14 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count all tokens of `docs` and train the network on all of them, `n_passes` times.
 
-    `n_words` words get a symbol of their own. In a pass, each partition trains a copy of the network
-    and the copies are averaged. They must start alike for that to work, so the network is first
-    warmed up on about a million tokens. Repeated rows count each time; a null text is one end.
+    `n_words` words get a symbol of their own. In a pass, each partition trains a copy of the
+    network and the copies are averaged. They must start alike for that to work, so the network is
+    first warmed up on about a million tokens. Repeated rows count each time; a null text is one
+    end.
     """
     docs = docs.select("doc_id", "text")
-    word_counts = stored(
-        docs.select("text")
-        .mapInArrow(_count_words, "word BINARY, ending SMALLINT, n BIGINT")
-        .groupBy("word", "ending")
-        .agg(F.sum("n").alias("n"))
-    )
+    counted = docs.select("text").mapInArrow(_count_words, "word BIGINT, n BIGINT")
+    word_counts = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
     occurrences, distinct = _histograms(word_counts)
     n_ends = docs.count()
     n_tokens, n_distinct = int(occurrences.sum()) + n_ends, int(distinct.sum()) + min(n_ends, 1)
@@ -133,7 +126,7 @@ def fit_language_model(
     weights = train_and_average(sample, network.initial_weights(lexicon.masses), warm_up)
     for _ in range(n_passes):
         weights = train_and_average(docs.select("text"), weights, read_all)
-    return LanguageModel(word_counts.drop("ending"), n_tokens, n_distinct, lexicon, network, weights)
+    return LanguageModel(word_counts, n_tokens, n_distinct, lexicon, network, weights)
 
 
 def score_documents(
@@ -155,7 +148,7 @@ def score_documents(
     )
     rare_words = partial.select("row_no", F.explode("rare").alias("word"))
     rare = (
-        skew_join(rare_words, model.word_counts, ["word"])
+        skew_join(rare_words, model.word_counts.hint("shuffle_hash"), ["word"])
         .groupBy("row_no")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log1p("n")).alias("log_rare"))
     )
@@ -178,33 +171,33 @@ def _partial_scorer(lexicon: Lexicon, network: Gru, weights: np.ndarray):
     A token's probability is its count + 1, summed in `log_counts`, times what the network gives to
     each unit of its symbol's mass, summed in `log_shares`.
     """
-    log_masses = np.log(lexicon.masses)
+    log_masses, log_counts = np.log(lexicon.masses), np.append(np.log1p(lexicon.counts), 0)
 
     def read(texts: pa.Array) -> tuple:
-        words = split_words(texts, WHITE_SPACE)
-        counts, symbols = lexicon.listed_counts(words), lexicon.symbols(words)
-        n_tokens = np.diff(words.bounds) + 1
-        unlisted = np.flatnonzero((counts == 0)[words.ids])
-        rare = words.distinct.take(words.ids[unlisted]).cast(pa.binary())
+        words, bounds = _word_keys(texts)
+        ranks = lexicon.words.get_indexer(words)
+        symbols, n_tokens = lexicon.symbols(words, bounds, ranks), np.diff(bounds) + 1
+        unlisted = np.flatnonzero(ranks < 0)
+        rare_bounds = np.searchsorted(unlisted, bounds)
         return (
             symbols,
             n_tokens,
-            words.sum_by_text(counts > 0) + (lexicon.n_ends > 0),
-            words.sum_by_text(np.log1p(counts)) + log(lexicon.n_ends + 1),
+            np.diff(bounds - rare_bounds) + (lexicon.n_ends > 0),
+            reduce_lists(log_counts[ranks], bounds) + log(lexicon.n_ends + 1),
             reduce_lists(log_masses[symbols], bounds_of(n_tokens)),
-            list_array(rare, np.searchsorted(unlisted, words.bounds)),
+            list_array(words[unlisted], rare_bounds),
         )
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for texts in chunks(batch, _NETWORK_BYTES):
-                *numbers, rare = zip(*map(read, chunks(texts)))
-                symbols, n_tokens, n_known, log_counts, log_mass = map(np.concatenate, numbers)
+                *numbers, rare = zip(*map(read, chunks(texts, _CACHED_BYTES)))
+                symbols, n_tokens, n_known, log_count, log_mass = map(np.concatenate, numbers)
                 log_symbols = network.log_likelihoods(weights, symbols, bounds_of(n_tokens))
                 yield struct_array(
                     n_tokens=n_tokens,
                     n_known=n_known,
-                    log_counts=log_counts,
+                    log_counts=log_count,
                     log_shares=log_symbols - log_mass,
                     rare=pa.concat_arrays(rare),
                 )
@@ -214,28 +207,22 @@ def _partial_scorer(lexicon: Lexicon, network: Gru, weights: np.ndarray):
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in chunks(batch["text"], 2 * CHUNK_BYTES):
-            words = split_words(texts, WHITE_SPACE)
-            columns = [words.distinct.cast(pa.binary()), _endings(words.distinct), words.counts()]
-            yield pa.record_batch(columns, ["word", "ending", "n"])
-
-
-def _ranks(words: Words, listed: pa.Array) -> np.ndarray:
-    return pc.index_in(words.distinct, listed).fill_null(-1).to_numpy()
+        for texts in chunks(batch["text"], _NETWORK_BYTES):
+            words = np.concatenate([_word_keys(some)[0] for some in chunks(texts, _CACHED_BYTES)])
+            yield pa.record_batch(list(np.unique_counts(words)), ["word", "n"])
 
 
-def _endings(words: pa.Array) -> np.ndarray:
-    data, bounds = byte_view(words)
-    last = bounds[1:] - 1
-    before_last = data[np.maximum(last - 1, bounds[:-1])].astype(np.int32)
-    return ((before_last * 67 + data[last]) % _N_ENDINGS).astype(np.int16)
+def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each word of the texts, and the texts' bounds."""
+    hashes, endings, bounds = hashed_words(texts)
+    return (hashes << 8 | endings % _N_ENDINGS).view(np.int64), bounds
 
 
 def _histograms(word_counts: DataFrame) -> np.ndarray:
     """The numbers of occurrences and of words, by ending and by the count's power of two."""
     histograms = np.zeros((2, _N_ENDINGS, 64), np.int64)
-    cells = word_counts.groupBy("ending", F.length(F.bin("n")) - 1).agg(F.sum("n"), F.count("*"))
-    for ending, power, *totals in cells.collect():
+    cells = word_counts.groupBy(F.col("word").bitwiseAND(0xFF), F.length(F.bin("n")) - 1)
+    for ending, power, *totals in cells.agg(F.sum("n"), F.count("*")).collect():
         histograms[:, ending, power] = totals
     return histograms
 
@@ -243,20 +230,20 @@ def _histograms(word_counts: DataFrame) -> np.ndarray:
 def _commonest(word_counts: DataFrame, words_by_power: np.ndarray) -> pa.Table:
     """The words from the lowest count on that at most `_TASK_WORDS` reach, commonest first."""
     power = int((words_by_power[::-1].cumsum() > _TASK_WORDS).sum())
-    is_listed = (F.col("n") >= 1 << power) & (F.length("word") <= _TASK_WORD_BYTES)
-    return word_counts.where(is_listed).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    common = word_counts.where(F.col("n") >= 1 << power).toArrow()
+    return common.sort_by([("n", "descending"), ("word", "ascending")])
 
 
 def _lexicon(common: pa.Table, ending_masses: np.ndarray, n_ends: int, n_words: int) -> Lexicon:
     """Symbols are numbered by falling mass, after the one for the end."""
-    counts = common["n"].to_numpy()
+    words, counts = common["word"].to_numpy(), common["n"].to_numpy()
     own_masses = counts[:n_words] + 1
-    taken = np.bincount(common["ending"].to_numpy()[:n_words], own_masses, _N_ENDINGS)
+    taken = np.bincount(words[:n_words] & 0xFF, own_masses, _N_ENDINGS)
     masses = np.concatenate([own_masses, ending_masses - taken])
     order = np.argsort(-masses, kind="stable")
     symbols = np.split(np.argsort(order).astype(np.int32) + 1, [len(own_masses)])
-    words = common["word"].combine_chunks().cast(pa.large_binary())
-    return Lexicon(words, counts, n_ends, *symbols, np.concatenate([[n_ends + 1], masses[order]]))
+    masses = np.append(n_ends + 1, masses[order])
+    return Lexicon(pd.Index(words), counts, n_ends, *symbols, masses)
 
 
 def _frequency_classes(masses: np.ndarray, n_classes: int) -> np.ndarray:

@@ -1,11 +1,20 @@
-"""Splitting a batch of texts into words, so that costly work is done once per distinct word."""
+"""Splitting a batch of texts into words, which are then either numbered or hashed."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from offermill.llm.arrays import binary_array, bounds_of, byte_view, mix, ranges, reduce_lists
+from offermill.llm.arrays import (
+    GOLDEN_STEP,
+    binary_array,
+    bounds_of,
+    byte_view,
+    mix,
+    ranges,
+    reduce_lists,
+)
 
 # Bytes that separate words. All are ASCII, so no character is ever cut.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -13,11 +22,12 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 
 _LOWER_CASE = bytes(range(256)).lower()
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a batch of texts, in reading order."""
+    """The words of a batch of texts, numbered so that costly work is done once for each."""
 
     distinct: pa.Array
     """Each different word once, as bytes."""
@@ -40,6 +50,38 @@ class Words:
 
 def split_words(texts: pa.Array, separators: bytes, lower_case: bool = True) -> Words:
     """The longest runs of bytes other than `separators`; `lower_case` affects only A to Z."""
+    raw, starts, ends, bounds = _find_words(texts, separators)
+    letters = raw.translate(_LOWER_CASE if lower_case else None, separators)
+    coded = binary_array(letters, bounds_of(ends - starts)).dictionary_encode()
+    return Words(coded.dictionary, coded.indices.to_numpy(), bounds, starts, ends)
+
+
+class HashedWords(NamedTuple):
+    """The words of a batch of texts; text `i` has those from `bounds[i]` up to the next bound."""
+
+    hashes: np.ndarray
+    endings: np.ndarray
+    """The last two bytes of each word as a number."""
+    bounds: np.ndarray
+
+
+def hashed_words(texts: pa.Array) -> HashedWords:
+    """The words between white space, with A to Z in lower case. Far faster than `split_words`."""
+    raw, starts, ends, bounds = _find_words(texts, WHITE_SPACE)
+    raw, lengths = raw.translate(_LOWER_CASE), ends - starts
+    n_last = np.minimum(lengths, 2)
+    endings = _blocks(raw)[ends - n_last] & _FIRST_BYTES[n_last]
+    return HashedWords(_hash_spans(raw, starts, lengths), endings.astype(np.uint16), bounds)
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word that is the same on every machine."""
+    data, bounds = byte_view(words)
+    return _hash_spans(data.tobytes(), bounds[:-1], np.diff(bounds))
+
+
+def _find_words(texts: pa.Array, separators: bytes) -> tuple:
+    """The batch's bytes, where each word starts and ends in them, and the texts' word bounds."""
     data, text_bounds = byte_view(texts)
     raw = data.tobytes()
     in_word = np.frombuffer(raw.translate(bytes(b not in separators for b in range(256))), bool)
@@ -48,14 +90,24 @@ def split_words(texts: pa.Array, separators: bytes, lower_case: bool = True) ->
     joined[text_bounds] = False
     starts = np.flatnonzero(in_word & ~joined[:-1])
     ends = np.flatnonzero(in_word & ~joined[1:]) + 1
-    letters = raw.translate(_LOWER_CASE if lower_case else None, separators)
-    coded = binary_array(letters, bounds_of(ends - starts)).dictionary_encode()
-    bounds = np.searchsorted(starts, text_bounds)
-    return Words(coded.dictionary, coded.indices.to_numpy(), bounds, starts, ends)
+    return raw, starts, ends, np.searchsorted(starts, text_bounds)
 
 
-def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word that is the same on every machine."""
-    data, bounds = byte_view(words)
-    placed_bytes = (ranges(1, np.diff(bounds)) << 8 | data).view(np.uint64)
-    return mix(reduce_lists(mix(placed_bytes), bounds))
+def _blocks(raw: bytes) -> np.ndarray:
+    """For each position, the eight bytes from there on as one number."""
+    return np.ndarray(len(raw) + 1, "<u8", raw + bytes(8), strides=(1,))
+
+
+def _hash_spans(raw: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of the hashes of each span's blocks of eight bytes, each with the length left."""
+    blocks = _blocks(raw)
+
+    def hash_blocks(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        content = blocks[places] & _FIRST_BYTES[np.minimum(n_left, 8)]
+        return mix(content + n_left.view(np.uint64) * GOLDEN_STEP)
+
+    hashes, long = hash_blocks(starts, lengths), np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) >> 3
+    span, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
+    np.add.at(hashes, span, hash_blocks(starts[span] + skipped, lengths[span] - skipped))
+    return hashes

@@ -7,7 +7,6 @@ manifests.
 
 import json
 from collections.abc import Callable, Iterable, Iterator
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +29,15 @@ class Backlog:
         filesystem, path = hadoop_path(spark, folder)
         filesystem.mkdirs(path)
         self._n_reads = len(filesystem.globStatus(hadoop_path(spark, f"{folder}/read-*")[1]))
-        self._schema = table().schema
+        self._arrived: DataFrame | None = None
+        self._files: set[str] = set()
 
     def plan(self) -> None:
         """Write manifests for the batches that have none yet."""
-        waiting, n_planned = self._table(), 0
+        self._arrived = waiting = self._table()
+        seen, self._files, n_planned = self._files, set(waiting.inputFiles()), 0
+        if self._files <= seen:
+            return
         if self._n_reads:
             last = self._manifest(self._n_reads - 1)
             is_planned, n_planned = F.col("batch_id") <= last["last_batch_id"], last["rows_so_far"]
@@ -50,7 +53,7 @@ class Backlog:
                 "first_batch_id": batches[0].batch_id,
                 "last_batch_id": batches[-1].batch_id,
                 "rows_so_far": n_planned,
-                "files": sorted({unquote(file) for batch in batches for file in batch.files}),
+                "files": sorted({file for batch in batches for file in batch.files}),
             }
             write_text(self._spark, self._location(self._n_reads), json.dumps(manifest))
             self._n_reads += 1
@@ -60,11 +63,11 @@ class Backlog:
         return self._spark.readStream.option("maxFilesPerTrigger", 1).text(self._folder)
 
     def rows(self, read_no: int) -> DataFrame:
-        """A read's rows. They go by its number, as Spark orders files only by their times."""
+        """A planned read's rows. They go by its number, as Spark orders files only by time."""
         manifest = self._manifest(read_no)
-        rows = self._spark.read.schema(self._schema).parquet(*manifest["files"])
         first, last = manifest["first_batch_id"], manifest["last_batch_id"]
-        return rows.where(F.col("batch_id").between(first, last))
+        in_own_files = F.col("_metadata.file_path").isin(manifest["files"])
+        return self._arrived.where(in_own_files & F.col("batch_id").between(first, last))
 
     def _manifest(self, read_no: int) -> dict:
         return json.loads(read_text(self._spark, self._location(read_no)))

@@ -26,10 +26,11 @@ _LINES_PER_ARRAY = 4096
 
 def numbered_lines(spark: SparkSession, folder: str, line_end: str) -> DataFrame:
     """`batch_id`, `file_name`, `line_no` and `line` of the files in `<folder>/batch_id=<n>/`."""
-    files = spark.read.schema("value STRING, batch_id BIGINT").text(folder, lineSep=line_end)
+    files = spark.read.text(folder, lineSep=line_end)
+    batch_id = "batch_id" if "batch_id" in files.columns else "NULL"
     lines = checkpointed(
         files.selectExpr(
-            "batch_id",
+            f"bigint({batch_id}) AS batch_id",
             "_metadata.file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS id",

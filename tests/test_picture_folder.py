@@ -118,7 +118,7 @@ def test_tasks_that_die_halfway_are_retried_harmlessly(spark, monkeypatch):
 
 
 def test_one_failed_delete_does_not_stop_the_others(spark):
-    folder = filled(spark)
+    folder = filled(spark, shard_digits=0)
     (Path(folder.location) / "stuck").mkdir()
     outcomes = folder.delete_images(names_of(spark, ["stuck", "_fresh", ".hidden"]))
     assert listed(outcomes) == [(".hidden", "deleted"), ("_fresh", "deleted"), ("stuck", "failed")]

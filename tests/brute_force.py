@@ -87,20 +87,14 @@ def csv_records(folder):
             yield from map(tuple, csv.reader(file, strict=True))
 
 
-def is_record(text):
-    field = r'(?:"(?:[^"]|"")*"|[^,"\r\n]*)'
-    if not (found := re.fullmatch(rf"(?:{field},){{8}}({field})", text)):
-        return False
-    names = found[1][1:-1] if found[1].startswith('"') else found[1]
-    return not names or names.startswith("{") and names.endswith("}")
-
-
 def salvaged(content, line_end):
-    """Each record's first line, number of lines, status and text, by trying every possible end."""
-    lines, start = content.split(line_end)[:-1], 0
-    while start < len(lines):
-        ends = range(start + 1, min(start + 60, len(lines)) + 1)
-        end = next((end for end in ends if is_record(line_end.join(lines[start:end]))), None)
-        taken = lines[start : end or start + 1]
-        yield start + 1, len(taken), "ok" if end else "malformed", line_end.join(taken)
-        start += len(taken)
+    """Each record's first line, number of lines, status and text, reading from start to end."""
+    field = r'(?:"(?:[^"]|"")*"|[^,"\r\n]*)'
+    names = r'(?:|""|\{[^,"\r\n]*\}|"\{(?:[^"]|"")*\}")'
+    record, start, line_no = re.compile(rf"(?:{field},){{8}}{names}(?={line_end})"), 0, 1
+    while start < len(content):
+        found = record.match(content, start)
+        text = found[0] if found else content[start : content.index(line_end, start)]
+        n_lines = text.count(line_end) + 1
+        yield line_no, n_lines, "ok" if found else "malformed", text
+        start, line_no = start + len(text + line_end), line_no + n_lines

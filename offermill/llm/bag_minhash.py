@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 from offermill.llm.arrays import GOLDEN_STEP, bounds_of, list_array, mix, owners, ranges
-from offermill.llm.words import WHITE_SPACE, hash_words, split_words
+from offermill.llm.words import hashed_words
 
 # Times are integers, so that a point's time is the same however its gaps are added up.
 _TICKS = float(1 << 44)
@@ -45,11 +45,11 @@ class Bags(NamedTuple):
 
 def shingle_bags(texts: pa.Array, shingle_words: int) -> Bags:
     """The hashed shingles of each text. One with too few words, or none, is a single shingle."""
-    words = split_words(texts, WHITE_SPACE)
+    words = hashed_words(texts)
     n_words = np.diff(words.bounds)
     padded_starts = bounds_of(np.maximum(n_words, shingle_words))
     padded = np.zeros(padded_starts[-1] + shingle_words, np.uint64)
-    padded[ranges(padded_starts[:-1], n_words)] = hash_words(words.distinct)[words.ids]
+    padded[ranges(padded_starts[:-1], n_words)] = words.hashes
     rolling = np.zeros(padded_starts[-1], np.uint64)
     for offset in range(shingle_words):
         rolling *= GOLDEN_STEP

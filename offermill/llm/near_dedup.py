@@ -35,6 +35,7 @@ N_BANDS = 32
 _MISS_RATE = 1e-4
 _MAX_BAND_LENGTH = 8
 _ROUNDING = 1e-9
+_CHUNK_BYTES = 512 << 10
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -109,7 +110,7 @@ def _signed_texts(rows: DataFrame, threshold: float, shingle_words: int) -> Data
         bags = shingle_bags(texts, shingle_words)
         return band_keys(signatures(bags, N_BANDS * band_length), N_BANDS)
 
-    signed = rows.withColumn("buckets", chunk_function(sign, "array<bigint>")("text"))
+    signed = rows.withColumn("buckets", chunk_function(sign, "array<bigint>", _CHUNK_BYTES)("text"))
     return (
         signed.groupBy("key")
         .agg(*exprs("min(doc_id) AS doc_id", "count(*) AS n_rows", "first(buckets) AS buckets"))
@@ -131,7 +132,7 @@ def _shingle_sets(
     wanted = texts.join(members, "node", "left_semi").select("key", "doc_id", "node")
     chosen = Lookup(wanted, keep).join_to(rows, ["key", "doc_id"])
     shingles = chunk_function(
-        lambda batch: shingle_bags(batch, shingle_words).as_sets(), "array<bigint>"
+        lambda batch: shingle_bags(batch, shingle_words).as_sets(), "array<bigint>", _CHUNK_BYTES
     )
     return chosen.select("node", shingles("text").alias("shingles")).dropDuplicates(["node"])
 

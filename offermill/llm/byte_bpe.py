@@ -34,7 +34,7 @@ _WIDE_SPACES = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace()
 _WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
 # The library needs about a hundred times the memory of the text it is given.
 _BYTES_PER_CALL = 8 << 10
-_IDS_AT_ONCE = 1 << 18
+_WORDS_AT_ONCE, _IDS_AT_ONCE = 1 << 16, 1 << 18
 
 
 def byte_characters() -> str:
@@ -72,7 +72,7 @@ class ByteBpe:
             for batch in batches:
                 tokenizer = tokenizer or self._tokenizer()
                 for texts in chunks(batch, 2 * CHUNK_BYTES):
-                    yield self._encode_chunk(tokenizer, texts)
+                    yield from self._encode_chunk(tokenizer, texts)
 
         return arrow_function(encode_texts, "array<int>")(F.make_valid_utf8(text))
 
@@ -128,21 +128,21 @@ class ByteBpe:
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         return tokenizer
 
-    def _encode_chunk(self, tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-        data, text_bounds = byte_view(texts)
-        cuts = _word_cuts(data, text_bounds)
-        words = binary_array(data, cuts).dictionary_encode()
+    def _encode_chunk(self, tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
+        distinct, occurrences = _numbered_words(texts)
         encoded = [np.empty(0, np.int32)]
-        for some in chunks(words.dictionary.cast(pa.large_string()), _BYTES_PER_CALL):
+        for some in chunks(distinct, _BYTES_PER_CALL):
             encoding = tokenizer.encode(some.to_pylist(), is_pretokenized=True)
             encoded.append(np.array(encoding.ids, np.int32))
         ids = np.concatenate(encoded)
         # Tokens cover their words byte for byte, so the lengths tell where each word's ids begin.
-        id_bounds = np.searchsorted(bounds_of(self._lengths[ids]), byte_view(words.dictionary)[1])
-        occurrences = words.indices.to_numpy()
-        counts = np.diff(id_bounds)[occurrences]
-        bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
-        return list_array(ids[ranges(id_bounds[occurrences], counts)], bounds)
+        id_bounds = np.searchsorted(bounds_of(self._lengths[ids]), byte_view(distinct)[1])
+        n_ids = np.diff(id_bounds)
+        for some in chunks(occurrences, _WORDS_AT_ONCE):
+            words, bounds = list_view(some)
+            words = words.to_numpy()
+            spread = ids[ranges(id_bounds[words], n_ids[words])]
+            yield list_array(spread, bounds_of(n_ids[words])[bounds])
 
 
 def encode_documents(docs: DataFrame, codec: ByteBpe, with_offsets: bool = False) -> DataFrame:
@@ -175,6 +175,15 @@ def _sha256(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.array(sha256(values[start:end]).hexdigest() for start, end in pairwise(bounds))
 
 
+def _numbered_words(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The distinct words, with their leading white space, and each text as a list of numbers."""
+    data, text_bounds = byte_view(texts)
+    cuts = _word_cuts(data, text_bounds)
+    words = binary_array(data, cuts).dictionary_encode()
+    occurrences = list_array(words.indices, np.searchsorted(cuts, text_bounds))
+    return words.dictionary.cast(pa.large_string()), occurrences
+
+
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The texts' bounds, and each space or line feed that follows something other than space.
 

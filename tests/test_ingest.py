@@ -265,7 +265,6 @@ def test_jobs_take_turns_and_a_dead_holder_lapses(spark, tmp_path):
     assert events == ["in", "out"] * 6
 
 
-@pytest.mark.skip(reason="does not finish; the cause, in the test or in the lease, is unknown")
 def test_cleanup_waits_for_a_load_that_revives_an_old_file(spark, monkeypatch):
     job, long_ago = new_job(spark), datetime(2020, 1, 1)
     files = [(name_of(content), content, long_ago) for content in (b"revived", b"junk", b"3")]

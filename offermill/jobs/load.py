@@ -40,12 +40,14 @@ def write_partitions(
 ) -> None:
     """Overwrite the mart partitions of the suppliers in `offers`.
 
-    Tasks get equal ranges of rows, so a small supplier ends up in one file while a large one is
-    written by many tasks. `spread_by` names the columns that tell a supplier's rows apart.
+    A small supplier ends up in one file, while a large one is written by many tasks, which get
+    equal ranges of rows. `spread_by` names the columns that tell a supplier's rows apart. `offers`
+    are read more than once and must not depend on the stored mart.
     """
+    rest = warehouse.overwrite_small_partitions(MART, offers)
     # Ranges differ widely in their number of files, which evens out if a core gets several.
     n_tasks = 2 * task_count(warehouse.spark)
-    warehouse.overwrite(MART, offers.repartitionByRange(n_tasks, "supplier_id", F.hash(*spread_by)))
+    warehouse.overwrite(MART, rest.repartitionByRange(n_tasks, "supplier_id", F.hash(*spread_by)))
 
 
 def replace_lists(warehouse: Warehouse, lists: PriceLists) -> None:

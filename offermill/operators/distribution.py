@@ -32,6 +32,13 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(n_cores) if n_splits < n_cores else rows
 
 
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Deal out a filtered scan, whose rows may lie in a few of its splits however many it has."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks_per_core = max(1, round(rows.rdd.getNumPartitions() / n_cores))
+    return rows.repartition(tasks_per_core * n_cores)
+
+
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from offermill.operators.pictures import known_image_names, live_images, mark_li
 from offermill.operators.price_lists import FEED_ORDER, latest_lists
 from offermill.plans import SNAPSHOT_TIME
 from offermill.policy import POLL_SIZE, READ_SIZE
-from offermill.schemas import DELIVERY_KEY, OFFER_KEY
+from offermill.schemas import DELIVERY_KEY, MART_COLUMNS, OFFER_KEY
 from offermill.session import side_by_side
 from offermill.sources.picture_folder import PictureFolder
 from offermill.sources.snapshot import Snapshot
@@ -73,7 +73,8 @@ def catalog_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         if not first.has_stopped:
             raise
     second = Ingest(first.warehouse, first.pictures, first.runs, commits=first.commits)
-    return flatten_offers(_drain(second, snapshot))
+    _drain(second, snapshot)
+    return flatten_offers(second.warehouse.scan(MART, MART_COLUMNS))
 
 
 def ingest_with_concurrent_cleanup(

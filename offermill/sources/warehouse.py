@@ -15,15 +15,22 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from offermill import schemas
 from offermill.functions.clock import format_seconds, idle_cutoff
+from offermill.operators.distribution import Lookup
 from offermill.session import no_rows, task_count
+from offermill.sources.filesystem import is_mounted, resolve
 from offermill.sources.lease import lease
-from offermill.workspace import hadoop_path, new_folder
+from offermill.sources.partition_files import PartitionFiles
+from offermill.workspace import checkpointed, hadoop_path, new_folder
 
 DEFAULT_DATABASE = "offermill"
 _PARTITIONS_PER_STATEMENT = 1000
+# A task holds a partition of up to this many rows in memory to write it as one file.
+_SMALL_PARTITION_ROWS = 10_000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # This must be an option of the table: as an option of the write, `insertInto` ignores it.
@@ -71,6 +78,7 @@ class Warehouse:
         self.location = location.rstrip("/") if urlsplit(location).scheme else abspath(location)
         self.database = database
         self._ready: set[Table] = set()
+        self._files: dict[Table, PartitionFiles] = {}
         self._set_up = threading.RLock()
         # By default Spark lists a partitioned table with one task for every partition.
         if spark.conf.get(_LISTING_TASKS, None) is None:
@@ -79,7 +87,8 @@ class Warehouse:
         actual = unquote(spark.catalog.getDatabase(database).locationUri)
         if urlsplit(actual).path != urlsplit(self.location).path:
             raise ValueError(f"the database {database} already exists at {actual}")
-        self._options = _TABLE_OPTIONS | (_MOUNTED_OPTIONS if actual.startswith("file:") else {})
+        self._mounted_at = resolve(actual)[1] if is_mounted(actual) else None
+        self._options = _TABLE_OPTIONS | (_MOUNTED_OPTIONS if self._mounted_at else {})
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
@@ -117,6 +126,41 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
+    def is_open_to_tasks(self, table: Table) -> bool:
+        """Whether tasks can find a partition's files by themselves.
+
+        They can on a mounted file system, if this object created or attached the table. The
+        partitions of a table that the catalog knew already might lie anywhere.
+        """
+        self._name(table)
+        return table in self._files
+
+    def scan(
+        self, table: Table, columns: Sequence[str], values: DataFrame | None = None
+    ) -> DataFrame:
+        """`columns` of the partitions that occur in `values`, by default of all.
+
+        If the table `is_open_to_tasks`, the list of its files never leaves the executors.
+        """
+        column = table.partitioned_by
+        if not self.is_open_to_tasks(table):
+            rows = self.read(table)
+            rows = rows if values is None else rows.join(values, column, "left_semi")
+            return rows.select(*columns)
+        files, n_tasks = self._files[table], task_count(self.spark)
+        values = self._listed(table) if values is None else values.select(column).distinct()
+        names = values.rdd.flatMap(lambda row: [(row[0], name) for name in files.names(row[0])])
+        stored = [name for name in columns if name != column]
+        schema = self.spark.table(self._name(table)).select(column, *stored).schema
+        arrow_schema = to_arrow_schema(schema)
+        # Spark takes the size of an RDD as unknown, so it won't guess the rows to fit a broadcast.
+        return (
+            self.spark.createDataFrame(names, "value BIGINT, name STRING")
+            .repartition(n_tasks, "value", "name")
+            .mapInArrow(lambda batches: files.read(batches, arrow_schema), schema)
+            .select(*columns)
+        )
+
     def idle_view(self) -> DataFrame:
         """The idle suppliers as a view for SQL users, over the mart as it is now."""
         self._create_idle_view(now=None)
@@ -127,6 +171,36 @@ class Warehouse:
         """Replace the partitions that `rows` fall into, or all of an unpartitioned table."""
         self._insert(table, rows, overwrite=True)
 
+    def overwrite_small_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the partitions that tasks can swap as one file; returns the rows of the others.
+
+        Those are for `overwrite`: large partitions, and any with files from another writer. `rows`
+        are read more than once and must not depend on the table.
+        """
+        if not self.is_open_to_tasks(table):
+            return rows
+        name, column, files = self._name(table), table.partitioned_by, self._files[table]
+        is_own = F.udf(lambda value: files.is_own(value), "boolean")(column)
+        is_small = F.col(column).isNotNull() & (F.col("count") <= _SMALL_PARTITION_ROWS)
+        sizes = rows.groupBy(column).count()
+        routes = checkpointed(sizes.select(column, (~(is_small & is_own)).alias("_is_left")))
+        # Partitions are registered first, so a failure leaves no file that the catalog overlooks.
+        self.add_partitions(table, routes.dropna())
+        left, rest = Lookup(routes.where("_is_left"), keep=lambda kept: kept), rows.limit(0)
+        if left.n_rows:
+            marked = left.join_to(rows, [column], "left")
+            is_left = F.col("_is_left").isNotNull() | F.col(column).isNull()
+            rows, rest = marked.where(~is_left), marked.where(is_left).select(*rows.columns)
+        written = (
+            rows.to(self.spark.table(name).schema)
+            .repartition(task_count(self.spark), column)
+            .groupBy(column)
+            .applyInArrow(lambda partition: files.write(partition), "n_rows BIGINT")
+        )
+        written.write.format("noop").mode("append").save()
+        self.spark.catalog.refreshTable(name)
+        return rest
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. To be safe to repeat, the caller must leave out those that the table has."""
         self._insert(table, rows, overwrite=False)
@@ -148,20 +222,19 @@ class Warehouse:
 
     def partition_values(self, table: Table) -> DataFrame:
         """The values of the partition column that the catalog lists, empty partitions included."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}")
-        value = "try_cast(substring_index(partition, '=', -1) AS BIGINT)"
-        return listed.selectExpr(f"{value} AS {table.partitioned_by}").dropna()
+        return self._listed(table).dropna()
 
     def add_partitions(self, table: Table, values: DataFrame) -> None:
         """Register an empty partition for each value that has none."""
-        for specs in _partition_specs(table, values):
-            self._add(table, specs)
+        missing = values.join(self.partition_values(table), table.partitioned_by, "left_anti")
+        for piece in _in_pieces(table, missing):
+            self._add(table, piece)
 
     def drop_partitions(self, table: Table, values: DataFrame) -> None:
         """Discard the rows of these partitions."""
         self._blank_if_attached(table, values)
-        for specs in _partition_specs(table, values):
-            self._drop(table, specs)
+        for piece in _in_pieces(table, values):
+            self._drop(table, piece)
 
     def clear_partitions(self, table: Table, values: DataFrame) -> None:
         """Leave each value with a registered, empty partition.
@@ -169,9 +242,9 @@ class Warehouse:
         An overwrite only touches the partitions that get rows, so this is its other half.
         """
         self._blank_if_attached(table, values)
-        for specs in _partition_specs(table, values):
-            self._drop(table, specs)
-            self._add(table, specs)
+        for piece in _in_pieces(table, values):
+            self._drop(table, piece)
+            self._add(table, piece)
 
     def row_placement(self, table: Table) -> DataFrame:
         """The rows of a partitioned table with their `partition_value` and `file_path`."""
@@ -187,11 +260,21 @@ class Warehouse:
         # Inserts go by position, and the catalog moves the partition column to the end.
         rows.selectExpr(*self.spark.table(name).columns).write.insertInto(name, overwrite)
 
-    def _add(self, table: Table, specs: Sequence[str]) -> None:
-        self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {' '.join(specs)}")
+    def _listed(self, table: Table) -> DataFrame:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}")
+        value = "try_cast(substring_index(partition, '=', -1) AS BIGINT)"
+        return listed.selectExpr(f"{value} AS {table.partitioned_by}")
+
+    def _add(self, table: Table, values: Sequence[int]) -> None:
+        if self.is_open_to_tasks(table):
+            # The catalog would make these folders too, but start a process for each.
+            self._files[table].make_folders(values)
+        specs = " ".join(_partition_specs(table, values))
+        self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {specs}")
 
-    def _drop(self, table: Table, specs: Sequence[str]) -> None:
-        self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS {', '.join(specs)}")
+    def _drop(self, table: Table, values: Sequence[int]) -> None:
+        specs = ", ".join(_partition_specs(table, values))
+        self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS {specs}")
 
     def _blank_if_attached(self, table: Table, values: DataFrame) -> None:
         """An external table keeps a dropped partition's rows, and attaching would revive them.
@@ -265,15 +348,20 @@ class Warehouse:
         self.spark.sql(statement)
         if attach and table.partitioned_by:
             self.spark.catalog.recoverPartitions(name)
+        if self._mounted_at and table.partitioned_by:
+            folder = f"{self._mounted_at}/{table.name}"
+            self._files[table] = PartitionFiles(folder, table.partitioned_by)
         self._ready.add(table)
 
 
-def _partition_specs(table: Table, values: DataFrame) -> Iterator[tuple[str, ...]]:
+def _in_pieces(table: Table, values: DataFrame) -> Iterator[tuple[int, ...]]:
     """Catalog statements take values as text, so they are fetched and used piece by piece."""
-    column = table.partitioned_by
-    rows = values.select(column).distinct().toLocalIterator()
-    specs = (f"PARTITION ({column} = {row[column]:d})" for row in rows)
-    return batched(specs, _PARTITIONS_PER_STATEMENT)
+    rows = values.select(table.partitioned_by).distinct().toLocalIterator()
+    return batched((value for (value,) in rows), _PARTITIONS_PER_STATEMENT)
+
+
+def _partition_specs(table: Table, values: Sequence[int]) -> list[str]:
+    return [f"PARTITION ({table.partitioned_by} = {value:d})" for value in values]
 
 
 def _quoted(text: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offermill.operators.distribution import spread
+from offermill.operators.distribution import spread_evenly
 from offermill.policy import READ_SIZE
 from offermill.sources.backlog import Backlog
 from offermill.sources.warehouse import Table, Warehouse
@@ -70,7 +70,10 @@ class StreamJob(ABC):
         backlog = Backlog(self.spark, table, f"{self.warehouse.location}/_reads/{name}", max_rows)
         backlog.plan()
         query = self._start(
-            backlog.stream(), lambda _, n: self.store(spread(backlog.rows(n)), n), name, every
+            backlog.stream(),
+            lambda _, n: self.store(spread_evenly(backlog.rows(n)), n),
+            name,
+            every,
         )
         try:
             while not query.awaitTermination(_PLANNING_SECONDS):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from offermill.jobs.load import stored_offers
 from offermill.jobs.picture_index import ReferenceCounts
 from offermill.operators.batch_log import batch_metrics
-from offermill.operators.distribution import Lookup
+from offermill.operators.distribution import Lookup, RecurringLookup
 from offermill.operators.messages import split_rejects
 from offermill.operators.picture_history import picture_moves, uploads, with_references
 from offermill.operators.pictures import distinct_batch_images, live_images, unknown_images
@@ -47,8 +47,9 @@ class Intake:
 
     def _compare_lists(self) -> Lookup:
         self.lists = latest_lists(self._accepted, self._runs, FEED_ORDER)
-        self.replaced = stored_offers(self._warehouse, self.lists.senders)
-        return Lookup(picture_moves(self._accepted, self.replaced, FEED_ORDER))
+        shown = ("supplier_id", "image_paths")
+        replaced = stored_offers(self._warehouse, self.lists.senders, shown)
+        return RecurringLookup(picture_moves(self._accepted, replaced, FEED_ORDER))
 
     def _upload_and_log(self, pictures: PictureFolder) -> None:
         warehouse, index = self._warehouse, self._warehouse.read(PICTURE_INDEX)

@@ -17,7 +17,7 @@ from offermill.operators.price_lists import (
 )
 from offermill.operators.rules import to_mart_types, with_rule_verdict
 from offermill.operators.suppliers import mark_new_suppliers
-from offermill.schemas import OFFER_KEY
+from offermill.schemas import MART_COLUMNS, OFFER_KEY
 from offermill.session import side_by_side, task_count
 from offermill.sources.batch_files import read_batch_csv, read_offsets
 from offermill.sources.warehouse import (
@@ -69,13 +69,17 @@ def refresh_image_index(warehouse: Warehouse, mart: DataFrame | None = None) ->
     warehouse.overwrite(PICTURE_INDEX, live_images(warehouse.read(MART) if mart is None else mart))
 
 
-def stored_offers(warehouse: Warehouse, suppliers: Lookup) -> DataFrame:
-    """The mart's rows of these suppliers."""
+def stored_offers(
+    warehouse: Warehouse, suppliers: Lookup, columns: Sequence[str] = MART_COLUMNS
+) -> DataFrame:
+    """`columns` of the mart's rows of these suppliers."""
+    if warehouse.is_open_to_tasks(MART):
+        return warehouse.scan(MART, columns, suppliers.table)
     mart = warehouse.read(MART)
     if suppliers.n_rows > _MAX_NAMED_SUPPLIERS:
-        return suppliers.join_to(mart, ["supplier_id"], "left_semi")
+        return suppliers.join_to(mart, ["supplier_id"], "left_semi").select(*columns)
     ids = ", ".join(f"{row.supplier_id}L" for row in suppliers.table.collect())
-    return mart.where(f"supplier_id IN ({ids or 'NULL'})")
+    return mart.where(f"supplier_id IN ({ids or 'NULL'})").select(*columns)
 
 
 def require_batch_order(warehouse: Warehouse, offsets: DataFrame) -> None:

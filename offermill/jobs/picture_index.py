@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermill.operators.distribution import Lookup
+from offermill.operators.distribution import Lookup, RecurringLookup
 from offermill.operators.pictures import unnest_images
 from offermill.sources.warehouse import MART, PICTURE_INDEX, Warehouse
 from offermill.workspace import checkpointed
@@ -31,7 +31,7 @@ class ReferenceCounts:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        shown = unnest_images(warehouse.read(MART))
+        shown = unnest_images(warehouse.scan(MART, ["image_paths"]))
         self._base = checkpointed(shown.groupBy(*_NAME).agg(F.expr("count(*) AS n_references")))
         self._newer: Lookup | None = None
         self._is_index_exact = False
@@ -46,11 +46,11 @@ class ReferenceCounts:
         The first change is against the whole stored index, which may have been stale.
         """
         newer = counts.select(*self._base.columns)
-        if self._newer is not None and not self._newer.is_small:
-            self._base, self._newer = checkpointed(self._current()), None
         if self._newer is not None:
-            newer = newer.union(self._newer.table.join(newer, _NAME, "left_anti"))
-        self._newer = Lookup(newer)
+            newer = newer.union(self._newer.table.join(newer.hint("merge"), _NAME, "left_anti"))
+        self._newer = RecurringLookup(newer)
+        if not self._newer.is_small:
+            self._base, self._newer = checkpointed(self._current()), None
         if self._is_index_exact:
             states = counts.selectExpr(
                 *_NAME, "n_before > 0 AS was", "n_references > 0 AS is_added"

@@ -12,6 +12,7 @@ from offermill.workspace import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.offermill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
+RECURRING_BROADCAST_LIMIT = 1 << 20
 TILE_ROWS = 1024
 _REPEATS_PER_ARRAY = 4096
 
@@ -64,10 +65,10 @@ class Lookup:
     def __init__(self, table: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed):
         self.table = keep(table)
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.n_rows, n_bytes = self.table.selectExpr(
+        self.n_rows, self.n_bytes = self.table.selectExpr(
             "count(*)", f"coalesce(sum({_row_bytes(table)}), 0)"
         ).first()
-        self.is_small = n_bytes <= int(limit)
+        self.is_small = self.n_bytes <= int(limit)
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join with `rows` on the left and this table on the right."""
@@ -76,6 +77,23 @@ class Lookup:
         return skew_join(rows, self.table, keys, how)
 
 
+class RecurringLookup(Lookup):
+    """A `Lookup` that is made anew for each read of a stream and grows with the read.
+
+    All broadcasts pass through one process, so over a backlog they would add up to a share of the
+    whole feed. Only the table of a small read is broadcast, whatever Spark's own threshold says.
+    """
+
+    def __init__(self, table: DataFrame):
+        super().__init__(table)
+        self.is_small = self.is_small and self.n_bytes <= RECURRING_BROADCAST_LIMIT
+
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        if self.is_small:
+            return super().join_to(rows, keys, how)
+        return skew_join(rows, self.table.hint("merge"), keys, how)
+
+
 def _row_bytes(table: DataFrame) -> str:
     sizes = [f"{16 * len(table.columns)}L"]
     for field in table.schema:

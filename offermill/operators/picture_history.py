@@ -45,7 +45,7 @@ def with_references(moves: DataFrame, counts: DataFrame) -> DataFrame:
     """
     running = "sum(change) OVER (PARTITION BY image_name ORDER BY batch_id)"
     return (
-        moves.join(counts, "image_name", "left")
+        moves.join(counts.hint("merge"), "image_name", "left")
         .withColumn("n_references", F.expr(f"coalesce(n_references, 0) + {running}"))
         .withColumn("n_before", F.expr("n_references - change"))
     )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from offermill.jobs.intake import Intake
-from offermill.jobs.load import replace_lists, require_batch_order
+from offermill.jobs.load import replace_lists, require_batch_order, stored_offers
 from offermill.jobs.picture_index import IndexChange, ReferenceCounts
 from offermill.operators.messages import drop_sound_payloads, screen_messages
 from offermill.operators.offsets import next_offsets, pending_messages
 from offermill.operators.picture_history import changed_counts
+from offermill.operators.price_lists import PriceLists
 from offermill.policy import MAX_PICTURES_PER_OFFER
 from offermill.session import side_by_side
 from offermill.sources.picture_folder import PictureFolder
@@ -68,6 +69,10 @@ class Ingest(StreamJob):
                     self._apply(messages, offsets, read_no)
                     self.commit(offsets)
 
+    def load(self, lists: PriceLists) -> None:
+        """Put a read's price lists into the mart."""
+        replace_lists(self.warehouse, lists)
+
     def on_loaded(self, offsets: DataFrame, change: IndexChange | None, read_no: int) -> None:
         """Called when a read's offers are stored and the index is about to get `change`, if any."""
 
@@ -90,7 +95,7 @@ class Ingest(StreamJob):
                 lambda: intake.counts.update(changed_counts(intake.history)),
                 lambda: intake.store(self.pictures),
             )
-            replace_lists(self.warehouse, intake.lists)
+            self.load(intake.lists)
             self.on_loaded(offsets, change, read_no)
             intake.counts.write_index(change)
         else:
@@ -102,24 +107,39 @@ class Ingest(StreamJob):
 class AuditedIngest(Ingest):
     """`Ingest` that also logs, for each read, its batches and the size of mart and index after it.
 
-    Both are counted from the stored files' footers.
+    Both are counted from the stored files: the whole mart once, and then only the senders' lists.
     """
 
+    _n_offers: int | None = None
+
+    def on_start(self) -> None:
+        super().on_start()
+        self._n_offers = None
+
+    def load(self, lists: PriceLists) -> None:
+        def count_listed() -> int:
+            return stored_offers(self.warehouse, lists.senders, ["supplier_id"]).count()
+
+        # A load that fails leaves no total behind, so its next attempt counts anew.
+        n_offers, self._n_offers = self._n_offers, None
+        n_others = None if n_offers is None else n_offers - count_listed()
+        super().load(lists)
+        if n_others is not None:
+            self._n_offers = n_others + count_listed()
+
     def on_loaded(self, offsets: DataFrame, change: IndexChange | None, read_no: int) -> None:
         # An earlier attempt's row stands, since a second one finds the index changed already.
         if not self.warehouse.partition_values(READ_LOG).where(f"read_no = {read_no:d}").isEmpty():
             return
         n_added, n_removed = (change.n_added, change.n_removed) if change else (0, 0)
-        n_offers, n_indexed = side_by_side(
-            self.spark,
-            self.warehouse.read(MART).count,
-            self.warehouse.read(PICTURE_INDEX).dropna().count,
-        )
+        if self._n_offers is None:
+            self._n_offers = self.warehouse.scan(MART, ["supplier_id"]).count()
+        n_indexed = self.warehouse.read(PICTURE_INDEX).dropna().count()
         row = offsets.selectExpr(
             "min(batch_id) AS first_batch_id",
             "max(batch_id) AS last_batch_id",
             "sum(n_messages) AS n_messages",
-            f"{n_offers}L AS n_offers",
+            f"{self._n_offers}L AS n_offers",
             f"{n_indexed + n_added - n_removed}L AS n_indexed",
             f"{n_added}L AS n_added",
             f"{n_removed}L AS n_removed",

@@ -58,7 +58,8 @@ class Intake:
         if not logged.isEmpty() and batches.join(logged, "batch_id", "left_anti").isEmpty():
             # An earlier attempt's counters stand, since after its load nothing would look new. It
             # stored the pictures too, but a clean-up may have run since.
-            self._upload(pictures, unknown_images(Lookup(live_images(self.lists.offers)), index))
+            shown = RecurringLookup(live_images(self.lists.offers))
+            self._upload(pictures, unknown_images(shown, index))
             return
         new = checkpointed(uploads(self.history, self._accepted, index))
         runs = self._runs
@@ -73,6 +74,6 @@ class Intake:
         warehouse.overwrite(BATCH_LOG, log_rows)
 
     def _upload(self, pictures: PictureFolder, wanted: DataFrame) -> None:
-        names = Lookup(wanted.select("image_name"))
+        names = RecurringLookup(wanted.select("image_name"))
         if names.n_rows:
             pictures.write_images(distinct_batch_images(self._accepted, only=names))

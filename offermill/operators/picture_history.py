@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.sql import exprs
-from offermill.operators.distribution import Lookup, skew_join
+from offermill.operators.distribution import RecurringLookup, skew_join
 from offermill.operators.pictures import unknown_images, unnest_images
 from offermill.operators.price_lists import SUPPLIER_BATCHES, batch_suppliers, dedupe_offers
 from offermill.schemas import OFFER_KEY
@@ -59,7 +59,7 @@ def uploads(history: DataFrame, sent: DataFrame, index: DataFrame) -> DataFrame:
     first_batch_id = sent.selectExpr("min(batch_id)").first()[0]
     is_first = F.col("batch_id") == F.lit(first_batch_id)
     arrivals = history.where("is_sent")
-    at_first = Lookup(arrivals.where(is_first).select("image_name", "batch_id"))
+    at_first = RecurringLookup(arrivals.where(is_first).select("image_name", "batch_id"))
     later = arrivals.where(~is_first & F.expr("n_before = 0")).select("image_name", "batch_id")
     return unknown_images(at_first, index).union(later)
 

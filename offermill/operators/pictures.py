@@ -68,7 +68,7 @@ def unknown_images(names: Lookup, index: DataFrame) -> DataFrame:
     lies instead of being shuffled.
     """
     known = names.join_to(known_image_names(index), ["image_name"], "left_semi")
-    return names.table.join(known, "image_name", "left_anti")
+    return names.table.join(known.hint("merge"), "image_name", "left_anti")
 
 
 def new_image_names(offers: DataFrame, index: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def _drain(job: Ingest, snapshot: Snapshot, read_size: int = READ_SIZE) -> DataF
 def catalog_ingest(spark: SparkSession, data_dir: str, read_size: int = READ_SIZE) -> DataFrame:
     """Stream the whole feed into the snapshot's mart and return the offers it ends with."""
     snapshot = Snapshot(spark, data_dir)
-    return flatten_offers(_drain(_ingest_job(snapshot), snapshot, read_size))
+    job = _ingest_job(snapshot)
+    _drain(job, snapshot, read_size)
+    return flatten_offers(job.warehouse.scan(MART, MART_COLUMNS))
 
 
 def drain_feed_backlog(spark: SparkSession, data_dir: str, read_size: int = POLL_SIZE) -> DataFrame:

@@ -80,3 +80,20 @@ def test_a_recurring_lookup_is_broadcast_only_for_a_small_read(spark, capsys, n_
     assert joined.collect() == []
     joined.explain()
     assert join in capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
+def test_a_large_read_broadcasts_no_picture_names(spark, crowded, n_listed, monkeypatch):
+    frame_type = type(spark.range(0))
+    checkpoint, plans = frame_type.checkpoint, []
+
+    def checkpoint_and_explain(rows):
+        kept = checkpoint(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return kept
+
+    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_and_explain)
+    monkeypatch.setattr(distribution, "RECURRING_BROADCAST_LIMIT", 0)
+    assert ingest.catalog_ingest(spark, crowded).count() == 397
+    assert any("SortMergeJoin [image_name" in plan for plan in plans)
+    assert not any("BroadcastHashJoin [image_name" in plan for plan in plans)
+    assert n_listed() < N_SUPPLIERS

@@ -71,7 +71,8 @@ def clean_up_during_ingest(
     """
     files = folder.list_images()
     with warehouse.lease():
-        plan = plan_guarded_cleanup(files, unnest_images(warehouse.read(MART)), now, grace)
+        live = unnest_images(warehouse.scan(MART, ["image_paths"]))
+        plan = plan_guarded_cleanup(files, live, now, grace)
         return carry_out(folder, spare_known(plan, warehouse.read(PICTURE_INDEX)))
 
 

@@ -103,7 +103,8 @@ def new_images(accepted: DataFrame, index: DataFrame) -> DataFrame:
 def mark_listed(files: DataFrame, names: DataFrame, flag: str) -> DataFrame:
     """Add the boolean column `flag`: whether `names` holds exactly the file's `image_name`."""
     listed = names.select("image_name").distinct().selectExpr("image_name", f"true AS {flag}")
-    return files.join(listed, "image_name", "left").fillna({flag: False})
+    # Both sides grow with the store, so neither is worth a broadcast.
+    return files.join(listed.hint("merge"), "image_name", "left").fillna({flag: False})
 
 
 def orphan_images(files: DataFrame, names: DataFrame) -> DataFrame:

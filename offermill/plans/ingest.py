@@ -90,11 +90,12 @@ def ingest_with_concurrent_cleanup(
     """
     snapshot = Snapshot(spark, data_dir)
     job = _ingest_job(snapshot, import_pictures(snapshot))
-    mart, _ = side_by_side(
+    side_by_side(
         spark,
         lambda: _drain(job, snapshot, read_size),
         lambda: clean_up_during_ingest(job.pictures, job.warehouse, now),
     )
+    mart = job.warehouse.scan(MART, ["image_paths"])
     familiar = known_image_names(snapshot.table("image_index")).union(
         live_images(snapshot.table("price_mart"))
     )

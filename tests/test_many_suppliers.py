@@ -97,3 +97,9 @@ def test_a_large_read_broadcasts_no_picture_names(spark, crowded, n_listed, monk
     assert any("SortMergeJoin [image_name" in plan for plan in plans)
     assert not any("BroadcastHashJoin [image_name" in plan for plan in plans)
     assert n_listed() < N_SUPPLIERS
+
+
+def test_the_cleanup_finds_live_pictures_without_listing_the_mart(spark, crowded, n_listed):
+    shown = ingest.ingest_with_concurrent_cleanup(spark, crowded)
+    assert bag(shown, "is_new", "is_lost") == {(False, False): 198, (True, False): 1}
+    assert n_listed() < N_SUPPLIERS

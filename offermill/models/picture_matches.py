@@ -15,7 +15,7 @@ from offermill.functions.text import words
 from offermill.operators.distribution import skew_join
 from offermill.operators.pictures import unnest_images
 from offermill.schemas import ITEM_KEY, OFFER_KEY
-from offermill.workspace import checkpointed
+from offermill.workspace import stored
 
 # Each comparison gives a level of agreement, from 0 to one less than its number of levels.
 _COMPARISONS = {
@@ -39,18 +39,10 @@ def compare_with_typical(mart: DataFrame) -> DataFrame:
     The typical offer has the most words, numbers and category in common with the picture's other
     offers. That makes one comparison per offer and picture, where all pairs would be quadratic.
     """
-    offers = (
-        unnest_images(mart, *OFFER_KEY, "title")
-        .groupBy("image_name", *OFFER_KEY)
-        .agg(F.expr("max(title) AS title"))
-    )
-    traits = f"{words('title')} || {_NUMBERS.format('title')} || array('#' || category_id)"
-    traits = offers.selectExpr("*", f"explode(array_distinct({traits})) AS trait")
+    offers = _shared_links(mart)
     candidate = struct_of(["support", *OFFER_KEY, "title"])
     typical = (
-        skew_join(traits, traits.groupBy("image_name", "trait").count(), ["image_name", "trait"])
-        .groupBy(*offers.columns)
-        .agg(F.expr("sum(count - 1) AS support"))
+        offers.join(_support(offers).hint("merge"), "link_id")
         .groupBy("image_name")
         .agg(*exprs("count(*) AS n_offers", f"max({candidate}) AS typical"))
         .where("n_offers > 1")
@@ -58,7 +50,7 @@ def compare_with_typical(mart: DataFrame) -> DataFrame:
     sizes = [f"nullif({_NUMBERS.format(title)}, array())" for title in ("title", "typical.title")]
     is_typical = " AND ".join(f"{name} = typical.{name}" for name in OFFER_KEY)
     return (
-        skew_join(offers, typical, ["image_name"])
+        skew_join(offers, typical.hint("merge"), ["image_name"])
         .selectExpr("*", f"{words('title')} AS own", f"{words('typical.title')} AS other")
         .selectExpr(
             "image_name",
@@ -82,7 +74,7 @@ def classify_conflicts(mart: DataFrame, reviews: DataFrame | None = None) -> Dat
     the verdict `misused_picture` only if another offer does. Otherwise nothing tells which side the
     picture belongs to, and all its offers are `undecided`.
     """
-    compared = checkpointed(compare_with_typical(mart))
+    compared = stored(compare_with_typical(mart))
     pairs = _with_review(compared.where("role = 'compared'"), reviews)
     counts = exprs("count(*)", "count(is_same)", "count_if(is_same)")
     # One row per combination of levels: 96 at most.
@@ -105,6 +97,39 @@ def classify_conflicts(mart: DataFrame, reviews: DataFrame | None = None) -> Dat
     )
 
 
+def _shared_links(mart: DataFrame) -> DataFrame:
+    """A row for each offer and picture that it shares, with a `link_id` and a `picture_id`."""
+    links = stored(
+        unnest_images(mart, *OFFER_KEY, "title")
+        .groupBy("image_name", *OFFER_KEY)
+        .agg(F.expr("max(title) AS title"))
+        .selectExpr("*", "monotonically_increasing_id() AS link_id")
+    )
+    shared = (
+        links.groupBy("image_name")
+        .agg(*exprs("count(*) AS n_links", "min(link_id) AS picture_id"))
+        .where("n_links > 1")
+        .drop("n_links")
+    )
+    return stored(skew_join(links, shared, ["image_name"]))
+
+
+def _support(links: DataFrame) -> DataFrame:
+    """Each `link_id` with its `support`: how often its traits recur in the picture's other links.
+
+    There is a row for every word, so these rows carry the two ids instead of names and titles.
+    """
+    own = f"{words('title')} || {_NUMBERS.format('title')} || array('#' || category_id)"
+    traits = links.selectExpr("link_id", "picture_id", f"explode(array_distinct({own})) AS trait")
+    # Spark's estimate of a size ignores `explode`, so it might try to broadcast far too much.
+    counts = traits.groupBy("picture_id", "trait").count().hint("merge")
+    return (
+        skew_join(traits, counts, ["picture_id", "trait"])
+        .groupBy("link_id")
+        .agg(F.expr("sum(count - 1) AS support"))
+    )
+
+
 def _with_review(pairs: DataFrame, reviews: DataFrame | None) -> DataFrame:
     """Add `is_same`: whether the latest reviews of both items, if any, name one product."""
     if reviews is None:

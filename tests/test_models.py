@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from statistics import fmean, median
@@ -13,7 +14,7 @@ import pytest
 from offermill.functions.clock import next_weekly_report
 from offermill.models.categories import CategoryModel
 from offermill.models.idleness import idle_risk
-from offermill.models.picture_matches import classify_conflicts
+from offermill.models.picture_matches import classify_conflicts, compare_with_typical
 from offermill.models.prices import PriceModel
 from offermill.models.segments import supplier_segments
 from offermill.operators.messages import check_messages
@@ -98,6 +99,20 @@ def test_equal_suppliers_share_a_segment(spark, days):
     assert len(found) == len({segment for _, segment in found}) == len(set(days))
 
 
+def test_a_title_is_not_repeated_for_each_of_its_words(spark, configure, capsys):
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    titles = ["red desk", "red desk lamp 40", "lamp 40", "garden hose"]
+    offers = [offer(n, "a", ["shared", f"own{n}"], title=title) for n, title in enumerate(titles)]
+    compared = compare_with_typical(mart_of(spark, offers * 2))
+    assert listed(compared, "image_name", "supplier_id", "typical_supplier_id") == [
+        ("shared", n, 1) for n in range(4)
+    ]
+    compared.explain()
+    carried = re.findall(r"Generate .*\), \[(.*)\], false, \[trait", capsys.readouterr().out)
+    assert carried
+    assert not re.search("title|image_name|item_uid", " ".join(carried))
+
+
 def test_misused_pictures_are_found_without_labels(spark):
     chance = random.Random(1)
 

@@ -29,7 +29,7 @@ from offermill.sources.warehouse import (
     STAGED_BATCHES,
     Warehouse,
 )
-from offermill.workspace import checkpointed
+from offermill.workspace import checkpointed, stored
 
 # Up to this many suppliers are named in a filter, which lets the catalog prune partitions.
 _MAX_NAMED_SUPPLIERS = 10_000
@@ -127,7 +127,7 @@ def merge_items(warehouse: Warehouse, staged: DataFrame) -> None:
     touched = stored_offers(warehouse, suppliers)
     # The kept rows exist nowhere else, so they are saved before their partitions are replaced.
     merged = upsert_items(touched, staged).selectExpr("*", "monotonically_increasing_id() AS id")
-    write_partitions(warehouse, checkpointed(merged), spread_by=["id"])
+    write_partitions(warehouse, stored(merged), spread_by=["id"])
 
 
 def log_malformed(warehouse: Warehouse, records: DataFrame) -> None:

@@ -8,7 +8,7 @@ from offermill.operators.catalog import flatten_offers, list_by_supplier
 from offermill.operators.price_lists import FILE_ORDER, latest_lists, staged_offers
 from offermill.operators.rules import to_mart_types, with_rule_verdict
 from offermill.operators.suppliers import PARTITION_NAME
-from offermill.schemas import OFFER_FIELDS, OFFER_KEY
+from offermill.schemas import MART_COLUMNS, OFFER_FIELDS, OFFER_KEY
 from offermill.session import side_by_side
 from offermill.sources.batch_files import parse_batch_lines, read_batch_csv, write_batch_csv
 from offermill.sources.snapshot import Snapshot
@@ -98,7 +98,7 @@ def upsert_supplier_items(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: _stage(warehouse, snapshot), lambda: import_offers(warehouse, snapshot)
     )
     load.merge_items(warehouse, staged)
-    return flatten_offers(warehouse.read(MART))
+    return flatten_offers(warehouse.scan(MART, MART_COLUMNS))
 
 
 def load_mart_from_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from offermill.jobs.load import stored_offers, write_partitions
 from offermill.operators import distribution
-from offermill.plans import ingest
+from offermill.plans import ingest, loading
 from offermill.schemas import MART_COLUMNS
 from offermill.sources.picture_folder import PictureFolder
 from offermill.sources.warehouse import MART, Warehouse
@@ -103,3 +103,9 @@ def test_the_cleanup_finds_live_pictures_without_listing_the_mart(spark, crowded
     shown = ingest.ingest_with_concurrent_cleanup(spark, crowded)
     assert bag(shown, "is_new", "is_lost") == {(False, False): 198, (True, False): 1}
     assert n_listed() < N_SUPPLIERS
+
+
+def test_items_are_merged_without_listing_the_mart(spark, crowded, n_listed):
+    merged = loading.upsert_supplier_items(spark, crowded)
+    assert bag(merged, "item_uid") == {("a",): 200, ("b",): 200, ("sku-1",): 1}
+    assert n_listed() < N_SUPPLIERS

@@ -66,7 +66,9 @@ def replace_lists(warehouse: Warehouse, lists: PriceLists) -> None:
 
 def refresh_image_index(warehouse: Warehouse, mart: DataFrame | None = None) -> None:
     """Replace the picture index with the names that the mart, by default the stored one, shows."""
-    warehouse.overwrite(PICTURE_INDEX, live_images(warehouse.read(MART) if mart is None else mart))
+    if mart is None:
+        mart = warehouse.scan(MART, ["image_paths"])
+    warehouse.overwrite(PICTURE_INDEX, live_images(mart))
 
 
 def stored_offers(

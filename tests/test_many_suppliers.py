@@ -109,3 +109,9 @@ def test_items_are_merged_without_listing_the_mart(spark, crowded, n_listed):
     merged = loading.upsert_supplier_items(spark, crowded)
     assert bag(merged, "item_uid") == {("a",): 200, ("b",): 200, ("sku-1",): 1}
     assert n_listed() < N_SUPPLIERS
+
+
+def test_batch_files_are_loaded_without_listing_the_mart(spark, crowded, n_listed):
+    loaded = loading.load_mart_from_batch_files(spark, crowded)
+    assert bag(loaded, "item_uid") == {("a",): 199, ("b",): 199, ("sku-1",): 1}
+    assert n_listed() < N_SUPPLIERS
